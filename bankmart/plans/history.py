@@ -36,13 +36,14 @@ def customer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def reload_customers(staged: DataFrame, warehouse_dir: str, clock: Clock) -> DataFrame:
     """Replace ``dim_customers`` from a full extract; store and return the log of what changed.
 
-    The log is written before the dimension is published, so no change can go unlogged.
+    Each as-of day has its own log, written before the dimension is published, so no change can go
+    unlogged. A rerun of that day compares with the same earlier version as its first run did.
     """
     load = prepare_load(DIM_CUSTOMERS, staged, warehouse_dir, clock)
-    change_log = Table(staged.sparkSession, f"{warehouse_dir}/customer_changes")
-    changes = change_log.replace(
-        customer_changes(load.table.read(), load.rows()), as_of=clock.as_of
-    )
+    change_log = Table(staged.sparkSession, f"{warehouse_dir}/customer_changes/{clock.as_of}")
+    base = change_log.current().properties.get("base_version", load.draft.number - 1)
+    old = load.table.read(load.table.version(base))
+    changes = change_log.replace(customer_changes(old, load.rows()), base_version=base)
     load.publish()
     return changes
 

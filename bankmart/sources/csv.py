@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from bankmart.functions.parsing import cast_strict
 from bankmart.operators.ordering import number_rows
 from bankmart.schemas import FEED, Extract, Field
+from bankmart.sources.files import Location
 
 # What senders write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
@@ -68,7 +69,8 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     the last ``yyyy-MM-dd`` in a file's path. ``line_no`` counts through the files by date, then
     by name.
     """
-    headers = _match_headers(spark, path, FEED)
+    is_empty_folder = Location(spark, path).exists() and not Location(spark, path).names()
+    headers = {FEED.key: FEED.key} if is_empty_folder else _match_headers(spark, path, FEED)
     schema = _text_schema([*headers.values(), MALFORMED_LINE])
     reader = _reader(spark, csv_format.line_breaks).schema(schema)
     date_in_path = F.regexp_extract("_metadata.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1)

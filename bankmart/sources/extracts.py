@@ -12,7 +12,8 @@ from bankmart.sources.tables import Table
 
 
 def _paths_in_folder(folder: Location, extract: Extract) -> Iterator[str]:
-    candidates = (folder / f"{extract.name}{suffix}" for suffix in (".parquet", ".csv", ""))
+    names = [f"{extract.name}{suffix}" for suffix in (".parquet", ".csv", "")]
+    candidates = (folder / name for name in (*names, f"{extract.name.removeprefix('stg_')}.csv"))
     return (candidate.path for candidate in candidates if candidate.exists())
 
 
@@ -26,7 +27,7 @@ def find_extract(spark: SparkSession, source: str, extract: Extract) -> str:
 
     A ``source`` that ends in ``.parquet`` or ``.csv`` is the extract itself. Any other is a folder
     that holds ``<name>.parquet``, ``<name>.csv`` or the staging table ``<name>``. The first two
-    may be single files or folders of files.
+    may be single files or folders of files, and a CSV's name may leave out the ``stg_``.
     """
     folder = Location(spark, source)
     if folder.path.endswith((".parquet", ".csv")):

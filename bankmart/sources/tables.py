@@ -9,7 +9,7 @@ highest number, so they never see an unfinished write. Nothing is ever deleted;
 
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,9 +55,12 @@ class Table:
 
     def current(self) -> Version:
         """The version that readers see."""
-        versions = self.location / "versions"
-        names = versions.names()
-        return Version(**(versions / names[-1]).read_json()) if names else Version()
+        names = (self.location / "versions").names()
+        return self.version(int(names[-1].removesuffix(".json"))) if names else Version()
+
+    def version(self, number: int) -> Version:
+        """A published version, which stays readable for as long as its folders are retained."""
+        return Version(**self._version_file(number).read_json())
 
     def exists(self) -> bool:
         return bool((self.location / "versions").names())
@@ -100,8 +103,7 @@ class Table:
 
     def publish(self, draft: Version, **properties: Any) -> None:
         """Show a draft to readers. Fails if another version was published since it was begun."""
-        record = asdict(replace(draft, properties=properties))
-        (self.location / "versions" / f"{draft.number:010d}.json").create_json(record)
+        self._version_file(draft.number).create_json({**asdict(draft), "properties": properties})
 
     def replace(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -119,6 +121,9 @@ class Table:
         data = self.location / "data"
         return [(data / name).path for name in data.names() if name not in used]
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010d}.json"
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder

@@ -26,8 +26,9 @@ def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_channel_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Live hourly totals and failure counts per channel."""
     source = Warehouse(spark, folder)
-    job = ChannelHourlyTotals(spark, scratch_folder(spark, "stream"), source.channels)
-    return job.backfill(source)
+    job = ChannelHourlyTotals(spark, scratch_folder(spark, "stream"))
+    job.backfill(source)
+    return job.with_channel_names(source.channels)
 
 
 def stream_feed_sessions(spark: SparkSession, folder: str) -> DataFrame:

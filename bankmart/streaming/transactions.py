@@ -1,11 +1,12 @@
 """Streaming jobs over transaction extracts and fraud alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import hour_start, seconds
 from bankmart.functions.money import is_failed, is_successful, money_total
 from bankmart.operators.dedupe import keep_first
+from bankmart.operators.joins import lookup
 from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import as_facts, convert, quarantined_rows, sound_rows
 from bankmart.runtime import checkpoint, in_parallel
@@ -69,10 +70,6 @@ class ChannelHourlyTotals(StreamingJob):
     month_column = "hour_start"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, channels: DataFrame):
-        super().__init__(spark, folder)
-        self.channels = channels
-
     def transform(self, staged: DataFrame) -> DataFrame:
         return (
             _postings(staged)
@@ -90,9 +87,10 @@ class ChannelHourlyTotals(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         merge_into(self.table, checkpoint(batch), ["hour_start", "channel_id"])
 
-    def result(self) -> DataFrame:
-        totals = self.table.read()
-        named = totals.join(self.channels.select("channel_id", "channel_name"), "channel_id", "left")
+    def with_channel_names(self, channels: DataFrame) -> DataFrame:
+        """The totals under the channels' present names, which are not stored with them."""
+        totals = self.result()
+        named = lookup(totals, {"channel_id": channels.select("channel_id", "channel_name")})
         return named.select(*totals.columns[:2], "channel_name", *totals.columns[2:])
 
 

@@ -9,9 +9,12 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import build_session
+from bankmart.definitions import self_contained, statements
 from bankmart.runtime import summary_frame
 from bankmart.schemas import Extract
 
+SCALES = os.environ.get("BANKMART_TEST_SCALES", "sf0.01").split(",")
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -55,6 +58,11 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def statement_name(query: str) -> str | None:
+    """The SQL statement that defines a named query; a load is defined by its table."""
+    return next((n for n in (query, query.removeprefix("load_")) if n in statements()), None)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each Parquet table in a folder."""
     connection = duckdb.connect()
@@ -64,6 +72,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(scale: str, statement: str) -> list[tuple]:
+    """The result of a DuckDB statement that may read the SQL definitions as tables."""
+    with duck(data_dir(scale)) as connection:
+        return connection.sql(self_contained(statement)).fetchall()
+
+
 def assert_equals_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Names, types and rows must be equal, in any row order; doubles to nine digits."""
     with duck(folder) as connection:

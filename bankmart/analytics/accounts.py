@@ -116,7 +116,7 @@ def average_daily_balance(facts: DataFrame, accounts: DataFrame, year: int) -> D
             F.min("balance").alias("lowest_balance"),
         )
     )
-    daily_rate = cast_lenient(F.col("interest_rate"), "double") / (100 * DAYS_PER_INTEREST_YEAR)
+    daily_rate = cast_lenient("interest_rate", "double") / (100 * DAYS_PER_INTEREST_YEAR)
     return yearly.join(accounts, "account_id").select(
         "account_id",
         "balance_days",

@@ -49,7 +49,7 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     profiles = customers.profiles(
         warehouse.customers,
         warehouse.accounts,
-        warehouse.facts,
+        warehouse.amounts,
         warehouse.channels,
         warehouse.alerts,
     )
@@ -81,13 +81,13 @@ def churn_rate_by_band(spark: SparkSession, folder: str) -> DataFrame:
 def branch_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's ten most valuable customers per year."""
     warehouse = Warehouse(spark, folder)
-    return branches.best_customers(warehouse.facts, warehouse.customers, warehouse.branches)
+    return branches.best_customers(warehouse.amounts, warehouse.customers, warehouse.branches)
 
 
 def branch_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's monthly value against the year before."""
     warehouse = Warehouse(spark, folder)
-    return branches.year_over_year(warehouse.facts, warehouse.branches)
+    return branches.year_over_year(warehouse.amounts, warehouse.branches)
 
 
 def channel_daily_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,40 +100,40 @@ def channel_load_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and peak hourly load per channel on workdays, weekends and holidays."""
     warehouse = Warehouse(spark, folder)
     days = calendar(FIRST_DAY, LAST_DAY, warehouse.holidays)
-    return channels.load_by_day_type(warehouse.facts, warehouse.channels, days)
+    return channels.load_by_day_type(warehouse.amounts, warehouse.channels, days)
 
 
 def channel_switch_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How customers' main channel changes from year to year."""
     warehouse = Warehouse(spark, folder)
-    return channels.switch_matrix(warehouse.facts, warehouse.channels)
+    return channels.switch_matrix(warehouse.amounts, warehouse.channels)
 
 
 def transaction_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Totals for every combination of year, region, segment and channel category."""
     warehouse = Warehouse(spark, folder)
     return summaries.cube(
-        warehouse.facts, warehouse.branches, warehouse.customers, warehouse.channels
+        warehouse.amounts, warehouse.branches, warehouse.customers, warehouse.channels
     )
 
 
 def segment_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact amount percentiles per customer segment and transaction type."""
     warehouse = Warehouse(spark, folder)
-    return summaries.segment_percentiles(warehouse.facts, warehouse.customers)
+    return summaries.segment_percentiles(warehouse.amounts, warehouse.customers)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a customer sketch per region and month, and estimate every period from those."""
     warehouse = Warehouse(spark, folder)
     table = Table(spark, scratch_folder(spark, "customer_sketches"))
-    stored = table.replace(sketches.customer_sketches(warehouse.facts, warehouse.branches))
+    stored = table.replace(sketches.customer_sketches(warehouse.amounts, warehouse.branches))
     return sketches.active_customers(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail amounts per channel and month."""
-    return sketches.amount_quantiles(Warehouse(spark, folder).facts)
+    return sketches.amount_quantiles(Warehouse(spark, folder).amounts)
 
 
 def approx_feed_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:

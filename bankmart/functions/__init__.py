@@ -1 +1,5 @@
-"""Column expressions for the bank's rules. All are built-in Spark functions; none is a UDF."""
+"""Column expressions for the bank's rules. All are built-in Spark functions; none is a UDF.
+
+Functions take the names of the columns that they read. Those that every job uses are written as
+SQL, which reaches the JVM in one call where the same ``Column`` tree would take dozens.
+"""

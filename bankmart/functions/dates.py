@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 # Indonesian names of the months from January, and of the days from Monday.
 MONTH_NAMES = (
     "Januari Februari Maret April Mei Juni Juli Agustus September Oktober November Desember"
-).split()
-DAY_NAMES = "Senin Selasa Rabu Kamis Jumat Sabtu Minggu".split()
+)
+DAY_NAMES = "Senin Selasa Rabu Kamis Jumat Sabtu Minggu"
 
 
-def date_key(day: Column | str) -> Column:
+def _date_key(day: str) -> str:
+    return f"(year({day}) * 10000 + month({day}) * 100 + dayofmonth({day}))"
+
+
+def date_key(day: str) -> Column:
     """The day as the number ``yyyyMMdd``."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(_date_key(day))
 
 
 def month_start(day_or_time: Column | str) -> Column:
@@ -22,14 +26,14 @@ def month_start(day_or_time: Column | str) -> Column:
     return F.trunc(F.to_date(day_or_time), "month")
 
 
-def month_index(day: Column | str) -> Column:
+def month_index(day: str) -> Column:
     """A number that grows by one with each calendar month."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
 
 
-def hour_start(time: Column | str) -> Column:
+def hour_start(time: str) -> Column:
     """A zoneless time cut to the hour."""
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return F.expr(f"cast(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
 
 
 def seconds(count: int) -> Column:
@@ -37,33 +41,33 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(time: str) -> Column:
     """Microseconds from 1970 to a zoneless time."""
-    elapsed = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    elapsed = f"{time} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"bigint(cast({elapsed} AS decimal(18,6)) * 1000000)")
 
 
-def age_years(birth_date: Column | str, as_of: date) -> Column:
+def age_years(birth_date: str, as_of: date) -> Column:
     """Completed years. Someone born on 29 February grows older on 1 March in other years."""
-    return ((date_key(F.lit(as_of)) - date_key(birth_date)) / 10_000).cast("smallint")
+    return F.expr(f"smallint(({as_of:%Y%m%d} - {_date_key(birth_date)}) div 10000)")
 
 
-def calendar_columns(day: Column) -> list[Column]:
+def calendar_columns(day: str) -> list[Column]:
     """Every column of the date dimension that follows from the day itself.
 
     ``week_of_year`` is the ISO week, and ``day_of_week`` runs from Monday 1 to Sunday 7.
     """
-    day_of_week = F.weekday(day) + 1
-    return [
-        date_key(day).alias("date_id"),
-        day.alias("full_date"),
-        F.year(day).alias("year"),
-        F.quarter(day).cast("smallint").alias("quarter"),
-        F.month(day).cast("smallint").alias("month"),
-        F.element_at(F.lit(MONTH_NAMES), F.month(day)).alias("month_name"),
-        F.weekofyear(day).alias("week_of_year"),
-        F.dayofmonth(day).alias("day_of_month"),
-        day_of_week.cast("smallint").alias("day_of_week"),
-        F.element_at(F.lit(DAY_NAMES), day_of_week).alias("day_name"),
-        (day_of_week >= 6).alias("is_weekend"),
-    ]
+    columns = {
+        "date_id": _date_key(day),
+        "full_date": day,
+        "year": f"year({day})",
+        "quarter": f"smallint(quarter({day}))",
+        "month": f"smallint(month({day}))",
+        "month_name": f"split('{MONTH_NAMES}', ' ')[month({day}) - 1]",
+        "week_of_year": f"weekofyear({day})",
+        "day_of_month": f"dayofmonth({day})",
+        "day_of_week": f"smallint(weekday({day}) + 1)",
+        "day_name": f"split('{DAY_NAMES}', ' ')[weekday({day})]",
+        "is_weekend": f"weekday({day}) >= 5",
+    }
+    return [F.expr(f"{value} AS {name}") for name, value in columns.items()]

@@ -1,6 +1,6 @@
 """Bands and categories. The first rule that matches wins; a null input gets the last label."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -40,70 +40,70 @@ CHANNEL_CODES = {
 CHANNEL_CATEGORIES = {"PHYSICAL": ("ATM", "TELLER", "EDC"), "DIGITAL": ("MB", "IB", "CS")}
 
 
-def _first_match(rules: Iterable[tuple[Column, str]], otherwise: str | None) -> Column:
-    first, *others = rules
-    choice = F.when(*first)
-    for rule in others:
-        choice = choice.when(*rule)
-    return choice.otherwise(otherwise)
+def _first_match(conditions: Mapping[str, str], otherwise: str | None) -> Column:
+    """The first label whose SQL condition holds."""
+    branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())
+    return F.expr(f"CASE {branches} ELSE '{otherwise}' END" if otherwise else f"CASE {branches} END")
 
 
-def _band(value: Column, limits: Mapping[str, int], top: str) -> Column:
-    return _first_match(((value < limit, label) for label, limit in limits.items()), top)
+def _below(column: str, limits: Mapping[str, int]) -> dict[str, str]:
+    return {label: f"{column} < {limit}" for label, limit in limits.items()}
 
 
-def credit_band(score: Column) -> Column:
+def credit_band(score: str) -> Column:
     """From ``Poor`` to ``Exceptional``."""
-    return _band(score, CREDIT_BANDS, "Exceptional")
+    return _first_match(_below(score, CREDIT_BANDS), "Exceptional")
 
 
-def salary_band(monthly_salary: Column) -> Column:
+def salary_band(monthly_salary: str) -> Column:
     """From ``Low`` to ``High``."""
-    return _band(monthly_salary, SALARY_BANDS, "High")
+    return _first_match(_below(monthly_salary, SALARY_BANDS), "High")
 
 
-def age_group(age: Column) -> Column:
+def age_group(age: str) -> Column:
     """From ``Young`` to ``Elder``, by completed years."""
-    return _band(age, AGE_GROUPS, "Elder")
+    return _first_match(_below(age, AGE_GROUPS), "Elder")
 
 
-def balance_band(balance: Column) -> Column:
+def balance_band(balance: str) -> Column:
     """``Zero``, or from ``Low`` (overdrafts too) to ``Very High``."""
-    return F.when(balance == 0, "Zero").otherwise(_band(balance, BALANCE_BANDS, "Very High"))
+    return _first_match({"Zero": f"{balance} = 0", **_below(balance, BALANCE_BANDS)}, "Very High")
 
 
-def fraud_level(score_text: Column) -> Column:
+def fraud_level(score_text: str) -> Column:
     """``HIGH``, ``MEDIUM`` or ``LOW``, from the score as staged.
 
     Surplus decimals are cut off, because rounding could lift a score over a threshold.
     """
-    score = F.regexp_extract(score_text, r"^[^.]*(?:\.\d{0,4})?", 0).try_cast("decimal(18,4)")
-    return _first_match(((score >= least, level) for level, least in FRAUD_LEVELS.items()), "LOW")
+    score = rf"try_cast(regexp_replace({score_text}, r'(\.\d{{4}})\d+', '$1') AS decimal(18,4))"
+    reached = {level: f"{score} >= {least}" for level, least in FRAUD_LEVELS.items()}
+    return _first_match(reached, "LOW")
 
 
-def account_type(product_name: Column) -> Column:
+def account_type(product_name: str) -> Column:
     """The kind of account that a product name mentions; letter case matters."""
-    rules = ((product_name.contains(word), kind) for word, kind in ACCOUNT_TYPES.items())
-    return _first_match(rules, UNCLASSIFIED)
+    mentions = {kind: f"contains({product_name}, '{word}')" for word, kind in ACCOUNT_TYPES.items()}
+    return _first_match(mentions, UNCLASSIFIED)
 
 
-def branch_type(branch_code: Column) -> Column:
+def branch_type(branch_code: str) -> Column:
     """The kind of office that a branch code mentions; letter case matters."""
-    return _first_match(((branch_code.contains(kind), kind) for kind in BRANCH_TYPES), UNCLASSIFIED)
+    mentions = {kind: f"contains({branch_code}, '{kind}')" for kind in BRANCH_TYPES}
+    return _first_match(mentions, UNCLASSIFIED)
 
 
-def channel_code(channel_name: Column) -> Column:
+def channel_code(channel_name: str) -> Column:
     """The standard code of a channel name."""
-    rules = ((channel_name == name, code) for name, code in CHANNEL_CODES.items())
-    return _first_match(rules, UNCLASSIFIED)
+    matches = {code: f"{channel_name} = '{name}'" for name, code in CHANNEL_CODES.items()}
+    return _first_match(matches, UNCLASSIFIED)
 
 
-def channel_category(code: Column) -> Column:
+def channel_category(code: str) -> Column:
     """``PHYSICAL`` or ``DIGITAL``; a real null for an unknown code."""
-    rules = ((code.isin(*codes), category) for category, codes in CHANNEL_CATEGORIES.items())
-    return _first_match(rules, None)
+    matches = {category: f"{code} IN {codes}" for category, codes in CHANNEL_CATEGORIES.items()}
+    return _first_match(matches, None)
 
 
-def is_digital(category: Column) -> Column:
+def is_digital(category: str) -> Column:
     """True for the category ``DIGITAL``. Never null."""
-    return category.eqNullSafe("DIGITAL")
+    return F.col(category).eqNullSafe("DIGITAL")

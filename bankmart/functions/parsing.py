@@ -4,60 +4,92 @@ A bare cast is too generous: it reads ``2023`` as a date, ``1e3`` as money and `
 Text must therefore have one of the forms below, give or take outer spaces, before it is cast.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-_WHOLE = r"[+-]?(?:\d+(?:\.0*)?|\.0+)"
+from bankmart.schemas import DATE, MONEY, TIME
 
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _INTEGER_TYPES = ("smallint", "int", "bigint")
 _FORMS = {
-    "date": _DATE,
-    "timestamp_ntz": _TIME,
+    DATE: r"(?!0000)\d{4}-\d{1,2}-\d{1,2}",
+    TIME: r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?",
     "decimal": _DECIMAL,
     "double": _DECIMAL,
-    **dict.fromkeys(_INTEGER_TYPES, _WHOLE),
+    **dict.fromkeys(_INTEGER_TYPES, r"[+-]?(?:\d+(?:\.0*)?|\.0+)"),
+}
+
+# Narrower forms that are sure to convert: any day but 29 February, any amount that cannot overflow.
+_SURE_DAY = r"[12]\d\d\d-(?:(?:0[1-9]|1[012])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[012])-(?:29|30)"
+_SURE_DAY += r"|(?:0[13578]|1[02])-31)"
+_SURE_FORMS = {
+    DATE: _SURE_DAY,
+    TIME: _SURE_DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    MONEY: r"-?\d{1,15}+(?:\.\d++)?+",
 }
 
 
-def cast_sound(text: Column, sql_type: str) -> Column:
-    """Convert text whose form has been checked. Decimals are rounded half away from zero."""
-    if sql_type in _INTEGER_TYPES:
-        text = text.try_cast("decimal(20,0)")
-    return text.try_cast(sql_type)
+def _sound(column: str, sql_type: str) -> str:
+    text = f"try_cast({column} AS decimal(20,0))" if sql_type in _INTEGER_TYPES else column
+    return f"try_cast({text} AS {sql_type})"
 
 
-def cast_lenient(text: Column, sql_type: str) -> Column:
-    """The value that ``text`` spells, or null if it is malformed, unreal or too large."""
+def _lenient(column: str, sql_type: str) -> str:
     form = _FORMS[sql_type.partition("(")[0]]
-    return F.when(text.rlike(rf"^ *{form} *\z"), cast_sound(text, sql_type))
+    return rf"if({column} RLIKE r'^ *{form} *\z', {_sound(column, sql_type)}, NULL)"
+
+
+def _unreadable(column: str, sql_type: str) -> str:
+    return f"{column} IS NOT NULL AND {_lenient(column, sql_type)} IS NULL"
 
 
-def cast_strict(text: Column, sql_type: str, column_name: str) -> Column:
+def cast_sound(column: str, sql_type: str) -> Column:
+    """Convert text whose form has been checked. Decimals are rounded half away from zero."""
+    return F.expr(_sound(column, sql_type))
+
+
+def cast_lenient(column: str, sql_type: str) -> Column:
+    """The value that the text spells, or null if it is malformed, unreal or too large."""
+    return F.expr(_lenient(column, sql_type))
+
+
+def cast_strict(column: str, sql_type: str) -> Column:
     """Like ``cast_lenient``, but text that does not convert fails the job, naming the value."""
-    problem = F.concat(F.lit(f"{column_name} is not a valid {sql_type}: "), text)
-    return F.when(
-        text.isNotNull(), F.coalesce(cast_lenient(text, sql_type), F.raise_error(problem))
-    )
+    failure = f"raise_error('{column} is not a valid {sql_type}: ' || {column})"
+    return F.expr(f"if({column} IS NULL, NULL, coalesce({_lenient(column, sql_type)}, {failure}))")
 
 
-def is_unreadable(text: Column, sql_type: str) -> Column:
+def is_unreadable(column: str, sql_type: str) -> Column:
     """True for non-null text that does not convert, empty text included. Never null."""
-    return text.isNotNull() & cast_lenient(text, sql_type).isNull()
+    return F.expr(_unreadable(column, sql_type))
+
+
+def any_unreadable(conversions: Mapping[str, str]) -> Column:
+    """True if any of the columns does not convert to the type that it is mapped to. Never null.
+
+    Nearly all rows are plainly fine. One match over their joined text clears those, and only the
+    others are put through a match and a cast for each column.
+    """
+    thorough = " OR ".join(_unreadable(*conversion) for conversion in conversions.items())
+    if not conversions or not _SURE_FORMS.keys() >= set(conversions.values()):
+        return F.expr(thorough or "false")
+    joined = " || ';' || ".join(conversions)
+    sure_form = ";".join(_SURE_FORMS[sql_type] for sql_type in conversions.values())
+    return F.expr(rf"CASE WHEN {joined} RLIKE r'^{sure_form}\z' THEN 0 ELSE int({thorough}) END = 1")
 
 
-def spells(text: Column, word: str) -> Column:
+def spells(column: str, word: str) -> Column:
     """True if the untrimmed text is ``word`` in any letter case. Never null."""
-    return text.rlike(rf"(?i)^{word}\z").eqNullSafe(True)
+    return F.expr(rf"({column} RLIKE r'(?i)^{word}\z') IS TRUE")
 
 
-def text_flag(text: Column) -> Column:
+def text_flag(column: str) -> Column:
     """True only for the word ``true``; ``1``, ``yes``, padded text and null are false."""
-    return spells(text, "true")
+    return spells(column, "true")
 
 
-def number_flag(number: Column) -> Column:
+def number_flag(column: str) -> Column:
     """False for zero and true for any other number; null stays null."""
-    return number != 0
+    return F.col(column) != 0

@@ -33,7 +33,7 @@ def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
         *_LABELS,
         # Fixed-point values add up alike in any order, so a score never depends on partitioning.
         log_amount.cast("decimal(8,4)").alias("log_amount"),
-        (epoch_micros(F.col("transaction_at")) / 1e6).cast("decimal(12,0)").alias("second"),
+        (epoch_micros("transaction_at") / 1e6).cast("decimal(12,0)").alias("second"),
         _level(log_amount - F.log1p(F.abs("balance_before")), -5, 1).alias("drain_level"),
     )
 

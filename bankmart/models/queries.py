@@ -36,7 +36,7 @@ def customer_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def branch_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's daily volume for the last four weeks of 2025: forecast and actual."""
     warehouse = Warehouse(spark, folder)
-    return forecast.branch_volumes(warehouse.facts, warehouse.branches, FIRST_FORECAST_DAY)
+    return forecast.branch_volumes(warehouse.amounts, warehouse.branches, FIRST_FORECAST_DAY)
 
 
 def next_product_recommendation(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def keep_first(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Each key's first row in ``order``.
+def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key's first row in ``order``, whose items are SQL such as ``file_date DESC``.
 
     Spark applies the rank limit before the shuffle as well, so however often a key repeats, each
     input partition sends at most one row for it.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
-def keep_least(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's least row: values compared in column order, nulls last, text by code point."""
-    return keep_first(rows, key, [F.asc_nulls_last(name) for name in rows.columns if name != key])
+def keep_least(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's least row: ``columns`` are compared in turn, nulls last, text by code point."""
+    return keep_first(rows, key, [f"{name} NULLS LAST" for name in columns if name != key])

@@ -1,14 +1,14 @@
 """Row-level joins to a dimension that hold up when the dimension is large and a key is hot."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint, in_parallel
+from bankmart.runtime import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+COMPRESSION_ALLOWANCE = 32
 # Only this many keys are considered for salting. Any other holds at most 1/10,000 of the rows.
 HOT_KEY_CANDIDATES = 10_000
 SKEW_SAMPLE_FRACTION = 0.02
@@ -22,26 +22,31 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column under which that dimension is given.
 
-    ``how`` is ``left`` or ``inner``. Every dimension is measured first. One that fits
+    ``how`` is ``left`` or ``inner``. Every dimension's size is checked first. One that fits
     ``broadcast_limit`` bytes is broadcast; a larger one is shuffled, with the hot keys salted.
     """
     limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-    measurements = [partial(_size_in_bytes, dimension) for dimension in dimensions.values()]
-    sizes = in_parallel(rows.sparkSession, measurements)
     joined = rows
-    for (key, dimension), size in zip(dimensions.items(), sizes):
-        if size <= limit:
+    for key, dimension in dimensions.items():
+        if _fits(dimension, limit):
             joined = joined.join(F.broadcast(dimension), key, how)
         else:
             joined = _salted_join(joined, dimension, key, how, _hot_keys(rows, key))
     return joined
 
 
-def _size_in_bytes(dimension: DataFrame) -> int:
-    """A generous measure of the rows' size in memory: their text plus a word per field."""
+def _fits(dimension: DataFrame, limit: int) -> bool:
+    """Whether the rows fit ``limit`` bytes of memory.
+
+    They are measured, as their text plus a word per field, unless the sizes of the files behind
+    them already show that they fit many times over.
+    """
+    stored_bytes = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(stored_bytes) * COMPRESSION_ALLOWANCE <= limit:
+        return True
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in dimension.columns])
     row_bytes = F.octet_length(as_text) + 8 * (len(dimension.columns) + 1)
-    return dimension.agg(F.sum(row_bytes)).first()[0] or 0
+    return (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

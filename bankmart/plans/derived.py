@@ -17,7 +17,7 @@ def calendar(first_day: date, last_day: date, holidays: DataFrame) -> DataFrame:
     days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
     days_off = holidays.select("holiday_date").distinct()
     return days.join(days_off, F.col("day") == F.col("holiday_date"), "left").select(
-        *calendar_columns(F.col("day")), F.isnotnull("holiday_date").alias("is_holiday")
+        *calendar_columns("day"), F.isnotnull("holiday_date").alias("is_holiday")
     )
 
 

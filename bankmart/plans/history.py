@@ -43,7 +43,7 @@ def reload_customers(staged: DataFrame, warehouse_dir: str, clock: Clock) -> Dat
     change_log = Table(staged.sparkSession, f"{warehouse_dir}/customer_changes/{clock.as_of}")
     base = change_log.current().properties.get("base_version", load.draft.number - 1)
     old = load.table.read(load.table.version(base))
-    changes = change_log.replace(customer_changes(old, load.rows()), base_version=base)
+    changes = change_log.replace(customer_changes(old, load.rows), base_version=base)
     load.publish()
     return changes
 

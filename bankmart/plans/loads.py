@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -40,11 +41,9 @@ class PreparedLoad:
 
     table: Table
     draft: Version
+    rows: DataFrame
     report: LoadReport
 
-    def rows(self) -> DataFrame:
-        return self.table.read(self.draft)
-
     def publish(self, **properties: Any) -> LoadReport:
         """Replace the table. The report is stored with the new version."""
         self.table.publish(self.draft, load=asdict(self.report), **properties)
@@ -57,25 +56,37 @@ def prepare_load(
     staged: DataFrame,
     warehouse_dir: str,
     clock: Clock,
+    *,
+    parent_keys: Mapping[str, DataFrame] | None = None,
     screen: Callable[[DataFrame], tuple[DataFrame, int]] | None = None,
 ) -> PreparedLoad:
     """Do all of a load but publishing.
 
-    ``screen`` may refuse cleaned rows; it returns those that it accepts and how many it refused.
+    Given ``parent_keys``, broken unique and foreign keys are reported in the table's
+    ``violations``; the rows that break them are loaded all the same. A ``screen`` may refuse
+    cleaned rows instead: it returns those that it accepts and how many it refused.
     """
     spark = staged.sparkSession
     table = target.table(spark, warehouse_dir)
 
-    def write_and_check() -> tuple[Version, int, int]:
+    def write() -> tuple[Version, int]:
         rows = target.build(staged, clock)
         table.create_if_absent(rows.schema)
-        rows, rejected = screen(rows) if screen else (rows, 0)
-        draft = table.draft(rows)
-        return draft, rejected, require_primary_key(table.read(draft), [target.key], target.required)
+        rows, refused = screen(rows) if screen else (rows, 0)
+        return table.draft(rows), refused
 
-    (draft, rejected, loaded), found = in_parallel(
-        spark, [write_and_check, lambda: _inspect(target, staged, warehouse_dir)]
-    )
+    def check() -> int:
+        return require_primary_key(written, [target.key], target.required)
+
+    def report_violations() -> None:
+        if parent_keys:
+            findings = target.findings(spark, warehouse_dir, "violations")
+            findings.replace(violations(written, target, parent_keys))
+
+    inspect = partial(_inspect, target, staged, warehouse_dir)
+    (draft, rejected), found = in_parallel(spark, [write, inspect])
+    written = table.read(draft)
+    loaded, _ = in_parallel(spark, [check, report_violations])
     report = LoadReport(
         target_table=target.name,
         rows_staged=found["staged"],
@@ -86,26 +97,12 @@ def prepare_load(
         rows_loaded=loaded,
         long_values={name: found[name] for name in target.extract.widths if found[name]},
     )
-    return PreparedLoad(table, draft, report)
+    return PreparedLoad(table, draft, written, report)
 
 
-def load_table(
-    target: Target,
-    staged: DataFrame,
-    warehouse_dir: str,
-    clock: Clock,
-    parent_keys: Mapping[str, DataFrame] | None = None,
-) -> LoadReport:
-    """Replace a table from its staged rows. A failure leaves the old table as it was.
-
-    Given ``parent_keys``, broken unique and foreign keys are reported in the table's
-    ``violations``; the rows that break them are loaded all the same.
-    """
-    load = prepare_load(target, staged, warehouse_dir, clock)
-    if parent_keys:
-        findings = target.findings(staged.sparkSession, warehouse_dir, "violations")
-        findings.replace(violations(load.rows(), target, parent_keys))
-    return load.publish()
+def load_table(target: Target, staged: DataFrame, warehouse_dir: str, clock: Clock) -> LoadReport:
+    """Replace a table from its staged rows. A failure leaves the old table as it was."""
+    return prepare_load(target, staged, warehouse_dir, clock).publish()
 
 
 def run_load(target: Target, source: Warehouse, warehouse_dir: str) -> LoadReport:
@@ -124,7 +121,8 @@ def run_load(target: Target, source: Warehouse, warehouse_dir: str) -> LoadRepor
         else:
             log.warning("%s.%s is not checked: there is no %s", target.name, column, parent.name)
     staged = source.staged(target.extract)
-    return load_table(target, staged, warehouse_dir, source.clock, parent_keys)
+    load = prepare_load(target, staged, warehouse_dir, source.clock, parent_keys=parent_keys)
+    return load.publish()
 
 
 def _inspect(target: Target, staged: DataFrame, warehouse_dir: str) -> dict[str, int]:

@@ -106,7 +106,7 @@ def maintain_merchant_totals(spark: SparkSession, folder: str) -> DataFrame:
 def merge_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts booked before December 2025, merge the rest and reconcile each month."""
     staged = read_extract(spark, folder, schemas.TRANSACTIONS)
-    booked = cast_lenient(F.col("transaction_date"), schemas.DATE)
+    booked = cast_lenient("transaction_date", schemas.DATE)
     is_new = (booked >= FIRST_DAY_OF_INCREMENT).eqNullSafe(True)
     warehouse_dir = scratch_folder(spark, "warehouse")
     load_table(targets.FACT_TRANSACTIONS, staged.where(~is_new), warehouse_dir, YEAR_END_CLOSE)
@@ -164,7 +164,7 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions of active accounts, attributed to the account's owner and branch."""
     warehouse = Warehouse(spark, folder)
-    return derived.attribute_to_owners(warehouse.facts, warehouse.accounts)
+    return derived.attribute_to_owners(warehouse.amounts, warehouse.accounts)
 
 
 def post_transactions(spark: SparkSession, folder: str) -> DataFrame:

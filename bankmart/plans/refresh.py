@@ -117,12 +117,13 @@ class Refresh:
         return True
 
     def _load(self, target: Target, run: int, should_stop: Callable[[Target], bool]) -> None:
+        folder, clock = self.warehouse.folder, self.source.clock
         screen = partial(self._reject_violators, target) if target.parents else None
         for attempt in range(1, ATTEMPTS_PER_RUN + 1):
             self.journal.record(target.name, "started", run=run)
             try:
                 staged = self.source.staged(target.extract)
-                load = prepare_load(target, staged, self.warehouse.folder, self.source.clock, screen)
+                load = prepare_load(target, staged, folder, clock, screen=screen)
                 break
             except Exception:
                 if attempt == ATTEMPTS_PER_RUN:

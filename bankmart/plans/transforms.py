@@ -4,9 +4,6 @@ Most tables are cleaned alike: rows without a key or with an unreadable value ar
 least remaining row of each key is kept and its text is converted. That takes one shuffle.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from bankmart.clock import Clock
 from bankmart.functions import labels
 from bankmart.functions.dates import age_years, calendar_columns, date_key
 from bankmart.functions.parsing import (
+    any_unreadable,
     cast_lenient,
     cast_sound,
     is_unreadable,
@@ -26,38 +24,39 @@ from bankmart.operators.integrity import reasons
 from bankmart.operators.ordering import number_rows
 from bankmart.schemas import Extract
 
+DETAIL_COLUMNS = ("balance_before", "balance_after", "status", "reference_no")
+
 
 def unreadable_values(extract: Extract) -> dict[str, Column]:
     """For each converted column of an extract, whether a row's text fails to convert."""
-    return {name: is_unreadable(F.col(name), kind) for name, kind in extract.conversions.items()}
-
-
-def has_unreadable_value(extract: Extract) -> Column:
-    """True for a row that a strict conversion would fail on. Never null."""
-    return reduce(or_, unreadable_values(extract).values(), F.lit(False))
+    return {name: is_unreadable(name, kind) for name, kind in extract.conversions.items()}
 
 
 def sound_rows(staged: DataFrame, extract: Extract) -> DataFrame:
     """The rows that have a key and whose values all convert, still as staged."""
-    return staged.where(F.isnotnull(extract.key) & ~has_unreadable_value(extract))
+    return staged.where(F.isnotnull(extract.key) & ~any_unreadable(extract.conversions))
+
+
+def unsound_rows(staged: DataFrame, extract: Extract) -> DataFrame:
+    """The rows that have a key but a value that does not convert."""
+    return staged.where(F.isnotnull(extract.key) & any_unreadable(extract.conversions))
 
 
 def quarantined_rows(staged: DataFrame, extract: Extract) -> DataFrame:
-    """The rows that have a key but an unreadable value, as staged, with a ``reason``."""
+    """The unsound rows, as staged, with the ``reason`` for setting each aside."""
     problems = {f"unreadable {name}": bad for name, bad in unreadable_values(extract).items()}
-    unsound = staged.where(F.isnotnull(extract.key) & reduce(or_, problems.values()))
-    return unsound.withColumn("reason", reasons(problems))
+    return unsound_rows(staged, extract).withColumn("reason", reasons(problems))
 
 
 def convert(sound: DataFrame, extract: Extract) -> DataFrame:
     """Give sound rows their warehouse types."""
-    values = {name: cast_sound(F.col(name), kind) for name, kind in extract.conversions.items()}
-    flags = {name: text_flag(F.col(name)) for name in extract.flags}
+    values = {name: cast_sound(name, kind) for name, kind in extract.conversions.items()}
+    flags = {name: text_flag(name) for name in extract.flags}
     return sound.withColumns({**values, **flags})
 
 
 def _winning_rows(staged: DataFrame, extract: Extract) -> DataFrame:
-    return keep_least(sound_rows(staged.select(extract.columns), extract), extract.key)
+    return keep_least(sound_rows(staged, extract), extract.key, extract.columns)
 
 
 def _clean(staged: DataFrame, extract: Extract) -> DataFrame:
@@ -66,7 +65,7 @@ def _clean(staged: DataFrame, extract: Extract) -> DataFrame:
 
 def dim_branches(staged: DataFrame) -> DataFrame:
     """One row per branch. The staged type is stale, so it is taken from the code instead."""
-    branch_type = labels.branch_type(F.col("branch_code"))
+    branch_type = labels.branch_type("branch_code")
     return _clean(staged, schemas.BRANCHES).withColumn("branch_type", branch_type)
 
 
@@ -74,18 +73,18 @@ def dim_channels(staged: DataFrame) -> DataFrame:
     """One row per channel. Each rule reads a staged column, never a recomputed one."""
     return _winning_rows(staged, schemas.CHANNELS).withColumns(
         {
-            "channel_code": labels.channel_code(F.col("channel_name")),
-            "channel_category": labels.channel_category(F.col("channel_code")),
-            "is_digital": labels.is_digital(F.col("channel_category")),
+            "channel_code": labels.channel_code("channel_name"),
+            "channel_category": labels.channel_category("channel_code"),
+            "is_digital": labels.is_digital("channel_category"),
         }
     )
 
 
 def dim_dates(staged: DataFrame) -> DataFrame:
     """One row per staged day, rebuilt from the date alone, so no day is a holiday."""
-    day = cast_lenient(F.col("full_date"), schemas.DATE).alias("day")
+    day = cast_lenient("full_date", schemas.DATE).alias("day")
     days = staged.select(day).dropna().distinct()
-    return days.select(*calendar_columns(F.col("day")), F.lit(False).alias("is_holiday"))
+    return days.select(*calendar_columns("day"), F.lit(False).alias("is_holiday"))
 
 
 def dim_customers(staged: DataFrame, clock: Clock) -> DataFrame:
@@ -93,24 +92,24 @@ def dim_customers(staged: DataFrame, clock: Clock) -> DataFrame:
     return _clean(staged, schemas.CUSTOMERS).withColumns(
         {
             "age": age_years("birth_date", clock.as_of),
-            "credit_score_segment": labels.credit_band(F.col("credit_score")),
-            "salary_segment": labels.salary_band(F.col("estimated_salary")),
+            "credit_score_segment": labels.credit_band("credit_score"),
+            "salary_segment": labels.salary_band("estimated_salary"),
         }
     )
 
 
 def dim_accounts(staged: DataFrame) -> DataFrame:
     """One row per account, typed by its product."""
-    account_type = labels.account_type(F.col("product_name"))
+    account_type = labels.account_type("product_name")
     return _clean(staged, schemas.ACCOUNTS).withColumn("account_type", account_type)
 
 
 def as_facts(sound: DataFrame) -> DataFrame:
     """Sound transaction rows with the types and the date key of the fact table."""
     columns = list(sound.columns)
-    date_id = date_key("transaction_date").alias("transaction_date_id")
-    columns.insert(columns.index("transaction_date"), date_id)
-    return convert(sound, schemas.TRANSACTIONS).select(columns)
+    columns.insert(columns.index("transaction_date"), "transaction_date_id")
+    typed = convert(sound, schemas.TRANSACTIONS)
+    return typed.withColumn("transaction_date_id", date_key("transaction_date")).selectExpr(columns)
 
 
 def fact_transactions(staged: DataFrame) -> DataFrame:
@@ -118,9 +117,21 @@ def fact_transactions(staged: DataFrame) -> DataFrame:
     return as_facts(_winning_rows(staged, schemas.TRANSACTIONS))
 
 
+def fact_amounts(staged: DataFrame) -> DataFrame:
+    """The facts without ``DETAIL_COLUMNS``.
+
+    Those come last, so they only break ties between versions that agree in everything else. They
+    can be dropped before the shuffle, which the optimizer has no way of knowing.
+    """
+    extract = schemas.TRANSACTIONS
+    leading = extract.columns[: -len(DETAIL_COLUMNS)]
+    winners = keep_least(sound_rows(staged, extract), extract.key, leading)
+    return as_facts(winners).drop(*DETAIL_COLUMNS)
+
+
 def fraud_alerts(staged: DataFrame) -> DataFrame:
     """One alert per transaction, confirmed or not, with the level of its unrounded score."""
-    level = labels.fraud_level(F.col("fraud_score"))
+    level = labels.fraud_level("fraud_score")
     alerts = _winning_rows(staged, schemas.FRAUDS).withColumn("fraud_level", level)
     return convert(alerts, schemas.FRAUDS).select(
         "transaction_id",
@@ -143,10 +154,10 @@ def churn_clean(staged: DataFrame) -> DataFrame:
     """One row per customer of the attrition extract, with boolean flags and three bands."""
     flags = ("has_cr_card", "is_active_member", "exited")
     derived = {
-        **{name: number_flag(F.col(name)) for name in flags},
-        "age_group": labels.age_group(F.col("age")),
-        "balance_segment": labels.balance_band(F.col("balance")),
-        "credit_score_segment": labels.credit_band(F.col("credit_score")),
+        **{name: number_flag(name) for name in flags},
+        "age_group": labels.age_group("age"),
+        "balance_segment": labels.balance_band("balance"),
+        "credit_score_segment": labels.credit_band("credit_score"),
     }
     return _winning_rows(staged, schemas.CHURN).drop("row_number").withColumns(derived)
 
@@ -154,7 +165,7 @@ def churn_clean(staged: DataFrame) -> DataFrame:
 def convert_feed(lines: DataFrame) -> DataFrame:
     """Type feed lines leniently: a value that does not convert becomes null and its line stays."""
     conversions = schemas.FEED.conversions.items()
-    return lines.withColumns({name: cast_lenient(F.col(name), kind) for name, kind in conversions})
+    return lines.withColumns({name: cast_lenient(name, kind) for name, kind in conversions})
 
 
 def trx_clean(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.parsing import spells, text_flag
 from bankmart.operators.integrity import too_long
-from bankmart.plans.transforms import unreadable_values
+from bankmart.plans.transforms import unreadable_values, unsound_rows
 from bankmart.schemas import FEED, Extract
 
 
@@ -63,7 +63,7 @@ def cast_failures(staged: DataFrame, extract: Extract) -> DataFrame:
         for name, unreadable in unreadable_values(extract).items()
     }
     return (
-        staged.where(F.isnotnull(extract.key))
+        unsound_rows(staged, extract)
         .select(_source(extract), _row_per_column(failing_text))
         .where(F.isnotnull("raw_value"))
         .groupBy("source_table", "column_name", "raw_value")
@@ -91,7 +91,7 @@ def flag_values(staged: DataFrame, extract: Extract) -> DataFrame:
     raw = F.col("raw_value")
     verdict = (
         F.when(raw.isNull(), "MISSING")
-        .when(text_flag(raw) | spells(raw, "false"), "OK")
+        .when(text_flag("raw_value") | spells("raw_value", "false"), "OK")
         .otherwise("UNCLEAR")
     )
     spellings = _row_per_column({name: [F.col(name).alias("raw_value")] for name in extract.flags})
@@ -100,7 +100,7 @@ def flag_values(staged: DataFrame, extract: Extract) -> DataFrame:
         .select(_source(extract), spellings)
         .groupBy("source_table", "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
-        .withColumns({"loaded_value": text_flag(raw), "verdict": verdict})
+        .withColumns({"loaded_value": text_flag("raw_value"), "verdict": verdict})
     )
 
 

@@ -14,55 +14,55 @@ from bankmart.warehouse import Warehouse
 def daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per day."""
     warehouse = Warehouse(spark, folder)
-    return standard.daily_transactions(warehouse.facts, warehouse.dates)
+    return standard.daily_transactions(warehouse.amounts, warehouse.dates)
 
 
 def weekly_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per year and week."""
     warehouse = Warehouse(spark, folder)
-    return standard.weekly_transactions(warehouse.facts, warehouse.dates)
+    return standard.weekly_transactions(warehouse.amounts, warehouse.dates)
 
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per month, with growth over the month before."""
     warehouse = Warehouse(spark, folder)
-    return standard.monthly_growth(warehouse.facts, warehouse.dates)
+    return standard.monthly_growth(warehouse.amounts, warehouse.dates)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """All transacting customers, ranked by value."""
     warehouse = Warehouse(spark, folder)
-    return standard.top_customers(warehouse.facts, warehouse.customers)
+    return standard.top_customers(warehouse.amounts, warehouse.customers)
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, volume and value per customer segment."""
     warehouse = Warehouse(spark, folder)
-    return standard.segment_distribution(warehouse.facts, warehouse.customers)
+    return standard.segment_distribution(warehouse.amounts, warehouse.customers)
 
 
 def branch_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Branches ranked by value."""
     warehouse = Warehouse(spark, folder)
-    return standard.branch_performance(warehouse.facts, warehouse.branches)
+    return standard.branch_performance(warehouse.amounts, warehouse.branches)
 
 
 def region_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by value."""
     warehouse = Warehouse(spark, folder)
-    return standard.region_performance(warehouse.facts, warehouse.branches)
+    return standard.region_performance(warehouse.amounts, warehouse.branches)
 
 
 def channel_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Channels ranked by volume."""
     warehouse = Warehouse(spark, folder)
-    return standard.channel_usage(warehouse.facts, warehouse.channels)
+    return standard.channel_usage(warehouse.amounts, warehouse.channels)
 
 
 def digital_migration(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly split between digital and other channels."""
     warehouse = Warehouse(spark, folder)
-    return standard.digital_migration(warehouse.facts, warehouse.dates, warehouse.channels)
+    return standard.digital_migration(warehouse.amounts, warehouse.dates, warehouse.channels)
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:

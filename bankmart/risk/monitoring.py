@@ -57,7 +57,7 @@ def velocity_alerts(facts: DataFrame, window_seconds: int = 600, least_count: in
         "amounts": F.isnotnull("amount").cast("int"),
         "value": F.col("amount"),
     }
-    time = epoch_micros(F.col("transaction_at"))
+    time = epoch_micros("transaction_at")
     windows = trailing_totals(outflows, ["account_id"], time, window_seconds * 10**6, measures)
     value = F.when(F.col("amounts") > 0, F.col("value").cast(MONEY_TOTAL)).alias("window_value")
     return windows.where(F.col("window_count") >= least_count).select(

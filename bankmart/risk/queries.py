@@ -9,19 +9,19 @@ from bankmart.warehouse import Warehouse
 def fraud_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed fraud against all transactions, per month, region and channel."""
     warehouse = Warehouse(spark, folder)
-    return fraud.exposure(warehouse.facts, warehouse.alerts, warehouse.branches, warehouse.channels)
+    return fraud.exposure(warehouse.amounts, warehouse.alerts, warehouse.branches, warehouse.channels)
 
 
 def fraud_lookback_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each confirmed fraud's account activity in the week before it and until it was flagged."""
     warehouse = Warehouse(spark, folder)
-    return fraud.lookback_activity(warehouse.facts, warehouse.alerts)
+    return fraud.lookback_activity(warehouse.amounts, warehouse.alerts)
 
 
 def stratified_audit_sample(spark: SparkSession, folder: str, seed: int = 2026) -> DataFrame:
     """Every confirmed fraud and a repeatable random 2% of each branch's other transactions."""
     warehouse = Warehouse(spark, folder)
-    return fraud.audit_sample(warehouse.facts, warehouse.alerts, seed)
+    return fraud.audit_sample(warehouse.amounts, warehouse.alerts, seed)
 
 
 def account_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def account_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Five or more outflows from one account within ten minutes."""
-    return monitoring.velocity_alerts(Warehouse(spark, folder).facts)
+    return monitoring.velocity_alerts(Warehouse(spark, folder).amounts)
 
 
 def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def read_csv(
     headers = _match_headers(spark, path, extract)
     reader = _reader(spark, csv_format.line_breaks).schema(_text_schema(headers.values()))
     lines = reader.csv(path, mode="FAILFAST")
-    return lines.select([_staged_value(field, headers, csv_format) for field in extract.fields])
+    return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
 
 
 def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERBATIM) -> DataFrame:
@@ -75,7 +75,7 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     reader = _reader(spark, csv_format.line_breaks).schema(schema)
     date_in_path = F.regexp_extract("_metadata.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1)
     lines = reader.csv(path, columnNameOfCorruptRecord=MALFORMED_LINE).select(
-        *[_staged_value(field, headers, csv_format) for field in FEED.fields],
+        *[_text(field, headers, csv_format) for field in FEED.fields],
         MALFORMED_LINE,
         date_in_path.try_cast("date").alias("_delivered"),
         F.col("_metadata.file_path").alias("_file"),
@@ -83,7 +83,7 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
         F.monotonically_increasing_id().alias("_read"),
     )
     # A CSV copy of the staging table has the date and order of its original delivery.
-    dated = lines.withColumn("file_date", F.coalesce("file_date", "_delivered"))
+    dated = _typed(lines, FEED).withColumn("file_date", F.coalesce("file_date", "_delivered"))
     numbered = number_rows(dated, ["line_no", "file_date", "_file", "_split", "_read"], "line_no")
     return numbered.select(*FEED.columns, MALFORMED_LINE)
 
@@ -116,12 +116,14 @@ def _text_schema(names: Collection[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _staged_value(field: Field, headers: dict[str, str], csv_format: CsvFormat) -> Column:
+def _text(field: Field, headers: dict[str, str], csv_format: CsvFormat) -> Column:
     if field.name not in headers:
-        return F.lit(None).cast(field.staged_type).alias(field.name)
-    value = F.col(f"`{headers[field.name]}`")
-    if csv_format.missing_tokens:
-        value = F.when(~value.isin(*csv_format.missing_tokens), value)
-    if field.staged_type != "string":
-        value = cast_strict(F.nullif(value, F.lit("")), field.staged_type, field.name)
-    return value.alias(field.name)
+        return F.expr(f"string(NULL) AS {field.name}")
+    text = F.col(headers[field.name])
+    missing = {*csv_format.missing_tokens, *([] if field.staged_type == "string" else [""])}
+    return (F.when(~text.isin(sorted(missing)), text) if missing else text).alias(field.name)
+
+
+def _typed(texts: DataFrame, extract: Extract) -> DataFrame:
+    typed = [field for field in extract.fields if field.staged_type != "string"]
+    return texts.withColumns({f.name: cast_strict(f.name, f.staged_type) for f in typed})

@@ -39,7 +39,7 @@ class FeedUpsert(StreamingJob):
 
     @staticmethod
     def _newest_version(versions: DataFrame) -> DataFrame:
-        return keep_first(versions, FEED.key, [F.desc("file_date"), "line_no"])
+        return keep_first(versions, FEED.key, ["file_date DESC", "line_no"])
 
 
 class FeedSessions(StreamingJob):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import hour_start, seconds
 from bankmart.functions.money import is_failed, is_successful, money_total
-from bankmart.operators.dedupe import keep_first
+from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
 from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import as_facts, convert, quarantined_rows, sound_rows
@@ -59,7 +59,7 @@ class FactIngest(StreamingJob):
             f"staged_text.{name}" if name in TRANSACTIONS.conversions else name
             for name in TRANSACTIONS.columns
         ]
-        return keep_first(versions, TRANSACTIONS.key, list(map(F.asc_nulls_last, staged_values)))
+        return keep_least(versions, TRANSACTIONS.key, staged_values)
 
 
 class ChannelHourlyTotals(StreamingJob):

@@ -87,6 +87,13 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.table(targets.FACT_TRANSACTIONS)
 
+    @property
+    def amounts(self) -> DataFrame:
+        """The facts up to ``amount``: all that totals need, and cheaper to clean on the fly."""
+        if self.is_published(targets.FACT_TRANSACTIONS):
+            return self.facts.drop(*transforms.DETAIL_COLUMNS, "etl_loaded_at")
+        return transforms.fact_amounts(self.staged(schemas.TRANSACTIONS))
+
     @property
     def alerts(self) -> DataFrame:
         """``dim_frauds`` without its stamp and its surrogate key, which takes a sort to make."""

@@ -12,7 +12,7 @@ from tests.support import frame, tuples
 
 def evaluate(spark, rule, input_type, inputs):
     rows = frame(spark, f"place int, value {input_type}", enumerate(inputs))
-    return [result for _, result in tuples(rows.select("place", rule(F.col("value"))))]
+    return [result for _, result in tuples(rows.select("place", rule("value")))]
 
 
 # The malformed texts are made up for the test.
@@ -54,12 +54,25 @@ def test_lenient_conversion(spark, sql_type):
     assert dict(zip(cases, results)) == cases
 
 
+def test_the_quick_check_of_a_row_agrees_with_converting_each_value(spark):
+    rows = spark.range(2 * 14 * 33 * 8).selectExpr(
+        "format_string('%d-%02d-%02d', 2023 + id % 2, id div 2 % 14, id div 28 % 33) AS day",
+        "format_string('%s %02d:%02d:%02d', day, id % 25, 50 + id % 11, 48 + id % 13) AS time",
+        "repeat('9', id % 17) || '.999' AS amount",
+    )
+    conversions = {"day": "date", "time": "timestamp_ntz", "amount": "decimal(18,2)"}
+    for checked in [conversions, *({name: kind} for name, kind in conversions.items())]:
+        each = F.array_max(F.array([parsing.is_unreadable(*item) for item in checked.items()]))
+        verdicts = rows.select(parsing.any_unreadable(checked), each).distinct()
+        assert tuples(verdicts) == [(False, False), (True, True)]
+
+
 def test_strict_conversion_keeps_nulls_and_names_what_it_cannot_read(spark):
     def strict(text):
-        return parsing.cast_strict(text, "date", "open_date")
+        return parsing.cast_strict(text, "date")
 
     assert evaluate(spark, strict, "string", ["2024-1-5", None]) == [date(2024, 1, 5), None]
-    with pytest.raises(Exception, match="open_date is not a valid date: 2023-02-30"):
+    with pytest.raises(Exception, match="value is not a valid date: 2023-02-30"):
         evaluate(spark, strict, "string", ["2023-02-30"])
 
 
@@ -149,6 +162,6 @@ def test_times_are_not_shifted_in_an_hour_that_the_session_zone_skips(spark):
 
 def test_growth_is_null_without_a_base(spark):
     def growth_to_150(previous):
-        return money.growth_percentage(F.lit(Decimal(150)), previous)
+        return money.growth_percentage(F.lit(Decimal(150)), F.col(previous))
 
     assert evaluate(spark, growth_to_150, "decimal(28,2)", [100, 0, None]) == [50.0, None, None]

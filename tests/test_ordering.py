@@ -28,7 +28,8 @@ def earlier_values(rows, row):
 def test_least_row_compares_in_column_order_with_nulls_last(spark):
     versions = [(1, None, 1), (1, "b", 1), (1, "Z", None), (1, "Z", 9), (2, None, None)]
     versions += [(3, "😀", 1), (3, "￿", 2)]
-    kept = keep_least(frame(spark, "id int, text string, number int", versions), "id")
+    rows = frame(spark, "id int, text string, number int", versions)
+    kept = keep_least(rows, "id", rows.columns)
     assert tuples(kept) == [(1, "Z", 9), (2, None, None), (3, "￿", 2)]
 
 

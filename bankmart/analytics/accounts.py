@@ -69,7 +69,8 @@ def monthly_statements(facts: DataFrame) -> DataFrame:
         )
     )
     in_order = Window.partitionBy("account_id").orderBy("active_month")
-    quiet_until = F.coalesce(F.add_months(F.lead("active_month").over(in_order), -1), "active_month")
+    next_active = F.lead("active_month").over(in_order)
+    quiet_until = F.coalesce(F.add_months(next_active, -1), "active_month")
     months = F.sequence("active_month", "quiet_until", F.expr("INTERVAL 1 MONTH"))
 
     def unless_quiet(name: str, quiet_value: Column | int) -> Column:

@@ -26,7 +26,7 @@ def best_customers(
     totals = (
         business.groupBy(branch_year)
         .agg(F.sum("total_value").alias("branch_value"))
-        .join(branches, "branch_id", "left_semi")
+        .join(branches.select("branch_id"), "branch_id")
     )
     by_value = Window.partitionBy(branch_year).orderBy(F.desc("total_value"), "customer_id")
     return (

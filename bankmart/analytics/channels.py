@@ -16,7 +16,7 @@ def daily_health(facts: DataFrame, channels: DataFrame, baseline_days: int = 28)
         facts.where(F.isnotnull("transaction_at"))
         .groupBy("channel_id", F.to_date("transaction_at").alias("busy_day"))
         .agg(F.count("*").alias("volume"), F.count_if(is_failed()).alias("failed"))
-        .join(channels, "channel_id", "left_semi")
+        .join(channels.select("channel_id"), "channel_id")
     )
     channel = Window.partitionBy("channel_id")
     next_busy_day = F.lead("busy_day").over(channel.orderBy("busy_day"))
@@ -65,7 +65,7 @@ def load_by_day_type(facts: DataFrame, channels: DataFrame, calendar: DataFrame)
             F.max(volume).alias("peak_volume"),
             F.min_by("full_date", F.struct(-volume, "full_date")).alias("peak_date"),
         )
-        .join(channels, "channel_id", "left_semi")
+        .join(channels.select("channel_id"), "channel_id")
     )
 
 
@@ -78,8 +78,9 @@ def switch_matrix(facts: DataFrame, channels: DataFrame) -> DataFrame:
     )
     known = lookup(usage, {"channel_id": channels.select("channel_id", "is_digital")}, "inner")
     # A customer has a row per year and channel at most, so one shuffle serves both steps.
-    favourite = F.min_by(F.struct("channel_id", "is_digital"), F.struct(-F.col("count"), "channel_id"))
-    main = known.repartition("customer_id").groupBy("customer_id", "year").agg(favourite.alias("new"))
+    yearly = known.repartition("customer_id").groupBy("customer_id", "year")
+    preference = F.struct(-F.col("count"), "channel_id")
+    main = yearly.agg(F.min_by(F.struct("channel_id", "is_digital"), preference).alias("new"))
 
     by_year = Window.partitionBy("customer_id").orderBy("year")
     follows_on = F.lag("year").over(by_year) == F.col("year") - 1

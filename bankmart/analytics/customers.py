@@ -32,7 +32,8 @@ def profiles(
 ) -> DataFrame:
     """One row per customer with their accounts, activity, main channel and confirmed frauds."""
     holdings = accounts.groupBy("customer_id").agg(
-        F.count("*").alias("account_count"), F.count_if(is_active_account()).alias("active_accounts")
+        F.count("*").alias("account_count"),
+        F.count_if(is_active_account()).alias("active_accounts"),
     )
     by_channel = (
         with_verdict(facts, alerts)
@@ -97,7 +98,7 @@ def rfm_scores(facts: DataFrame, customers: DataFrame, as_of: date) -> DataFrame
             F.count("*").alias("frequency"),
             money_total("amount").alias("total_value"),
         )
-        .join(customers, "customer_id", "left_semi")
+        .join(customers.select("customer_id"), "customer_id")
     )
     merits = {
         "recency_score": -F.col("recency_days"),

@@ -4,7 +4,7 @@ WITH main AS (
     JOIN dim_channels USING (channel_id)
     WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
     GROUP BY customer_id, year, channel_id, is_digital
-    QUALIFY row_number() OVER (PARTITION BY customer_id, year ORDER BY count(*) DESC, channel_id) = 1
+    QUALIFY rank() OVER (PARTITION BY customer_id, year ORDER BY count(*) DESC, channel_id) = 1
 )
 SELECT b.year, a.channel_id AS from_channel_id, b.channel_id AS to_channel_id,
        count(*) AS customers,

@@ -43,7 +43,8 @@ CHANNEL_CATEGORIES = {"PHYSICAL": ("ATM", "TELLER", "EDC"), "DIGITAL": ("MB", "I
 def _first_match(conditions: Mapping[str, str], otherwise: str | None) -> Column:
     """The first label whose SQL condition holds."""
     branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())
-    return F.expr(f"CASE {branches} ELSE '{otherwise}' END" if otherwise else f"CASE {branches} END")
+    fallback = f"ELSE '{otherwise}'" if otherwise else ""
+    return F.expr(f"CASE {branches} {fallback} END")
 
 
 def _below(column: str, limits: Mapping[str, int]) -> dict[str, str]:

@@ -28,8 +28,9 @@ def scores(feed: DataFrame) -> DataFrame:
 
     A missing value adds nothing. Amounts are taken relative to the account's usual amount.
     """
+    has_account = F.isnotnull("account_id")
     habits = {
-        name: F.when(F.isnotnull("account_id") & F.isnotnull(column), F.struct("account_id", column))
+        name: F.when(has_account & F.isnotnull(column), F.struct("account_id", column))
         for name, column in _HABITS.items()
     }
     events = checkpoint(
@@ -55,7 +56,7 @@ def scores(feed: DataFrame) -> DataFrame:
         lookup(events, {"account_id": accounts, **uses}).select(
             "transaction_id",
             "account_id",
-            *[F.round(m * BINS_PER_LOG_UNIT).cast("int").alias(n) for n, m in measures.items()],
+            *[F.rint(m * BINS_PER_LOG_UNIT).cast("int").alias(n) for n, m in measures.items()],
             *[F.log(F.col(f"any_{name}") / F.col(f"this_{name}")).alias(name) for name in habits],
         )
     )
@@ -76,7 +77,8 @@ def scores(feed: DataFrame) -> DataFrame:
 
 def _bin_surprisals(binned: DataFrame, measures: list[str]) -> dict[str, Column]:
     """Each measure's surprisal by bin. Bins are logarithmic, so there are some hundreds at most."""
-    counts = binned.unpivot([], measures, "measure", "bin").dropna().groupBy("measure", "bin").count()
+    stacked = binned.unpivot([], measures, "measure", "bin")
+    counts = stacked.dropna().groupBy("measure", "bin").count()
     histograms = {measure: {} for measure in measures}
     for measure, number, count in counts.collect():
         histograms[measure][number] = count

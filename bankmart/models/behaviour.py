@@ -1,7 +1,5 @@
 """Groups of customers that bank alike."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import is_outflow, is_successful, ratio
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint, in_parallel
+from bankmart.runtime import checkpoint
 
 MEASURES = ("log_count", "log_mean_amount", "digital_share", "outflow_share")
 
@@ -29,12 +27,12 @@ def habits(facts: DataFrame, customers: DataFrame, channels: DataFrame) -> DataF
             ratio(F.count_if("is_digital"), count).alias("digital_share"),
             ratio(F.count_if("is_outflow"), count).alias("outflow_share"),
         )
-        .join(customers, "customer_id", "left_semi")
+        .join(customers.select("customer_id"), "customer_id")
     )
 
 
-def cluster(measured: DataFrame, clusters: int = 5, seed: int = 7, starts: int = 3) -> DataFrame:
-    """Add ``cluster_no`` by k-means on the standardised measures, keeping the best of few starts."""
+def cluster(measured: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
+    """Add ``cluster_no`` by k-means on the measures, each scaled to mean 0 and variance 1."""
     measured = checkpoint(measured)
     count, *scales = measured.agg(
         F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES]
@@ -45,13 +43,8 @@ def cluster(measured: DataFrame, clusters: int = 5, seed: int = 7, starts: int =
         (F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(MEASURES, scales)
     ]
     points = measured.withColumn("features", array_to_vector(F.array(standardised)))
-    attempts = [
-        KMeans(k=clusters, seed=seed + start, maxIter=30, tol=0.02, predictionCol="cluster_no")
-        for start in range(starts)
-    ]
-    models = in_parallel(measured.sparkSession, [partial(a.fit, points) for a in attempts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def centres(clustered: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _features() -> dict[str, Column]:
     return {**measures, "age_squared": measures["age"] ** 2, **labels}
 
 
-def train_and_score(churn: DataFrame, model_dir: str, folds: int = 3, seed: int = 7) -> DataFrame:
+def train_and_score(churn: DataFrame, model_dir: str, folds: int = 2, seed: int = 7) -> DataFrame:
     """Every customer with ``exited`` and a ``churn_probability`` that did not learn from it.
 
     ``seed`` deals the labelled customers into folds, and each fold is scored by a model trained on

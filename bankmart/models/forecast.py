@@ -24,7 +24,7 @@ def branch_volumes(
     daily = checkpoint(
         facts.groupBy("branch_id", F.col("transaction_date").alias("day"))
         .agg(F.count("*").alias("volume"))
-        .join(branches, "branch_id", "left_semi")
+        .join(branches.select("branch_id"), "branch_id")
     )
     age = F.datediff(F.lit(first_day), "day")
     history = daily.where(age > 0).withColumn(
@@ -43,7 +43,8 @@ def branch_volumes(
     if pattern_start is None:
         expected = branch_days.withColumn("prediction", F.lit(0.0))
     else:
-        expected = branch_days.join(_bank_forecast(history, pattern_start, first_day, last_day), "day")
+        bank_days = _bank_forecast(history, pattern_start, first_day, last_day)
+        expected = branch_days.join(bank_days, "day")
     return expected.join(daily, ["branch_id", "day"], "left").select(
         "branch_id",
         F.col("day").alias("forecast_date"),

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import epoch_micros
 from bankmart.functions.money import IN_TIME_ORDER, is_outflow
 from bankmart.models import classifier
+from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate
 from bankmart.risk.fraud import with_verdict
 from bankmart.runtime import checkpoint, materialize
@@ -16,6 +16,7 @@ from bankmart.sources.tables import Table
 _LABELS = ("channel_id", "transaction_type", "status")
 _LEVELS = ("size_level", "pause_level", "haste_level", "drain_level")
 _TRAITS = (*_LABELS, "hour", *_LEVELS)
+_LOG_UNIT = 1_000
 
 
 def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
         *IN_TIME_ORDER,
         "is_fraud",
         *_LABELS,
-        # Fixed-point values add up alike in any order, so a score never depends on partitioning.
-        log_amount.cast("decimal(8,4)").alias("log_amount"),
-        (epoch_micros("transaction_at") / 1e6).cast("decimal(12,0)").alias("second"),
+        # Whole numbers add up alike in any order, so a score never depends on partitioning.
+        (log_amount * _LOG_UNIT).cast("int").alias("log_amount"),
         _level(log_amount - F.log1p(F.abs("balance_before")), -5, 1).alias("drain_level"),
     )
 
@@ -43,14 +43,15 @@ def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
     def mean(total: str, count: str) -> Column:
         return F.try_divide(F.col(total).cast("double"), count)
 
-    second = F.col("second")
+    second = F.expr("bigint(transaction_at - TIMESTAMP_NTZ '2025-01-01 00:00:00')")
     earlier = {
         "facts": own(F.lit(1)),
         "amounts": own(F.isnotnull("log_amount").cast("int")),
         "log_amounts": own(F.col("log_amount")),
-        "seconds": own(second),
+        "seconds": own(second.cast("decimal(12,0)")),
     }
     history = accumulate(timed, ["account_id"], IN_TIME_ORDER, earlier, {"last": own(second)})
+    size = (F.col("log_amount") - mean("log_amounts", "amounts")) / _LOG_UNIT
     pause = F.log1p(second - F.col("last"))
     # Evenly spread transactions are, on average, half their whole span old.
     usual_pause = F.log1p(2 * (second - mean("seconds", "facts")) / (F.col("facts") + 1))
@@ -59,7 +60,7 @@ def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
         "is_fraud",
         *_LABELS,
         F.hour("transaction_at").alias("hour"),
-        _level(F.col("log_amount") - mean("log_amounts", "amounts"), -2, 4).alias("size_level"),
+        _level(size, -2, 4).alias("size_level"),
         _level(pause, 4, 8).alias("pause_level"),
         _level((usual_pause - pause) / 2, 0, 4).alias("haste_level"),
         "drain_level",
@@ -67,7 +68,7 @@ def describe(facts: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _level(value: Column, lowest: int, highest: int) -> Column:
-    level = F.round(value).cast("int")
+    level = F.rint(value).cast("int")
     return F.when(level < lowest, lowest).when(level > highest, highest).otherwise(level)
 
 
@@ -90,10 +91,15 @@ def train(described: DataFrame, model_dir: str) -> None:
 
 
 def score(described: DataFrame, model_dir: str) -> DataFrame:
-    """``transaction_id``, ``is_fraud`` and ``risk_score`` of described facts, by a saved model."""
-    examples = classifier.with_features(described, _features())
-    wanted = examples.select("transaction_id", "is_fraud", "features")
-    return classifier.predict(f"{model_dir}/model", wanted, "risk_score")
+    """``transaction_id``, ``is_fraud`` and ``risk_score`` of described facts, by a saved model.
+
+    The model is applied once per combination of traits that occurs.
+    """
+    facts = described.select("transaction_id", "is_fraud", F.struct(*_TRAITS).alias("traits"))
+    kinds = facts.select("traits").distinct().select("traits", "traits.*")
+    examples = classifier.with_features(kinds, _features()).select("traits", "features")
+    scores, _ = materialize(classifier.predict(f"{model_dir}/model", examples, "risk_score"))
+    return lookup(facts, {"traits": scores}).drop("traits")
 
 
 def backtest(facts: DataFrame, alerts: DataFrame, first_day: date, model_dir: str) -> DataFrame:
@@ -105,6 +111,8 @@ def backtest(facts: DataFrame, alerts: DataFrame, first_day: date, model_dir: st
     is_past = F.to_date("transaction_at") < first_day
     train(described.where(is_past), model_dir)
     spark = facts.sparkSession
-    scored = Table(spark, f"{model_dir}/scores").replace(score(described.where(~is_past), model_dir))
-    Table(spark, f"{model_dir}/quality").replace(classifier.quality(scored, "is_fraud", "risk_score"))
+    scores = score(described.where(~is_past), model_dir)
+    scored = Table(spark, f"{model_dir}/scores").replace(scores)
+    quality = classifier.quality(scored, "is_fraud", "risk_score")
+    Table(spark, f"{model_dir}/quality").replace(quality)
     return scored

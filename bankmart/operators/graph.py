@@ -47,7 +47,7 @@ def connected_components(ties: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataF
     final = renamings.pop()
     for renaming in reversed(renamings):
         renamed = lookup(renaming, {"name": final.toDF("name", "final_name")})
-        final, _ = materialize(renamed.select("node", F.coalesce("final_name", "name").alias("name")))
+        final, _ = materialize(renamed.selectExpr("node", "coalesce(final_name, name) AS name"))
     return final.toDF("member", "component")
 
 

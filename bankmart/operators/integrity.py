@@ -49,7 +49,10 @@ def missing_parents(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> D
         keys.toDF("missing_key").withColumn("child_column", F.lit(name))
         for name, keys in parent_keys.items()
     )
-    return used.join(existing.distinct(), ["child_column", "missing_key"], "left_anti")
+    # An anti join would be moved below the aggregation by the optimizer; an outer join is not.
+    found = existing.distinct().withColumn("_found", F.lit(True))
+    matched = used.join(found, ["child_column", "missing_key"], "left")
+    return matched.where("_found IS NULL").drop("_found")
 
 
 def require_primary_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint
+from bankmart.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 COMPRESSION_ALLOWANCE = 32
@@ -56,7 +56,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     counts = checkpoint(rows.select(key).sample(SKEW_SAMPLE_FRACTION, seed=0).groupBy(key).count())
     sampled = counts.agg(F.sum("count")).first()[0] or 1
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 4 * shuffle_partitions(rows.sparkSession)
     ways = F.ceil(F.col("count") * pieces / sampled)
     busiest = counts.where(ways > 1).orderBy(F.desc("count")).limit(HOT_KEY_CANDIDATES)
     return checkpoint(busiest.select(F.col(key).alias("_hot_key"), ways.alias("_ways")))

@@ -1,17 +1,21 @@
-"""Keyed merges into a stored table that rewrite only the months they touch."""
+"""Keyed merges into a stored table that rewrite as little of it as they can."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import require_primary_key
+from bankmart.runtime import materialize
 from bankmart.sources.tables import Table
 
+# A month that has gathered this many small writes is rewritten as one by the next merge.
+WRITES_BEFORE_COMPACTION = 32
 
-def _match(stored: DataFrame, updates: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    arriving = updates.select(*key).toDF(*[f"_new_{name}" for name in key])
-    same_key = [stored[name].eqNullSafe(arriving[f"_new_{name}"]) for name in key]
-    return stored.join(arriving, same_key, how)
+
+def _match(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    other_keys = others.selectExpr([f"{name} AS _other_{name}" for name in key])
+    return stored.join(other_keys, [F.expr(f"{name} <=> _other_{name}") for name in key], how)
 
 
 def replaced_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,11 +23,6 @@ def replaced_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) ->
     return _match(stored, updates, key, "left_semi")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add new keys, replace the rows of matching keys whole and keep all other rows."""
-    return _match(stored, updates, key, "left_anti").unionByName(updates)
-
-
 def merge_into(
     table: Table,
     updates: DataFrame,
@@ -31,22 +30,30 @@ def merge_into(
     resolve: Callable[[DataFrame], DataFrame] | None = None,
     check_key: bool = False,
 ) -> None:
-    """Merge ``updates`` into a table that is stored by month.
+    """Upsert into a table that is stored by month: add new keys and replace matching rows whole.
 
     Updates have one row per key and win over the stored rows, unless ``resolve`` is given: it gets
-    stored and arriving rows together and returns one per key. A key may move to another month. All
-    touched months are published at once, so a merge that stops leaves the table as it was.
+    stored and arriving versions together and returns one per key. A key may move to another month.
 
-    ``updates`` are read several times and should be stored or checkpointed.
+    Only the stored keys are searched for matches. A month without one keeps its files and just
+    gains the new rows. All changes are published at once, so a merge that stops leaves the table
+    as it was. ``updates`` are read twice, so checkpoint them if they are costly to compute.
     """
     table.create_if_absent(updates.schema)
-    touched = replaced_rows(table.read(), updates, key).unionByName(updates)
-    months = {month for (month,) in touched.select(table.month).distinct().collect()}
-    if not months:
-        return
-    stored = table.read(months=months)
-    merged = resolve(stored.unionByName(updates)) if resolve else upsert(stored, updates, key)
-    draft = table.draft(merged, months)
+    base = table.current()
+    months = {month for month, writes in base.writes.items() if writes >= WRITES_BEFORE_COMPACTION}
+    survivors = None
+    if base.folders:
+        matches = replaced_rows(table.read(base), updates, key)
+        contested, count = materialize(matches.select(*key, table.month.alias("_month")))
+        if count:
+            months |= {month for (month,) in contested.select("_month").distinct().collect()}
+        reopened = table.read(base, months)
+        survivors = _match(reopened, contested, key, "left_anti")
+        if resolve:
+            updates = replaced_rows(reopened, contested, key).unionByName(updates)
+
+    draft = table.draft(resolve(updates) if resolve else updates, months, survivors)
     if check_key:
-        require_primary_key(table.read(draft, months), key)
+        require_primary_key(table.read(draft, draft.months_written_since(base)), key)
     table.publish(draft)

@@ -14,7 +14,7 @@ from itertools import accumulate as running_sums
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint
+from bankmart.runtime import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -79,7 +79,7 @@ def accumulate(
     within = Window.partitionBy(_SLICE, *keys).orderBy(_TICK)
     carry = F.col("_carried")
     return (
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
         .withColumns(over_earlier(within))
         .join(F.broadcast(carries), piece == F.col("_piece"), "left")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(carry[name]) for name in totals})

@@ -24,12 +24,12 @@ _VERDICT = (
 
 
 def strict_load(source: Warehouse, warehouse_dir: str) -> DataFrame:
-    """Judge each extract on its own, load those that pass and return the verdicts.
+    """Check each extract on its own, load those that pass and return the verdicts.
 
     The table of a blocked extract stays as it was. The reasons are stored under ``blocked``.
     """
-    judgements = [partial(_judge_and_load, target, source, warehouse_dir) for target in GATED]
-    return summary_frame(source.spark, in_parallel(source.spark, judgements), _VERDICT)
+    loads = [partial(_check_and_load, target, source, warehouse_dir) for target in GATED]
+    return summary_frame(source.spark, in_parallel(source.spark, loads), _VERDICT)
 
 
 def objections(target: Target, source: Warehouse) -> DataFrame:
@@ -50,7 +50,7 @@ def objections(target: Target, source: Warehouse) -> DataFrame:
     return union_all(part.toDF("problem", "column_name", "value", "occurrences") for part in found)
 
 
-def _judge_and_load(target: Target, source: Warehouse, warehouse_dir: str) -> dict:
+def _check_and_load(target: Target, source: Warehouse, warehouse_dir: str) -> dict:
     blocked = target.findings(source.spark, warehouse_dir, "blocked")
     found = blocked.replace(objections(target, source))
     counts = Counter(dict(found.groupBy("problem").sum("occurrences").collect()))

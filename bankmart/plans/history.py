@@ -74,7 +74,8 @@ def advance_history(history: DataFrame, customers: DataFrame, day: date) -> Data
     closed = old.withField("valid_to", F.lit(day)).withField("is_current", F.lit(False))
     successors = F.array_compact(F.array(F.when(old["valid_from"] < day, closed), new))
     versions = F.when(unchanged, F.array(old)).otherwise(successors)
-    advanced = current.join(arriving, "customer_id", "full").select("customer_id", F.inline(versions))
+    compared = current.join(arriving, "customer_id", "full")
+    advanced = compared.select("customer_id", F.inline(versions))
     return history.where(~F.col("is_current")).unionByName(advanced)
 
 

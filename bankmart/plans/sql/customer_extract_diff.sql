@@ -14,7 +14,8 @@ WITH compared AS (
              if(o.job_segment IS DISTINCT FROM n.job_segment, 'job_segment', NULL),
              if(o.city IS DISTINCT FROM n.city, 'city', NULL),
              if(o.province IS DISTINCT FROM n.province, 'province', NULL),
-             if(o.registration_date IS DISTINCT FROM n.registration_date, 'registration_date', NULL),
+             if(o.registration_date IS DISTINCT FROM n.registration_date,
+                'registration_date', NULL),
              if(o.branch_id IS DISTINCT FROM n.branch_id, 'branch_id', NULL),
              if(o.is_active IS DISTINCT FROM n.is_active, 'is_active', NULL),
              if(o.credit_score IS DISTINCT FROM n.credit_score, 'credit_score', NULL),

@@ -9,7 +9,8 @@ SELECT * REPLACE (
           TRY_CAST(trim(transaction_date) AS TIMESTAMP), NULL) AS transaction_date,
        if(previous_transaction_date
               SIMILAR TO ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})? *',
-          TRY_CAST(trim(previous_transaction_date) AS TIMESTAMP), NULL) AS previous_transaction_date,
+          TRY_CAST(trim(previous_transaction_date) AS TIMESTAMP),
+          NULL) AS previous_transaction_date,
        if(customer_age SIMILAR TO ' *[+-]?(\d+\.?0*|\.0+) *',
           TRY_CAST(customer_age AS SMALLINT), NULL) AS customer_age,
        if(transaction_duration SIMILAR TO ' *[+-]?(\d+\.?0*|\.0+) *',

@@ -37,7 +37,7 @@ def stage_feed(
     """
     lines = read_feed_lines(spark, path, csv_format)
     whole = lines.where(F.isnull(MALFORMED_LINE)).drop(MALFORMED_LINE)
-    damaged = lines.where(F.isnotnull(MALFORMED_LINE)).select("line_no", "file_date", MALFORMED_LINE)
+    damaged = lines.select("line_no", "file_date", MALFORMED_LINE).dropna(subset=MALFORMED_LINE)
     staged, malformed = in_parallel(
         spark,
         [

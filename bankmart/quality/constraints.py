@@ -27,7 +27,7 @@ def violations(rows: DataFrame, target: Target, parent_keys: Mapping[str, DataFr
     """``problem``, ``column_name``, ``value`` and ``occurrences`` for a table with parents."""
     found = [
         missing_parents(rows, parent_keys).select(
-            F.lit("unknown parent"), "child_column", F.col("missing_key").cast("string"), "child_rows"
+            F.lit("unknown parent"), "child_column", F.expr("string(missing_key)"), "child_rows"
         )
     ]
     for name in target.unique:

@@ -69,7 +69,8 @@ def hops_to_suspects(feed: DataFrame) -> DataFrame:
 def propagated_risk(feed: DataFrame) -> DataFrame:
     """Each account's login risk: half its own, half that of the devices it uses, by frequency."""
     usage = _usage(feed.where(F.isnotnull("device_id")))
-    own_risk = ratio(F.sum("risky") + PRIOR_RISKY_TRANSACTIONS, F.sum("weight") + PRIOR_TRANSACTIONS)
+    risky = F.sum("risky") + PRIOR_RISKY_TRANSACTIONS
+    own_risk = ratio(risky, F.sum("weight") + PRIOR_TRANSACTIONS)
     accounts = usage.groupBy("member").agg(
         F.sum("weight").alias("transaction_count"), own_risk.alias("own")
     )

@@ -28,7 +28,7 @@ def exposure(
         "high_count": F.count_if(is_fraud & (F.col("fraud_level") == "HIGH")),
     }
     subtotals = (
-        facts.join(alerts.select("transaction_id", is_fraud, "fraud_level"), "transaction_id", "left")
+        facts.join(alerts, "transaction_id", "left")
         .groupBy(month_start("transaction_date").alias("month_start"), "branch_id", "channel_id")
         .agg(
             *[count.alias(name) for name, count in counts.items()],
@@ -89,9 +89,10 @@ def lookback_activity(facts: DataFrame, alerts: DataFrame, hours: int = 168) ->
         return F.max(F.when(F.col("probe") == probe, measure))
 
     count, value = F.col("count"), F.col("value").cast(MONEY_TOTAL)
+    prior_value = reading(value, "before") - reading(value, "lookback")
     return readings.groupBy("transaction_id", "account_id").agg(
         (reading(count, "before") - reading(count, "lookback")).alias("prior_count"),
-        (reading(value, "before") - reading(value, "lookback")).cast(MONEY_TOTAL).alias("prior_value"),
+        prior_value.cast(MONEY_TOTAL).alias("prior_value"),
         reading(F.col("latest_id"), "before").alias("previous_transaction_id"),
         (reading(count, "flagged") - reading(count, "after")).alias("count_until_flagged"),
     )

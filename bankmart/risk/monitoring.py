@@ -119,7 +119,8 @@ def double_postings(facts: DataFrame, gap_seconds: int = 120) -> DataFrame:
         .where("is_repeat")
         .select("transaction_id", "account_id", "amount", "position", origin)
     )
-    traced = accumulate(repeats, ["account_id"], ["position"], latest={"passed_on": F.col("origin")})
+    passed_on = {"passed_on": F.col("origin")}
+    traced = accumulate(repeats, ["account_id"], ["position"], latest=passed_on)
     original = F.coalesce("origin", "passed_on")
     return traced.select(
         "transaction_id",
@@ -135,7 +136,11 @@ def takeover_signals(feed: DataFrame, jump_seconds: int = 3_600) -> DataFrame:
     order = ["transaction_date", "transaction_id"]
     events = checkpoint(
         feed.dropna(subset=["account_id", "transaction_date"]).select(
-            "account_id", *order, "device_id", "location", has_repeated_logins().alias("many_logins")
+            "account_id",
+            *order,
+            "device_id",
+            "location",
+            has_repeated_logins().alias("many_logins"),
         )
     )
     first_uses = (

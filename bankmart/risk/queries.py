@@ -9,7 +9,9 @@ from bankmart.warehouse import Warehouse
 def fraud_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed fraud against all transactions, per month, region and channel."""
     warehouse = Warehouse(spark, folder)
-    return fraud.exposure(warehouse.amounts, warehouse.alerts, warehouse.branches, warehouse.channels)
+    return fraud.exposure(
+        warehouse.amounts, warehouse.alerts, warehouse.branches, warehouse.channels
+    )
 
 
 def fraud_lookback_activity(spark: SparkSession, folder: str) -> DataFrame:

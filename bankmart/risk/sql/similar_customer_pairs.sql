@@ -1,6 +1,7 @@
 -- DuckDB counts edits in bytes, so a pair's code points are first renamed to single bytes.
 WITH people AS (
-    SELECT customer_id, birth_date, regexp_replace(trim(lower(full_name), ' '), ' +', ' ', 'g') AS name
+    SELECT customer_id, birth_date,
+           regexp_replace(trim(lower(full_name), ' '), ' +', ' ', 'g') AS name
     FROM dim_customers
     WHERE name != ''
 ), pairs AS (
@@ -12,8 +13,8 @@ WITH people AS (
 )
 SELECT customer_id, other_customer_id, birth_date,
        CAST(levenshtein(
-           array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(name, '')], ''),
-           array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(other_name, '')], '')
+           array_to_string([chr(list_position(alphabet, c)) FOR c IN split(name, '')], ''),
+           array_to_string([chr(list_position(alphabet, c)) FOR c IN split(other_name, '')], '')
        ) AS INTEGER) AS edit_distance
 FROM pairs
 WHERE edit_distance <= 2

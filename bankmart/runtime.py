@@ -57,6 +57,12 @@ def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session is set to spread a shuffle over."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:

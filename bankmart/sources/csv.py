@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bankmart.functions.parsing import cast_strict
-from bankmart.operators.ordering import number_rows
+from bankmart.operators.joins import lookup
+from bankmart.runtime import checkpoint, materialize
 from bankmart.schemas import FEED, Extract, Field
 from bankmart.sources.files import Location
 
@@ -56,6 +57,8 @@ def read_csv(
     A column that the header lacks is null. An unknown header, a line with the wrong number of
     fields or a numeric field that is no number fails the job.
     """
+    if not Location(spark, path).any_data_file():
+        raise FileNotFoundError(f"{path} holds no CSV file")
     headers = _match_headers(spark, path, extract)
     reader = _reader(spark, csv_format.line_breaks).schema(_text_schema(headers.values()))
     lines = reader.csv(path, mode="FAILFAST")
@@ -69,22 +72,31 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     the last ``yyyy-MM-dd`` in a file's path. ``line_no`` counts through the files by date, then
     by name.
     """
-    is_empty_folder = Location(spark, path).exists() and not Location(spark, path).names()
-    headers = {FEED.key: FEED.key} if is_empty_folder else _match_headers(spark, path, FEED)
+    headers = _match_headers(spark, path, FEED)
     schema = _text_schema([*headers.values(), MALFORMED_LINE])
     reader = _reader(spark, csv_format.line_breaks).schema(schema)
-    date_in_path = F.regexp_extract("_metadata.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1)
-    lines = reader.csv(path, columnNameOfCorruptRecord=MALFORMED_LINE).select(
+    texts = reader.csv(path, columnNameOfCorruptRecord=MALFORMED_LINE).select(
         *[_text(field, headers, csv_format) for field in FEED.fields],
         MALFORMED_LINE,
-        date_in_path.try_cast("date").alias("_delivered"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_read"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
     )
-    # A CSV copy of the staging table has the date and order of its original delivery.
-    dated = _typed(lines, FEED).withColumn("file_date", F.coalesce("file_date", "_delivered"))
-    numbered = number_rows(dated, ["line_no", "file_date", "_file", "_split", "_read"], "line_no")
+    date_in_path = F.regexp_extract("_split.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+    lines = checkpoint(_typed(texts, FEED).withColumn("_tick", F.monotonically_increasing_id()))
+
+    # Ticks count up within a split. There is one row here per split, as in Spark's own file list.
+    in_order = Window.orderBy("_delivered", "_split")
+    splits = (
+        lines.groupBy("_split")
+        .agg(F.count("*").alias("_lines"), F.max("_tick").alias("_last_tick"))
+        .withColumn("_delivered", date_in_path)
+        .withColumn("_shift", F.sum("_lines").over(in_order) - F.col("_last_tick"))
+    )
+    # A CSV copy of the staging table keeps the dates and numbers of its original delivery.
+    receipt = {
+        "file_date": F.coalesce("file_date", "_delivered"),
+        "line_no": F.coalesce("line_no", F.col("_tick") + F.col("_shift")),
+    }
+    numbered = lookup(lines, {"_split": materialize(splits)[0]}).withColumns(receipt)
     return numbered.select(*FEED.columns, MALFORMED_LINE)
 
 
@@ -105,7 +117,8 @@ def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str
     """The header of each column that the files have, in file order."""
     known = {name: name for name in extract.columns}
     known.update({field.header: field.name for field in extract.fields if field.header})
-    headers = _reader(spark, line_breaks=False).csv(path).columns
+    sample = Location(spark, path).any_data_file()
+    headers = _reader(spark, line_breaks=False).csv(sample).columns if sample else [extract.key]
     unknown = [header for header in headers if header not in known]
     if unknown:
         raise HeaderError(f"{path} has headers unknown to {extract.name}: {', '.join(unknown)}")

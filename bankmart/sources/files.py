@@ -1,6 +1,7 @@
 """Small control files and folder listings on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from functools import cached_property
 from typing import Any
@@ -36,6 +37,17 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def any_data_file(self) -> str | None:
+        """The path of some file at or below this path that is neither empty nor hidden."""
+        root = self._file_system.makeQualified(self._handle).toString()
+        files = self._file_system.listFiles(self._handle, True)
+        while files.hasNext():
+            file = files.next()
+            path = file.getPath().toString()
+            if file.getLen() and not re.search("/[._]", path.removeprefix(root)):
+                return path
+        return None
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

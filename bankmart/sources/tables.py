@@ -8,6 +8,7 @@ highest number, so they never see an unfinished write. Nothing is ever deleted;
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -32,6 +33,14 @@ class Version:
     folders: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> Counter[str]:
+        """The months that hold rows, each with the number of writes that make it up."""
+        return Counter(map(_month_of, self.folders))
+
+    def months_written_since(self, earlier: "Version") -> set[str]:
+        return set(map(_month_of, set(self.folders) - set(earlier.folders)))
+
 
 def _month_of(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -67,7 +76,7 @@ class Table:
 
     def months(self) -> set[str]:
         """The months that hold rows."""
-        return {_month_of(folder) for folder in self.current().folders}
+        return set(self.current().writes)
 
     def read(
         self, version: Version | None = None, months: Collection[str] | None = None
@@ -92,14 +101,21 @@ class Table:
         if not self.exists():
             self.publish(Version(1, schema.jsonValue()))
 
-    def draft(self, rows: DataFrame, months: Collection[str] | None = None) -> Version:
+    def draft(
+        self,
+        rows: DataFrame,
+        months: Collection[str] | None = None,
+        survivors: DataFrame | None = None,
+    ) -> Version:
         """Write a next version that readers cannot see yet.
 
         In it, ``rows`` take the place of the given ``months``, or else of the whole table.
+        ``survivors`` are rows read from those months that stay; they need no shuffle.
         """
         base = self.current()
         kept = [] if months is None else [f for f in base.folders if _month_of(f) not in months]
-        return Version(base.number + 1, rows.schema.jsonValue(), kept + self._write(rows))
+        written = self._write(rows, survivors)
+        return Version(base.number + 1, rows.schema.jsonValue(), kept + written)
 
     def publish(self, draft: Version, **properties: Any) -> None:
         """Show a draft to readers. Fails if another version was published since it was begun."""
@@ -124,7 +140,7 @@ class Table:
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, survivors: DataFrame | None) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_column is None:
@@ -132,5 +148,7 @@ class Table:
             return [folder]
         # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
         by_month = rows.withColumn(_MONTH, self.month).hint("rebalance", _MONTH)
+        if survivors is not None:
+            by_month = by_month.unionByName(survivors.withColumn(_MONTH, self.month))
         by_month.write.partitionBy(_MONTH).parquet(target.path)
         return [f"{folder}/{name}" for name in target.names()]

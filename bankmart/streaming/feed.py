@@ -32,7 +32,7 @@ class FeedUpsert(StreamingJob):
         return convert_feed(keyed).select(*content, "file_date", "line_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, checkpoint(batch), [FEED.key], self._newest_version)
+        merge_into(self.table, batch, [FEED.key], self._newest_version)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("line_no")
@@ -81,7 +81,8 @@ class FeedSessions(StreamingJob):
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("account_id").orderBy("session_start")
-        active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        active_until = F.max("session_end").over(earlier)
         follows_pause = F.col("session_start") > active_until + seconds(self.gap_seconds)
         return (
             pieces.withColumn("follows_pause", follows_pause)

@@ -23,6 +23,7 @@ def replay(
     """Backfill: deal a stored extract, unchanged, into a new folder and stream it in batches."""
     spark = staged.sparkSession
     wanted_files = batches * spark.sparkContext.defaultParallelism
-    staged.write.option("maxRecordsPerFile", math.ceil(staged.count() / wanted_files)).parquet(inbox)
+    rows_per_file = math.ceil(staged.count() / wanted_files)
+    staged.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     files = len(spark.read.schema(extract.schema).parquet(inbox).inputFiles())
     return watch(spark, inbox, extract, max(math.ceil(files / batches), 1))

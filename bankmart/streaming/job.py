@@ -64,3 +64,10 @@ class StreamingJob(ABC):
 def has_stored(table: Table, batch_id: int) -> bool:
     """Whether the table's current version was published with this ``batch_id``."""
     return table.current().properties.get("batch_id") == batch_id
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table, unless an earlier delivery of the batch has added them."""
+    table.create_if_absent(rows.schema)
+    if not has_stored(table, batch_id):
+        table.append(rows, batch_id=batch_id)

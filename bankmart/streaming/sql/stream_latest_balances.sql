@@ -7,4 +7,4 @@ FROM sound_transactions
 WHERE status = 'SUCCESS'
   AND account_id IS NOT NULL AND transaction_at IS NOT NULL AND balance_after IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY account_id
-                           ORDER BY transaction_at DESC, transaction_id DESC, balance_after DESC) = 1
+                           ORDER BY (transaction_at, transaction_id, balance_after) DESC) = 1

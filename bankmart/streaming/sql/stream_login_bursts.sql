@@ -4,7 +4,8 @@ WITH events AS (
     WHERE login_attempts >= 3
       AND transaction_id IS NOT NULL AND account_id IS NOT NULL AND transaction_date IS NOT NULL
 ), placed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, t) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 15 MINUTES, t) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM events
 )
 SELECT account_id, window_start,

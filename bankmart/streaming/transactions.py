@@ -1,18 +1,20 @@
 """Streaming jobs over transaction extracts and fraud alerts."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import hour_start, seconds
+from bankmart.functions.dates import hour_start, month_start, seconds
 from bankmart.functions.money import is_failed, is_successful, money_total
 from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
 from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import as_facts, convert, quarantined_rows, sound_rows
-from bankmart.runtime import checkpoint, in_parallel
+from bankmart.runtime import checkpoint, in_parallel, materialize
 from bankmart.schemas import FRAUDS, TRANSACTIONS
 from bankmart.sources.tables import Table
-from bankmart.streaming.job import StreamingJob, has_stored
+from bankmart.streaming.job import StreamingJob, append_once, has_stored
 
 
 def _postings(staged: DataFrame) -> DataFrame:
@@ -40,13 +42,12 @@ class FactIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def set_aside() -> None:
-            if not has_stored(self.quarantine, batch_id):
-                self.quarantine.append(quarantined_rows(batch, TRANSACTIONS), batch_id=batch_id)
+            append_once(self.quarantine, quarantined_rows(batch, TRANSACTIONS), batch_id)
 
         def merge() -> None:
             text = F.struct(*TRANSACTIONS.conversions)
             versions = as_facts(sound_rows(batch, TRANSACTIONS).withColumn("staged_text", text))
-            merge_into(self.table, checkpoint(versions), [TRANSACTIONS.key], self._least_version)
+            merge_into(self.table, versions, [TRANSACTIONS.key], self._least_version)
 
         in_parallel(self.spark, [set_aside, merge])
 
@@ -130,40 +131,60 @@ class LatestBalances(StreamingJob):
 class FraudAlertMatches(StreamingJob):
     """Confirmed alerts joined with the postings that they flag, whichever of the two came first.
 
-    The table logs each alert when it arrives and each match when it is found. Since a posting may
-    still come at any time, "unmatched" is only decided when the result is read.
+    Without a watermark, a stream-stream join would hold every posting ever made in executor state.
+    Both streams are logged to tables instead, and each batch is joined with the months of the other
+    log that are within its reach. Since a posting may still come at any time, "unmatched" is only
+    decided when the result is read.
     """
 
     name = "fraud_alert_matches"
     sources = (FRAUDS, TRANSACTIONS)
+    month_column = "flagged_at"
     match_seconds = 168 * 3_600
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.alerts = Table(spark, f"{folder}/arrived_alerts", "flagged_at")
+        self.postings = Table(spark, f"{folder}/arrived_postings", "transaction_at")
+
     def transform(self, staged_alerts: DataFrame, staged_transactions: DataFrame) -> DataFrame:
-        alerts = (
-            convert(sound_rows(staged_alerts, FRAUDS), FRAUDS)
-            .where(F.col("is_fraud") & F.isnotnull("flagged_at"))
-            .select("transaction_id", "flagged_at")
-        )
+        confirmed = convert(sound_rows(staged_alerts, FRAUDS), FRAUDS).where("is_fraud")
+        alerts = confirmed.select("transaction_id", "flagged_at")
         postings = _postings(staged_transactions).select(
             "transaction_id", "account_id", "transaction_at", "amount"
         )
-        posted = F.col("transaction_at")
-        matches = (
-            alerts.dropDuplicates()
-            .join(postings.dropDuplicates(), "transaction_id")
-            .where(F.col("flagged_at").between(posted, posted + seconds(self.match_seconds)))
-        )
-        return matches.withColumn("matched", F.lit(True)).unionByName(
-            alerts.withColumn("matched", F.lit(False)), allowMissingColumns=True
-        )
+        return alerts.unionByName(postings, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is a repeat, or its state would not be saved.
-        found = checkpoint(batch)
-        if not has_stored(self.table, batch_id):
-            self.table.append(found, batch_id=batch_id)
+        if has_stored(self.table, batch_id):
+            return
+        arrivals, _ = materialize(batch)
+        alerts = arrivals.select("transaction_id", "flagged_at").dropna().distinct()
+        postings = arrivals.where(F.isnotnull("transaction_at")).drop("flagged_at")
+        logging = [
+            partial(append_once, self.alerts, alerts, batch_id),
+            partial(append_once, self.postings, postings, batch_id),
+        ]
+        months, *_ = in_parallel(self.spark, [partial(self._months_in_reach, arrivals), *logging])
+
+        earlier_postings = self.postings.version(self.postings.current().number - 1)
+        pairs = self.alerts.read(months=months).distinct().join(postings, "transaction_id")
+        if earlier_postings.folders:
+            logged = self.postings.read(earlier_postings, months)
+            pairs = pairs.unionByName(alerts.join(logged, "transaction_id"))
+        posted = F.col("transaction_at")
+        in_time = F.col("flagged_at").between(posted, posted + seconds(self.match_seconds))
+        self.table.create_if_absent(pairs.schema)
+        found = pairs.where(in_time).subtract(self.table.read(months=months))
+        append_once(self.table, found, batch_id)
 
     def result(self) -> DataFrame:
-        logged = self.table.read()
-        matches, alerts = logged.where("matched"), logged.where("NOT matched").distinct()
-        return matches.unionByName(alerts.join(matches, ["transaction_id", "flagged_at"], "anti"))
+        alerts, matches = self.alerts.read().distinct(), self.table.read()
+        judged = alerts.join(matches, ["transaction_id", "flagged_at"], "left")
+        return judged.withColumn("matched", F.isnotnull("transaction_at"))
+
+    def _months_in_reach(self, arrivals: DataFrame) -> set[str]:
+        time, reach = F.coalesce("flagged_at", "transaction_at"), seconds(self.match_seconds)
+        first, last = month_start(time - reach), month_start(time + reach)
+        months = arrivals.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        return {month.isoformat() for (month,) in months.distinct().collect()}

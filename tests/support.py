@@ -83,7 +83,8 @@ def assert_equals_sql(result: DataFrame, folder: str, statement: str) -> None:
     with duck(folder) as connection:
         expected = connection.sql(statement)
         types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        spark_types = [_SPARK_TYPES.get(kind, kind) for kind in types]
+        assert result.dtypes == list(zip(expected.columns, spark_types)), result.dtypes
         wanted = expected.fetchall()
 
     def exact_part(row: tuple) -> list:

@@ -43,7 +43,8 @@ def test_stage_then_load(spark, source, folder, capsys):
 
 
 def test_sql_reads_the_refreshed_tables_by_name(spark, warehouse, folder):
-    main(["sql", warehouse, "SELECT count(*) AS n FROM fact_transactions", "--output", folder], spark)
+    statement = "SELECT count(*) AS n FROM fact_transactions"
+    main(["sql", warehouse, statement, "--output", folder], spark)
     published = "SELECT rows_published FROM refreshed_tables WHERE target_table LIKE 'fact%'"
     assert Table(spark, folder).read().collect() == sql_rows("sf0.001", published)
 
@@ -65,7 +66,7 @@ def test_a_report_on_stored_tables_reads_only_the_columns_it_needs(spark, wareho
     assert "WindowGroupLimit" not in plan
 
 
-def test_export_fails_before_writing_when_settings_are_missing(spark, source, tmp_path, monkeypatch):
+def test_export_without_settings_fails_before_writing(spark, source, tmp_path, monkeypatch):
     for name in SETTING_NAMES:
         monkeypatch.delenv(name, raising=False)
     with pytest.raises(MissingSettingsError):

@@ -54,7 +54,11 @@ def test_an_unknown_header_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file",
-    ["channel_id,description\n1,a,b\n", "channel_id,description\none,a\n", "description,channel_id\n1,2\n"],
+    [
+        "channel_id,description\n1,a,b\n",
+        "channel_id,description\none,a\n",
+        "description,channel_id\n1,2\n",
+    ],
     ids=["surplus field", "no number", "other column order"],
 )
 def test_a_damaged_delivery_leaves_the_staging_table_as_it_was(spark, tmp_path, second_file):
@@ -63,7 +67,8 @@ def test_a_damaged_delivery_leaves_the_staging_table_as_it_was(spark, tmp_path,
     write(tmp_path / "in/b.csv", second_file)
     with pytest.raises(Exception, match="FAILED_READ_FILE|not a valid bigint"):
         stage_csv(spark, f"{tmp_path}/in", schemas.CHANNELS, str(tmp_path))
-    assert tuples(read_extract(spark, str(tmp_path), schemas.CHANNELS), "description") == [("fine",)]
+    still_staged = read_extract(spark, str(tmp_path), schemas.CHANNELS)
+    assert tuples(still_staged, "description") == [("fine",)]
 
 
 def test_missing_tokens_are_a_parameter_and_match_exactly(spark, tmp_path):

@@ -20,8 +20,8 @@ def test_active_customers_are_within_five_percent(spark):
         """SELECT region, period, count(*), count(DISTINCT customer_id)
            FROM fact_transactions
            JOIN dim_branches USING (branch_id),
-                unnest([strftime(transaction_date, '%Y-%m'), strftime(transaction_date, '%Y'), 'ALL'])
-                    periods(period)
+                unnest([strftime(transaction_date, '%Y-%m'), strftime(transaction_date, '%Y'),
+                        'ALL']) periods(period)
            WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
            GROUP BY ALL""",
     )
@@ -78,11 +78,11 @@ def test_heavy_hitters_stand_out_among_more_values_than_the_sketch_holds(spark):
 def test_audit_sample_has_all_frauds_and_a_fair_fiftieth_of_the_rest(spark):
     facts = sql_rows(
         "sf0.1",
-        """SELECT transaction_id, branch_id, coalesce(is_fraud, false), amount, year(transaction_date)
+        """SELECT transaction_id, branch_id, is_fraud IS TRUE, amount, year(transaction_date)
            FROM fact_transactions LEFT JOIN dim_frauds USING (transaction_id)""",
     )
     by_id, sizes = {fact[0]: fact for fact in facts}, Counter(fact[1:3] for fact in facts)
-    quotas = {stratum: size if stratum[1] else math.ceil(size / 50) for stratum, size in sizes.items()}
+    quotas = {stratum: n if stratum[1] else math.ceil(n / 50) for stratum, n in sizes.items()}
     sample = risk.stratified_audit_sample(spark, data_dir("sf0.1")).collect()
 
     assert len({row.transaction_id for row in sample}) == len(sample)

@@ -134,13 +134,13 @@ RULES = [
 ]
 
 
-@pytest.mark.parametrize(("rule", "input_type", "cases"), RULES, ids=[r.__name__ for r, *_ in RULES])
+@pytest.mark.parametrize("rule, input_type, cases", RULES, ids=[r.__name__ for r, *_ in RULES])
 def test_rule(spark, rule, input_type, cases):
     assert dict(zip(cases, evaluate(spark, rule, input_type, cases))) == cases
 
 
 @pytest.mark.parametrize(
-    ("as_of", "ages"), [(date(2023, 2, 28), [22, 0, -1, None]), (date(2023, 3, 1), [23, 0, -1, None])]
+    "as_of, ages", [(date(2023, 2, 28), [22, 0, -1, None]), (date(2023, 3, 1), [23, 0, -1, None])]
 )
 def test_age_counts_completed_years_toward_zero(spark, as_of, ages):
     births = ["2000-02-29", "2023-12-31", "2024-12-31", None]
@@ -149,7 +149,7 @@ def test_age_counts_completed_years_toward_zero(spark, as_of, ages):
 
 def test_new_year_can_lie_in_the_last_week_of_the_old_year(spark):
     [day] = evaluate(spark, lambda d: F.struct(dates.calendar_columns(d)), "date", ["2023-01-01"])
-    assert tuple(day) == (20230101, date(2023, 1, 1), 2023, 1, 1, "Januari", 52, 1, 7, "Minggu", True)
+    assert day == (20230101, date(2023, 1, 1), 2023, 1, 1, "Januari", 52, 1, 7, "Minggu", True)
 
 
 def test_times_are_not_shifted_in_an_hour_that_the_session_zone_skips(spark):

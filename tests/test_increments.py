@@ -39,7 +39,8 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, folder):
             ("B", None, SECOND_RUN.loaded_at),
             ("b", 4, SECOND_RUN.loaded_at),
         ]
-    assert [Table(spark, f"{folder}/{n}").read().count() for n in ("trx_raw", "trx_clean")] == [3, 2]
+    assert Table(spark, f"{folder}/trx_raw").read().count() == 3
+    assert Table(spark, f"{folder}/trx_clean").read().count() == 2
 
 
 def test_merchant_totals_follow_corrections(spark, folder):
@@ -109,7 +110,7 @@ def test_missing_database_settings_are_all_named():
     environment = {"BANKMART_DB_HOST": "db.example", "BANKMART_DB_USER": "etl"}
     with pytest.raises(MissingSettingsError, match="PASSWORD, BANKMART_DB_PORT, BANKMART_DB_NAME$"):
         Database.from_environment(environment)
-    environment |= {"BANKMART_DB_PASSWORD": "made-up", "BANKMART_DB_PORT": "1", "BANKMART_DB_NAME": "d"}
+    environment.update(BANKMART_DB_PASSWORD="made-up", BANKMART_DB_PORT="1", BANKMART_DB_NAME="d")
     database = Database.from_environment(environment)
     assert database.url.startswith("jdbc:postgresql://db.example:1/d")
     assert "made-up" not in repr(database)

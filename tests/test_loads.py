@@ -131,7 +131,8 @@ def test_refresh_cascades_rejections_and_retries_a_failed_load_once(spark, sourc
     summary = tuples(refresh.summary())
     assert ("dim_accounts", 2, 1, 4, 3, 1, None) in summary
     assert ("fact_transactions", 1, 1, 4, 2, 2, Decimal(12)) in summary
-    assert tuples(DIM_ACCOUNTS.findings(spark, folder, "rejected").read(), "account_id", "reason") == [
+    rejected = DIM_ACCOUNTS.findings(spark, folder, "rejected").read()
+    assert tuples(rejected, "account_id", "reason") == [
         (2, "unknown branch_id"),
         (3, "shared account_no"),
         (4, "shared account_no; unknown customer_id"),

@@ -38,7 +38,8 @@ def test_churn_scores_rank_and_calibrate_on_held_out_customers(spark, folder, sc
     assert scored.churn_probability.between(0, 1).all()
     assert area >= 0.72
     assert labelled.churn_probability.mean() == pytest.approx(labelled.exited.mean(), abs=0.03)
-    assert Table(spark, f"{folder}/quality").read().first().roc_area == pytest.approx(area, abs=1e-3)
+    reported = Table(spark, f"{folder}/quality").read().first()
+    assert reported.roc_area == pytest.approx(area, abs=1e-3)
 
     unlabelled = scored[scored.exited.isna()].set_index("customer_id").churn_probability
     reloaded = churn.score(customers.where(F.isnull("exited")), folder)
@@ -74,7 +75,8 @@ def test_behaviour_clusters_are_compact_and_settled(spark, scale):
     result = result.set_index("customer_id").sort_index()
     expected = sql_rows(
         scale,
-        """SELECT ln(count(*)), ln(avg(amount)), avg(if(is_digital, 1, 0)), avg(if(is_outflow, 1, 0))
+        """SELECT ln(count(*)), ln(avg(amount)),
+                  avg(if(is_digital, 1, 0)), avg(if(is_outflow, 1, 0))
            FROM signed_facts
            SEMI JOIN dim_customers USING (customer_id)
            LEFT JOIN dim_channels USING (channel_id)

@@ -17,7 +17,8 @@ def rows():
     draw = random.Random(1)
     keys = ["hot"] * 5 + ["a", "b", "c", "z", None]
     values = [None, None, *range(-3, 9)]
-    return [(i, draw.choice(keys), draw.randrange(-40, 40), draw.choice(values)) for i in range(400)]
+    times = range(-40, 40)
+    return [(i, draw.choice(keys), draw.choice(times), draw.choice(values)) for i in range(400)]
 
 
 def earlier_values(rows, row):
@@ -40,7 +41,8 @@ def test_a_repeated_key_is_thinned_out_before_the_shuffle(spark, capsys):
 
 
 def test_numbering_has_no_gaps_across_slices(spark, rows):
-    numbered = number_rows(frame(spark, SCHEMA, rows), [F.desc_nulls_first("value"), "id"], "number")
+    order = [F.desc_nulls_first("value"), "id"]
+    numbered = number_rows(frame(spark, SCHEMA, rows), order, "number")
     in_order = sorted(rows, key=lambda r: (r[3] is not None, -(r[3] or 0), r[0]))
     assert tuples(numbered, "number", "id") == [(n, r[0]) for n, r in enumerate(in_order, 1)]
 
@@ -48,11 +50,12 @@ def test_numbering_has_no_gaps_across_slices(spark, rows):
 def test_accumulate_carries_totals_and_latest_values_across_slices(spark, rows):
     value = F.col("value")
     latest = {"latest": value, "rare": F.when(value == 8, value)}
-    result = accumulate(frame(spark, SCHEMA, rows), ["key"], ["time", "id"], {"total": value}, latest)
+    source = frame(spark, SCHEMA, rows)
+    result = accumulate(source, ["key"], ["time", "id"], {"total": value}, latest)
     expected = []
     for row in rows:
         known = [v for v in earlier_values(rows, row) if v is not None]
-        expected.append((row[0], sum(known), known[-1] if known else None, 8 if 8 in known else None))
+        expected.append((row[0], sum(known), [None, *known][-1], 8 if 8 in known else None))
     assert tuples(result, "id", "total", "latest", "rare") == expected
 
 
@@ -69,7 +72,8 @@ def test_look_back_sees_across_block_boundaries(spark, rows, block_rows):
     def third_last(window):
         return {"third_last": F.lag("value", 3).over(window)}
 
-    result = look_back(frame(spark, SCHEMA, rows), ["key"], ["time", "id"], 3, third_last, block_rows)
+    source = frame(spark, SCHEMA, rows)
+    result = look_back(source, ["key"], ["time", "id"], 3, third_last, block_rows)
     expected = [(row[0], [None, None, None, *earlier_values(rows, row)][-3]) for row in rows]
     assert tuples(result, "id", "third_last") == expected
 

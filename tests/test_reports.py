@@ -38,9 +38,10 @@ def test_growth_skips_empty_months_and_has_no_value_after_zero(spark):
 
 
 def test_an_idle_segment_has_no_value_and_comes_first(spark):
-    segments = [{"customer_id": n, "segment": s} for n, s in enumerate(["MASS", "MASS", "PROSPECT"])]
-    customers = transforms.dim_customers(staged(spark, schemas.CUSTOMERS, segments), YEAR_END_CLOSE)
-    report = standard.segment_distribution(facts(spark, {"customer_id": 0, "amount": "5"}), customers)
+    rows = [{"customer_id": n, "segment": s} for n, s in enumerate(["MASS", "MASS", "PROSPECT"])]
+    customers = transforms.dim_customers(staged(spark, schemas.CUSTOMERS, rows), YEAR_END_CLOSE)
+    one_payment = facts(spark, {"customer_id": 0, "amount": "5"})
+    report = standard.segment_distribution(one_payment, customers)
     assert in_order(report, *report.columns) == [("PROSPECT", 1, 0, None, 1), ("MASS", 2, 1, 5, 2)]
 
 

@@ -1,4 +1,4 @@
-"""Entry point for ``python -m bankmart`` and for ``spark-submit``."""
+"""Entry point for ``python -m bankmart``."""
 
 import sys
 

@@ -151,6 +151,30 @@ def balance_gaps(facts: DataFrame) -> DataFrame:
     )
 
 
+def net_flows(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Money that really came in and went out, by booking month, currency and account type.
+
+    The standard reports add up every transaction at face value. Here only successful ones count,
+    outflows are set against inflows and currencies are kept apart.
+    """
+    amount = F.col("amount")
+    per_account = (
+        facts.where(is_successful())
+        .dropna(subset=["transaction_date", "amount"])
+        .groupBy("account_id", month_start("transaction_date").alias("month_start"))
+        .agg(
+            F.sum(F.when(~is_outflow(), amount).otherwise(0)).alias("money_in"),
+            F.sum(F.when(is_outflow(), amount).otherwise(0)).alias("money_out"),
+        )
+    )
+    return (
+        per_account.join(accounts, "account_id")
+        .groupBy("month_start", "currency", "account_type")
+        .agg(money_total("money_in").alias("money_in"), money_total("money_out").alias("money_out"))
+        .withColumn("net_flow", (F.col("money_in") - F.col("money_out")).cast(MONEY_TOTAL))
+    )
+
+
 def dormant_accounts(
     facts: DataFrame, accounts: DataFrame, as_of: date, idle_limit_days: int = 180
 ) -> DataFrame:

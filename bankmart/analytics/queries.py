@@ -1,10 +1,12 @@
 """The analyses as named queries over a warehouse or a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.analytics import accounts, branches, channels, customers, sketches, summaries
-from bankmart.clock import FIRST_DAY, LAST_DAY
+from bankmart.clock import AS_OF, FIRST_DAY, LAST_DAY
 from bankmart.plans.derived import calendar
 from bankmart.runtime import scratch_folder
 from bankmart.sources.tables import Table
@@ -21,10 +23,12 @@ def account_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.monthly_statements(Warehouse(spark, folder).facts)
 
 
-def account_average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Average end-of-day balance and simple interest per account for 2025."""
+def account_average_daily_balance(
+    spark: SparkSession, folder: str, year: int = LAST_DAY.year
+) -> DataFrame:
+    """Average end-of-day balance and simple interest per account for one year."""
     warehouse = Warehouse(spark, folder)
-    return accounts.average_daily_balance(warehouse.facts, warehouse.accounts, LAST_DAY.year)
+    return accounts.average_daily_balance(warehouse.facts, warehouse.accounts, year)
 
 
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,15 +36,23 @@ def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.balance_gaps(Warehouse(spark, folder).facts)
 
 
-def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def currency_net_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly inflows, outflows and net flow of settled money per currency and account type."""
+    warehouse = Warehouse(spark, folder)
+    return accounts.net_flows(warehouse.facts, warehouse.accounts)
+
+
+def dormant_accounts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Accounts marked active that have been idle for half a year."""
     warehouse = Warehouse(spark, folder)
-    return accounts.dormant_accounts(warehouse.facts, warehouse.accounts, warehouse.clock.as_of)
+    return accounts.dormant_accounts(warehouse.facts, warehouse.accounts, as_of)
 
 
-def open_accounts_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts opened, closed and open per branch, type and month of 2023 to 2025."""
-    return accounts.open_accounts_by_month(Warehouse(spark, folder).accounts, FIRST_DAY, LAST_DAY)
+def open_accounts_by_month(
+    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Accounts opened, closed and open per branch, type and month."""
+    return accounts.open_accounts_by_month(Warehouse(spark, folder).accounts, first_day, last_day)
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,10 +68,10 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, scratch_folder(spark, "customer_360")).replace(profiles)
 
 
-def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Recency, frequency and value scores per customer."""
     warehouse = Warehouse(spark, folder)
-    return customers.rfm_scores(warehouse.facts, warehouse.customers, warehouse.clock.as_of)
+    return customers.rfm_scores(warehouse.facts, warehouse.customers, as_of)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,10 +108,12 @@ def channel_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     return channels.daily_health(warehouse.facts, warehouse.channels)
 
 
-def channel_load_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
+def channel_load_by_day_type(
+    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Mean and peak hourly load per channel on workdays, weekends and holidays."""
     warehouse = Warehouse(spark, folder)
-    days = calendar(FIRST_DAY, LAST_DAY, warehouse.holidays)
+    days = calendar(first_day, last_day, warehouse.holidays)
     return channels.load_by_day_type(warehouse.amounts, warehouse.channels, days)
 
 

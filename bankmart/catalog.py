@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,12 @@ def queries_of(module: ModuleType) -> dict[str, Query]:
     }
 
 
+def options_of(query: Query) -> dict[str, Any]:
+    """A query's optional parameters, such as its as-of day, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def named_queries() -> dict[str, Query]:
     """Every query that the command line can run, by name."""
     modules = (reports, quality, analytics, risk, plans, streaming, models)

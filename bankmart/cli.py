@@ -11,8 +11,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
-from bankmart.catalog import named_queries
+from bankmart.catalog import named_queries, options_of
 from bankmart.clock import Clock
+from bankmart.models import churn, fraud
 from bankmart.plans import feed, history, staging
 from bankmart.plans.export import FeedExport
 from bankmart.plans.gate import strict_load
@@ -59,15 +60,18 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL statement"},
     "table": {"choices": TARGETS},
     "extract": {"choices": EXTRACTS},
+    "model": {"choices": ("churn", "fraud")},
+    "model_dir": {"help": "the folder of the saved model"},
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "--loaded-at": {"type": datetime.fromisoformat, "help": "the load time (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of ages (default: the load day)"},
     "--missing-tokens": {"nargs": "*", "metavar": "TEXT", "help": "CSV text that means null"},
-    "--no-line-breaks": {"action": "store_true", "help": "let Spark split large CSV files"},
+    "--no-line-breaks": {"action": "store_true", "help": "no CSV field holds a line break"},
     "--merchant-totals": {"action": "store_true", "help": "also update the merchant totals"},
     "--embedded": {"action": "store_true", "help": "rehearse on an in-process database"},
     "--only": {"nargs": "+", "choices": REPORTS, "metavar": "REPORT", "help": "default: all"},
+    "--set": {"nargs": "+", "default": [], "metavar": "OPTION=VALUE", "help": "a query's options"},
     "--output": {"metavar": "FOLDER", "help": "store the result as a table instead of showing it"},
     "--by-month": {"metavar": "COLUMN", "help": "store the output by this column's month"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
@@ -80,7 +84,7 @@ _RESULT_OPTIONS = ("--output", "--by-month", "--rows")
 
 def _csv_format(args: Namespace, default_tokens: Sequence[str] = ()) -> CsvFormat:
     tokens = default_tokens if args.missing_tokens is None else args.missing_tokens
-    return CsvFormat(tuple(tokens), line_breaks=not args.no_line_breaks)
+    return CsvFormat(tuple(tokens), line_breaks=False if args.no_line_breaks else None)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -169,7 +173,32 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    _deliver(named_queries()[args.name](spark, args.folder), args)
+    query, readers = named_queries()[args.name], {int: int, date: date.fromisoformat}
+    defaults, options = options_of(query), {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in defaults:
+            raise SystemExit(f"{args.name} has no option named {name}")
+        options[name] = readers[type(defaults[name])](text)
+    _deliver(query(spark, args.folder, **options), args)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on all labelled rows and save it in a new folder."""
+    warehouse = Warehouse(spark, args.folder)
+    if args.model == "churn":
+        churn.train_and_score(warehouse.churn, args.model_dir)
+    else:
+        fraud.train(fraud.describe(warehouse.facts, warehouse.alerts), args.model_dir)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score all customers or transactions with a saved model."""
+    warehouse = Warehouse(spark, args.folder)
+    if args.model == "churn":
+        scores = churn.score(warehouse.churn, args.model_dir)
+    else:
+        scores = fraud.score(fraud.describe(warehouse.facts, warehouse.alerts), args.model_dir)
+    _deliver(scores, args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -195,7 +224,9 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "track-customers": (_track_customers, _LOAD_ARGUMENTS),
     "export-feed": (_export_feed, (*_LOAD_ARGUMENTS, "--embedded")),
     "reports": (_reports, ("warehouse", "destination", "--only")),
-    "query": (_query, ("name", "folder", *_RESULT_OPTIONS)),
+    "query": (_query, ("name", "folder", "--set", *_RESULT_OPTIONS)),
+    "train": (_train, ("model", "folder", "model_dir")),
+    "score": (_score, ("model", "folder", "model_dir", *_RESULT_OPTIONS)),
     "sql": (_sql, ("warehouse", "statement", *_RESULT_OPTIONS)),
     "stream": (_stream, ("job", "inbox", "warehouse", "--interval")),
 }
@@ -217,7 +248,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:<31}{query.__doc__}")
+            options = (f"[{option}={default}]" for option, default in options_of(query).items())
+            print(f"{name:<31}{query.__doc__}", *options)
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bankmart").setLevel(logging.INFO)

@@ -27,5 +27,6 @@ class Clock:
 
 # The named queries default to the run that closed the 2025 books.
 YEAR_END_CLOSE = Clock.at(datetime(2026, 1, 1, 1))
+AS_OF = YEAR_END_CLOSE.as_of
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2025, 12, 31)

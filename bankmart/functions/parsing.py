@@ -77,8 +77,7 @@ def any_unreadable(conversions: Mapping[str, str]) -> Column:
         return F.expr(thorough or "false")
     joined = " || ';' || ".join(conversions)
     sure_form = ";".join(_SURE_FORMS[sql_type] for sql_type in conversions.values())
-    # The answer is a number so that the optimizer cannot fold the two steps into one condition.
-    return F.expr(rf"if({joined} RLIKE r'^{sure_form}\z', 0, int({thorough})) = 1")
+    return F.expr(rf"if({joined} RLIKE r'^{sure_form}\z', false, {thorough})")
 
 
 def spells(column: str, word: str) -> Column:

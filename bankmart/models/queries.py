@@ -18,10 +18,12 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return churn.train_and_score(Warehouse(spark, folder).churn, scratch_folder(spark, "churn"))
 
 
-def fraud_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """A fraud risk score for each transaction of 2025, learned from the years before."""
+def fraud_prediction(
+    spark: SparkSession, folder: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
+    """A fraud risk score for each transaction from a day on, learned from those before it."""
     warehouse, model_dir = Warehouse(spark, folder), scratch_folder(spark, "fraud")
-    return fraud.backtest(warehouse.facts, warehouse.alerts, FIRST_SCORED_DAY, model_dir)
+    return fraud.backtest(warehouse.facts, warehouse.alerts, first_day, model_dir)
 
 
 def customer_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +35,12 @@ def customer_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustered
 
 
-def branch_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each branch's daily volume for the last four weeks of 2025: forecast and actual."""
+def branch_volume_forecast(
+    spark: SparkSession, folder: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
+    """Each branch's daily volume four weeks ahead, beside what really happened."""
     warehouse = Warehouse(spark, folder)
-    return forecast.branch_volumes(warehouse.amounts, warehouse.branches, FIRST_FORECAST_DAY)
+    return forecast.branch_volumes(warehouse.amounts, warehouse.branches, first_day)
 
 
 def next_product_recommendation(spark: SparkSession, folder: str) -> DataFrame:

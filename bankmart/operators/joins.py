@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint, shuffle_partitions
+from bankmart.runtime import checkpoint, materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 COMPRESSION_ALLOWANCE = 32
-# Only this many keys are considered for salting. Any other holds at most 1/10,000 of the rows.
-HOT_KEY_CANDIDATES = 10_000
-SKEW_SAMPLE_FRACTION = 0.02
+
+SKEW_SAMPLE_FRACTION = 0.01
+# A hot key is split into pieces that each take a quarter of an average task's rows.
+PIECES_PER_TASK = 4
+# This bounds the list of salted keys. Any key beyond it holds at most 1/10,000 of the rows.
+MOST_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -26,13 +29,14 @@ def lookup(
     ``broadcast_limit`` bytes is broadcast; a larger one is shuffled, with the hot keys salted.
     """
     limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-    joined = rows
+    large = [key for key, dimension in dimensions.items() if not _fits(dimension, limit)]
+    hot_keys = _hot_keys(rows, large) if large else {}
     for key, dimension in dimensions.items():
-        if _fits(dimension, limit):
-            joined = joined.join(F.broadcast(dimension), key, how)
+        if key in large:
+            rows = _salted_join(rows, dimension, key, how, hot_keys[key])
         else:
-            joined = _salted_join(joined, dimension, key, how, _hot_keys(rows, key))
-    return joined
+            rows = rows.join(F.broadcast(dimension), key, how)
+    return rows
 
 
 def _fits(dimension: DataFrame, limit: int) -> bool:
@@ -49,17 +53,20 @@ def _fits(dimension: DataFrame, limit: int) -> bool:
     return (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys, null included, that would crowd a shuffle partition, and into how many to split them.
+def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """Per column, the values (null too) that would crowd a task, and how many ways to split each.
 
-    The sample only steers the work; the join is exact whichever keys it finds.
+    They come from one sample, which only steers the work: a join is exact whichever it finds.
     """
-    counts = checkpoint(rows.select(key).sample(SKEW_SAMPLE_FRACTION, seed=0).groupBy(key).count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
-    pieces = 4 * shuffle_partitions(rows.sparkSession)
-    ways = F.ceil(F.col("count") * pieces / sampled)
-    busiest = counts.where(ways > 1).orderBy(F.desc("count")).limit(HOT_KEY_CANDIDATES)
-    return checkpoint(busiest.select(F.col(key).alias("_hot_key"), ways.alias("_ways")))
+    sample, sampled = materialize(rows.select(columns).sample(SKEW_SAMPLE_FRACTION, seed=0))
+    piece_rows = max(sampled / shuffle_partitions(rows.sparkSession) / PIECES_PER_TASK, 1)
+
+    def hottest(column: str) -> DataFrame:
+        ways = F.ceil(F.count("*") / piece_rows).alias("_ways")
+        crowded = sample.groupBy(F.col(column).alias("_hot_key")).agg(ways).where("_ways > 1")
+        return checkpoint(crowded.orderBy(F.desc("_ways")).limit(MOST_HOT_KEYS))
+
+    return {column: hottest(column) for column in columns}
 
 
 def _salted_join(

@@ -103,11 +103,13 @@ def maintain_merchant_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.drop("amount_count")
 
 
-def merge_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the facts booked before December 2025, merge the rest and reconcile each month."""
+def merge_fact_increment(
+    spark: SparkSession, folder: str, first_day: date = FIRST_DAY_OF_INCREMENT
+) -> DataFrame:
+    """Store the facts booked before a day, merge the rest and reconcile each month."""
     staged = read_extract(spark, folder, schemas.TRANSACTIONS)
     booked = cast_lenient("transaction_date", schemas.DATE)
-    is_new = (booked >= FIRST_DAY_OF_INCREMENT).eqNullSafe(True)
+    is_new = (booked >= first_day).eqNullSafe(True)
     warehouse_dir = scratch_folder(spark, "warehouse")
     load_table(targets.FACT_TRANSACTIONS, staged.where(~is_new), warehouse_dir, YEAR_END_CLOSE)
     return increments.merge_facts(staged.where(is_new), warehouse_dir, YEAR_END_CLOSE)
@@ -156,9 +158,11 @@ def merge_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions
 
 
-def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """A complete date dimension for 2023 to 2025 with the bank's holidays."""
-    return derived.calendar(FIRST_DAY, LAST_DAY, Warehouse(spark, folder).holidays)
+def build_calendar(
+    spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """A complete date dimension for a span of days, with the bank's holidays."""
+    return derived.calendar(first_day, last_day, Warehouse(spark, folder).holidays)
 
 
 def attribute_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def stage_feed(
 def delivery_summary(staged: DataFrame, malformed: DataFrame) -> DataFrame:
     """Per ``file_date``: lines read, malformed and staged, and null fields in the staged ones."""
     is_staged = F.isnull(MALFORMED_LINE)
-    null_fields = sum(F.isnull(field.name).cast("int") for field in FEED.fields if field.header)
+    null_fields = sum(F.isnull(name).cast("int") for name in FEED.content_columns)
     lines = staged.unionByName(malformed, allowMissingColumns=True)
     return lines.groupBy("file_date").agg(
         F.count("*").alias("lines_read"),

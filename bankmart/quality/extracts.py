@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.parsing import spells, text_flag
+from bankmart.functions.parsing import any_unreadable, spells, text_flag
 from bankmart.operators.integrity import too_long
 from bankmart.plans.transforms import unreadable_values, unsound_rows
 from bankmart.schemas import FEED, Extract
@@ -44,9 +44,8 @@ def row_accounting(staged: DataFrame, extract: Extract) -> DataFrame:
 
 def key_violations(staged: DataFrame, extract: Extract) -> DataFrame:
     """Null and repeated keys. ``versions`` is 1 if all rows of the key are mere copies."""
-    content = [field.name for field in extract.fields if not field.bookkeeping]
     per_key = (
-        staged.groupBy(content)
+        staged.groupBy(extract.content_columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(extract.key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
@@ -71,6 +70,23 @@ def cast_failures(staged: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
+def quarantine_impact(staged: DataFrame, extract: Extract) -> DataFrame:
+    """Quarantined rows, and how many of their keys are lost or rescued by a sound version."""
+    is_unsound = any_unreadable(extract.conversions)
+    per_key = (
+        staged.where(F.isnotnull(extract.key))
+        .groupBy(extract.key)
+        .agg(F.count_if(is_unsound).alias("unsound"), F.count("*").alias("versions"))
+    )
+    is_lost = F.col("unsound") == F.col("versions")
+    return per_key.where("unsound > 0").agg(
+        _source(extract),
+        F.zeroifnull(F.sum("unsound")).alias("rows_quarantined"),
+        F.count_if(is_lost).alias("keys_lost"),
+        F.count_if(~is_lost).alias("keys_rescued"),
+    )
+
+
 def long_text(staged: DataFrame, extract: Extract) -> DataFrame:
     """The text columns with values wider than the warehouse allows: how many, and the longest."""
     measures = [

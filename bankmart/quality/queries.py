@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.plans.targets import STAR, TARGETS
-from bankmart.quality import constraints, extracts
+from bankmart.quality import constraints, extracts, timeliness
 from bankmart.runtime import union_all
 from bankmart.schemas import Extract
 from bankmart.sources.extracts import read_extract
 from bankmart.warehouse import Warehouse
 
 _EXTRACTS = [target.extract for target in TARGETS.values()]
+_STRICTLY_CONVERTED = [target.extract for target in STAR if target.extract.conversions]
 
 
 def _check_each(
@@ -36,8 +37,12 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The staged texts for which a load of the star schema quarantines a row."""
-    converted = [target.extract for target in STAR if target.extract.conversions]
-    return _check_each(spark, folder, extracts.cast_failures, converted)
+    return _check_each(spark, folder, extracts.cast_failures, _STRICTLY_CONVERTED)
+
+
+def quarantine_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quarantine costs each extract: rows set aside, keys lost and keys rescued."""
+    return _check_each(spark, folder, extracts.quarantine_impact, _STRICTLY_CONVERTED)
 
 
 def check_column_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +80,13 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         for child in STAR
         if child.parents
     )
+
+
+def booking_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each month's transactions were booked, and so how long its totals kept changing."""
+    return timeliness.booking_delays(Warehouse(spark, folder).amounts)
+
+
+def feed_file_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed file, the transactions that are new, sent again unchanged or corrected."""
+    return timeliness.feed_revisions(read_extract(spark, folder, schemas.FEED))

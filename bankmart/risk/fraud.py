@@ -1,6 +1,6 @@
 """Confirmed fraud set against the transactions: exposure, case context and the audit sample."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start, seconds
@@ -47,6 +47,28 @@ def exposure(
     )
 
 
+def threshold_review(alerts: DataFrame) -> DataFrame:
+    """What reviewing only the alerts from a score upward would catch, in steps of 0.01.
+
+    The score's type allows 2,000 such steps at most, which bounds the window.
+    """
+    steps = (
+        alerts.where(F.isnotnull("fraud_score"))
+        .groupBy(F.floor("fraud_score", 2).alias("threshold"))
+        .agg(F.count("*").alias("alerts"), F.count_if("is_fraud").alias("frauds"))
+    )
+    from_top = Window.orderBy(F.desc("threshold"))
+    everything = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reviewed, caught = F.sum("alerts").over(from_top), F.sum("frauds").over(from_top)
+    return steps.select(
+        "threshold",
+        reviewed.alias("alerts_reviewed"),
+        caught.alias("frauds_caught"),
+        ratio(caught, reviewed).alias("precision"),
+        ratio(caught, F.sum("frauds").over(everything)).alias("recall"),
+    )
+
+
 def lookback_activity(facts: DataFrame, alerts: DataFrame, hours: int = 168) -> DataFrame:
     """For each confirmed fraud, its account's activity in the hours before and until the alert.
 

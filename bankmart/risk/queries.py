@@ -14,6 +14,11 @@ def fraud_exposure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alert_threshold_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the alert score at each threshold, for setting the fraud levels."""
+    return fraud.threshold_review(Warehouse(spark, folder).alerts)
+
+
 def fraud_lookback_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each confirmed fraud's account activity in the week before it and until it was flagged."""
     warehouse = Warehouse(spark, folder)

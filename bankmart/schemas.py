@@ -39,6 +39,10 @@ class Extract:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def content_columns(self) -> list[str]:
+        return [field.name for field in self.fields if not field.bookkeeping]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.staged_type}" for field in self.fields)

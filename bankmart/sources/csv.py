@@ -18,6 +18,7 @@ from bankmart.sources.files import Location
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 MALFORMED_LINE = "malformed_line"
+WORTH_SPLITTING_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -25,12 +26,12 @@ class CsvFormat:
     """How to read a sender's files.
 
     An unquoted empty field is always null, and so is any field equal to one of
-    ``missing_tokens``. Files whose fields may hold ``line_breaks`` are read by one task each;
-    turn that off to let Spark split a very large file that has none.
+    ``missing_tokens``. Spark can split a file over many tasks only if no field holds
+    ``line_breaks``. Unless that is stated, large files are searched for them first.
     """
 
     missing_tokens: Collection[str] = ()
-    line_breaks: bool = True
+    line_breaks: bool | None = None
 
 
 VERBATIM = CsvFormat()
@@ -60,8 +61,8 @@ def read_csv(
     if not Location(spark, path).any_data_file():
         raise FileNotFoundError(f"{path} holds no CSV file")
     headers = _match_headers(spark, path, extract)
-    reader = _reader(spark, csv_format.line_breaks).schema(_text_schema(headers.values()))
-    lines = reader.csv(path, mode="FAILFAST")
+    reader = _reader(spark, _needs_whole_files(spark, path, csv_format))
+    lines = reader.csv(path, _text_schema(headers.values()), mode="FAILFAST")
     return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
 
 
@@ -74,7 +75,7 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     """
     headers = _match_headers(spark, path, FEED)
     schema = _text_schema([*headers.values(), MALFORMED_LINE])
-    reader = _reader(spark, csv_format.line_breaks).schema(schema)
+    reader = _reader(spark, _needs_whole_files(spark, path, csv_format)).schema(schema)
     texts = reader.csv(path, columnNameOfCorruptRecord=MALFORMED_LINE).select(
         *[_text(field, headers, csv_format) for field in FEED.fields],
         MALFORMED_LINE,
@@ -100,11 +101,22 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     return numbered.select(*FEED.columns, MALFORMED_LINE)
 
 
-def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+def _needs_whole_files(spark: SparkSession, path: str, csv_format: CsvFormat) -> bool:
+    """A field continues on the next line exactly if a line has an odd number of quotes."""
+    if csv_format.line_breaks is not None:
+        return csv_format.line_breaks
+    if Location(spark, path).mean_file_bytes() < WORTH_SPLITTING_BYTES:
+        return True
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
     return spark.read.options(
         header=True,
         escape='"',
-        multiLine=line_breaks,
+        multiLine=whole_files,
         recursiveFileLookup=True,
         # Check each file's header instead of binding its fields by position.
         enforceSchema=False,
@@ -118,7 +130,7 @@ def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str
     known = {name: name for name in extract.columns}
     known.update({field.header: field.name for field in extract.fields if field.header})
     sample = Location(spark, path).any_data_file()
-    headers = _reader(spark, line_breaks=False).csv(sample).columns if sample else [extract.key]
+    headers = _reader(spark, whole_files=False).csv(sample).columns if sample else [extract.key]
     unknown = [header for header in headers if header not in known]
     if unknown:
         raise HeaderError(f"{path} has headers unknown to {extract.name}: {', '.join(unknown)}")

@@ -48,6 +48,11 @@ class Location:
                 return path
         return None
 
+    def mean_file_bytes(self) -> float:
+        """The mean size of the files at or below this path."""
+        summary = self._file_system.getContentSummary(self._handle)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

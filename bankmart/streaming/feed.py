@@ -27,9 +27,8 @@ class FeedUpsert(StreamingJob):
     month_column = "file_date"
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        content = [field.name for field in FEED.fields if not field.bookkeeping]
         keyed = lines.where(F.isnotnull(FEED.key))
-        return convert_feed(keyed).select(*content, "file_date", "line_no")
+        return convert_feed(keyed).select(*FEED.content_columns, "file_date", "line_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         merge_into(self.table, batch, [FEED.key], self._newest_version)

@@ -59,6 +59,21 @@ def test_query_stores_its_result(spark, source, warehouse, folder):
     assert_equals_sql(Table(spark, folder).read(), source, definition("fraud_watchlist"))
 
 
+def test_query_options_replace_the_defaults(spark, source, folder):
+    span = ["first_day=2024-02-01", "last_day=2024-03-01"]
+    main(["query", "build_calendar", source, "--output", folder, "--set", *span], spark)
+    assert Table(spark, folder).read().count() == 30
+    with pytest.raises(SystemExit, match="no option named colour"):
+        main(["query", "build_calendar", source, "--set", "colour=red"], spark)
+
+
+def test_a_saved_model_scores_every_timed_fact(spark, warehouse, folder):
+    main(["train", "fraud", warehouse, folder], spark)
+    main(["score", "fraud", warehouse, folder, "--output", f"{folder}/scores"], spark)
+    timed = Warehouse(spark, warehouse).facts.dropna(subset="transaction_at")
+    assert Table(spark, f"{folder}/scores").read().dropna().count() == timed.count()
+
+
 def test_a_report_on_stored_tables_reads_only_the_columns_it_needs(spark, warehouse, capsys):
     queries.region_performance(spark, warehouse).explain("formatted")
     plan = capsys.readouterr().out

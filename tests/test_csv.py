@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankmart import Warehouse, schemas
 from bankmart.plans.staging import stage_csv, stage_feed
@@ -100,14 +101,27 @@ def test_feed_staging_numbers_lines_and_sets_malformed_ones_aside(spark, tmp_pat
     assert tuples(malformed) == [(4, second, "T4,10.0.0.4,x"), (5, second, "T5")]
 
 
-def test_feed_keeps_file_order_when_spark_splits_the_file(spark, tmp_path):
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr("bankmart.sources.csv.WORTH_SPLITTING_BYTES", 2_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("last_text, is_split", [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, tiny_splits, last_text, is_split):
+    body = '1,"a ""b"", c"\n' * 2_000 + f'2,"{last_text}"\n'
+    path = write(tmp_path / "a.csv", f"channel_id,description\n{body}")
+    rows = read_csv(spark, path, schemas.CHANNELS).withColumn("task", F.spark_partition_id())
+    assert tuples(rows, "description") == [('a "b", c',)] * 2_000 + [(last_text,)]
+    assert (len(set(tuples(rows, "task"))) > 1) == is_split
+
+
+def test_feed_keeps_file_order_when_spark_splits_the_file(spark, tmp_path, tiny_splits):
     body = "".join(f"T{number % 7},{number}\n" for number in range(1, 3_001))
     path = write(tmp_path / "feed.csv", f"TransactionID,Location\n{body}")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        lines = read_extract(spark, path, schemas.FEED, CsvFormat(line_breaks=False))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = read_extract(spark, path, schemas.FEED)
     assert tuples(lines, "line_no", "location") == [(n, str(n)) for n in range(1, 3_001)]
 
 

@@ -15,12 +15,12 @@ from bankmart.warehouse import Warehouse
 
 def account_running_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's successful transactions, numbered, with its running net flow."""
-    return accounts.running_ledger(Warehouse(spark, folder).facts)
+    return accounts.running_ledger(Warehouse(spark, folder).movements)
 
 
 def account_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly statements of every account, quiet months included."""
-    return accounts.monthly_statements(Warehouse(spark, folder).facts)
+    return accounts.monthly_statements(Warehouse(spark, folder).movements)
 
 
 def account_average_daily_balance(
@@ -28,24 +28,24 @@ def account_average_daily_balance(
 ) -> DataFrame:
     """Average end-of-day balance and simple interest per account for one year."""
     warehouse = Warehouse(spark, folder)
-    return accounts.average_daily_balance(warehouse.facts, warehouse.accounts, year)
+    return accounts.average_daily_balance(warehouse.movements, warehouse.accounts, year)
 
 
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose balances do not add up or do not follow on from the previous one."""
-    return accounts.balance_gaps(Warehouse(spark, folder).facts)
+    return accounts.balance_gaps(Warehouse(spark, folder).movements)
 
 
 def currency_net_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly inflows, outflows and net flow of settled money per currency and account type."""
     warehouse = Warehouse(spark, folder)
-    return accounts.net_flows(warehouse.facts, warehouse.accounts)
+    return accounts.net_flows(warehouse.movements, warehouse.accounts)
 
 
 def dormant_accounts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Accounts marked active that have been idle for half a year."""
     warehouse = Warehouse(spark, folder)
-    return accounts.dormant_accounts(warehouse.facts, warehouse.accounts, as_of)
+    return accounts.dormant_accounts(warehouse.movements, warehouse.accounts, as_of)
 
 
 def open_accounts_by_month(
@@ -71,13 +71,13 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Recency, frequency and value scores per customer."""
     warehouse = Warehouse(spark, folder)
-    return customers.rfm_scores(warehouse.facts, warehouse.customers, as_of)
+    return customers.rfm_scores(warehouse.movements, warehouse.customers, as_of)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly activity of each registration cohort."""
     warehouse = Warehouse(spark, folder)
-    return customers.cohort_retention(warehouse.facts, warehouse.customers)
+    return customers.cohort_retention(warehouse.movements, warehouse.customers)
 
 
 def product_cross_holding(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def branch_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 def channel_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's daily failure rate against its previous four weeks."""
     warehouse = Warehouse(spark, folder)
-    return channels.daily_health(warehouse.facts, warehouse.channels)
+    return channels.daily_health(warehouse.movements, warehouse.channels)
 
 
 def channel_load_by_day_type(

@@ -188,7 +188,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     if args.model == "churn":
         churn.train_and_score(warehouse.churn, args.model_dir)
     else:
-        fraud.train(fraud.describe(warehouse.facts, warehouse.alerts), args.model_dir)
+        fraud.train(fraud.describe(warehouse.movements, warehouse.alerts), args.model_dir)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -197,7 +197,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     if args.model == "churn":
         scores = churn.score(warehouse.churn, args.model_dir)
     else:
-        scores = fraud.score(fraud.describe(warehouse.facts, warehouse.alerts), args.model_dir)
+        scores = fraud.score(fraud.describe(warehouse.movements, warehouse.alerts), args.model_dir)
     _deliver(scores, args)
 
 

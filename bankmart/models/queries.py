@@ -23,13 +23,13 @@ def fraud_prediction(
 ) -> DataFrame:
     """A fraud risk score for each transaction from a day on, learned from those before it."""
     warehouse, model_dir = Warehouse(spark, folder), scratch_folder(spark, "fraud")
-    return fraud.backtest(warehouse.facts, warehouse.alerts, first_day, model_dir)
+    return fraud.backtest(warehouse.movements, warehouse.alerts, first_day, model_dir)
 
 
 def customer_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customers in five groups by activity, amount, digital use and direction of money."""
     warehouse = Warehouse(spark, folder)
-    habits = behaviour.habits(warehouse.facts, warehouse.customers, warehouse.channels)
+    habits = behaviour.habits(warehouse.movements, warehouse.customers, warehouse.channels)
     clustered = behaviour.cluster(habits)
     Table(spark, scratch_folder(spark, "cluster_centres")).replace(behaviour.centres(clustered))
     return clustered

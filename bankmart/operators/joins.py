@@ -13,8 +13,6 @@ COMPRESSION_ALLOWANCE = 32
 SKEW_SAMPLE_FRACTION = 0.01
 # A hot key is split into pieces that each take a quarter of an average task's rows.
 PIECES_PER_TASK = 4
-# This bounds the list of salted keys. Any key beyond it holds at most 1/10,000 of the rows.
-MOST_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -56,15 +54,17 @@ def _fits(dimension: DataFrame, limit: int) -> bool:
 def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
     """Per column, the values (null too) that would crowd a task, and how many ways to split each.
 
-    They come from one sample, which only steers the work: a join is exact whichever it finds.
+    Each fills more than one piece, so there are fewer than ``PIECES_PER_TASK`` of them per shuffle
+    partition, which is small enough to broadcast. They come from a sample that only steers the
+    work: a join is exact whichever values it finds.
     """
     sample, sampled = materialize(rows.select(columns).sample(SKEW_SAMPLE_FRACTION, seed=0))
     piece_rows = max(sampled / shuffle_partitions(rows.sparkSession) / PIECES_PER_TASK, 1)
 
     def hottest(column: str) -> DataFrame:
         ways = F.ceil(F.count("*") / piece_rows).alias("_ways")
-        crowded = sample.groupBy(F.col(column).alias("_hot_key")).agg(ways).where("_ways > 1")
-        return checkpoint(crowded.orderBy(F.desc("_ways")).limit(MOST_HOT_KEYS))
+        values = sample.groupBy(F.col(column).alias("_hot_key")).agg(ways)
+        return checkpoint(values.where("_ways > 1"))
 
     return {column: hottest(column) for column in columns}
 

@@ -44,7 +44,8 @@ def merge_into(
     months = {month for month, writes in base.writes.items() if writes >= WRITES_BEFORE_COMPACTION}
     survivors = None
     if base.folders:
-        matches = replaced_rows(table.read(base), updates, key)
+        arriving = updates.select(*key).distinct() if resolve else updates
+        matches = replaced_rows(table.read(base), arriving, key)
         contested, count = materialize(matches.select(*key, table.month.alias("_month")))
         if count:
             months |= {month for (month,) in contested.select("_month").distinct().collect()}

@@ -67,7 +67,7 @@ def wide_transactions(warehouse: Warehouse) -> DataFrame:
     }
     dimensions = {key: table.select(key, *names) for key, (table, names) in wanted.items()}
     alerts = warehouse.alerts.select("transaction_id", "is_fraud", "fraud_level")
-    facts = warehouse.facts.select(*own, *wanted).join(alerts, "transaction_id", "left")
+    facts = warehouse.movements.select(*own, *wanted).join(alerts, "transaction_id", "left")
     return lookup(facts, dimensions).select(
         *own,
         *[name for _, names in wanted.values() for name in names],

@@ -13,7 +13,7 @@ from bankmart.operators.joins import lookup
 from bankmart.plans import targets
 from bankmart.plans.loads import prepare_load
 from bankmart.plans.targets import Target
-from bankmart.runtime import checkpoint, in_parallel, materialize, summary_frame
+from bankmart.runtime import in_parallel, materialize, summary_frame
 from bankmart.schemas import MONEY_TOTAL
 from bankmart.sources.files import Location
 from bankmart.warehouse import Warehouse
@@ -141,7 +141,7 @@ class Refresh:
         that a large table is normally screened without another shuffle.
         """
         candidates, _ = materialize(rows)
-        missing = checkpoint(missing_parents(candidates, self.warehouse.parent_keys(target)))
+        missing, _ = materialize(missing_parents(candidates, self.warehouse.parent_keys(target)))
         offending, problems = {}, {}
         for column in target.unique:
             offending[column] = repeated_values(candidates, column).toDF(column, f"_{column}")

@@ -24,8 +24,6 @@ from bankmart.operators.integrity import reasons
 from bankmart.operators.ordering import number_rows
 from bankmart.schemas import Extract
 
-DETAIL_COLUMNS = ("balance_before", "balance_after", "status", "reference_no")
-
 
 def unreadable_values(extract: Extract) -> dict[str, Column]:
     """For each converted column of an extract, whether a row's text fails to convert."""
@@ -117,16 +115,16 @@ def fact_transactions(staged: DataFrame) -> DataFrame:
     return as_facts(_winning_rows(staged, schemas.TRANSACTIONS))
 
 
-def fact_amounts(staged: DataFrame) -> DataFrame:
-    """The facts without ``DETAIL_COLUMNS``.
+def leading_fact_columns(staged: DataFrame, last_column: str) -> DataFrame:
+    """The facts' columns as far as ``last_column``.
 
-    Those come last, so they only break ties between versions that agree in everything else. They
-    can be dropped before the shuffle, which the optimizer has no way of knowing.
+    Later columns only break ties between versions that agree in all of these. They need not go
+    through the shuffle, which the optimizer has no way of knowing.
     """
     extract = schemas.TRANSACTIONS
-    leading = extract.columns[: -len(DETAIL_COLUMNS)]
-    winners = keep_least(sound_rows(staged, extract), extract.key, leading)
-    return as_facts(winners).drop(*DETAIL_COLUMNS)
+    cut = extract.columns.index(last_column) + 1
+    winners = keep_least(sound_rows(staged, extract), extract.key, extract.columns[:cut])
+    return as_facts(winners).drop(*extract.columns[cut:])
 
 
 def fraud_alerts(staged: DataFrame) -> DataFrame:

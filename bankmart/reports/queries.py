@@ -68,7 +68,7 @@ def digital_migration(spark: SparkSession, folder: str) -> DataFrame:
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Account products ranked by value, with their average balance."""
     warehouse = Warehouse(spark, folder)
-    return standard.product_performance(warehouse.facts, warehouse.accounts)
+    return standard.product_performance(warehouse.movements, warehouse.accounts)
 
 
 def fraud_watchlist(spark: SparkSession, folder: str) -> DataFrame:

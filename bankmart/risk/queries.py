@@ -34,7 +34,7 @@ def stratified_audit_sample(spark: SparkSession, folder: str, seed: int = 2026)
 def account_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Successful transactions before opening, after closing or under the wrong customer."""
     warehouse = Warehouse(spark, folder)
-    return monitoring.rule_violations(warehouse.facts, warehouse.accounts)
+    return monitoring.rule_violations(warehouse.movements, warehouse.accounts)
 
 
 def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,12 +44,12 @@ def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions of more than ten times the mean of their account's latest twenty."""
-    return monitoring.unusual_amounts(Warehouse(spark, folder).facts)
+    return monitoring.unusual_amounts(Warehouse(spark, folder).movements)
 
 
 def double_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Payments posted again under a new id within two minutes."""
-    return monitoring.double_postings(Warehouse(spark, folder).facts)
+    return monitoring.double_postings(Warehouse(spark, folder).movements)
 
 
 def feed_takeover_signals(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ class Table:
         ]
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(0).select(nulls).where("false")
         return self.spark.read.schema(schema).parquet(*paths)
 
     def create_if_absent(self, schema: StructType) -> None:

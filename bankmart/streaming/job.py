@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.runtime import scratch_folder
+from bankmart.runtime import scratch_folder, session_setting, shuffle_partitions
 from bankmart.schemas import Extract
 from bankmart.sources.tables import Table
 from bankmart.streaming.inbox import replay
@@ -57,7 +57,11 @@ class StreamingJob(ABC):
         """Stream the source's stored extracts through the job and return the result."""
         inbox = scratch_folder(self.spark, "inbox")
         streams = [replay(source.staged(e), f"{inbox}/{e.name}", e) for e in self.sources]
-        self.start(*streams).awaitTermination()
+        # Every state partition commits files in every batch, and Spark never coalesces them.
+        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+            query = self.start(*streams)
+        query.awaitTermination()
         return self.result()
 
 

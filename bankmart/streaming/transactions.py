@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import hour_start, month_start, seconds
+from bankmart.functions.dates import epoch_micros, hour_start, month_start, seconds
 from bankmart.functions.money import is_failed, is_successful, money_total
 from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
@@ -161,28 +161,41 @@ class FraudAlertMatches(StreamingJob):
         arrivals, _ = materialize(batch)
         alerts = arrivals.select("transaction_id", "flagged_at").dropna().distinct()
         postings = arrivals.where(F.isnotnull("transaction_at")).drop("flagged_at")
-        logging = [
+        appends = [
             partial(append_once, self.alerts, alerts, batch_id),
             partial(append_once, self.postings, postings, batch_id),
         ]
-        months, *_ = in_parallel(self.spark, [partial(self._months_in_reach, arrivals), *logging])
-
-        earlier_postings = self.postings.version(self.postings.current().number - 1)
-        pairs = self.alerts.read(months=months).distinct().join(postings, "transaction_id")
-        if earlier_postings.folders:
-            logged = self.postings.read(earlier_postings, months)
-            pairs = pairs.unionByName(alerts.join(logged, "transaction_id"))
-        posted = F.col("transaction_at")
-        in_time = F.col("flagged_at").between(posted, posted + seconds(self.match_seconds))
-        self.table.create_if_absent(pairs.schema)
-        found = pairs.where(in_time).subtract(self.table.read(months=months))
-        append_once(self.table, found, batch_id)
+        months, *_ = in_parallel(self.spark, [partial(self._months_in_reach, arrivals), *appends])
+
+        before = self.postings.version(self.postings.current().number - 1)
+        found = self._matches(self.alerts.read(months=months).distinct(), postings).unionByName(
+            self._matches(alerts, self.postings.read(before, months))
+        )
+        self.table.create_if_absent(found.schema)
+        append_once(self.table, found.subtract(self.table.read(months=months)), batch_id)
 
     def result(self) -> DataFrame:
         alerts, matches = self.alerts.read().distinct(), self.table.read()
         judged = alerts.join(matches, ["transaction_id", "flagged_at"], "left")
         return judged.withColumn("matched", F.isnotnull("transaction_at"))
 
+    def _matches(self, alerts: DataFrame, postings: DataFrame) -> DataFrame:
+        """Joining on the period too keeps a reused id from pairing up across all of history."""
+        posted, reach = F.col("transaction_at"), seconds(self.match_seconds)
+
+        def period(time: str) -> Column:
+            return epoch_micros(time) - F.pmod(epoch_micros(time), self.match_seconds * 10**6)
+
+        placed = postings.withColumn("period", period("transaction_at"))
+        periods = F.array(period("flagged_at"), period("earliest"))
+        return (
+            alerts.withColumn("earliest", F.col("flagged_at") - reach)
+            .withColumn("period", F.explode(periods))
+            .join(placed, ["transaction_id", "period"])
+            .where(posted.between(F.col("earliest"), F.col("flagged_at")))
+            .drop("earliest", "period")
+        )
+
     def _months_in_reach(self, arrivals: DataFrame) -> set[str]:
         time, reach = F.coalesce("flagged_at", "transaction_at"), seconds(self.match_seconds)
         first, last = month_start(time - reach), month_start(time + reach)

@@ -89,10 +89,13 @@ class Warehouse:
 
     @property
     def amounts(self) -> DataFrame:
-        """The facts up to ``amount``: all that totals need, and cheaper to clean on the fly."""
-        if self.is_published(targets.FACT_TRANSACTIONS):
-            return self.facts.drop(*transforms.DETAIL_COLUMNS, "etl_loaded_at")
-        return transforms.fact_amounts(self.staged(schemas.TRANSACTIONS))
+        """The facts as far as ``amount``, which is all that face-value totals need."""
+        return self._facts_as_far_as("amount")
+
+    @property
+    def movements(self) -> DataFrame:
+        """The facts as far as ``status``: the amounts with their balances and outcome."""
+        return self._facts_as_far_as("status")
 
     @property
     def alerts(self) -> DataFrame:
@@ -112,3 +115,10 @@ class Warehouse:
     @property
     def holidays(self) -> DataFrame:
         return self.staged(schemas.HOLIDAYS)
+
+    def _facts_as_far_as(self, last_column: str) -> DataFrame:
+        """Fewer columns make cleaning on the fly cheaper; a stored table is pruned anyway."""
+        if not self.is_published(targets.FACT_TRANSACTIONS):
+            return transforms.leading_fact_columns(self.staged(schemas.TRANSACTIONS), last_column)
+        facts = self.facts
+        return facts.select(facts.columns[: facts.columns.index(last_column) + 1])

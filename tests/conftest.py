@@ -1,11 +1,15 @@
 import os
+from functools import cache
+from types import SimpleNamespace
 
 import pytest
 
+from bankmart.runtime import session_setting
 from tests.awkward import write_awkward_extracts, write_empty_extracts
 from tests.support import data_dir, local_session
 
 MADE_UP_EXTRACTS = {"awkward": write_awkward_extracts, "empty": write_empty_extracts}
+CHOSEN_EXTRACTS = os.environ.get("BANKMART_TEST_DATA")
 
 
 @pytest.fixture(scope="session")
@@ -13,14 +17,31 @@ def spark():
     return local_session()
 
 
-@pytest.fixture(scope="session", params=os.environ.get("BANKMART_TEST_DATA", "awkward").split(","))
-def extracts(request, spark, tmp_path_factory) -> str:
-    """A folder of all extracts: a made-up one, or one of those in ``TEST_DATA_DIR``."""
-    if request.param not in MADE_UP_EXTRACTS:
-        return data_dir(request.param)
-    path = str(tmp_path_factory.mktemp(request.param))
-    MADE_UP_EXTRACTS[request.param](spark, path)
-    return path
+@pytest.fixture(scope="session")
+def locate(spark, tmp_path_factory):
+    """Gives a folder of all extracts by name: a made-up one, or one in ``TEST_DATA_DIR``."""
+
+    @cache
+    def path_of(name: str) -> str:
+        if name not in MADE_UP_EXTRACTS:
+            return data_dir(name)
+        path = str(tmp_path_factory.mktemp(name))
+        MADE_UP_EXTRACTS[name](spark, path)
+        return path
+
+    return path_of
+
+
+@pytest.fixture(params=(CHOSEN_EXTRACTS or "awkward").split(","))
+def extracts(request, locate) -> str:
+    return locate(request.param)
+
+
+@pytest.fixture(params=(CHOSEN_EXTRACTS or "awkward,sf0.01").split(","))
+def sample(request, locate) -> SimpleNamespace:
+    """Extracts for statistical results. Only realistic ones have patterns to be learned."""
+    is_realistic = request.param not in (*MADE_UP_EXTRACTS, "sf0.001")
+    return SimpleNamespace(folder=locate(request.param), is_realistic=is_realistic)
 
 
 @pytest.fixture
@@ -32,6 +53,5 @@ def folder(tmp_path) -> str:
 def without_broadcasts(spark, monkeypatch):
     """Make every join take the path that it takes when neither side is small."""
     monkeypatch.setattr("bankmart.operators.joins.BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

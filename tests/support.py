@@ -13,8 +13,6 @@ from bankmart.definitions import self_contained, statements
 from bankmart.runtime import summary_frame
 from bankmart.schemas import Extract
 
-SCALES = os.environ.get("BANKMART_TEST_SCALES", "sf0.01").split(",")
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -72,9 +70,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(scale: str, statement: str) -> list[tuple]:
+def sql_rows(folder: str, statement: str) -> list[tuple]:
     """The result of a DuckDB statement that may read the SQL definitions as tables."""
-    with duck(data_dir(scale)) as connection:
+    with duck(folder) as connection:
         return connection.sql(self_contained(statement)).fetchall()
 
 

@@ -46,7 +46,7 @@ def test_sql_reads_the_refreshed_tables_by_name(spark, warehouse, folder):
     statement = "SELECT count(*) AS n FROM fact_transactions"
     main(["sql", warehouse, statement, "--output", folder], spark)
     published = "SELECT rows_published FROM refreshed_tables WHERE target_table LIKE 'fact%'"
-    assert Table(spark, folder).read().collect() == sql_rows("sf0.001", published)
+    assert Table(spark, folder).read().collect() == sql_rows(source, published)
 
 
 def test_reports_can_be_run_one_at_a_time(spark, warehouse, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankmart import Warehouse, schemas
 from bankmart.plans.staging import stage_csv, stage_feed
 from bankmart.plans.targets import TARGETS
+from bankmart.runtime import session_setting
 from bankmart.sources.csv import CsvFormat, HeaderError, read_csv, write_csv
 from bankmart.sources.extracts import read_extract
 from bankmart.sources.tables import Table
@@ -104,9 +105,8 @@ def test_feed_staging_numbers_lines_and_sets_malformed_ones_aside(spark, tmp_pat
 @pytest.fixture
 def tiny_splits(spark, monkeypatch):
     monkeypatch.setattr("bankmart.sources.csv.WORTH_SPLITTING_BYTES", 2_000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 2_000):
+        yield
 
 
 @pytest.mark.parametrize("last_text, is_split", [("one line", True), ("two\nlines", False)])

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from bankmart.analytics import queries as analytics
 from bankmart.analytics import sketches
 from bankmart.risk import queries as risk
-from tests.support import data_dir, frame, sql_rows, tuples
+from tests.support import frame, sql_rows, tuples
 
 
-def test_active_customers_are_within_five_percent(spark):
+def test_active_customers_are_within_five_percent(spark, sample):
     truth = sql_rows(
-        "sf0.1",
+        sample.folder,
         """SELECT region, period, count(*), count(DISTINCT customer_id)
            FROM fact_transactions
            JOIN dim_branches USING (branch_id),
@@ -25,23 +25,23 @@ def test_active_customers_are_within_five_percent(spark):
            WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
            GROUP BY ALL""",
     )
-    result = analytics.approx_active_customers(spark, data_dir("sf0.1")).collect()
+    result = analytics.approx_active_customers(spark, sample.folder).collect()
     estimates = {row[:2]: row[2:] for row in result}
     assert len(result) == len(truth)
     for region, period, volume, customers in truth:
         assert estimates[region, period] == (volume, pytest.approx(customers, rel=0.05, abs=2))
 
 
-def test_amount_quantiles_occur_and_have_nearly_the_right_rank(spark):
+def test_amount_quantiles_occur_and_have_nearly_the_right_rank(spark, sample):
     truth = sql_rows(
-        "sf0.1",
+        sample.folder,
         """SELECT channel_id, CAST(date_trunc('month', transaction_date) AS DATE),
                   list(amount ORDER BY amount)
            FROM fact_transactions
            WHERE amount IS NOT NULL AND transaction_date IS NOT NULL
            GROUP BY ALL""",
     )
-    result = analytics.approx_amount_quantiles(spark, data_dir("sf0.1")).collect()
+    result = analytics.approx_amount_quantiles(spark, sample.folder).collect()
     estimates = {row[:2]: row[2:] for row in result}
     assert len(result) == len(truth)
     for channel, month, amounts in truth:
@@ -75,34 +75,36 @@ def test_heavy_hitters_stand_out_among_more_values_than_the_sketch_holds(spark):
     ]
 
 
-def test_audit_sample_has_all_frauds_and_a_fair_fiftieth_of_the_rest(spark):
+def test_audit_sample_has_all_frauds_and_a_fair_fiftieth_of_the_rest(spark, sample):
     facts = sql_rows(
-        "sf0.1",
+        sample.folder,
         """SELECT transaction_id, branch_id, is_fraud IS TRUE, amount, year(transaction_date)
            FROM fact_transactions LEFT JOIN dim_frauds USING (transaction_id)""",
     )
     by_id, sizes = {fact[0]: fact for fact in facts}, Counter(fact[1:3] for fact in facts)
     quotas = {stratum: n if stratum[1] else math.ceil(n / 50) for stratum, n in sizes.items()}
-    sample = risk.stratified_audit_sample(spark, data_dir("sf0.1")).collect()
+    chosen = risk.stratified_audit_sample(spark, sample.folder).collect()
 
-    assert len({row.transaction_id for row in sample}) == len(sample)
-    assert Counter(row[1:3] for row in sample) == quotas
-    for row in sample:
+    assert len({row.transaction_id for row in chosen}) == len(chosen)
+    assert Counter(row[1:3] for row in chosen) == quotas
+    for row in chosen:
         size = sizes[row[1:3]]
         assert tuple(row) == (*by_id[row.transaction_id][:4], size, size / quotas[row[1:3]])
-    drawn = Counter(by_id[row.transaction_id][4] for row in sample if not row.is_fraud)
+    drawn = Counter(by_id[row.transaction_id][4] for row in chosen if not row.is_fraud)
     everything = Counter(fact[4] for fact in facts if not fact[2])
     for year, count in everything.items():
-        assert drawn[year] / drawn.total() == pytest.approx(count / everything.total(), abs=0.06)
+        # Nearly four standard deviations; for 1,000 rows that is a share of 0.06.
+        expected = drawn.total() * count / everything.total()
+        assert drawn[year] == pytest.approx(expected, abs=1.89 * math.sqrt(drawn.total()))
 
 
-def test_propagated_risk_satisfies_both_rules(spark):
+def test_propagated_risk_satisfies_both_rules(spark, sample):
     uses = sql_rows(
-        "sf0.01",
+        sample.folder,
         """SELECT account_id, device_id, coalesce(login_attempts >= 3, false)
            FROM trx_sample WHERE account_id IS NOT NULL AND device_id IS NOT NULL""",
     )
-    result = risk.device_risk_propagation(spark, data_dir("sf0.01")).collect()
+    result = risk.device_risk_propagation(spark, sample.folder).collect()
     risks = {row.account_id: row.risk for row in result}
     at_device, of_account = defaultdict(list), defaultdict(list)
     for account, device, is_risky in uses:

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from bankmart import Warehouse, schemas
 from bankmart.models import anomalies, churn, forecast, fraud, queries
-from bankmart.plans.transforms import trx_clean
+from bankmart.plans.transforms import churn_clean, trx_clean
 from bankmart.sources.tables import Table
-from tests.support import SCALES, data_dir, sql_rows, staged, tuples
-
-every_scale = pytest.mark.parametrize("scale", SCALES)
+from tests.support import data_dir, sql_rows, staged, tuples
 
 
 def as_pandas(rows):
@@ -27,39 +25,51 @@ def roc_area(outcomes, scores):
     return (scores.rank()[yes].sum() - lowest_rank_sum) / yes.sum() / (~yes).sum()
 
 
-@every_scale
-def test_churn_scores_rank_and_calibrate_on_held_out_customers(spark, folder, scale):
-    customers = Warehouse(spark, data_dir(scale)).churn
+def test_churn_scores_rank_and_calibrate_on_held_out_customers(spark, folder, sample):
+    customers = Warehouse(spark, sample.folder).churn
     scored = as_pandas(churn.train_and_score(customers, folder))
-    labelled = scored.dropna(subset="exited")
-    area = roc_area(labelled.exited, labelled.churn_probability)
-
     assert len(scored) == scored.customer_id.nunique() == customers.count()
     assert scored.churn_probability.between(0, 1).all()
-    assert area >= 0.72
-    assert labelled.churn_probability.mean() == pytest.approx(labelled.exited.mean(), abs=0.03)
-    reported = Table(spark, f"{folder}/quality").read().first()
-    assert reported.roc_area == pytest.approx(area, abs=1e-3)
+    if sample.is_realistic:
+        labelled = scored.dropna(subset="exited")
+        area = roc_area(labelled.exited, labelled.churn_probability)
+        assert area >= 0.72
+        assert labelled.churn_probability.mean() == pytest.approx(labelled.exited.mean(), abs=0.03)
+        reported = Table(spark, f"{folder}/quality").read().first()
+        assert reported.roc_area == pytest.approx(area, abs=1e-3)
 
     unlabelled = scored[scored.exited.isna()].set_index("customer_id").churn_probability
     reloaded = churn.score(customers.where(F.isnull("exited")), folder)
     assert dict(reloaded.collect()) == pytest.approx(unlabelled.to_dict())
 
 
-@every_scale
-def test_fraud_scores_find_the_frauds_of_a_later_year(spark, scale):
-    scored = as_pandas(queries.fraud_prediction(spark, data_dir(scale)))
+def test_a_customers_own_outcome_does_not_affect_their_score(spark, folder):
+    def scores(first_exited):
+        rows = [{"customer_id": n, "age": 20 + n, "exited": int(n > 30)} for n in range(1, 60)]
+        rows += [{"customer_id": 0, "geography": "Nowhere", "exited": first_exited}, {"age": 1}]
+        customers = churn_clean(staged(spark, schemas.CHURN, rows))
+        result = churn.train_and_score(customers, f"{folder}/{first_exited}")
+        return [score for _, score in tuples(result, "customer_id", "churn_probability")]
+
+    if_stayed, if_left = scores(0), scores(1)
+    assert if_left[0] == pytest.approx(if_stayed[0]) and if_left != pytest.approx(if_stayed)
+    assert max(if_stayed[1:15]) < 0.5 < min(if_stayed[45:])
+
+
+def test_fraud_scores_find_the_frauds_of_a_later_year(spark, sample):
+    scored = as_pandas(queries.fraud_prediction(spark, sample.folder))
     expected = sql_rows(
-        scale,
+        sample.folder,
         """SELECT transaction_id, coalesce(is_fraud, false)
            FROM fact_transactions LEFT JOIN dim_frauds USING (transaction_id)
            WHERE year(transaction_at) >= 2025""",
     )
     assert sorted(zip(scored.transaction_id, scored.is_fraud)) == sorted(expected)
     assert scored.risk_score.between(0, 1).all()
-    assert roc_area(scored.is_fraud, scored.risk_score) >= 0.80
-    ranked = scored.sort_values(["risk_score", "transaction_id"], ascending=[False, True])
-    assert ranked.is_fraud[: len(ranked) // 20].sum() >= 0.45 * scored.is_fraud.sum()
+    if sample.is_realistic:
+        assert roc_area(scored.is_fraud, scored.risk_score) >= 0.80
+        ranked = scored.sort_values(["risk_score", "transaction_id"], ascending=[False, True])
+        assert ranked.is_fraud[: len(ranked) // 20].sum() >= 0.45 * scored.is_fraud.sum()
 
 
 def test_fraud_traits_do_not_depend_on_later_facts(spark):
@@ -69,12 +79,11 @@ def test_fraud_traits_do_not_depend_on_later_facts(spark):
     assert tuples(with_future) == tuples(without_future)
 
 
-@every_scale
-def test_behaviour_clusters_are_compact_and_settled(spark, scale):
-    result = as_pandas(queries.customer_behaviour_clusters(spark, data_dir(scale)))
+def test_behaviour_clusters_are_compact_and_settled(spark, sample):
+    result = as_pandas(queries.customer_behaviour_clusters(spark, sample.folder))
     result = result.set_index("customer_id").sort_index()
     expected = sql_rows(
-        scale,
+        sample.folder,
         """SELECT ln(count(*)), ln(avg(amount)),
                   avg(if(is_digital, 1, 0)), avg(if(is_outflow, 1, 0))
            FROM signed_facts
@@ -84,7 +93,10 @@ def test_behaviour_clusters_are_compact_and_settled(spark, scale):
            GROUP BY customer_id ORDER BY customer_id""",
     )
     measures = result.drop(columns="cluster_no")
-    np.testing.assert_allclose(measures, expected, atol=1e-9)
+    np.testing.assert_allclose(measures.astype(float), np.reshape(expected, (-1, 4)), atol=1e-9)
+    assert result.cluster_no.between(0, 4).all()
+    if not sample.is_realistic:
+        return
 
     points = (measures - measures.mean()) / measures.std(ddof=0)
     centres = points.groupby(result.cluster_no).mean()
@@ -94,26 +106,26 @@ def test_behaviour_clusters_are_compact_and_settled(spark, scale):
     assert distances[np.arange(len(result)), result.cluster_no].mean() <= 2.2
 
 
-@every_scale
-def test_forecast_beats_repeating_the_last_week(spark, scale):
+def test_forecast_beats_repeating_the_last_week(spark, sample):
     days = sql_rows(
-        scale,
+        sample.folder,
         """SELECT branch_id, transaction_date, count(*)
            FROM fact_transactions SEMI JOIN dim_branches USING (branch_id)
            WHERE transaction_date IS NOT NULL GROUP BY ALL""",
     )
     actual, first_day = Counter({(b, d): n for b, d, n in days}), queries.FIRST_FORECAST_DAY
-    result = queries.branch_volume_forecast(spark, data_dir(scale)).collect()
+    result = queries.branch_volume_forecast(spark, sample.folder).collect()
     assert len(result) == 28 * len({branch for branch, day in actual if day < first_day})
 
     error = naive_error = 0
     for branch, day, volume, predicted in result:
-        assert volume == actual[branch, day] and predicted >= 0
+        assert volume == actual[branch, day] and 0 <= predicted < np.inf
         same_weekday = first_day + timedelta((day - first_day).days % 7 - 7)
         error += (predicted - volume) ** 2
         naive_error += (actual[branch, same_weekday] - volume) ** 2
-    assert error <= 0.75 * naive_error
-    assert sum(row[3] for row in result) == pytest.approx(sum(row[2] for row in result), rel=0.2)
+    if sample.is_realistic:
+        assert error <= 0.75 * naive_error
+        assert sum(r[3] for r in result) == pytest.approx(sum(r[2] for r in result), rel=0.2)
 
 
 def test_forecast_does_not_depend_on_the_days_that_it_forecasts(spark):
@@ -127,10 +139,9 @@ def test_forecast_does_not_depend_on_the_days_that_it_forecasts(spark):
     assert predictions(warehouse.facts) == pytest.approx(predictions(past))
 
 
-@every_scale
-def test_suggestions_beat_the_most_popular_products(spark, scale):
+def test_suggestions_beat_the_most_popular_products(spark, sample):
     holdings = sql_rows(
-        scale,
+        sample.folder,
         """SELECT customer_id, list(product_name ORDER BY newest)
            FROM (SELECT customer_id, product_name, max(account_id) AS newest
                  FROM dim_accounts SEMI JOIN dim_customers USING (customer_id)
@@ -144,7 +155,7 @@ def test_suggestions_beat_the_most_popular_products(spark, scale):
 
     suggested = defaultdict(list)
     for customer, rank, product, is_hit in tuples(
-        queries.next_product_recommendation(spark, data_dir(scale))
+        queries.next_product_recommendation(spark, sample.folder)
     ):
         assert product in holders and product not in visible[customer] + suggested[customer]
         assert is_hit == (product == hidden.get(customer))
@@ -158,7 +169,8 @@ def test_suggestions_beat_the_most_popular_products(spark, scale):
         product in [other for other in popular if other not in visible[customer]][:3]
         for customer, product in hidden.items()
     )
-    assert (hits - popular_hits) / len(hidden) >= 0.05
+    if sample.is_realistic:
+        assert (hits - popular_hits) / len(hidden) >= 0.05
 
 
 def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark):
@@ -192,7 +204,7 @@ def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark):
     assert dict(zip(top.transaction_id, top.main_reason)) == {kind: kind for kind in departures}
 
 
-def test_every_feed_transaction_gets_an_anomaly_score(spark):
-    scores = queries.feed_anomaly_scores(spark, data_dir("sf0.001")).dropna(subset="anomaly_score")
-    expected = sql_rows("sf0.001", "SELECT transaction_id FROM trx_sample")
+def test_every_feed_transaction_gets_an_anomaly_score(spark, sample):
+    scores = queries.feed_anomaly_scores(spark, sample.folder).dropna(subset="anomaly_score")
+    expected = sql_rows(sample.folder, "SELECT transaction_id FROM trx_sample")
     assert tuples(scores, "transaction_id") == sorted(expected)

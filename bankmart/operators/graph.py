@@ -5,6 +5,8 @@ device). Members are never paired up, so a link that a million members share cos
 Each pass of a loop is written to shared storage, which cuts its lineage.
 """
 
+import itertools
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -19,6 +21,8 @@ from bankmart.runtime import materialize
 cloudpickle.register_pickle_by_value(graph_kernels)
 
 CHUNK_ROWS = 500_000
+# What is still unsettled after this many passes is long chains, which fare best in full chunks.
+PASSES_AT_FULL_WIDTH = 2
 
 
 def connected_components(ties: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -78,7 +82,9 @@ def _contract(edges: DataFrame, seed: int, chunk_rows: int) -> tuple[DataFrame,
         .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
         .distinct()
     )
-    return names, remaining if edge_count else None
+    if not edge_count:
+        return names, None
+    return names, remaining.repartition(math.ceil(edge_count / chunk_rows), "left")
 
 
 def nearest_sources(ties: DataFrame, sources: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -103,10 +109,16 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, chunk_rows: int = CHUNK
         )
     )
     news = None
-    while True:
-        edges, _ = materialize(_unsettled_edges(edges, routes, news))
+    for passes in itertools.count():
+        edges, edge_count = materialize(_unsettled_edges(edges, routes, news))
+        order = ["component", "right", "left"]
+        if passes < PASSES_AT_FULL_WIDTH:
+            grouped = edges.orderBy(order)
+        else:
+            tasks = edge_count // chunk_rows + 1
+            grouped = edges.repartitionByRange(tasks, *order).sortWithinPartitions(order)
         news, news_count = materialize(
-            edges.orderBy("component", "right", "left").mapInPandas(
+            grouped.mapInPandas(
                 partial(graph_kernels.shorter_routes, chunk_rows=chunk_rows),
                 "node string, component string, distance bigint, source string",
             )

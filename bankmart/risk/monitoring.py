@@ -7,7 +7,7 @@ from bankmart.functions.dates import epoch_micros, seconds
 from bankmart.functions.money import IN_TIME_ORDER, is_outflow, is_successful, ratio
 from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate, look_back, trailing_totals
-from bankmart.runtime import checkpoint
+from bankmart.runtime import checkpoint, materialize
 from bankmart.schemas import MONEY_TOTAL
 
 REPEATED_LOGIN_ATTEMPTS = 3
@@ -46,23 +46,28 @@ def rule_violations(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def velocity_alerts(facts: DataFrame, window_seconds: int = 600, least_count: int = 5) -> DataFrame:
-    """Outflows, successful or not, that complete a burst of outflows on their account."""
-    outflows = (
-        facts.where(is_outflow())
-        .dropna(subset=["account_id", "transaction_at"])
-        .select("transaction_id", "account_id", "transaction_at", "amount")
-    )
+    """Outflows, successful or not, that complete a burst of outflows on their account.
+
+    Outflows at the same instant share their window, so each instant is summed up first. A batch
+    of postings under one timestamp then costs one row, however large it is.
+    """
+    instant = ["account_id", "transaction_at"]
+    counted = facts.where(is_outflow()).dropna(subset=instant)
+    outflows = checkpoint(counted.select("transaction_id", *instant, "amount"))
     measures = {
-        "window_count": F.lit(1),
-        "amounts": F.isnotnull("amount").cast("int"),
-        "value": F.col("amount"),
+        "window_count": F.count("*"),
+        "amounts": F.count("amount"),
+        "value": F.sum("amount"),
     }
-    time = epoch_micros("transaction_at")
-    windows = trailing_totals(outflows, ["account_id"], time, window_seconds * 10**6, measures)
+    instants = outflows.groupBy(instant).agg(*[m.alias(name) for name, m in measures.items()])
+    time, span = epoch_micros("transaction_at"), window_seconds * 10**6
+    windows = trailing_totals(instants, ["account_id"], time, span, {n: F.col(n) for n in measures})
+
+    key = F.struct(instant).alias("instant")
     value = F.when(F.col("amounts") > 0, F.col("value").cast(MONEY_TOTAL)).alias("window_value")
-    return windows.where(F.col("window_count") >= least_count).select(
-        "transaction_id", "account_id", "transaction_at", "window_count", value
-    )
+    bursts = windows.where(F.col("window_count") >= least_count).select(key, "window_count", value)
+    flagged = lookup(outflows.select("*", key), {"instant": materialize(bursts)[0]}, "inner")
+    return flagged.select("transaction_id", *instant, "window_count", "window_value")
 
 
 def unusual_amounts(

@@ -55,7 +55,7 @@ def open_accounts_by_month(
     return accounts.open_accounts_by_month(Warehouse(spark, folder).accounts, first_day, last_day)
 
 
-def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+def customer_360(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
     """Store one profile row per customer and return the profiles as stored."""
     warehouse = Warehouse(spark, folder)
     profiles = customers.profiles(
@@ -65,7 +65,7 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.channels,
         warehouse.alerts,
     )
-    return Table(spark, scratch_folder(spark, "customer_360")).replace(profiles)
+    return Table(spark, store_in or scratch_folder(spark, "customer_360")).replace(profiles)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -137,10 +137,10 @@ def segment_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.segment_percentiles(warehouse.amounts, warehouse.customers)
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
     """Store a customer sketch per region and month, and estimate every period from those."""
     warehouse = Warehouse(spark, folder)
-    table = Table(spark, scratch_folder(spark, "customer_sketches"))
+    table = Table(spark, store_in or scratch_folder(spark, "customer_sketches"))
     stored = table.replace(sketches.customer_sketches(warehouse.amounts, warehouse.branches))
     return sketches.active_customers(stored)
 

@@ -26,14 +26,10 @@ from bankmart.session import build_session
 from bankmart.sources.csv import MISSING_TOKENS, CsvFormat
 from bankmart.sources.database import Database, embedded_database
 from bankmart.sources.tables import Table
+from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
 from bankmart.streaming.inbox import watch
-from bankmart.streaming.transactions import (
-    ChannelHourlyTotals,
-    FactIngest,
-    FraudAlertMatches,
-    LatestBalances,
-)
+from bankmart.streaming.transactions import ChannelHourlyTotals, FactIngest, LatestBalances
 from bankmart.warehouse import Warehouse
 
 EXTRACTS = {target.extract.name: target.extract for target in TARGETS.values()}
@@ -173,7 +169,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    query, readers = named_queries()[args.name], {int: int, date: date.fromisoformat}
+    query, readers = named_queries()[args.name], {int: int, str: str, date: date.fromisoformat}
     defaults, options = options_of(query), {}
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in defaults:

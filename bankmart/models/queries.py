@@ -26,12 +26,12 @@ def fraud_prediction(
     return fraud.backtest(warehouse.movements, warehouse.alerts, first_day, model_dir)
 
 
-def customer_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def customer_behaviour_clusters(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
     """Customers in five groups by activity, amount, digital use and direction of money."""
     warehouse = Warehouse(spark, folder)
     habits = behaviour.habits(warehouse.movements, warehouse.customers, warehouse.channels)
     clustered = behaviour.cluster(habits)
-    Table(spark, scratch_folder(spark, "cluster_centres")).replace(behaviour.centres(clustered))
+    Table(spark, store_in or scratch_folder(spark, "centres")).replace(behaviour.centres(clustered))
     return clustered
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankmart.runtime import checkpoint, materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+# Rows are taken to need up to this many times more room in memory than in their files.
 COMPRESSION_ALLOWANCE = 32
 
 SKEW_SAMPLE_FRACTION = 0.01
@@ -76,8 +77,9 @@ def _salted_join(
         return side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
 
     ways = F.coalesce("_ways", F.lit(1))
-    # The salt comes from the row's content, so a task that is run again repeats it.
-    salt = F.pmod(F.xxhash64(*rows.columns), ways)
+    # Nothing in the salt is random, so a task that is run again repeats it. The partition number
+    # spreads even rows that are exact copies.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = with_ways(rows).select(*rows.columns, salt.alias("_salt"))
     copies = with_ways(dimension).select(*dimension.columns, every_salt.alias("_salt"))

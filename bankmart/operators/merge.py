@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import require_primary_key
-from bankmart.runtime import materialize
-from bankmart.sources.tables import Table
+from bankmart.runtime import temporarily_stored
+from bankmart.sources.tables import Table, Version
+
+Resolver = Callable[[DataFrame], DataFrame]
 
 # A month that has gathered this many small writes is rewritten as one by the next merge.
 WRITES_BEFORE_COMPACTION = 32
@@ -27,7 +29,7 @@ def merge_into(
     table: Table,
     updates: DataFrame,
     key: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame] | None = None,
+    resolve: Resolver | None = None,
     check_key: bool = False,
 ) -> None:
     """Upsert into a table that is stored by month: add new keys and replace matching rows whole.
@@ -41,20 +43,31 @@ def merge_into(
     """
     table.create_if_absent(updates.schema)
     base = table.current()
-    months = {month for month, writes in base.writes.items() if writes >= WRITES_BEFORE_COMPACTION}
-    survivors = None
     if base.folders:
         arriving = updates.select(*key).distinct() if resolve else updates
         matches = replaced_rows(table.read(base), arriving, key)
-        contested, count = materialize(matches.select(*key, table.month.alias("_month")))
-        if count:
-            months |= {month for (month,) in contested.select("_month").distinct().collect()}
-        reopened = table.read(base, months)
-        survivors = _match(reopened, contested, key, "left_anti")
-        if resolve:
-            updates = replaced_rows(reopened, contested, key).unionByName(updates)
-
-    draft = table.draft(resolve(updates) if resolve else updates, months, survivors)
+        located = matches.select(*key, table.month.alias("_month"))
+        with temporarily_stored(located) as (contested, _):
+            draft = _draft_over(table, contested, updates, key, resolve)
+    else:
+        draft = table.draft(resolve(updates) if resolve else updates)
     if check_key:
         require_primary_key(table.read(draft, draft.months_written_since(base)), key)
     table.publish(draft)
+
+
+def _draft_over(
+    table: Table,
+    contested: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    resolve: Resolver | None,
+) -> Version:
+    """Rewrite the months that hold the ``contested`` keys, and add the updates."""
+    base = table.current()
+    months = {month for (month,) in contested.select("_month").distinct().collect()}
+    months |= {month for month, writes in base.writes.items() if writes >= WRITES_BEFORE_COMPACTION}
+    reopened = table.read(base, months)
+    if resolve:
+        updates = resolve(replaced_rows(reopened, contested, key).unionByName(updates))
+    return table.draft(updates, months, survivors=_match(reopened, contested, key, "left_anti"))

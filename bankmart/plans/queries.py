@@ -176,7 +176,7 @@ def post_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return derived.post(Warehouse(spark, folder).facts)
 
 
-def publish_transactions_wide(spark: SparkSession, folder: str) -> DataFrame:
+def publish_transactions_wide(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
     """Store the analysts' wide transaction table by month and return it as stored."""
-    table = Table(spark, scratch_folder(spark, "transactions_wide"), "transaction_date")
+    table = Table(spark, store_in or scratch_folder(spark, "wide"), "transaction_date")
     return table.replace(derived.wide_transactions(Warehouse(spark, folder)))

@@ -53,6 +53,11 @@ def convert(sound: DataFrame, extract: Extract) -> DataFrame:
     return sound.withColumns({**values, **flags})
 
 
+def typed_versions(staged: DataFrame, extract: Extract) -> DataFrame:
+    """All sound rows with their warehouse types, however many of them share a key."""
+    return convert(sound_rows(staged, extract), extract)
+
+
 def _winning_rows(staged: DataFrame, extract: Extract) -> DataFrame:
     return keep_least(sound_rows(staged, extract), extract.key, extract.columns)
 

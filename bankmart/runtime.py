@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.sources.files import Location
+from bankmart.sources.files import Location, ScratchFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    return ScratchFolder(Location(spark, shared_folder(spark)), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,11 +49,24 @@ def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     Loops use this rather than ``checkpoint``: a table gives the optimizer its real size, whereas
     a checkpoint inherits an estimate that compounds with every pass.
     """
+    return _write_and_count(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """``materialize`` for the length of a block, so that a batch leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    written = Observation()
+    folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
+    try:
+        yield _write_and_count(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _write_and_count(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    path, written = f"{folder}/rows", Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

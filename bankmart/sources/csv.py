@@ -42,10 +42,9 @@ class HeaderError(ValueError):
     """A CSV header names a column that its extract does not have."""
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files from which ``VERBATIM`` reads every value back unchanged."""
-    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-    writer.csv(
+    rows.write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

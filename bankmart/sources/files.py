@@ -53,13 +53,6 @@ class Location:
         summary = self._file_system.getContentSummary(self._handle)
         return summary.getLength() / max(summary.getFileCount(), 1)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._handle)
-        self._file_system.deleteOnExit(self._handle)
-
     def read_json(self) -> Any:
         stream = self._file_system.open(self._handle)
         try:
@@ -77,3 +70,17 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(pending._handle, self._handle):
             raise FileExistsError(self.path)
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._handle)
+        self._file_system.deleteOnExit(self._handle)
+
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._file_system.cancelDeleteOnExit(self._handle)
+        self._file_system.delete(self._handle, True)

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.runtime import scratch_folder
+from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
-from bankmart.streaming.transactions import (
-    ChannelHourlyTotals,
-    FactIngest,
-    FraudAlertMatches,
-    LatestBalances,
-)
+from bankmart.streaming.transactions import ChannelHourlyTotals, FactIngest, LatestBalances
 from bankmart.warehouse import Warehouse
 
 

@@ -8,14 +8,10 @@ from bankmart import Warehouse
 from bankmart.definitions import definition
 from bankmart.plans.transforms import quarantined_rows
 from bankmart.schemas import TRANSACTIONS
+from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
 from bankmart.streaming.inbox import watch
-from bankmart.streaming.transactions import (
-    ChannelHourlyTotals,
-    FactIngest,
-    FraudAlertMatches,
-    LatestBalances,
-)
+from bankmart.streaming.transactions import ChannelHourlyTotals, FactIngest, LatestBalances
 from tests.support import assert_equals_sql, tuples
 
 DEFINITIONS = {

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import IntegrityError, require_primary_key
 from bankmart.operators.merge import merge_into
-from bankmart.runtime import scratch_folder, shared_folder
+from bankmart.runtime import scratch_folder, shared_folder, temporarily_stored
+from bankmart.sources.files import Location
 from bankmart.sources.tables import UNDATED, Table
 from tests.support import frame, tuples
 
@@ -75,6 +76,22 @@ def test_merge_moves_a_key_and_leaves_other_months_unwritten(spark, table):
     assert table.read(months={"2025-02-01"}).inputFiles() == february_files
 
 
+def test_new_keys_are_appended_until_their_month_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("bankmart.operators.merge.WRITES_BEFORE_COMPACTION", 3)
+    writes = []
+    for new_id in (7, 8, 9):
+        merge_into(table, frame(spark, SCHEMA, [(new_id, JANUARY, "x")]), ["id"])
+        writes.append(table.current().writes["2025-01-01"])
+    assert writes == [2, 3, 1]
+    assert tuples(table.read(), "id") == [(1,), (2,), (3,), (7,), (8,), (9,)]
+
+
+def test_temporary_rows_are_gone_after_their_block(spark):
+    with temporarily_stored(frame(spark, SCHEMA, ROWS)) as (stored, count):
+        assert (tuples(stored), count) == (ROWS, 3)
+    assert not any(Location(spark, file).exists() for file in stored.inputFiles())
+
+
 def test_merge_that_would_repeat_a_key_is_not_published(spark, table):
     updates = frame(spark, SCHEMA, [(9, JANUARY, "x"), (9, MARCH, "y")])
     with pytest.raises(IntegrityError, match="repeated"):

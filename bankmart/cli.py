@@ -14,6 +14,7 @@ from bankmart import schemas
 from bankmart.catalog import named_queries, options_of
 from bankmart.clock import Clock
 from bankmart.models import churn, fraud
+from bankmart.operators.integrity import IntegrityError
 from bankmart.plans import feed, history, staging
 from bankmart.plans.export import FeedExport
 from bankmart.plans.gate import strict_load
@@ -23,8 +24,8 @@ from bankmart.plans.refresh import Refresh
 from bankmart.plans.targets import TARGETS
 from bankmart.reports.pack import REPORTS, publish_reports
 from bankmart.session import build_session
-from bankmart.sources.csv import MISSING_TOKENS, CsvFormat
-from bankmart.sources.database import Database, embedded_database
+from bankmart.sources.csv import MISSING_TOKENS, CsvFormat, HeaderError
+from bankmart.sources.database import Database, MissingSettingsError, embedded_database
 from bankmart.sources.tables import Table
 from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
@@ -250,4 +251,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bankmart").setLevel(logging.INFO)
     action, _ = _COMMANDS[args.command]
-    return action(spark or build_session(), args) or 0
+    try:
+        return action(spark or build_session(), args) or 0
+    except (FileNotFoundError, HeaderError, IntegrityError, MissingSettingsError) as problem:
+        raise SystemExit(f"bankmart {args.command}: {problem}") from problem

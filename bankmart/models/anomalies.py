@@ -1,7 +1,7 @@
 """How unusual each feed transaction is, learned from the feed itself without any labels.
 
 The score is the transaction's surprisal, in nats, under a density model made of counts (after
-Goldstein and Dengel, "Histogram-based outlier score", 2012). Amount, duration and logins are judged
+Goldstein and Dengel, "Histogram-based outlier score", 2012). Amount, duration and logins are scored
 by how rare their histogram bin is in the whole feed; device and place by how rare they are for the
 account. The parts add up, so each score comes with its explanation.
 """

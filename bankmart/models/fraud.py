@@ -1,4 +1,4 @@
-"""How likely a transaction is to be confirmed as fraud, judged by what was known at the time."""
+"""How likely a transaction is to be confirmed as fraud, going by what was known at the time."""
 
 from datetime import date
 

@@ -91,5 +91,5 @@ def backtest(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         .drop("account_id")
     )
     suggested = suggestions(holdings.where("NOT is_hit"), customers)
-    judged = suggested.join(holdings.where("is_hit"), ["customer_id", "product_name"], "left")
-    return judged.select(*suggested.columns, F.isnotnull("is_hit").alias("is_hit"))
+    marked = suggested.join(holdings.where("is_hit"), ["customer_id", "product_name"], "left")
+    return marked.select(*suggested.columns, F.isnotnull("is_hit").alias("is_hit"))

@@ -1,7 +1,7 @@
 """The loading jobs as named queries.
 
 Each is a trial run: it reads a folder of extracts, does the whole job in a new scratch warehouse
-and returns the outcome, so that a delivery can be judged without touching the real warehouse.
+and returns the outcome, so that a delivery can be assessed without touching the real warehouse.
 """
 
 from contextlib import suppress

@@ -151,9 +151,9 @@ class Refresh:
             offending[column] = unknown.toDF(column, f"_{column}")
             problems[f"unknown {column}"] = F.isnotnull(f"_{column}")
         reason = reasons(problems).alias("reason")
-        judged = lookup(candidates, offending).select(*candidates.columns, reason)
+        marked = lookup(candidates, offending).select(*candidates.columns, reason)
 
         counted = Observation()
-        rejected = judged.where(F.isnotnull("reason")).observe(counted, F.count("*").alias("rows"))
+        rejected = marked.where(F.isnotnull("reason")).observe(counted, F.count("*").alias("rows"))
         target.findings(self.spark, self.warehouse.folder, "rejected").replace(rejected)
-        return judged.where(F.isnull("reason")).drop("reason"), counted.get["rows"]
+        return marked.where(F.isnull("reason")).drop("reason"), counted.get["rows"]

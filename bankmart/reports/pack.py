@@ -19,7 +19,7 @@ from bankmart.plans.targets import (
 )
 from bankmart.plans.targets import FACT_TRANSACTIONS as FACTS
 from bankmart.reports import standard
-from bankmart.runtime import in_parallel, summary_frame
+from bankmart.runtime import checkpoint, in_parallel, summary_frame
 from bankmart.schemas import MONEY_TOTAL
 from bankmart.sources.tables import Table
 from bankmart.warehouse import Warehouse
@@ -28,42 +28,56 @@ _RECONCILIATION = (
     f"report_name string, row_count bigint, total_volume bigint, total_value {MONEY_TOTAL}"
 )
 
+# Reports that need the same grain share one pass over the facts.
+_BY_DAY_AND_PLACE = ("transaction_date_id", "branch_id", "channel_id")
+_BY_CUSTOMER = ("customer_id",)
+
 
 @dataclass(frozen=True)
 class Report:
-    """A report, the tables that it takes, and its columns that add up to the fact table."""
+    """A report, the tables that it takes, and its columns that add up to the fact table.
+
+    ``grain`` names the keys by which the facts may be summed up before the report sees them.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[Target, ...]
     value_column: str | None = None
     volume_column: str = "transaction_volume"
+    grain: tuple[str, ...] = _BY_DAY_AND_PLACE
 
     @property
     def name(self) -> str:
         return self.build.__name__
 
 
-REPORTS = {
-    report.name: report
-    for report in (
-        Report(standard.daily_transactions, (FACTS, DIM_DATES), "total_transaction_value"),
-        Report(standard.weekly_transactions, (FACTS, DIM_DATES), "total_transaction_value"),
-        Report(standard.monthly_growth, (FACTS, DIM_DATES), "total_value"),
-        Report(
-            standard.top_customers,
-            (FACTS, DIM_CUSTOMERS),
-            "total_transaction_value",
-            "transaction_frequency",
-        ),
-        Report(standard.segment_distribution, (FACTS, DIM_CUSTOMERS), "transaction_value"),
-        Report(standard.branch_performance, (FACTS, DIM_BRANCHES), "total_transaction_value"),
-        Report(standard.region_performance, (FACTS, DIM_BRANCHES), "total_value"),
-        Report(standard.channel_usage, (FACTS, DIM_CHANNELS), "transaction_value"),
-        Report(standard.digital_migration, (FACTS, DIM_DATES, DIM_CHANNELS), "transaction_value"),
-        Report(standard.product_performance, (FACTS, DIM_ACCOUNTS), "total_transaction_value"),
-        Report(standard.fraud_watchlist, (DIM_FRAUDS,)),
-    )
-}
+_ALL = (
+    Report(standard.daily_transactions, (FACTS, DIM_DATES), "total_transaction_value"),
+    Report(standard.weekly_transactions, (FACTS, DIM_DATES), "total_transaction_value"),
+    Report(standard.monthly_growth, (FACTS, DIM_DATES), "total_value"),
+    Report(
+        standard.top_customers,
+        (FACTS, DIM_CUSTOMERS),
+        "total_transaction_value",
+        "transaction_frequency",
+        grain=_BY_CUSTOMER,
+    ),
+    Report(
+        standard.segment_distribution,
+        (FACTS, DIM_CUSTOMERS),
+        "transaction_value",
+        grain=_BY_CUSTOMER,
+    ),
+    Report(standard.branch_performance, (FACTS, DIM_BRANCHES), "total_transaction_value"),
+    Report(standard.region_performance, (FACTS, DIM_BRANCHES), "total_value"),
+    Report(standard.channel_usage, (FACTS, DIM_CHANNELS), "transaction_value"),
+    Report(standard.digital_migration, (FACTS, DIM_DATES, DIM_CHANNELS), "transaction_value"),
+    Report(
+        standard.product_performance, (FACTS, DIM_ACCOUNTS), "total_transaction_value", grain=()
+    ),
+    Report(standard.fraud_watchlist, (DIM_FRAUDS,), grain=()),
+)
+REPORTS = {report.name: report for report in _ALL}
 
 
 def publish_reports(
@@ -78,11 +92,17 @@ def publish_reports(
     reports = [REPORTS[name] for name in names or REPORTS]
     needed = {FACTS}.union(*(report.inputs for report in reports))
     tables = {target: warehouse.table(target) for target in needed}
-    for target, rows in tables.items():
-        rows.createOrReplaceTempView(target.name)
+    warehouse.register_views()
+
+    def condense(grain: tuple[str, ...]) -> DataFrame:
+        return checkpoint(standard.condense(tables[FACTS], *grain))
+
+    grains = list({report.grain for report in reports if report.grain})
+    condensed = dict(zip(grains, in_parallel(spark, [partial(condense, g) for g in grains])))
 
     def publish(report: Report) -> dict:
-        rows = report.build(*(tables[target] for target in report.inputs))
+        inputs = {**tables, FACTS: condensed.get(report.grain, tables[FACTS])}
+        rows = report.build(*(inputs[target] for target in report.inputs))
         written = Table(spark, f"{reports_dir}/{report.name}").replace(rows)
         figures = [F.lit(report.name).alias("report_name"), F.count("*").alias("row_count")]
         if report.value_column:

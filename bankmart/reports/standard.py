@@ -14,9 +14,15 @@ from bankmart.functions.money import growth_percentage, money_total, ratio
 from bankmart.operators.ordering import number_rows
 
 
+def condense(facts: DataFrame, *keys: str) -> DataFrame:
+    """Subtotals that can stand in for the facts in every report that joins on ``keys`` only."""
+    return _subtotals(facts, *keys).withColumnRenamed("value", "amount")
+
+
 def _subtotals(facts: DataFrame, *keys: str, **extras: Column) -> DataFrame:
+    is_condensed = "volume" in facts.columns
     return facts.groupBy(*keys).agg(
-        F.count("*").alias("volume"),
+        (F.sum("volume") if is_condensed else F.count("*")).alias("volume"),
         money_total("amount").alias("value"),
         *[measure.alias(name) for name, measure in extras.items()],
     )

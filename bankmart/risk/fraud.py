@@ -130,7 +130,7 @@ def audit_sample(facts: DataFrame, alerts: DataFrame, seed: int, one_in: int = 5
         return F.when(F.col("is_fraud"), size).otherwise(F.ceil(size / one_in))
 
     columns = ["transaction_id", "branch_id", "is_fraud", "amount"]
-    judged = with_verdict(facts, alerts).select(columns)
-    chosen = sample_strata(judged, ["branch_id", "is_fraud"], "transaction_id", quota, seed)
+    marked = with_verdict(facts, alerts).select(columns)
+    chosen = sample_strata(marked, ["branch_id", "is_fraud"], "transaction_id", quota, seed)
     weight = ratio(F.col("stratum_size"), F.col("quota")).alias("sample_weight")
     return chosen.select(*columns, "stratum_size", weight)

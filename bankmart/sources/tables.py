@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from bankmart.functions.dates import month_start
 from bankmart.sources.files import Location
 
+_WRITE = "stored_by"
 _MONTH = "stored_month"
 UNDATED = "undated"
 
@@ -79,22 +80,31 @@ class Table:
         return set(self.current().writes)
 
     def read(
-        self, version: Version | None = None, months: Collection[str] | None = None
+        self,
+        version: Version | None = None,
+        months: Collection[str] | None = None,
+        with_month: bool = False,
     ) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
+        """The rows of a version, by default the current one. Later writes do not affect them.
+
+        ``with_month`` adds the partition column ``stored_month``; a filter on it skips folders.
+        """
         version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location.path}")
-        schema = StructType.fromJson(version.schema)
+        schema, reader = StructType.fromJson(version.schema), self.spark.read
+        if with_month and self.month_column:
+            schema.add(_MONTH, "string")
+            reader.option("basePath", f"{self.location.path}/data")
         paths = [
             f"{self.location.path}/{folder}"
             for folder in version.folders
             if months is None or _month_of(folder) in months
         ]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).where("false")
-        return self.spark.read.schema(schema).parquet(*paths)
+            nulls = [f"cast(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
+            return self.spark.range(0).selectExpr(nulls).where("false")
+        return reader.schema(schema).parquet(*paths).drop(_WRITE)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table unless there is a table already."""
@@ -141,7 +151,7 @@ class Table:
         return self.location / "versions" / f"{number:010d}.json"
 
     def _write(self, rows: DataFrame, survivors: DataFrame | None) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{_WRITE}=write-{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_column is None:
             rows.write.parquet(target.path)

@@ -47,8 +47,8 @@ class FraudAlertMatches(StreamingJob):
 
     def result(self) -> DataFrame:
         alerts, matches = self.alerts.read().distinct(), self.table.read()
-        judged = alerts.join(matches, ["transaction_id", "flagged_at"], "left")
-        return judged.withColumn("matched", F.isnotnull("transaction_at"))
+        marked = alerts.join(matches, ["transaction_id", "flagged_at"], "left")
+        return marked.withColumn("matched", F.isnotnull("transaction_at"))
 
     def _log_and_match(self, arrivals: DataFrame, batch_id: int) -> None:
         alerts = arrivals.select("transaction_id", "flagged_at").dropna().distinct()

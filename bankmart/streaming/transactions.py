@@ -9,7 +9,7 @@ from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
 from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import as_facts, quarantined_rows, sound_rows, typed_versions
-from bankmart.runtime import checkpoint, in_parallel
+from bankmart.runtime import in_parallel
 from bankmart.schemas import TRANSACTIONS
 from bankmart.sources.tables import Table
 from bankmart.streaming.job import StreamingJob, append_once
@@ -57,12 +57,14 @@ class FactIngest(StreamingJob):
 
 
 class ChannelHourlyTotals(StreamingJob):
-    """Events, failures and value per channel and hour. A resent row counts once."""
+    """Events, failures and value per channel and hour. A resent row counts once.
+
+    There is only a row per hour and channel, so every batch simply stores all of them.
+    """
 
     name = "channel_hourly_totals"
     sources = (TRANSACTIONS,)
-    month_column = "hour_start"
-    output_mode = "update"
+    output_mode = "complete"
 
     def transform(self, staged: DataFrame) -> DataFrame:
         return (
@@ -79,7 +81,7 @@ class ChannelHourlyTotals(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, checkpoint(batch), ["hour_start", "channel_id"])
+        self.table.replace(batch)
 
     def with_channel_names(self, channels: DataFrame) -> DataFrame:
         """The totals under the channels' present names, which are not stored with them."""

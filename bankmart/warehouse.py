@@ -57,10 +57,14 @@ class Warehouse:
         return {column: self.keys(parent) for column, parent in target.parents.items()}
 
     def register_views(self) -> list[str]:
-        """Make the published tables queryable by name in ``spark.sql``, and return their names."""
+        """Make the published tables queryable by name in ``spark.sql``, and return their names.
+
+        Those that are stored by month also show ``stored_month``, for skipping other months.
+        """
         published = [target for target in targets.TARGETS.values() if self.is_published(target)]
         for target in published:
-            self.table(target).createOrReplaceTempView(target.name)
+            stored = target.table(self.spark, self.folder).read(with_month=True)
+            stored.createOrReplaceTempView(target.name)
         return [target.name for target in published]
 
     @property

@@ -9,7 +9,7 @@ from bankmart.cli import main
 from bankmart.definitions import definition
 from bankmart.reports import queries
 from bankmart.sources.csv import write_csv
-from bankmart.sources.database import SETTING_NAMES, MissingSettingsError
+from bankmart.sources.database import SETTING_NAMES
 from bankmart.sources.tables import Table
 from tests.support import assert_equals_sql, data_dir, sql_rows
 
@@ -42,7 +42,7 @@ def test_stage_then_load(spark, source, folder, capsys):
     assert_equals_sql(Warehouse(spark, folder).customers, source, definition("dim_customers"))
 
 
-def test_sql_reads_the_refreshed_tables_by_name(spark, warehouse, folder):
+def test_sql_reads_the_refreshed_tables_by_name(spark, source, warehouse, folder):
     statement = "SELECT count(*) AS n FROM fact_transactions"
     main(["sql", warehouse, statement, "--output", folder], spark)
     published = "SELECT rows_published FROM refreshed_tables WHERE target_table LIKE 'fact%'"
@@ -84,6 +84,6 @@ def test_a_report_on_stored_tables_reads_only_the_columns_it_needs(spark, wareho
 def test_export_without_settings_fails_before_writing(spark, source, tmp_path, monkeypatch):
     for name in SETTING_NAMES:
         monkeypatch.delenv(name, raising=False)
-    with pytest.raises(MissingSettingsError):
+    with pytest.raises(SystemExit, match=", ".join(SETTING_NAMES)):
         main(["export-feed", source, str(tmp_path)], spark)
     assert not list(tmp_path.iterdir())

@@ -143,7 +143,7 @@ def test_refresh_cascades_rejections_and_retries_a_failed_load_once(spark, sourc
         (4, "unknown transaction_date_id; unknown channel_id"),
     ]
     assert tuples(spark.sql("SELECT transaction_id FROM fact_transactions")) == [(1,), (2,)]
-    assert spark.table("fact_transactions").dtypes == source.facts.dtypes
+    assert spark.table("fact_transactions").drop("stored_month").dtypes == source.facts.dtypes
 
 
 def test_refresh_loads_no_children_of_a_table_that_fails_twice(spark, source, folder):

@@ -1,4 +1,4 @@
-"""The models are judged on data that they did not learn from."""
+"""The models are measured on data that they did not learn from."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

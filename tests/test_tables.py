@@ -32,6 +32,14 @@ def test_rows_are_stored_by_month(table):
     assert tuples(table.read(months={UNDATED})) == ROWS[2:]
 
 
+def test_a_filter_on_the_month_prunes_folders_of_several_writes(spark, table, capsys):
+    table.append(frame(spark, SCHEMA, [(4, JANUARY, "d")]))
+    january = table.read(with_month=True).where("stored_month = '2025-01-01'")
+    assert tuples(january) == [(1, JANUARY, "a", "2025-01-01"), (4, JANUARY, "d", "2025-01-01")]
+    january.explain("formatted")
+    assert "PartitionFilters: [isnotnull(stored_month" in capsys.readouterr().out
+
+
 def test_create_if_absent_makes_an_empty_typed_table_only_once(spark, folder):
     table, rows = Table(spark, folder), frame(spark, SCHEMA, ROWS)
     with pytest.raises(FileNotFoundError):

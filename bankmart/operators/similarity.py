@@ -1,23 +1,28 @@
 """An exact self-join on edit distance that does not compare all pairs.
 
-Cut a text into m segments. Then k edits damage at most k of them, so any text within distance k
-still holds all the others, each shifted by a few places at most. Every text is filed under a hash
-for each choice of surviving segments and looks for the hashes that a neighbour would be filed
-under. An equi-join on the hash yields few candidates, and those are verified. This generalises the
-partition filter of Li, Deng, Wang and Feng, "Pass-Join", 2011.
+Candidates come from equi-joins on hashes, in two steps, and are then verified on the whole text.
+
+1. Cut a text into segments. Then k edits damage at most k of them, so a text within distance k
+   still holds all the others, each shifted by a few places at most. Every text is filed under a
+   hash for each choice of surviving segments, and seeks the hashes that a neighbour would be filed
+   under (after Li, Deng, Wang and Feng, "Pass-Join", 2011). This is cheap at any length.
+2. Where very many texts share their surviving segments, as numbered placeholders do, pairing them
+   would be quadratic. Those texts are instead matched on what is left after deleting up to k code
+   points (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007).
 """
 
+import math
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint
+from bankmart.runtime import checkpoint, materialize, shuffle_partitions
 
-# Blocks of at least so many distinct texts must agree on so many segments. More segments cost
-# more hashes per text, but keep the candidates few in a crowded block.
-SURVIVING_SEGMENTS = {2: 1, 1_000: 3, 100_000: 5, 10_000_000: 8}
+SURVIVING_SEGMENTS = 2
+# Deletions are worth making for a text that would otherwise meet this many texts per deletion.
+CROWDED_PAIRS_PER_DELETION = 0.25
 
 
 def near_duplicates(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -56,59 +61,84 @@ def near_duplicates(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of distinct texts, by ``id`` and ``other_id``, that agree on enough segments."""
-    tiers = [
-        F.when(F.col("count") >= least_size, surviving + max_distance)
-        for least_size, surviving in SURVIVING_SEGMENTS.items()
-    ]
-    sizes = texts.groupBy("block").count()
-    cuts = sizes.select("block", F.array_max(F.array(tiers)).alias("segments")).dropna()
-    cut = lookup(texts, {"block": cuts}, "inner")
+    """Pairs of distinct texts, by ``id`` and ``other_id``, among which are all near ones."""
+    # Each text is about to become dozens of rows, which Spark's own sizing cannot foresee.
+    tasks = shuffle_partitions(texts.sparkSession)
+    spread = texts.repartition(tasks, "id")
+    filed = _segment_signatures(spread, [(0,) * max_distance])
+    sought = _segment_signatures(spread, _plausible_growths(max_distance))
+
+    deletions = F.pow("length", max_distance) / math.factorial(max_distance)
+    crowded, crowded_count = materialize(
+        filed.groupBy("signature", "length")
+        .count()
+        .where(F.col("count") - 1 > deletions * CROWDED_PAIRS_PER_DELETION)
+        .drop("length")
+    )
+    if not crowded_count:
+        return _pairs(sought, filed).distinct()
+
+    sought, filed = (lookup(side, {"signature": crowded}) for side in (sought, filed))
+    in_crowd = F.isnotnull("count")
+    crowd = texts.join(sought.where(in_crowd).select("id").distinct(), "id")
+    remnants = _deletion_signatures(checkpoint(crowd.repartition(tasks, "text")), max_distance)
+    coarse = _pairs(sought.where(~in_crowd), filed.where(~in_crowd))
+    return coarse.union(_pairs(remnants, remnants)).distinct()
+
 
-    # A text looks for neighbours that are as long as itself or longer, so each pair is covered.
+def _pairs(sought: DataFrame, filed: DataFrame) -> DataFrame:
+    index = filed.selectExpr("id AS other_id", "signature").hint("shuffle_hash")
+    matches = sought.join(index, "signature").where("id != other_id")
+    return matches.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+
+
+def _plausible_growths(max_distance: int) -> list[tuple[int, ...]]:
+    """How damaged segments can differ in length from those of a text that is at least as long."""
     changes = range(-max_distance, max_distance + 1)
-    plausible = [
+    return [
         growths
         for growths in product(changes, repeat=max_distance)
         if sum(map(abs, growths)) <= max_distance and sum(growths) <= 0
     ]
-    sought = _signatures(cut, plausible)
-    filed = _signatures(cut, [(0,) * max_distance]).toDF("other_id", "signature")
-    return (
-        sought.join(filed.hint("shuffle_hash"), "signature")
-        .where("id != other_id")
-        .select(F.least("id", "other_id"), F.greatest("id", "other_id"))
-        .toDF("id", "other_id")
-        .distinct()
-    )
 
 
-def _signatures(texts: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
-    """``id`` and ``signature`` per choice of damaged segments and of how much each has grown."""
+def _segment_signatures(texts: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
+    """``id``, undamaged ``length`` and ``signature`` per choice of damaged segments and growths."""
     damage_count = len(growths[0])
-    shifts, damaged, segments = F.col("shifts"), F.col("damaged"), F.col("segments")
-    choices = [
-        F.when(segments == count, _literal(combinations(range(count), damage_count)))
-        for count in (surviving + damage_count for surviving in SURVIVING_SEGMENTS.values())
-    ]
-    original_length = F.length("text") - shifts[damage_count]
+    segments = SURVIVING_SEGMENTS + damage_count
+    shifts, damaged, length = F.col("shifts"), F.col("damaged"), F.col("length")
 
     def boundary(segment: Column) -> Column:
-        return F.floor(segment * original_length / segments).cast("int")
+        return F.floor(segment * length / segments).cast("int")
 
     starts = [F.lit(0), *(boundary(damaged[i] + 1) for i in range(damage_count))]
-    ends = [*(boundary(damaged[i]) for i in range(damage_count)), original_length]
+    ends = [*(boundary(damaged[i]) for i in range(damage_count)), length]
     survivors = [
         F.col("text").substr(start + shifts[i] + 1, end - start)
         for i, (start, end) in enumerate(zip(starts, ends))
     ]
+    choices = combinations(range(segments), damage_count)
     return (
-        texts.withColumn("damaged", F.explode(F.coalesce(*choices)))
+        texts.withColumn("damaged", F.explode(_literal(choices)))
         .withColumn("shifts", F.explode(_literal(accumulate(g, initial=0) for g in growths)))
-        .select("id", F.xxhash64("block", original_length, damaged, *survivors).alias("signature"))
+        .withColumn("length", F.length("text") - shifts[damage_count])
+        .select("id", length, F.xxhash64("block", length, damaged, *survivors).alias("signature"))
     )
 
 
+def _deletion_signatures(texts: DataFrame, max_distance: int) -> DataFrame:
+    """``id`` and ``signature`` for each way to delete up to ``max_distance`` code points.
+
+    Deletions go from right to left, so each choice is made once. Place 0 deletes nothing.
+    """
+    remnants = texts.withColumn("place", F.length("text") + 1)
+    for _ in range(max_distance):
+        remnants = remnants.withColumn(
+            "place", F.expr("explode(sequence(0, greatest(place - 1, 0)))")
+        ).withColumn("text", F.expr("left(text, place - 1) || substr(text, place + 1)"))
+    return remnants.select("id", F.xxhash64("block", "text").alias("signature"))
+
+
 def _literal(integer_lists) -> Column:
     arrays = (f"array({', '.join(map(str, integers))})" for integers in integer_lists)
     return F.expr(f"array({', '.join(arrays)})")

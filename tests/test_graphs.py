@@ -89,9 +89,11 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_distance", "surviving"), [(2, 1), (2, 3), (2, 8), (1, 5), (3, 3)])
-def test_near_duplicates_finds_every_pair(spark, monkeypatch, max_distance, surviving):
-    monkeypatch.setattr(similarity, "SURVIVING_SEGMENTS", {2: surviving})
+@pytest.mark.parametrize(
+    "max_distance, crowding", [(2, 0.25), (2, 1_000), (2, -1), (1, 0.25), (3, 0.01)]
+)
+def test_near_duplicates_finds_every_pair(spark, monkeypatch, max_distance, crowding):
+    monkeypatch.setattr(similarity, "CROWDED_PAIRS_PER_DELETION", crowding)
     draw, letters = random.Random(5), "abé 😀"
     texts = []
     for length in (1, 2, 3, 5, 9, 14, 40):
@@ -110,3 +112,9 @@ def test_near_duplicates_finds_every_pair(spark, monkeypatch, max_distance, surv
     ]
     people = frame(spark, "id bigint, block int, text string", rows)
     assert tuples(similarity.near_duplicates(people, max_distance)) == expected
+
+
+def test_numbered_placeholders_in_one_block_are_not_all_paired(spark):
+    text = "concat('walk-in customer ', left(md5(string(id)), 8)) AS text"
+    placeholders = spark.range(2_000).selectExpr("id", "1 AS block", text)
+    assert similarity._candidates(placeholders, 2).count() < 20_000

@@ -1,8 +1,8 @@
 """Scores that spread between members through the links they share, until they settle."""
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
@@ -10,7 +10,6 @@ from bankmart.runtime import checkpoint, materialize
 
 # A member or link with more edges than this is split into parts that are joined separately.
 EDGES_PER_PART = 20_000
-STEPS_PER_CYCLE = 8
 
 
 def diffuse(
@@ -23,98 +22,91 @@ def diffuse(
     member's score is ``retention`` of its own plus the rest of the weighted mean of its links'
     scores. Members that share nothing would keep their own score and are left out.
 
-    Both inputs are read several times and should be stored or checkpointed.
+    ``ties`` are read several times and should be stored or checkpointed.
     """
-    edges, _ = materialize(_edges(ties, own_scores))
-    scores = edges.where(F.isnotnull("own")).withColumn("score", F.col("own"))
-    while True:
-        for step_size in _step_sizes(retention):
-            scores = _step(edges, scores, retention, step_size)
-        scores, _ = materialize(scores)
-        residual = scores.agg(F.max(F.abs("residual"))).first()[0] or 0.0
-        if residual * (1 - retention) / retention <= tolerance:
-            return scores.select("member", "score")
+    members, edges = _shared_part(ties, own_scores)
+    state = members.withColumns({"score": F.col("own"), "move": F.lit(0.0)})
+    met = F.col("from_shared") + F.col("private_share") * F.col("score")
+    proposal = retention * F.col("own") + (1 - retention) * met
+    change = proposal - F.col("score")
+    for momentum, gain in _chebyshev_weights(retention):
+        move, largest = momentum * F.col("move") + gain * change, Observation()
+        state, _ = materialize(
+            state.join(_from_shared_links(edges, state), "member")
+            .observe(largest, F.max(F.abs(change)).alias("change"))
+            .withColumns({"score": F.col("score") + move, "move": move, "proposal": proposal})
+            .drop("from_shared")
+        )
+        # Applying the rules is a contraction, so their last change bounds the remaining error.
+        if (largest.get["change"] or 0.0) * (1 - retention) / retention <= tolerance:
+            return state.select("member", F.col("proposal").alias("score"))
 
 
-def _step_sizes(retention: float) -> list[float]:
-    """Chebyshev steps, then one plain step whose residual bounds the remaining error.
+def _chebyshev_weights(retention: float) -> Iterator[tuple[float, float]]:
+    """For each pass, how much of the last move and of the proposed change make the next move.
 
-    The system's eigenvalues lie between ``retention`` and 1. At a retention of one half, steps
-    tuned to that range shrink the error almost sixfold each, where plain steps only halve it.
+    The system's eigenvalues lie between ``retention`` and 1. At a retention of one half, moves
+    tuned to that range shrink the error almost sixfold each, where the bare rules only halve it.
     """
-    tuned = STEPS_PER_CYCLE - 1
     middle, radius = (1 + retention) / 2, (1 - retention) / 2
-    angles = ((step + 0.5) * math.pi / tuned for step in range(tuned))
-    return [*(1 / (middle + radius * math.cos(angle)) for angle in angles), 1.0]
+    yield 0.0, 1 / middle
+    gain = 2 / middle
+    while True:
+        gain = 1 / (middle - gain * radius**2 / 4)
+        yield middle * gain - 1, gain
 
 
-def _edges(ties: DataFrame, own_scores: DataFrame) -> DataFrame:
-    """The shared ties, with their share of either end's weight, and a private edge per member.
+def _shared_part(ties: DataFrame, own_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members that share a link, and their shared ties as shares of either end's weight.
 
-    The private edge stands for all of a member's unshared links. It also carries the member's
-    previous and own score through a step, so that a step reads the scores only once.
+    A link of one member merely hands that member's score back, so it becomes ``private_share``.
     """
 
     def parts(name: str) -> Column:
         return F.ceil(F.count("*") / EDGES_PER_PART).alias(name)
 
+    weight, is_shared = F.col("weight"), F.isnotnull("link_weight")
     links = ties.groupBy("link").agg(
-        F.count("*").alias("members"), F.sum("weight").alias("link_weight"), parts("link_parts")
+        F.count("*").alias("members"), F.sum(weight).alias("link_weight"), parts("link_parts")
     )
     weighed = checkpoint(lookup(ties, {"link": links.where("members > 1")}))
-    is_shared, weight = F.isnotnull("link_weight"), F.col("weight")
-    members = checkpoint(
+    private_share = F.sum(F.when(is_shared, 0).otherwise(weight)) / F.sum(weight)
+    members, _ = materialize(
         weighed.groupBy("member")
         .agg(
-            F.sum(weight).alias("member_weight"),
-            F.sum(F.when(is_shared, 0).otherwise(weight)).alias("private_weight"),
+            F.sum(weight).alias("total"),
+            private_share.alias("private_share"),
             parts("member_parts"),
         )
-        .where("private_weight < member_weight")
+        .where("private_share < 1")
         .join(own_scores, "member")
     )
-    shared = lookup(weighed.where(is_shared), {"member": members.drop("own")}, "inner").select(
-        "member",
-        "member_parts",
-        F.concat(F.lit("s"), "link").alias("link"),
-        "link_parts",
-        (weight / F.col("link_weight")).alias("link_share"),
-        (weight / F.col("member_weight")).alias("member_share"),
-    )
-    private = members.select(
-        "member",
-        "member_parts",
-        F.concat(F.lit("p"), "member").alias("link"),
-        F.lit(1).alias("link_parts"),
-        F.lit(1.0).alias("link_share"),
-        (F.col("private_weight") / F.col("member_weight")).alias("member_share"),
-        "own",
-    )
-    return shared.unionByName(private, allowMissingColumns=True).withColumns(
-        {
-            "member_part": F.pmod(F.xxhash64("link"), "member_parts"),
-            "link_part": F.pmod(F.xxhash64("member"), "link_parts"),
-        }
+    edges, _ = materialize(
+        lookup(weighed.where(is_shared), {"member": members}, "inner").select(
+            "member",
+            F.pmod(F.xxhash64("link"), "member_parts").alias("member_part"),
+            (weight / F.col("total")).alias("member_share"),
+            "link",
+            "link_parts",
+            F.pmod(F.xxhash64("member"), "link_parts").alias("link_part"),
+            (weight / F.col("link_weight")).alias("link_share"),
+        )
     )
+    return members.drop("total"), edges
 
 
-def _along_edges(edges: DataFrame, scores: DataFrame, end: str) -> DataFrame:
-    """Each edge with the ``score`` at one of its ends, of which every part gets a copy."""
-    copies = scores.selectExpr(end, f"explode(sequence(0, {end}_parts - 1)) AS {end}_part", "score")
-    return edges.join(copies, [end, f"{end}_part"])
-
-
-def _step(edges: DataFrame, scores: DataFrame, retention: float, step_size: float) -> DataFrame:
+def _from_shared_links(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per ``member``, what its shared links add to the mean of its links' scores."""
     link_scores = (
         _along_edges(edges, scores, "member")
         .groupBy("link", "link_parts")
         .agg(F.expr("sum(link_share * score) AS score"))
     )
-    previous = F.expr("max(score) FILTER (WHERE own IS NOT NULL)")
-    target = retention * F.max("own") + (1 - retention) * F.expr("sum(member_share * score)")
-    residual = target - previous
-    return (
-        _along_edges(edges, link_scores, "link")
-        .groupBy("member", "member_parts")
-        .agg((previous + step_size * residual).alias("score"), residual.alias("residual"))
-    )
+    at_members = _along_edges(edges, link_scores, "link").groupBy("member")
+    return at_members.agg(F.expr("sum(member_share * score) AS from_shared"))
+
+
+def _along_edges(edges: DataFrame, scores: DataFrame, end: str) -> DataFrame:
+    """Each edge with the ``score`` at one of its ends, of which every part gets a copy."""
+    copies = scores.selectExpr(end, f"explode(sequence(0, {end}_parts - 1)) AS {end}_part", "score")
+    return edges.join(copies, [end, f"{end}_part"])

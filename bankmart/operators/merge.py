@@ -11,9 +11,6 @@ from bankmart.sources.tables import Table, Version
 
 Resolver = Callable[[DataFrame], DataFrame]
 
-# A month that has gathered this many small writes is rewritten as one by the next merge.
-WRITES_BEFORE_COMPACTION = 32
-
 
 def _match(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     other_keys = others.selectExpr([f"{name} AS _other_{name}" for name in key])
@@ -66,7 +63,7 @@ def _draft_over(
     """Rewrite the months that hold the ``contested`` keys, and add the updates."""
     base = table.current()
     months = {month for (month,) in contested.select("_month").distinct().collect()}
-    months |= {month for month, writes in base.writes.items() if writes >= WRITES_BEFORE_COMPACTION}
+    months |= base.fragmented_months
     reopened = table.read(base, months)
     if resolve:
         updates = resolve(replaced_rows(reopened, contested, key).unionByName(updates))

@@ -7,7 +7,9 @@ highest number, so they never see an unfinished write. Nothing is ever deleted;
 ``Table.unused_folders``.
 """
 
+import itertools
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -24,6 +26,9 @@ _WRITE = "stored_by"
 _MONTH = "stored_month"
 UNDATED = "undated"
 
+# A month that has gathered this many writes is rewritten as one by the next append or merge.
+WRITES_BEFORE_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,12 +44,17 @@ class Version:
         """The months that hold rows, each with the number of writes that make it up."""
         return Counter(map(_month_of, self.folders))
 
+    @property
+    def fragmented_months(self) -> set[str]:
+        return {month for month, count in self.writes.items() if count >= WRITES_BEFORE_COMPACTION}
+
     def months_written_since(self, earlier: "Version") -> set[str]:
         return set(map(_month_of, set(self.folders) - set(earlier.folders)))
 
 
 def _month_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """A table that is not stored by month has one month, with an empty name."""
+    return folder.partition(f"{_MONTH}=")[2]
 
 
 class Table:
@@ -65,15 +75,21 @@ class Table:
 
     def current(self) -> Version:
         """The version that readers see."""
-        names = (self.location / "versions").names()
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version()
+
+        def is_unused(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        # Numbers have no gaps, so a search finds the last without listing a stream's thousands.
+        beyond = next(2**power for power in itertools.count() if is_unused(2**power))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return self.version(last) if last else Version()
 
     def version(self, number: int) -> Version:
         """A published version, which stays readable for as long as its folders are retained."""
         return Version(**self._version_file(number).read_json())
 
     def exists(self) -> bool:
-        return bool((self.location / "versions").names())
+        return self._version_file(1).exists()
 
     def months(self) -> set[str]:
         """The months that hold rows."""
@@ -139,7 +155,9 @@ class Table:
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add ``rows`` to those that are stored."""
-        self.publish(self.draft(rows, months=()), **properties)
+        months = self.current().fragmented_months
+        survivors = self.read(months=months) if months else None
+        self.publish(self.draft(rows, months, survivors), **properties)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or unfinished writes, for the site's retention policy to expire."""
@@ -154,7 +172,7 @@ class Table:
         folder = f"data/{_WRITE}=write-{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_column is None:
-            rows.write.parquet(target.path)
+            (rows if survivors is None else rows.unionByName(survivors)).write.parquet(target.path)
             return [folder]
         # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
         by_month = rows.withColumn(_MONTH, self.month).hint("rebalance", _MONTH)

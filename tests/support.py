@@ -17,9 +17,12 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 
 def local_session() -> SparkSession:
-    """A session that keeps even tiny inputs in several partitions, in a zone with summer time."""
+    """A session that keeps even tiny inputs in several partitions, in a zone with summer time.
+
+    As on a cluster, a task that fails is run again.
+    """
     spark = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

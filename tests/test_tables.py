@@ -85,7 +85,7 @@ def test_merge_moves_a_key_and_leaves_other_months_unwritten(spark, table):
 
 
 def test_new_keys_are_appended_until_their_month_is_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr("bankmart.operators.merge.WRITES_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr("bankmart.sources.tables.WRITES_BEFORE_COMPACTION", 3)
     writes = []
     for new_id in (7, 8, 9):
         merge_into(table, frame(spark, SCHEMA, [(new_id, JANUARY, "x")]), ["id"])
@@ -94,6 +94,15 @@ def test_new_keys_are_appended_until_their_month_is_compacted(spark, table, monk
     assert tuples(table.read(), "id") == [(1,), (2,), (3,), (7,), (8,), (9,)]
 
 
+def test_a_long_run_of_appends_keeps_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr("bankmart.sources.tables.WRITES_BEFORE_COMPACTION", 3)
+    log = Table(spark, folder)
+    for number in range(1, 10):
+        log.append(spark.range(number, number + 1))
+        assert log.current().number == number and len(log.current().folders) <= 3
+    assert tuples(log.read()) == [(number,) for number in range(1, 10)]
+
+
 def test_temporary_rows_are_gone_after_their_block(spark):
     with temporarily_stored(frame(spark, SCHEMA, ROWS)) as (stored, count):
         assert (tuples(stored), count) == (ROWS, 3)

@@ -1,7 +1,7 @@
 """Window calculations that never give one task a whole table or all rows of one key.
 
 ``Window.partitionBy(key)`` sends every row of a key to the same task, which stalls when one
-account holds a third of the table. These operators sort by key *and* order instead. Spark's range
+account holds a third of the table. Most of these operators sort by key *and* order instead. Range
 partitioning then cuts the rows into slices of about equal size, straight through any hot key, and
 only the little that one slice must know about those before it crosses the cuts.
 

@@ -1,6 +1,7 @@
 """Keyed merges into a stored table that rewrite as little of it as they can."""
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from bankmart.sources.tables import Table, Version
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def _match(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.selectExpr([f"{name} AS _other_{name}" for name in key])
-    return stored.join(other_keys, [F.expr(f"{name} <=> _other_{name}") for name in key], how)
-
-
 def replaced_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key ``updates`` bring again."""
-    return _match(stored, updates, key, "left_semi")
+    """The stored rows whose key, which is never null, ``updates`` bring again.
+
+    Ids grow with time, so the updates' range of ids lets the scan skip most of a long history.
+    """
+    lowest, highest = updates.agg(F.min(key[0]), F.max(key[0])).first()
+    within_range = stored.where(F.col(key[0]).between(lowest, highest))
+    return within_range.join(updates, list(key), "left_semi")
 
 
 def merge_into(
@@ -28,6 +29,7 @@ def merge_into(
     key: Sequence[str],
     resolve: Resolver | None = None,
     check_key: bool = False,
+    **properties: Any,
 ) -> None:
     """Upsert into a table that is stored by month: add new keys and replace matching rows whole.
 
@@ -36,7 +38,7 @@ def merge_into(
 
     Only the stored keys are searched for matches. A month without one keeps its files and just
     gains the new rows. All changes are published at once, so a merge that stops leaves the table
-    as it was. ``updates`` are read twice, so checkpoint them if they are costly to compute.
+    as it was. ``updates`` are read several times, so store them if they are costly to compute.
     """
     table.create_if_absent(updates.schema)
     base = table.current()
@@ -50,7 +52,7 @@ def merge_into(
         draft = table.draft(resolve(updates) if resolve else updates)
     if check_key:
         require_primary_key(table.read(draft, draft.months_written_since(base)), key)
-    table.publish(draft)
+    table.publish(draft, **properties)
 
 
 def _draft_over(
@@ -66,5 +68,5 @@ def _draft_over(
     months |= base.fragmented_months
     reopened = table.read(base, months)
     if resolve:
-        updates = resolve(replaced_rows(reopened, contested, key).unionByName(updates))
-    return table.draft(updates, months, survivors=_match(reopened, contested, key, "left_anti"))
+        updates = resolve(reopened.join(contested, list(key), "left_semi").unionByName(updates))
+    return table.draft(updates, months, survivors=reopened.join(contested, list(key), "left_anti"))

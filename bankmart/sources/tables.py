@@ -25,6 +25,8 @@ from bankmart.sources.files import Location
 _WRITE = "stored_by"
 _MONTH = "stored_month"
 UNDATED = "undated"
+# A table that is not stored by month has one month, with an empty name.
+_ONLY_MONTH = ""
 
 # A month that has gathered this many writes is rewritten as one by the next append or merge.
 WRITES_BEFORE_COMPACTION = 32
@@ -53,7 +55,6 @@ class Version:
 
 
 def _month_of(folder: str) -> str:
-    """A table that is not stored by month has one month, with an empty name."""
     return folder.partition(f"{_MONTH}=")[2]
 
 
@@ -95,6 +96,12 @@ class Table:
         """The months that hold rows."""
         return set(self.current().writes)
 
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """The months in which ``rows`` would be stored."""
+        if self.month_column is None:
+            return {_ONLY_MONTH}
+        return {month for (month,) in rows.select(self.month).distinct().collect()}
+
     def read(
         self,
         version: Version | None = None,

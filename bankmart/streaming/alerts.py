@@ -42,7 +42,7 @@ class FraudAlertMatches(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_stored(self.table, batch_id):
-            with temporarily_stored(batch) as (arrivals, _):
+            with temporarily_stored(batch.distinct()) as (arrivals, _):
                 self._log_and_match(arrivals, batch_id)
 
     def result(self) -> DataFrame:
@@ -51,7 +51,7 @@ class FraudAlertMatches(StreamingJob):
         return marked.withColumn("matched", F.isnotnull("transaction_at"))
 
     def _log_and_match(self, arrivals: DataFrame, batch_id: int) -> None:
-        alerts = arrivals.select("transaction_id", "flagged_at").dropna().distinct()
+        alerts = arrivals.select("transaction_id", "flagged_at").dropna()
         postings = arrivals.where(F.isnotnull("transaction_at")).drop("flagged_at")
         appends = [
             partial(append_once, self.alerts, alerts, batch_id),

@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start, seconds
 from bankmart.operators.dedupe import keep_first
-from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import convert_feed
 from bankmart.risk.monitoring import has_repeated_logins
-from bankmart.runtime import checkpoint
 from bankmart.schemas import FEED
-from bankmart.streaming.job import StreamingJob, has_stored
+from bankmart.sources.tables import Table
+from bankmart.streaming.events import EventSummary
+from bankmart.streaming.job import StreamingJob, merge_once
 
 
-def _distinct_events(converted: DataFrame) -> DataFrame:
-    """Each transaction of an account at a time, once, however often its line is sent."""
-    events = converted.select("transaction_id", "account_id", "transaction_date")
-    return events.dropna().dropDuplicates()
+def _timed_transactions(converted: DataFrame) -> DataFrame:
+    return converted.select("transaction_id", "account_id", "transaction_date").dropna()
 
 
 class FeedUpsert(StreamingJob):
@@ -31,7 +29,7 @@ class FeedUpsert(StreamingJob):
         return convert_feed(keyed).select(*FEED.content_columns, "file_date", "line_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, batch, [FEED.key], self._newest_version)
+        merge_once(self.table, batch, FEED.key, self._newest_version, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("line_no")
@@ -41,7 +39,7 @@ class FeedUpsert(StreamingJob):
         return keep_first(versions, FEED.key, ["file_date DESC", "line_no"])
 
 
-class FeedSessions(StreamingJob):
+class FeedSessions(EventSummary):
     """Each account's visits: runs of transactions with no pause of more than half an hour.
 
     Spark's ``session_window`` would keep all of an account's events in one task, and without a
@@ -55,36 +53,31 @@ class FeedSessions(StreamingJob):
     month_column = "session_end"
     gap_seconds = 1_800
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return _distinct_events(convert_feed(lines))
+    def events(self, staged: DataFrame) -> DataFrame:
+        return _timed_transactions(convert_feed(staged))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is a repeat, or its state would not be saved.
-        fragments = checkpoint(
-            batch.groupBy("account_id", F.window("transaction_date", f"{self.gap_seconds} seconds"))
-            .agg(
-                F.min("transaction_date").alias("session_start"),
-                F.max("transaction_date").alias("session_end"),
-                F.count("*").alias("event_count"),
-            )
-            .drop("window")
+    def summarise(self, events: DataFrame) -> DataFrame:
+        half_hour = F.window("transaction_date", f"{self.gap_seconds} seconds")
+        fragments = events.groupBy("account_id", half_hour).agg(
+            F.min("transaction_date").alias("session_start"),
+            F.max("transaction_date").alias("session_end"),
+            F.count("*").alias("event_count"),
         )
-        self.table.create_if_absent(fragments.schema)
+        return fragments.drop("window")
+
+    def months_reached(self, summary: DataFrame) -> set[str]:
+        """A fragment can join any session that ends after it, or shortly before it."""
         reach = F.min("session_start") - seconds(self.gap_seconds)
-        first_month = fragments.agg(month_start(reach).cast("string")).first()[0]
-        if first_month is None or has_stored(self.table, batch_id):
-            return
-        reopened = {month for month in self.table.months() if month >= first_month}
-        sessions = self._unite(self.table.read(months=reopened).unionByName(fragments))
-        self.table.publish(self.table.draft(sessions, reopened), batch_id=batch_id)
-
-    def _unite(self, pieces: DataFrame) -> DataFrame:
+        first_month = summary.agg(month_start(reach).cast("string")).first()[0]
+        return {month for month in self.table.months() if month >= first_month}
+
+    def unite(self, summaries: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("account_id").orderBy("session_start")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         active_until = F.max("session_end").over(earlier)
         follows_pause = F.col("session_start") > active_until + seconds(self.gap_seconds)
         return (
-            pieces.withColumn("follows_pause", follows_pause)
+            summaries.withColumn("follows_pause", follows_pause)
             .withColumn("session_no", F.count_if("follows_pause").over(in_order))
             .groupBy("account_id", "session_no")
             .agg(
@@ -96,27 +89,43 @@ class FeedSessions(StreamingJob):
         )
 
 
-class LoginBursts(StreamingJob):
-    """Sliding hours in which an account has several transactions with repeated login attempts."""
+class LoginBursts(EventSummary):
+    """Sliding hours in which an account has several transactions with repeated login attempts.
+
+    The job's table counts them for every hour that has any, since a late one may complete a burst.
+    The hours that have enough are kept in ``alerts``.
+    """
 
     name = "login_bursts"
     sources = (FEED,)
     month_column = "window_start"
-    output_mode = "update"
     least_events = 3
 
-    def transform(self, lines: DataFrame) -> DataFrame:
+    @property
+    def alerts(self) -> Table:
+        return Table(self.spark, f"{self.folder}/alerts/{self.name}")
+
+    def events(self, staged: DataFrame) -> DataFrame:
+        return _timed_transactions(convert_feed(staged).where(has_repeated_logins()))
+
+    def summarise(self, events: DataFrame) -> DataFrame:
         hour = F.window("transaction_date", "60 minutes", "15 minutes")
-        return (
-            _distinct_events(convert_feed(lines).where(has_repeated_logins()))
-            .groupBy("account_id", hour["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("event_count"),
-                F.min("transaction_date").alias("first_event_at"),
-                F.max("transaction_date").alias("last_event_at"),
-            )
-            .where(F.col("event_count") >= self.least_events)
+        return events.groupBy("account_id", hour["start"].alias("window_start")).agg(
+            F.count("*").alias("event_count"),
+            F.min("transaction_date").alias("first_event_at"),
+            F.max("transaction_date").alias("last_event_at"),
+        )
+
+    def unite(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("account_id", "window_start").agg(
+            F.sum("event_count").alias("event_count"),
+            F.min("first_event_at").alias("first_event_at"),
+            F.max("last_event_at").alias("last_event_at"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, checkpoint(batch), ["account_id", "window_start"])
+        super().store(batch, batch_id)
+        self.alerts.replace(self.table.read().where(F.col("event_count") >= self.least_events))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bankmart.operators.merge import Resolver, merge_into
 from bankmart.runtime import scratch_folder, session_setting, shuffle_partitions
 from bankmart.schemas import Extract
 from bankmart.sources.tables import Table
@@ -75,3 +76,9 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.create_if_absent(rows.schema)
     if not has_stored(table, batch_id):
         table.append(rows, batch_id=batch_id)
+
+
+def merge_once(table: Table, rows: DataFrame, key: str, resolve: Resolver, batch_id: int) -> None:
+    """Merge a batch's rows into a table. A repeated batch does not even rewrite a file."""
+    if not has_stored(table, batch_id):
+        merge_into(table, rows, [key], resolve, batch_id=batch_id)

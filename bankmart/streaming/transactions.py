@@ -7,12 +7,12 @@ from bankmart.functions.dates import hour_start
 from bankmart.functions.money import is_failed, is_successful, money_total
 from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
-from bankmart.operators.merge import merge_into
 from bankmart.plans.transforms import as_facts, quarantined_rows, sound_rows, typed_versions
 from bankmart.runtime import in_parallel
 from bankmart.schemas import TRANSACTIONS
 from bankmart.sources.tables import Table
-from bankmart.streaming.job import StreamingJob, append_once
+from bankmart.streaming.events import EventSummary
+from bankmart.streaming.job import StreamingJob, append_once, merge_once
 
 
 class FactIngest(StreamingJob):
@@ -40,7 +40,7 @@ class FactIngest(StreamingJob):
         def merge() -> None:
             text = F.struct(*TRANSACTIONS.conversions)
             versions = as_facts(sound_rows(batch, TRANSACTIONS).withColumn("staged_text", text))
-            merge_into(self.table, versions, [TRANSACTIONS.key], self._least_version)
+            merge_once(self.table, versions, TRANSACTIONS.key, self._least_version, batch_id)
 
         in_parallel(self.spark, [set_aside, merge])
 
@@ -56,7 +56,7 @@ class FactIngest(StreamingJob):
         return keep_least(versions, TRANSACTIONS.key, staged_values)
 
 
-class ChannelHourlyTotals(StreamingJob):
+class ChannelHourlyTotals(EventSummary):
     """Events, failures and value per channel and hour. A resent row counts once.
 
     There is only a row per hour and channel, so every batch simply stores all of them.
@@ -64,24 +64,24 @@ class ChannelHourlyTotals(StreamingJob):
 
     name = "channel_hourly_totals"
     sources = (TRANSACTIONS,)
-    output_mode = "complete"
 
-    def transform(self, staged: DataFrame) -> DataFrame:
-        return (
-            typed_versions(staged, TRANSACTIONS)
-            .where(F.isnotnull("transaction_at"))
-            .select("transaction_id", "channel_id", "status", "transaction_at", "amount")
-            .dropDuplicates()
-            .groupBy(hour_start("transaction_at").alias("hour_start"), "channel_id")
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_if(is_failed()).alias("failed_count"),
-                money_total("amount").alias("total_value"),
-            )
+    def events(self, staged: DataFrame) -> DataFrame:
+        timed = typed_versions(staged, TRANSACTIONS).where(F.isnotnull("transaction_at"))
+        return timed.select("transaction_id", "channel_id", "status", "transaction_at", "amount")
+
+    def summarise(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(hour_start("transaction_at").alias("hour_start"), "channel_id").agg(
+            F.count("*").alias("event_count"),
+            F.count_if(is_failed()).alias("failed_count"),
+            money_total("amount").alias("total_value"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+    def unite(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("hour_start", "channel_id").agg(
+            F.sum("event_count").alias("event_count"),
+            F.sum("failed_count").alias("failed_count"),
+            money_total("total_value").alias("total_value"),
+        )
 
     def with_channel_names(self, channels: DataFrame) -> DataFrame:
         """The totals under the channels' present names, which are not stored with them."""

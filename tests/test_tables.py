@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import IntegrityError, require_primary_key
-from bankmart.operators.merge import merge_into
+from bankmart.operators.merge import merge_into, replaced_rows
 from bankmart.runtime import scratch_folder, shared_folder, temporarily_stored
 from bankmart.sources.files import Location
 from bankmart.sources.tables import UNDATED, Table
@@ -132,3 +132,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_search_for_replaced_rows_pushes_the_key_range_to_the_scan(spark, table, capsys):
+    updates = frame(spark, SCHEMA, [(2, MARCH, "x"), (7, MARCH, "y")])
+    replaced = replaced_rows(table.read(), updates, ["id"])
+    assert tuples(replaced) == ROWS[1:2]
+    replaced.explain("formatted")
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,7)" in capsys.readouterr().out
+    assert replaced_rows(table.read(), updates.where("false"), ["id"]).isEmpty()

@@ -137,3 +137,16 @@ def test_export_measures_text_in_code_points_and_keeps_trailing_spaces(spark, fo
     with embedded_database(spark) as database:
         export.deliver(database)
         assert tuples(export.summary(database), "rows_rejected", "rows_loaded") == [(0, 2)]
+
+
+def test_export_starts_over_when_a_committed_task_is_run_again(spark, folder, monkeypatch):
+    export = FeedExport(lines(spark, ("A", "m", "1"), ("B", "m", "2")), folder, FIRST_RUN)
+    attempts, overwrite = iter([export.rows.union(export.rows), export.rows]), Database._overwrite
+
+    def insert_twice_at_first(database, name, rows):
+        overwrite(database, name, next(attempts).coalesce(1))
+
+    monkeypatch.setattr(Database, "_overwrite", insert_twice_at_first)
+    with embedded_database(spark) as database:
+        export.deliver(database)
+        assert tuples(export.summary(database), "rows_loaded", "total_amount") == [(2, 3)]

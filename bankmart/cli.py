@@ -65,6 +65,8 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day of ages (default: the load day)"},
     "--missing-tokens": {"nargs": "*", "metavar": "TEXT", "help": "CSV text that means null"},
     "--no-line-breaks": {"action": "store_true", "help": "no CSV field holds a line break"},
+    "--date-pattern": {"metavar": "PATTERN", "help": "CSV dates may also be like dd/MM/yyyy"},
+    "--time-pattern": {"metavar": "PATTERN", "help": "CSV times may also be like 'M/d/yyyy H:mm'"},
     "--merchant-totals": {"action": "store_true", "help": "also update the merchant totals"},
     "--embedded": {"action": "store_true", "help": "rehearse on an in-process database"},
     "--only": {"nargs": "+", "choices": REPORTS, "metavar": "REPORT", "help": "default: all"},
@@ -74,14 +76,15 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
     "--interval": {"help": "keep running, as in '1 minute' (default: stop once caught up)"},
 }
-_CSV_OPTIONS = ("--missing-tokens", "--no-line-breaks")
+_CSV_OPTIONS = ("--missing-tokens", "--no-line-breaks", "--date-pattern", "--time-pattern")
 _LOAD_ARGUMENTS = ("source", "warehouse", "--loaded-at", "--as-of", *_CSV_OPTIONS)
 _RESULT_OPTIONS = ("--output", "--by-month", "--rows")
 
 
 def _csv_format(args: Namespace, default_tokens: Sequence[str] = ()) -> CsvFormat:
     tokens = default_tokens if args.missing_tokens is None else args.missing_tokens
-    return CsvFormat(tuple(tokens), line_breaks=False if args.no_line_breaks else None)
+    line_breaks = False if args.no_line_breaks else None
+    return CsvFormat(tuple(tokens), line_breaks, args.date_pattern, args.time_pattern)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from bankmart.functions.parsing import cast_strict
+from bankmart.functions.parsing import cast_strict, respell
 from bankmart.operators.joins import lookup
 from bankmart.runtime import checkpoint, materialize
-from bankmart.schemas import FEED, Extract, Field
+from bankmart.schemas import DATE, FEED, TIME, Extract, Field
 from bankmart.sources.files import Location
+from bankmart.sources.records import has_line_breaks, read_records
 
 # What senders write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
@@ -20,18 +20,24 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 MALFORMED_LINE = "malformed_line"
 WORTH_SPLITTING_BYTES = 256 * 2**20
 
+# With a null marker that no file holds, quoted empty text stays distinct from null.
+_DIALECT = {"escape": '"', "nullValue": uuid.uuid4().hex}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How to read a sender's files.
 
     An unquoted empty field is always null, and so is any field equal to one of
-    ``missing_tokens``. Spark can split a file over many tasks only if no field holds
-    ``line_breaks``. Unless that is stated, large files are searched for them first.
+    ``missing_tokens``. Splitting a large file over many tasks takes extra passes if a field holds
+    ``line_breaks``; unless that is stated, large files are searched for them first. Dates and times
+    that fit the sender's Spark pattern, such as ``dd/MM/yyyy``, are staged in ISO form.
     """
 
     missing_tokens: Collection[str] = ()
     line_breaks: bool | None = None
+    date_pattern: str | None = None
+    time_pattern: str | None = None
 
 
 VERBATIM = CsvFormat()
@@ -60,8 +66,7 @@ def read_csv(
     if not Location(spark, path).any_data_file():
         raise FileNotFoundError(f"{path} holds no CSV file")
     headers = _match_headers(spark, path, extract)
-    reader = _reader(spark, _needs_whole_files(spark, path, csv_format))
-    lines = reader.csv(path, _text_schema(headers.values()), mode="FAILFAST")
+    lines = _read_fields(spark, path, list(headers.values()), csv_format)
     return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
 
 
@@ -73,12 +78,9 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     by name.
     """
     headers = _match_headers(spark, path, FEED)
-    schema = _text_schema([*headers.values(), MALFORMED_LINE])
-    reader = _reader(spark, _needs_whole_files(spark, path, csv_format)).schema(schema)
-    texts = reader.csv(path, columnNameOfCorruptRecord=MALFORMED_LINE).select(
-        *[_text(field, headers, csv_format) for field in FEED.fields],
-        MALFORMED_LINE,
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+    names = [*headers.values(), MALFORMED_LINE]
+    texts = _read_fields(spark, path, names, csv_format, in_file_order=True).select(
+        *[_text(field, headers, csv_format) for field in FEED.fields], MALFORMED_LINE, "_split"
     )
     date_in_path = F.regexp_extract("_split.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     lines = checkpoint(_typed(texts, FEED).withColumn("_tick", F.monotonically_increasing_id()))
@@ -100,27 +102,42 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     return numbered.select(*FEED.columns, MALFORMED_LINE)
 
 
-def _needs_whole_files(spark: SparkSession, path: str, csv_format: CsvFormat) -> bool:
-    """A field continues on the next line exactly if a line has an odd number of quotes."""
-    if csv_format.line_breaks is not None:
-        return csv_format.line_breaks
-    if Location(spark, path).mean_file_bytes() < WORTH_SPLITTING_BYTES:
-        return True
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(quotes % 2 == 1).isEmpty()
+def _read_fields(
+    spark: SparkSession,
+    path: str,
+    names: list[str],
+    csv_format: CsvFormat,
+    in_file_order: bool = False,
+) -> DataFrame:
+    """Each record's fields as text, and the ``_split`` of the file that it lies in.
+
+    A malformed record fails the job, unless ``names`` has ``MALFORMED_LINE`` to receive it.
+    """
+    mode = "PERMISSIVE" if MALFORMED_LINE in names else "FAILFAST"
+    options = {"mode": mode, "columnNameOfCorruptRecord": MALFORMED_LINE}
+    schema = ", ".join(f"`{name}` string" for name in names)
+    whole_files, records = csv_format.line_breaks is not False, None
+    if whole_files and Location(spark, path).has_file_of(WORTH_SPLITTING_BYTES):
+        whole_files = csv_format.line_breaks or has_line_breaks(spark, path)
+        records = read_records(spark, path) if whole_files else None
+    if records is None:
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        return _reader(spark, whole_files).csv(path, schema, **options).withColumn("_split", split)
+    if in_file_order:
+        records = records.orderBy("file_path", "place")
+    fields = F.from_csv("text", schema, {**_DIALECT, **options}).alias("fields")
+    split = F.struct("file_path", F.spark_partition_id()).alias("_split")
+    return records.select(fields, split).select("fields.*", "_split")
 
 
 def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
     return spark.read.options(
         header=True,
-        escape='"',
         multiLine=whole_files,
         recursiveFileLookup=True,
         # Check each file's header instead of binding its fields by position.
         enforceSchema=False,
-        # With a null marker that no file holds, quoted empty text stays distinct from null.
-        nullValue=uuid.uuid4().hex,
+        **_DIALECT,
     )
 
 
@@ -136,16 +153,15 @@ def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str
     return {known[header]: header for header in headers}
 
 
-def _text_schema(names: Collection[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def _text(field: Field, headers: dict[str, str], csv_format: CsvFormat) -> Column:
     if field.name not in headers:
         return F.expr(f"string(NULL) AS {field.name}")
     text = F.col(headers[field.name])
     missing = {*csv_format.missing_tokens, *([] if field.staged_type == "string" else [""])}
-    return (F.when(~text.isin(sorted(missing)), text) if missing else text).alias(field.name)
+    if missing:
+        text = F.when(~text.isin(sorted(missing)), text)
+    pattern = {DATE: csv_format.date_pattern, TIME: csv_format.time_pattern}.get(field.converts_to)
+    return (respell(text, field.converts_to, pattern) if pattern else text).alias(field.name)
 
 
 def _typed(texts: DataFrame, extract: Extract) -> DataFrame:

@@ -48,10 +48,12 @@ class Location:
                 return path
         return None
 
-    def mean_file_bytes(self) -> float:
-        """The mean size of the files at or below this path."""
-        summary = self._file_system.getContentSummary(self._handle)
-        return summary.getLength() / max(summary.getFileCount(), 1)
+    def has_file_of(self, least_bytes: int) -> bool:
+        """Whether any file at or below this path is that large. No file is opened."""
+        if self._file_system.getContentSummary(self._handle).getLength() < least_bytes:
+            return False
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return not files.where(files["length"] >= least_bytes).isEmpty()
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._handle)

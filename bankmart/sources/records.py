@@ -1,0 +1,73 @@
+"""Whole CSV records from large files that have line breaks inside quoted fields.
+
+Spark gives such a file to a single task, because a task that starts in mid-file cannot tell whether
+it is inside quotes. A running count can: lines with an odd number of quotes alternately open and
+close a record of several lines. So all tasks read lines, and only those records are put together.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankmart.operators.ordering import accumulate
+from bankmart.runtime import materialize
+
+# A record of RFC 4180, in which a quote can only enclose a field or be doubled within one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+_REGULAR_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of any file may continue on the next line."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return not lines.where(F.col("value").contains('"') & _has_odd_quotes()).isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``file_path``, sortable ``place`` and ``text`` of every record below a header.
+
+    Returns None if the files' headers differ or a stray quote makes counting unreliable.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
+        _has_odd_quotes().cast("int").alias("odd"),
+    )
+    earlier = {"lines_before": F.lit(1), "odd_before": F.col("odd")}
+    counted, _ = materialize(accumulate(lines, ["file_path"], ["place"], totals=earlier))
+    if not _is_regular(counted):
+        return None
+
+    body = counted.where("lines_before > 0")
+    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
+    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    joined = (
+        body.where(~is_whole)
+        .groupBy("file_path", F.expr("odd_before div 2").alias("record_no"))
+        .agg(F.min("place").alias("place"), F.array_join(pieces, "\n").alias("value"))
+        .drop("record_no")
+    )
+    records = body.where(is_whole).select(joined.columns).unionByName(joined)
+    text = F.rtrim("value", F.lit("\r")).alias("text")
+    return records.select("file_path", "place", text).where("text != ''")
+
+
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def _is_regular(lines: DataFrame) -> bool:
+    """Check line by line, so that a stray quote never gathers half a file into one record."""
+
+    def quote_if_odd(count: Column) -> Column:
+        return F.when(count % 2 == 1, '"').otherwise("")
+
+    before, after = F.col("odd_before"), F.col("odd_before") + F.col("odd")
+    closed = F.concat(quote_if_odd(before), "value", quote_if_odd(after))
+    header = F.when(F.col("lines_before") == 0, F.rtrim("value", F.lit("\r")))
+    files = lines.groupBy("file_path").agg(
+        (F.bool_and(closed.rlike(_REGULAR_RECORD)) & (F.sum("odd") % 2 == 0)).alias("is_regular"),
+        F.max(header).alias("header"),
+    )
+    verdict = "bool_and(is_regular AND trim(header) != '') AND min(header) = max(header)"
+    return bool(files.selectExpr(verdict).first()[0])

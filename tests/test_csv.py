@@ -1,5 +1,7 @@
 """Reading and staging CSV files. All file contents, damaged ones too, are made up for the tests."""
 
+import csv
+import random
 from datetime import date
 
 import pytest
@@ -11,6 +13,7 @@ from bankmart.plans.targets import TARGETS
 from bankmart.runtime import session_setting
 from bankmart.sources.csv import CsvFormat, HeaderError, read_csv, write_csv
 from bankmart.sources.extracts import read_extract
+from bankmart.sources.records import read_records
 from bankmart.sources.tables import Table
 from tests.support import data_dir, staged, tuples
 
@@ -109,13 +112,72 @@ def tiny_splits(spark, monkeypatch):
         yield
 
 
-@pytest.mark.parametrize("last_text, is_split", [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_if_that_is_safe(spark, tmp_path, tiny_splits, last_text, is_split):
+@pytest.mark.parametrize("last_text", ["one line", "two\nlines"])
+def test_a_large_file_is_split(spark, tmp_path, tiny_splits, last_text):
     body = '1,"a ""b"", c"\n' * 2_000 + f'2,"{last_text}"\n'
     path = write(tmp_path / "a.csv", f"channel_id,description\n{body}")
     rows = read_csv(spark, path, schemas.CHANNELS).withColumn("task", F.spark_partition_id())
     assert tuples(rows, "description") == [('a "b", c',)] * 2_000 + [(last_text,)]
-    assert (len(set(tuples(rows, "task"))) > 1) == is_split
+    assert len(set(tuples(rows.where("channel_id = 1"), "task"))) > 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits_stay_whole(spark, tmp_path, tiny_splits, line_end):
+    draw = random.Random(0)
+    pieces = ['"', ",", "\n", "\r\n", "\\", " ", "a", "é😀", "\n\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(1_500)]
+    texts.append("a field longer than a split\n" * 300)
+    rows = [(number, text, draw.choice(texts)) for number, text in enumerate(texts)]
+    columns = ["channel_id", "channel_name", "description"]
+    for name, part in [("a.csv", rows[:20]), ("b.csv", rows[20:])]:
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+            writer.writerows([columns, *part])
+    assert read_records(spark, str(tmp_path)).count() == len(rows)
+    assert tuples(read_csv(spark, str(tmp_path), schemas.CHANNELS), *columns) == rows
+
+
+def test_stray_quotes_do_not_glue_lines_together(spark, tmp_path, tiny_splits):
+    body = '1,5" screen\n' + "2,plain\n" * 500 + '3,7" screen\n4,"two\nlines"\n'
+    path = write(tmp_path / "a.csv", f"channel_id,description\n{body}")
+    assert read_records(spark, path) is None
+    assert tuples(read_csv(spark, path, schemas.CHANNELS), "channel_id", "description") == [
+        (1, '5" screen'),
+        *[(2, "plain")] * 500,
+        (3, '7" screen'),
+        (4, "two\nlines"),
+    ]
+
+
+def test_a_surplus_field_fails_a_split_file_with_line_breaks(spark, tmp_path, tiny_splits):
+    path = write(tmp_path / "a.csv", "channel_id,description\n" + '1,"a\nb"\n' * 500 + "2,a,b\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, path, schemas.CHANNELS).collect()
+
+
+def test_a_split_feed_with_line_breaks_keeps_its_order(spark, tmp_path, tiny_splits):
+    places = [f"{number}\nx" if number % 3 else str(number) for number in range(1, 1_501)]
+    body = "".join(f'T1,"{place}",\n' for place in places) + 'T2,"a\nb",,x\n'
+    path = write(tmp_path / "in/2025-01-01.csv", f"TransactionID,Location,IP Address\n{body}")
+    stage_feed(spark, path, str(tmp_path), CsvFormat())
+    lines = read_extract(spark, str(tmp_path), schemas.FEED)
+    expected = [(number, place, None) for number, place in enumerate(places, 1)]
+    assert tuples(lines, "line_no", "location", "ip_address") == expected
+    malformed = Table(spark, f"{tmp_path}/malformed/trx_raw").read()
+    assert tuples(malformed) == [(1_501, date(2025, 1, 1), 'T2,"a\nb",,x')]
+
+
+def test_a_senders_dates_and_times_are_staged_in_iso_form(spark, tmp_path):
+    body = "1,31/12/2024,3/10/2024 2:30\n2,2024-1-2,2024-01-02 03:04:05\n3,30/02/2024,soon\n4,,\n"
+    path = write(tmp_path / "a.csv", f"transaction_id,transaction_date,transaction_at\n{body}")
+    csv_format = CsvFormat(date_pattern="dd/MM/yyyy", time_pattern="M/d/yyyy H:mm")
+    rows = read_csv(spark, path, schemas.TRANSACTIONS, csv_format)
+    assert tuples(rows, "transaction_id", "transaction_date", "transaction_at") == [
+        (1, "2024-12-31", "2024-03-10 02:30:00"),
+        (2, "2024-1-2", "2024-01-02 03:04:05"),
+        (3, "30/02/2024", "soon"),
+        (4, None, None),
+    ]
 
 
 def test_feed_keeps_file_order_when_spark_splits_the_file(spark, tmp_path, tiny_splits):

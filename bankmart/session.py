@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The jobs share their cleaning stages; a larger cache keeps that code compiled between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and isolating sessions slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A table's version file says that a write is complete, so no marker file is needed.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
-from bankmart.analytics import accounts, branches, channels, customers, sketches, summaries
+from bankmart.analytics import (
+    accounts,
+    branches,
+    channels,
+    customers,
+    sketches,
+    summaries,
+    treasury,
+)
 from bankmart.clock import AS_OF, FIRST_DAY, LAST_DAY
 from bankmart.plans.derived import calendar
 from bankmart.runtime import scratch_folder
@@ -42,6 +50,20 @@ def currency_net_flows(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.net_flows(warehouse.movements, warehouse.accounts)
 
 
+def product_month_end_balances(
+    spark: SparkSession, folder: str, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The balances held in each product and currency at every month's end."""
+    warehouse = Warehouse(spark, folder)
+    return treasury.month_end_balances(warehouse.movements, warehouse.accounts, last_day)
+
+
+def branch_cash_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cash paid in and out per branch and currency, and the stock that it called for."""
+    warehouse = Warehouse(spark, folder)
+    return treasury.cash_needs(warehouse.movements, warehouse.accounts)
+
+
 def dormant_accounts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Accounts marked active that have been idle for half a year."""
     warehouse = Warehouse(spark, folder)

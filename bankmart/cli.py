@@ -21,6 +21,7 @@ from bankmart.plans.gate import strict_load
 from bankmart.plans.increments import merge_facts
 from bankmart.plans.loads import run_load
 from bankmart.plans.refresh import Refresh
+from bankmart.plans.subtotals import DailySubtotals
 from bankmart.plans.targets import TARGETS
 from bankmart.reports.pack import REPORTS, publish_reports
 from bankmart.session import build_session
@@ -166,6 +167,12 @@ def _export_feed(spark: SparkSession, args: Namespace) -> None:
         _show(export.summary(database))
 
 
+def _subtotals(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored subtotals from which the reports by day, branch and channel are read."""
+    months = DailySubtotals(Warehouse(spark, args.warehouse)).update()
+    print(json.dumps({"months_summed": sorted(months)}))
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the standard reports and reconcile them with the fact table."""
     _show(publish_reports(Warehouse(spark, args.warehouse), args.destination, args.only))
@@ -223,6 +230,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "upsert-feed": (_upsert_feed, (*_LOAD_ARGUMENTS, "--merchant-totals")),
     "track-customers": (_track_customers, _LOAD_ARGUMENTS),
     "export-feed": (_export_feed, (*_LOAD_ARGUMENTS, "--embedded")),
+    "subtotals": (_subtotals, ("warehouse",)),
     "reports": (_reports, ("warehouse", "destination", "--only")),
     "query": (_query, ("name", "folder", "--set", *_RESULT_OPTIONS)),
     "train": (_train, ("model", "folder", "model_dir")),

@@ -17,6 +17,7 @@ from bankmart.plans import derived, feed, gate, history, increments, targets, tr
 from bankmart.plans.export import FeedExport
 from bankmart.plans.loads import load_table, run_load
 from bankmart.plans.refresh import Refresh, RefreshStopped
+from bankmart.plans.subtotals import DailySubtotals
 from bankmart.plans.targets import Target
 from bankmart.runtime import scratch_folder
 from bankmart.sources.database import embedded_database
@@ -42,6 +43,15 @@ def _half_year_runs(spark: SparkSession, folder: str) -> list[tuple[DataFrame, C
     return [(lines.where(came_early), MID_YEAR_RUN), (lines.where(~came_early), YEAR_END_CLOSE)]
 
 
+def _load_facts_before(spark: SparkSession, folder: str, day: date) -> tuple[str, DataFrame]:
+    """A new warehouse with the facts booked before a day, and the staged rows still to come."""
+    staged = read_extract(spark, folder, schemas.TRANSACTIONS)
+    is_new = (cast_lenient("transaction_date", schemas.DATE) >= day).eqNullSafe(True)
+    warehouse_dir = scratch_folder(spark, "warehouse")
+    load_table(targets.FACT_TRANSACTIONS, staged.where(~is_new), warehouse_dir, YEAR_END_CLOSE)
+    return warehouse_dir, staged.where(is_new)
+
+
 def load_dim_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Load the branch dimension."""
     return _trial_load(spark, folder, targets.DIM_BRANCHES)
@@ -107,12 +117,20 @@ def merge_fact_increment(
     spark: SparkSession, folder: str, first_day: date = FIRST_DAY_OF_INCREMENT
 ) -> DataFrame:
     """Store the facts booked before a day, merge the rest and reconcile each month."""
-    staged = read_extract(spark, folder, schemas.TRANSACTIONS)
-    booked = cast_lenient("transaction_date", schemas.DATE)
-    is_new = (booked >= first_day).eqNullSafe(True)
-    warehouse_dir = scratch_folder(spark, "warehouse")
-    load_table(targets.FACT_TRANSACTIONS, staged.where(~is_new), warehouse_dir, YEAR_END_CLOSE)
-    return increments.merge_facts(staged.where(is_new), warehouse_dir, YEAR_END_CLOSE)
+    warehouse_dir, increment = _load_facts_before(spark, folder, first_day)
+    return increments.merge_facts(increment, warehouse_dir, YEAR_END_CLOSE)
+
+
+def maintain_daily_subtotals(
+    spark: SparkSession, folder: str, first_day: date = FIRST_DAY_OF_INCREMENT
+) -> DataFrame:
+    """The reports' stored subtotals, carried through an increment by summing changed months."""
+    warehouse_dir, increment = _load_facts_before(spark, folder, first_day)
+    subtotals = DailySubtotals(Warehouse(spark, warehouse_dir))
+    subtotals.update()
+    increments.merge_facts(increment, warehouse_dir, YEAR_END_CLOSE)
+    subtotals.update()
+    return subtotals.table.read()
 
 
 def resume_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

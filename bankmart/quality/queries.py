@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.plans.targets import STAR, TARGETS
-from bankmart.quality import constraints, extracts, timeliness
+from bankmart.plans.transforms import dim_customers
+from bankmart.quality import constraints, controls, extracts, timeliness
 from bankmart.runtime import union_all
 from bankmart.schemas import Extract
 from bankmart.sources.extracts import read_extract
@@ -90,3 +91,20 @@ def booking_delays(spark: SparkSession, folder: str) -> DataFrame:
 def feed_file_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed file, the transactions that are new, sent again unchanged or corrected."""
     return timeliness.feed_revisions(read_extract(spark, folder, schemas.FEED))
+
+
+def amount_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each month's delivered money went: loaded, superseded, quarantined or keyless."""
+    return controls.control_totals(read_extract(spark, folder, schemas.TRANSACTIONS))
+
+
+def transaction_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns in which versions of a transaction disagree, so that the load has to choose."""
+    return _check_each(spark, folder, controls.version_conflicts, [schemas.TRANSACTIONS])
+
+
+def customer_extract_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each customer trait's distribution shifts in the next extract."""
+    warehouse = Warehouse(spark, folder)
+    arriving = dim_customers(warehouse.staged(schemas.NEXT_CUSTOMERS), warehouse.clock)
+    return controls.drift(warehouse.customers, arriving, controls.CUSTOMER_TRAITS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans.loads import load_table
 from bankmart.plans.targets import STAR, Target
+from bankmart.plans.subtotals import DailySubtotals
 from bankmart.reports import pack, standard
 from bankmart.runtime import in_parallel, scratch_folder
 from bankmart.warehouse import Warehouse
@@ -14,19 +15,22 @@ from bankmart.warehouse import Warehouse
 def daily_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per day."""
     warehouse = Warehouse(spark, folder)
-    return standard.daily_transactions(warehouse.amounts, warehouse.dates)
+    facts = DailySubtotals(warehouse).read()
+    return standard.daily_transactions(facts, warehouse.dates)
 
 
 def weekly_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per year and week."""
     warehouse = Warehouse(spark, folder)
-    return standard.weekly_transactions(warehouse.amounts, warehouse.dates)
+    facts = DailySubtotals(warehouse).read()
+    return standard.weekly_transactions(facts, warehouse.dates)
 
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction volume and value per month, with growth over the month before."""
     warehouse = Warehouse(spark, folder)
-    return standard.monthly_growth(warehouse.amounts, warehouse.dates)
+    facts = DailySubtotals(warehouse).read()
+    return standard.monthly_growth(facts, warehouse.dates)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,25 +48,29 @@ def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def branch_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Branches ranked by value."""
     warehouse = Warehouse(spark, folder)
-    return standard.branch_performance(warehouse.amounts, warehouse.branches)
+    facts = DailySubtotals(warehouse).read()
+    return standard.branch_performance(facts, warehouse.branches)
 
 
 def region_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by value."""
     warehouse = Warehouse(spark, folder)
-    return standard.region_performance(warehouse.amounts, warehouse.branches)
+    facts = DailySubtotals(warehouse).read()
+    return standard.region_performance(facts, warehouse.branches)
 
 
 def channel_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Channels ranked by volume."""
     warehouse = Warehouse(spark, folder)
-    return standard.channel_usage(warehouse.amounts, warehouse.channels)
+    facts = DailySubtotals(warehouse).read()
+    return standard.channel_usage(facts, warehouse.channels)
 
 
 def digital_migration(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly split between digital and other channels."""
     warehouse = Warehouse(spark, folder)
-    return standard.digital_migration(warehouse.amounts, warehouse.dates, warehouse.channels)
+    facts = DailySubtotals(warehouse).read()
+    return standard.digital_migration(facts, warehouse.dates, warehouse.channels)
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Row-level joins to a dimension that hold up when the dimension is large and a key is hot."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint, materialize, shuffle_partitions
+from bankmart.runtime import checkpoint, in_parallel, materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-# Rows are taken to need up to this many times more room in memory than in their files.
-COMPRESSION_ALLOWANCE = 32
 
 SKEW_SAMPLE_FRACTION = 0.01
 # A hot key is split into pieces that each take a quarter of an average task's rows.
@@ -24,11 +23,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column under which that dimension is given.
 
-    ``how`` is ``left`` or ``inner``. Every dimension's size is checked first. One that fits
+    ``how`` is ``left`` or ``inner``. Every dimension's size is measured first. One that fits
     ``broadcast_limit`` bytes is broadcast; a larger one is shuffled, with the hot keys salted.
     """
     limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-    large = [key for key, dimension in dimensions.items() if not _fits(dimension, limit)]
+    sizes = in_parallel(rows.sparkSession, [partial(_size, each) for each in dimensions.values()])
+    large = [key for key, size in zip(dimensions, sizes) if size > limit]
     hot_keys = _hot_keys(rows, large) if large else {}
     for key, dimension in dimensions.items():
         if key in large:
@@ -38,18 +38,14 @@ def lookup(
     return rows
 
 
-def _fits(dimension: DataFrame, limit: int) -> bool:
-    """Whether the rows fit ``limit`` bytes of memory.
+def _size(dimension: DataFrame) -> int:
+    """The bytes that the rows take in memory, as their text plus a word per field.
 
-    They are measured, as their text plus a word per field, unless the sizes of the files behind
-    them already show that they fit many times over.
+    File sizes and the optimizer's estimates would not do: compression can hide any amount of data.
     """
-    stored_bytes = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(stored_bytes) * COMPRESSION_ALLOWANCE <= limit:
-        return True
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in dimension.columns])
     row_bytes = F.octet_length(as_text) + 8 * (len(dimension.columns) + 1)
-    return (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return dimension.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
@@ -83,4 +79,5 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = with_ways(rows).select(*rows.columns, salt.alias("_salt"))
     copies = with_ways(dimension).select(*dimension.columns, every_salt.alias("_salt"))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    # The hint stops the optimizer from broadcasting, on a low estimate, what was measured as large.
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

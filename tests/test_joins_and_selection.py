@@ -71,3 +71,13 @@ def test_sample_has_exact_sizes_and_depends_on_the_seed_alone(spark):
     }
     assert sample(rows.orderBy(F.desc("id")), 1) == first
     assert sample(rows, 2) != first
+
+
+def test_a_dimension_that_only_looks_small_on_disk_is_not_broadcast(spark, folder, capsys):
+    wordy = spark.range(2_000).selectExpr("id AS key", "repeat('x', 5000) AS note")
+    wordy.write.parquet(f"{folder}/notes")
+    rows, notes = spark.range(10).toDF("key"), spark.read.parquet(f"{folder}/notes")
+    joined = lookup(rows, {"key": notes}, broadcast_limit=2**20)
+    assert joined.where("length(note) = 5000").count() == 10
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out

@@ -53,7 +53,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the stored tables"},
     "folder": {"help": "a warehouse or a folder of extracts"},
     "files": {"help": "a CSV file or a folder of them"},
-    "inbox": {"help": "a folder with a subfolder of arriving Parquet files per extract"},
+    "inbox": {"help": "a folder with a subfolder of arriving files per extract"},
     "destination": {"help": "the folder to write to"},
     "statement": {"help": "a Spark SQL statement"},
     "table": {"choices": TARGETS},
@@ -75,6 +75,7 @@ _ARGUMENTS = {
     "--output": {"metavar": "FOLDER", "help": "store the result as a table instead of showing it"},
     "--by-month": {"metavar": "COLUMN", "help": "store the output by this column's month"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
+    "--csv": {"action": "store_true", "help": "the inbox receives CSV files, not Parquet"},
     "--interval": {"help": "keep running, as in '1 minute' (default: stop once caught up)"},
 }
 _CSV_OPTIONS = ("--missing-tokens", "--no-line-breaks", "--date-pattern", "--time-pattern")
@@ -217,7 +218,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job over the files that arrive in an inbox."""
     job = STREAMS[args.job](spark, args.warehouse)
-    streams = [watch(spark, f"{args.inbox}/{extract.name}", extract) for extract in job.sources]
+    if args.csv and isinstance(job, FeedUpsert):
+        raise SystemExit(f"{job.name} needs numbered lines; load CSV files with upsert-feed")
+    csv_format = _csv_format(args) if args.csv else None
+    streams = [
+        watch(spark, f"{args.inbox}/{extract.name}", extract, csv_format=csv_format)
+        for extract in job.sources
+    ]
     job.start(*streams, interval=args.interval).awaitTermination()
 
 
@@ -236,7 +243,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "train": (_train, ("model", "folder", "model_dir")),
     "score": (_score, ("model", "folder", "model_dir", *_RESULT_OPTIONS)),
     "sql": (_sql, ("warehouse", "statement", *_RESULT_OPTIONS)),
-    "stream": (_stream, ("job", "inbox", "warehouse", "--interval")),
+    "stream": (_stream, ("job", "inbox", "warehouse", "--interval", "--csv", *_CSV_OPTIONS)),
 }
 
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.parsing import cast_strict, respell
@@ -70,6 +70,24 @@ def read_csv(
     return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
 
 
+def stream_csv(
+    spark: SparkSession, inbox: str, extract: Extract, csv_format: CsvFormat, files_per_batch: int
+) -> DataFrame:
+    """``read_csv`` as a stream of the files that are in or arrive in a folder.
+
+    All files need the same header. If none has come yet, it is taken to be the declared one.
+    """
+    if Location(spark, inbox).any_data_file():
+        headers = _match_headers(spark, inbox, extract)
+    else:
+        sent = [field for field in extract.fields if field.header or not field.bookkeeping]
+        headers = {field.name: field.header or field.name for field in sent}
+    options = _file_options(whole_files=csv_format.line_breaks is not False)
+    reader = spark.readStream.options(**options, maxFilesPerTrigger=files_per_batch)
+    lines = reader.csv(inbox, _text_schema(headers.values()), mode="FAILFAST")
+    return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
+
+
 def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERBATIM) -> DataFrame:
     """Read payment feed files as ``trx_raw`` rows with one more column, ``malformed_line``.
 
@@ -115,14 +133,15 @@ def _read_fields(
     """
     mode = "PERMISSIVE" if MALFORMED_LINE in names else "FAILFAST"
     options = {"mode": mode, "columnNameOfCorruptRecord": MALFORMED_LINE}
-    schema = ", ".join(f"`{name}` string" for name in names)
+    schema = _text_schema(names)
     whole_files, records = csv_format.line_breaks is not False, None
     if whole_files and Location(spark, path).has_file_of(WORTH_SPLITTING_BYTES):
         whole_files = csv_format.line_breaks or has_line_breaks(spark, path)
         records = read_records(spark, path) if whole_files else None
     if records is None:
         split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        return _reader(spark, whole_files).csv(path, schema, **options).withColumn("_split", split)
+        reader = spark.read.options(**_file_options(whole_files), **options)
+        return reader.csv(path, schema).withColumn("_split", split)
     if in_file_order:
         records = records.orderBy("file_path", "place")
     fields = F.from_csv("text", schema, {**_DIALECT, **options}).alias("fields")
@@ -130,15 +149,19 @@ def _read_fields(
     return records.select(fields, split).select("fields.*", "_split")
 
 
-def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
-    return spark.read.options(
-        header=True,
-        multiLine=whole_files,
-        recursiveFileLookup=True,
+def _file_options(whole_files: bool) -> dict:
+    return {
+        "header": True,
+        "multiLine": whole_files,
+        "recursiveFileLookup": True,
         # Check each file's header instead of binding its fields by position.
-        enforceSchema=False,
+        "enforceSchema": False,
         **_DIALECT,
-    )
+    }
+
+
+def _text_schema(names: Collection[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)
 
 
 def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str, str]:
@@ -146,7 +169,8 @@ def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str
     known = {name: name for name in extract.columns}
     known.update({field.header: field.name for field in extract.fields if field.header})
     sample = Location(spark, path).any_data_file()
-    headers = _reader(spark, whole_files=False).csv(sample).columns if sample else [extract.key]
+    reader = spark.read.options(**_file_options(whole_files=False))
+    headers = reader.csv(sample).columns if sample else [extract.key]
     unknown = [header for header in headers if header not in known]
     if unknown:
         raise HeaderError(f"{path} has headers unknown to {extract.name}: {', '.join(unknown)}")

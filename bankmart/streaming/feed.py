@@ -103,7 +103,7 @@ class LoginBursts(EventSummary):
 
     @property
     def alerts(self) -> Table:
-        return Table(self.spark, f"{self.folder}/alerts/{self.name}")
+        return Table(self.spark, f"{self.folder}/alerts/{self.name}", self.month_column)
 
     def events(self, staged: DataFrame) -> DataFrame:
         return _timed_transactions(convert_feed(staged).where(has_repeated_logins()))
@@ -125,7 +125,11 @@ class LoginBursts(EventSummary):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
-        self.alerts.replace(self.table.read().where(F.col("event_count") >= self.least_events))
+        counts = self.table.current()
+        searched = self.table.version(self.alerts.current().properties.get("counts_version", 1))
+        months = counts.months_written_since(searched)
+        bursts = self.table.read(counts, months).where(F.col("event_count") >= self.least_events)
+        self.alerts.publish(self.alerts.draft(bursts, months), counts_version=counts.number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,14 +5,21 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.schemas import Extract
+from bankmart.sources.csv import CsvFormat, stream_csv
 
 REPLAY_BATCHES = 3
 
 
 def watch(
-    spark: SparkSession, inbox: str, extract: Extract, files_per_batch: int = 1_000
+    spark: SparkSession,
+    inbox: str,
+    extract: Extract,
+    files_per_batch: int = 1_000,
+    csv_format: CsvFormat | None = None,
 ) -> DataFrame:
-    """The Parquet files that are in or arrive in a folder, as a stream of staged rows."""
+    """The files that are in or arrive in a folder, Parquet or else CSV, as a staged stream."""
+    if csv_format:
+        return stream_csv(spark, inbox, extract, csv_format, files_per_batch)
     reader = spark.readStream.schema(extract.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 

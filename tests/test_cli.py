@@ -11,6 +11,7 @@ from bankmart.reports import queries
 from bankmart.sources.csv import write_csv
 from bankmart.sources.database import SETTING_NAMES
 from bankmart.sources.tables import Table
+from bankmart.streaming.transactions import FactIngest
 from tests.support import assert_equals_sql, data_dir, sql_rows
 
 AT_YEAR_END = ["--loaded-at", "2026-01-01T01:00"]
@@ -87,3 +88,21 @@ def test_export_without_settings_fails_before_writing(spark, source, tmp_path, m
     with pytest.raises(SystemExit, match=", ".join(SETTING_NAMES)):
         main(["export-feed", source, str(tmp_path)], spark)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_stream_takes_csv_deliveries(spark, source, folder):
+    transactions = Warehouse(spark, source).staged(schemas.TRANSACTIONS)
+    write_csv(transactions.select(transactions.columns[::-1]), f"{folder}/in/stg_transactions")
+    main(["stream", FactIngest.name, f"{folder}/in", folder, "--csv"], spark)
+    assert_equals_sql(FactIngest(spark, folder).result(), source, definition("stream_fact_ingest"))
+    with pytest.raises(SystemExit, match="needs numbered lines"):
+        main(["stream", "live_feed", f"{folder}/in", folder, "--csv"], spark)
+
+
+def test_reports_are_the_same_from_stored_subtotals(spark, source, folder, capsys):
+    for table in ("dim_dates", "dim_channels", "fact_transactions"):
+        main(["load", table, source, folder], spark)
+    main(["subtotals", folder], spark)
+    assert "2025-12-01" in json.loads(capsys.readouterr().out.splitlines()[-1])["months_summed"]
+    for report in (queries.monthly_growth, queries.digital_migration):
+        assert_equals_sql(report(spark, folder), source, definition(report.__name__))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from bankmart import Warehouse
 from bankmart.definitions import definition
 from bankmart.plans.transforms import quarantined_rows
-from bankmart.schemas import TRANSACTIONS
+from bankmart.schemas import FEED, TRANSACTIONS
 from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
 from bankmart.streaming.inbox import watch
 from bankmart.streaming.transactions import ChannelHourlyTotals, FactIngest, LatestBalances
-from tests.support import assert_equals_sql, tuples
+from tests.support import assert_equals_sql, staged, tuples
 
 DEFINITIONS = {
     FactIngest: "stream_fact_ingest",
@@ -55,3 +55,19 @@ def test_job_resumes_after_a_crash_without_losing_or_doubling(spark, extracts, f
     if job_type is FactIngest:
         unsound = quarantined_rows(source.staged(TRANSACTIONS), TRANSACTIONS)
         assert tuples(job.quarantine.read()) == tuples(unsound)
+
+
+def test_copies_never_make_a_burst_but_a_late_event_completes_one(spark, folder):
+    job, inbox = LoginBursts(spark, folder), f"{folder}/inbox"
+    login = {"account_id": "A", "transaction_date": "2025-02-01 00:05:00", "login_attempts": "3"}
+
+    def counts_after(*transaction_ids):
+        lines = [{**login, "transaction_id": each} for each in transaction_ids]
+        staged(spark, FEED, lines).write.parquet(inbox, mode="append")
+        job.start(watch(spark, inbox, FEED)).awaitTermination()
+        return tuples(job.result(), "event_count")
+
+    assert counts_after(*["T1"] * 500, "T2") == []
+    assert counts_after("T1", "T2") == []
+    assert counts_after("T1", "T3") == [(3,)] * 4
+    assert job.alerts.months() == {"2025-01-01", "2025-02-01"}

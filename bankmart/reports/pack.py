@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import money_total
+from bankmart.plans.subtotals import DailySubtotals
 from bankmart.plans.targets import (
     DIM_ACCOUNTS,
     DIM_BRANCHES,
@@ -95,7 +96,9 @@ def publish_reports(
     warehouse.register_views()
 
     def condense(grain: tuple[str, ...]) -> DataFrame:
-        return checkpoint(standard.condense(tables[FACTS], *grain))
+        by_day = grain == _BY_DAY_AND_PLACE
+        amounts = DailySubtotals(warehouse).read() if by_day else warehouse.amounts
+        return checkpoint(standard.condense(amounts, *grain))
 
     grains = list({report.grain for report in reports if report.grain})
     condensed = dict(zip(grains, in_parallel(spark, [partial(condense, g) for g in grains])))

@@ -2,18 +2,21 @@
 
 Spark gives such a file to a single task, because a task that starts in mid-file cannot tell whether
 it is inside quotes. A running count can: lines with an odd number of quotes alternately open and
-close a record of several lines. So all tasks read lines, and only those records are put together.
+close a record of several lines. So all tasks read lines, and only those records are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate
 from bankmart.runtime import materialize
 
 # A record of RFC 4180, in which a quote can only enclose a field or be doubled within one.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
 _REGULAR_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+# Quotes that are more lines apart than this are taken to be stray ones.
+LONGEST_RECORD_LINES = 100_000
 
 
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -23,29 +26,22 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The ``file_path``, sortable ``place`` and ``text`` of every record below a header.
+    """The ``file_path``, first line's ``place`` and ``text`` of every record below a header.
 
     Returns None if the files' headers differ or a stray quote makes counting unreliable.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        "value",
-        _has_odd_quotes().cast("int").alias("odd"),
-    )
-    earlier = {"lines_before": F.lit(1), "odd_before": F.col("odd")}
-    counted, _ = materialize(accumulate(lines, ["file_path"], ["place"], totals=earlier))
-    if not _is_regular(counted):
+    lines = _with_record_starts(_numbered_lines(spark, path))
+    if lines is None or not _is_regular(lines):
         return None
 
-    body = counted.where("lines_before > 0")
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
+    body = lines.where("place > 1")
+    is_whole = F.expr("NOT is_odd AND opened_at IS NULL")
     pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
     joined = (
         body.where(~is_whole)
-        .groupBy("file_path", F.expr("odd_before div 2").alias("record_no"))
-        .agg(F.min("place").alias("place"), F.array_join(pieces, "\n").alias("value"))
-        .drop("record_no")
+        .groupBy("file_path", F.coalesce("opened_at", "place"))
+        .agg(F.array_join(pieces, "\n"))
+        .toDF("file_path", "place", "value")
     )
     records = body.where(is_whole).select(joined.columns).unionByName(joined)
     text = F.rtrim("value", F.lit("\r")).alias("text")
@@ -56,17 +52,44 @@ def _has_odd_quotes() -> Column:
     return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
 
 
-def _is_regular(lines: DataFrame) -> bool:
-    """Check line by line, so that a stray quote never gathers half a file into one record."""
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its ``place`` in its file. Only one row per split is shuffled for that."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    marks = [F.monotonically_increasing_id().alias("tick"), _has_odd_quotes().alias("is_odd")]
+    texts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines, _ = materialize(texts.select("value", split, *marks))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("split.file_path").orderBy("split"))
+    shifts, _ = materialize(
+        lines.groupBy("split")
+        .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
+        .select("split", (lines_so_far - F.col("last_tick")).alias("shift"))
+    )
+    placed = lookup(lines, {"split": shifts})
+    return placed.selectExpr("split.file_path", "tick + shift AS place", "value", "is_odd")
 
-    def quote_if_odd(count: Column) -> Column:
-        return F.when(count % 2 == 1, '"').otherwise("")
 
-    before, after = F.col("odd_before"), F.col("odd_before") + F.col("odd")
-    closed = F.concat(quote_if_odd(before), "value", quote_if_odd(after))
-    header = F.when(F.col("lines_before") == 0, F.rtrim("value", F.lit("\r")))
+def _with_record_starts(lines: DataFrame) -> DataFrame | None:
+    """Add ``opened_at``, the place where its record began, to each line that continues one."""
+    place, opened_at = F.col("place"), F.col("opened_at")
+    odd = lines.where("is_odd").select("file_path", place)
+    counted = accumulate(odd, ["file_path"], [place], {"earlier": F.lit(1)}, {"opened_at": place})
+    closing, _ = materialize(counted.where("earlier % 2 = 1"))
+    if not closing.where(place - opened_at > LONGEST_RECORD_LINES).isEmpty():
+        return None
+    line = F.struct("file_path", place).alias("line")
+    continuing = closing.withColumn("place", F.explode(F.sequence(opened_at + 1, place)))
+    return lookup(lines.select("*", line), {"line": continuing.select(line, opened_at)})
+
+
+def _is_regular(lines: DataFrame) -> bool:
+    """Check line by line, so that a stray quote never gathers half a file into one record."""
+    starts_inside = F.isnotnull("opened_at")
+    ends_inside = starts_inside != F.col("is_odd")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
+    all_closed = F.count_if("is_odd") % 2 == 0
+    header = F.when(F.col("place") == 1, F.rtrim("value", F.lit("\r")))
     files = lines.groupBy("file_path").agg(
-        (F.bool_and(closed.rlike(_REGULAR_RECORD)) & (F.sum("odd") % 2 == 0)).alias("is_regular"),
+        (F.bool_and(closed.rlike(_REGULAR_RECORD)) & all_closed).alias("is_regular"),
         F.max(header).alias("header"),
     )
     verdict = "bool_and(is_regular AND trim(header) != '') AND min(header) = max(header)"

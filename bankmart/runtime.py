@@ -5,15 +5,18 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.sources.files import Location, ScratchFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,6 +45,67 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A scratch table. It lasts until it is discarded, its block ends or the application does."""
+
+    rows: DataFrame
+    count: int
+    figures: Mapping[str, Any]
+    folder: ScratchFolder
+
+    def discard(self) -> None:
+        self.folder.discard()
+
+    def replaced_by(self, rows: DataFrame, **figures: Column) -> "Stored":
+        """Store ``rows``, which may read this table, and then discard this table."""
+        with self:
+            return store(rows, **figures)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+
+def store(rows: DataFrame, **figures: Column) -> Stored:
+    """Write ``rows`` to a scratch table, counting them and aggregating ``figures`` on the way.
+
+    Loops use this rather than ``checkpoint``: a table gives the optimizer its real size, whereas
+    a checkpoint inherits an estimate that compounds with every pass. The shuffle files that led
+    to the table are freed at once, since nothing will read them again.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
+    path = f"{folder.path}/rows"
+    measures = [figure.alias(name) for name, figure in {**figures, "rows": F.count("*")}.items()]
+    with session_setting(spark, _FREE_SHUFFLE_FILES, True):
+        rows.observe(seen, *measures).write.parquet(path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), seen.get["rows"], seen.get, folder)
+
+
+class Scratch:
+    """The scratch tables of one job, which are all discarded when its block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[Stored] = []
+
+    def store(self, rows: DataFrame, **figures: Column) -> Stored:
+        return self.adopt(store(rows, **figures))
+
+    def adopt(self, table: Stored) -> Stored:
+        self._tables.append(table)
+        return table
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for table in self._tables:
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` to a scratch table; return them as stored, and their number.
 

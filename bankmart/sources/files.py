@@ -27,6 +27,11 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute form of this path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 

@@ -87,5 +87,4 @@ def _without_normalizer(serialized: bytes) -> bytes:
     model.normalizer_spec.precompiled_charsmap = b""
     model.normalizer_spec.add_dummy_prefix = False
     model.normalizer_spec.remove_extra_whitespaces = False
-    model.ClearField("self_test_data")
     return model.SerializeToString()

@@ -10,6 +10,8 @@ from bankmart.analytics import (
     branches,
     channels,
     customers,
+    lifetimes,
+    retries,
     sketches,
     summaries,
     treasury,
@@ -77,6 +79,23 @@ def open_accounts_by_month(
     return accounts.open_accounts_by_month(Warehouse(spark, folder).accounts, first_day, last_day)
 
 
+def overdraft_episodes(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Every spell in which an account was overdrawn, with its depth, length and end."""
+    return lifetimes.overdrafts(Warehouse(spark, folder).movements, as_of)
+
+
+def account_survival_curves(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Per product, the share of accounts that stays open up to each age."""
+    return lifetimes.survival_curves(Warehouse(spark, folder).accounts, as_of)
+
+
+def failed_transaction_retries(
+    spark: SparkSession, folder: str, within_seconds: int = 600
+) -> DataFrame:
+    """Each failed transaction, and the like one that went through soon after it."""
+    return retries.recoveries(Warehouse(spark, folder).movements, within_seconds)
+
+
 def customer_360(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
     """Store one profile row per customer and return the profiles as stored."""
     warehouse = Warehouse(spark, folder)
@@ -156,7 +175,9 @@ def transaction_cube(spark: SparkSession, folder: str) -> DataFrame:
 def segment_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact amount percentiles per customer segment and transaction type."""
     warehouse = Warehouse(spark, folder)
-    return summaries.segment_percentiles(warehouse.amounts, warehouse.customers)
+    return summaries.segment_percentiles(
+        warehouse.amounts, warehouse.customers, warehouse.fact_keys
+    )
 
 
 def approx_active_customers(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:

@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start
 from bankmart.operators.joins import lookup
-from bankmart.operators.selection import exact_percentiles
-from bankmart.runtime import checkpoint
+from bankmart.schemas import MONEY
 
 # 2**15 registers take 32 KB at most and give a standard error of about 0.6%.
 CUSTOMER_SKETCH_BITS = 15
 
-# A quantile's rank is off by one part in this many at most.
-QUANTILE_ACCURACY = 2_000
-QUANTILES = {"p50_amount": 50, "p95_amount": 95, "p99_amount": 99}
-# The quantile summary holds doubles, which keep every cent only below this amount.
-EXACT_DOUBLE_LIMIT = 10**13
+# A KLL sketch of this size holds some 24,000 amounts and errs by about 0.04% in rank.
+QUANTILE_SKETCH_SIZE = 8_192
+QUANTILES = {"p50_amount": 0.5, "p95_amount": 0.95, "p99_amount": 0.99}
 
 FEED_ITEMS = ("account_id", "device_id", "ip_address", "merchant_id")
 
@@ -52,24 +49,21 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(facts: DataFrame) -> DataFrame:
     """Estimated median and tail amounts per channel and month; each is an amount that occurs.
 
-    Should an estimate be too large for a double to hold its cents, exact quantiles are returned.
+    The sketches hold whole cents, so no amount is too large for them.
     """
-    group = ["channel_id", "month_start"]
-    amounts = facts.dropna(subset=["amount", "transaction_date"]).select(
-        "channel_id", month_start("transaction_date").alias("month_start"), "amount"
-    )
-    fractions = [percent / 100 for percent in QUANTILES.values()]
-    summary = F.percentile_approx(F.col("amount").cast("double"), fractions, QUANTILE_ACCURACY)
-    estimates = checkpoint(
-        amounts.groupBy(group).agg(F.count("*").alias("value_count"), summary.alias("quantiles"))
+    cents = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(cents, F.lit(list(QUANTILES.values())))
+    amounts = {
+        name: (F.get("cents", index).cast("decimal(18)") / 100).cast(MONEY)
+        for index, name in enumerate(QUANTILES)
+    }
+    return (
+        facts.dropna(subset=["amount", "transaction_date"])
+        .groupBy("channel_id", month_start("transaction_date").alias("month_start"))
+        .agg(F.count("*").alias("transaction_volume"), estimates.alias("cents"))
+        .withColumns(amounts)
+        .drop("cents")
     )
-    if estimates.where(F.exists("quantiles", lambda q: F.abs(q) >= EXACT_DOUBLE_LIMIT)).isEmpty():
-        money = amounts.schema["amount"].dataType
-        named = {name: F.get("quantiles", i).cast(money) for i, name in enumerate(QUANTILES)}
-        quantiles = estimates.withColumns(named).drop("quantiles")
-    else:
-        quantiles = exact_percentiles(amounts, group, "amount", QUANTILES)
-    return quantiles.withColumnRenamed("value_count", "transaction_volume")
 
 
 def heavy_hitters(lines: DataFrame, one_in: int = 1_000) -> DataFrame:

@@ -53,12 +53,15 @@ def cube(
     )
 
 
-def segment_percentiles(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_percentiles(
+    facts: DataFrame, customers: DataFrame, fact_keys: DataFrame | None = None
+) -> DataFrame:
     """Exact median, 90th and 99th percentile and greatest amount by segment and type."""
     amounts = lookup(
         facts.select("customer_id", "transaction_type", "amount"),
         {"customer_id": customers.select("customer_id", "segment")},
         "inner",
+        keys_like=fact_keys,
     )
     percents = {"median_amount": 50, "p90_amount": 90, "p99_amount": 99, "max_amount": 100}
     groups = exact_percentiles(amounts, ["segment", "transaction_type"], "amount", percents)

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from bankmart import schemas
 from bankmart.catalog import named_queries, options_of
 from bankmart.clock import Clock
+from bankmart.functions.spellings import SLASHED_DATES, DateForm, respell_dates
 from bankmart.models import churn, fraud
 from bankmart.operators.integrity import IntegrityError
 from bankmart.plans import feed, history, staging
+from bankmart.plans.erasure import Erasure
 from bankmart.plans.export import FeedExport
 from bankmart.plans.gate import strict_load
 from bankmart.plans.increments import merge_facts
 from bankmart.plans.loads import run_load
+from bankmart.plans.normalizing import normalize_dates
 from bankmart.plans.refresh import Refresh
+from bankmart.plans.replay import QuarantineReplay
 from bankmart.plans.subtotals import DailySubtotals
 from bankmart.plans.targets import TARGETS
 from bankmart.reports.pack import REPORTS, publish_reports
@@ -48,6 +52,7 @@ STREAMS = {
     )
 }
 
+_PATTERNS = {"nargs": "+", "default": [], "metavar": "PATTERN"}
 _ARGUMENTS = {
     "source": {"help": "a folder of extracts, or one .csv or .parquet extract"},
     "warehouse": {"help": "the folder that holds the stored tables"},
@@ -55,6 +60,7 @@ _ARGUMENTS = {
     "files": {"help": "a CSV file or a folder of them"},
     "inbox": {"help": "a folder with a subfolder of arriving files per extract"},
     "destination": {"help": "the folder to write to"},
+    "erasure_list": {"help": "a Parquet table with the customer_id of those to be erased"},
     "statement": {"help": "a Spark SQL statement"},
     "table": {"choices": TARGETS},
     "extract": {"choices": EXTRACTS},
@@ -65,9 +71,9 @@ _ARGUMENTS = {
     "--loaded-at": {"type": datetime.fromisoformat, "help": "the load time (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of ages (default: the load day)"},
     "--missing-tokens": {"nargs": "*", "metavar": "TEXT", "help": "CSV text that means null"},
-    "--no-line-breaks": {"action": "store_true", "help": "no CSV field holds a line break"},
-    "--date-pattern": {"metavar": "PATTERN", "help": "CSV dates may also be like dd/MM/yyyy"},
-    "--time-pattern": {"metavar": "PATTERN", "help": "CSV times may also be like 'M/d/yyyy H:mm'"},
+    "--no-line-breaks": {"action": "store_true", "help": "no CSV field has one, so split files"},
+    "--date-pattern": {**_PATTERNS, "help": "other forms of dates, in order, such as dd/MM/yyyy"},
+    "--time-pattern": {**_PATTERNS, "help": "other forms of times, such as 'M/d/yyyy H:mm'"},
     "--merchant-totals": {"action": "store_true", "help": "also update the merchant totals"},
     "--embedded": {"action": "store_true", "help": "rehearse on an in-process database"},
     "--only": {"nargs": "+", "choices": REPORTS, "metavar": "REPORT", "help": "default: all"},
@@ -85,14 +91,22 @@ _RESULT_OPTIONS = ("--output", "--by-month", "--rows")
 
 def _csv_format(args: Namespace, default_tokens: Sequence[str] = ()) -> CsvFormat:
     tokens = default_tokens if args.missing_tokens is None else args.missing_tokens
-    line_breaks = False if args.no_line_breaks else None
-    return CsvFormat(tuple(tokens), line_breaks, args.date_pattern, args.time_pattern)
+    return CsvFormat(tuple(tokens), line_breaks=not args.no_line_breaks)
+
+
+def _date_forms(args: Namespace) -> list[DateForm]:
+    dates = [DateForm(pattern, date_pattern=pattern) for pattern in args.date_pattern]
+    return dates + [DateForm(pattern, time_pattern=pattern) for pattern in args.time_pattern]
+
+
+def _load_time(args: Namespace) -> datetime:
+    return args.loaded_at or Clock.now().loaded_at
 
 
 def _source(spark: SparkSession, args: Namespace) -> Warehouse:
-    loaded_at = args.loaded_at or datetime.now().replace(microsecond=0)
+    loaded_at = _load_time(args)
     clock = Clock(args.as_of or loaded_at.date(), loaded_at)
-    return Warehouse(spark, args.source, clock, _csv_format(args))
+    return Warehouse(spark, args.source, clock, _csv_format(args), _date_forms(args))
 
 
 def _show(summary: DataFrame, rows: int = 1_000) -> None:
@@ -109,13 +123,21 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Replace a staging table from CSV files."""
     extract, csv_format = EXTRACTS[args.extract], _csv_format(args, MISSING_TOKENS)
+    forms = _date_forms(args)
     if extract == schemas.FEED:
-        _show(staging.stage_feed(spark, args.files, args.destination, csv_format))
+        _show(staging.stage_feed(spark, args.files, args.destination, csv_format, forms))
     else:
-        staged = staging.stage_csv(spark, args.files, extract, args.destination, csv_format)
+        staged = staging.stage_csv(spark, args.files, extract, args.destination, csv_format, forms)
         print(json.dumps({"staging_table": extract.name, "rows_staged": staged.count()}))
 
 
+def _normalize_dates(spark: SparkSession, args: Namespace) -> None:
+    """Stage a folder's extracts with their dates rewritten (default: slashed, month first)."""
+    forms = _date_forms(args) or SLASHED_DATES
+    source = Warehouse(spark, args.folder, csv_format=_csv_format(args), date_forms=forms)
+    _show(normalize_dates(source, args.destination))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace one table from its extract."""
     print(json.dumps(asdict(run_load(TARGETS[args.table], _source(spark, args), args.warehouse))))
@@ -141,6 +163,23 @@ def _merge_facts(spark: SparkSession, args: Namespace) -> None:
     _show(merge_facts(source.staged(schemas.TRANSACTIONS), args.warehouse, source.clock))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined transactions with slashed dates or decimal commas and add them."""
+    warehouse = Warehouse(spark, args.warehouse, Clock.at(_load_time(args)))
+    replay = QuarantineReplay(warehouse, _date_forms(args) or SLASHED_DATES)
+    replay.run()
+    _show(replay.summary().groupBy("outcome").count())
+
+
+def _erase(spark: SparkSession, args: Namespace) -> int:
+    """Erase listed customers. The exit status is 1 while superseded folders await deletion."""
+    erasure = Erasure(Warehouse(spark, args.warehouse), spark.read.parquet(args.erasure_list))
+    _show(erasure.run())
+    pending = erasure.superseded_copies()
+    print(json.dumps({"folders_to_delete": pending}))
+    return int(bool(pending))
+
+
 def _upsert_feed(spark: SparkSession, args: Namespace) -> None:
     """Merge new payment feed files into the feed table."""
     source = _source(spark, args)
@@ -221,19 +260,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.csv and isinstance(job, FeedUpsert):
         raise SystemExit(f"{job.name} needs numbered lines; load CSV files with upsert-feed")
     csv_format = _csv_format(args) if args.csv else None
-    streams = [
-        watch(spark, f"{args.inbox}/{extract.name}", extract, csv_format=csv_format)
-        for extract in job.sources
-    ]
-    job.start(*streams, interval=args.interval).awaitTermination()
+
+    def arrivals(extract: schemas.Extract) -> DataFrame:
+        delivered = watch(spark, f"{args.inbox}/{extract.name}", extract, csv_format=csv_format)
+        return respell_dates(delivered, extract, _date_forms(args))
+
+    job.start(*map(arrivals, job.sources), interval=args.interval).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "stage": (_stage, ("extract", "files", "destination", *_CSV_OPTIONS)),
+    "normalize-dates": (_normalize_dates, ("folder", "destination", *_CSV_OPTIONS)),
     "load": (_load, ("table", *_LOAD_ARGUMENTS)),
     "refresh": (_refresh, _LOAD_ARGUMENTS),
     "gate": (_gate, _LOAD_ARGUMENTS),
     "merge-facts": (_merge_facts, _LOAD_ARGUMENTS),
+    "replay": (_replay, ("warehouse", "--loaded-at", "--date-pattern", "--time-pattern")),
+    "erase": (_erase, ("warehouse", "erasure_list")),
     "upsert-feed": (_upsert_feed, (*_LOAD_ARGUMENTS, "--merchant-totals")),
     "track-customers": (_track_customers, _LOAD_ARGUMENTS),
     "export-feed": (_export_feed, (*_LOAD_ARGUMENTS, "--embedded")),

@@ -19,6 +19,10 @@ class Clock:
         """The clock of a run that reports as of the day on which it loads."""
         return cls(loaded_at.date(), loaded_at)
 
+    @classmethod
+    def now(cls) -> "Clock":
+        return cls.at(datetime.now().replace(microsecond=0))
+
     @property
     def stamp(self) -> Column:
         """The load time as a literal that no time zone setting can shift."""

@@ -80,15 +80,6 @@ def any_unreadable(conversions: Mapping[str, str]) -> Column:
     return F.expr(rf"if({joined} RLIKE r'^{sure_form}\z', false, {thorough})")
 
 
-def respell(text: Column, sql_type: str, pattern: str) -> Column:
-    """A date or time in a sender's pattern as ISO text. Any other text stays as it is."""
-    # Reading it as UTC keeps the session's summer time from moving a time that it skips.
-    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    zoneless = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.coalesce(zoneless.cast(sql_type).cast("string"), text)
-
-
 def spells(column: str, word: str) -> Column:
     """True if the untrimmed text is ``word`` in any letter case. Never null."""
     return F.expr(rf"({column} RLIKE r'(?i)^{word}\z') IS TRUE")

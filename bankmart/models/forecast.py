@@ -2,6 +2,7 @@
 
 A single branch's days are too noisy to learn a pattern from. So one Poisson regression learns the
 whole bank's trend, weekdays and paydays, and each branch gets its recent share of that forecast.
+All history counts, the older the less.
 """
 
 from datetime import date, timedelta
@@ -11,10 +12,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.dates import month_start
 from bankmart.runtime import checkpoint
 
-PATTERN_DAYS = 3 * 365
+PATTERN_HALF_LIFE_DAYS = 3 * 365
 SHARE_HALF_LIFE_DAYS = 120
+# The trend levels off over this many years, so that no stray date can make it overflow.
+TREND_YEARS = 10
 
 
 def branch_volumes(
@@ -26,24 +30,21 @@ def branch_volumes(
         .agg(F.count("*").alias("volume"))
         .join(branches.select("branch_id"), "branch_id")
     )
-    age = F.datediff(F.lit(first_day), "day")
-    history = daily.where(age > 0).withColumn(
-        "recent_volume", F.col("volume") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)
-    )
-    pattern_start, bank_volume = history.agg(
-        F.min(F.when(age <= PATTERN_DAYS, F.col("day"))), F.sum("recent_volume")
-    ).first()
+    history = daily.where(F.col("day") < first_day)
+    newest_day = history.agg(F.max("day")).first()[0]
+    age = F.datediff(F.lit(newest_day).cast("date"), "day")
+    recent_volume = F.sum(F.col("volume") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
+    bank_volume = history.agg(recent_volume).first()[0]
     last_day = first_day + timedelta(days_ahead - 1)
-    share = F.zeroifnull(F.try_divide(F.sum("recent_volume"), F.lit(bank_volume or 0.0)))
     branch_days = (
         history.groupBy("branch_id")
-        .agg(share.alias("share"))
+        .agg((recent_volume / F.lit(bank_volume)).alias("share"))
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     )
-    if pattern_start is None:
+    if newest_day is None:
         expected = branch_days.withColumn("prediction", F.lit(0.0))
     else:
-        bank_days = _bank_forecast(history, pattern_start, first_day, last_day)
+        bank_days = _bank_forecast(history, newest_day, first_day, last_day)
         expected = branch_days.join(bank_days, "day")
     return expected.join(daily, ["branch_id", "day"], "left").select(
         "branch_id",
@@ -53,24 +54,36 @@ def branch_volumes(
     )
 
 
-def _bank_forecast(history: DataFrame, start: date, first_day: date, last_day: date) -> DataFrame:
-    """``day`` and ``prediction`` of the bank's volume, fitted to the days from ``start`` on."""
+def _bank_forecast(
+    history: DataFrame, newest_day: date, first_day: date, last_day: date
+) -> DataFrame:
+    """``day`` and ``prediction`` of the bank's volume.
+
+    A day without facts counts as a volume of 0, but a whole month without any as unobserved.
+    """
 
     def one_hot(position: str, size: int) -> str:
         return f"transform(sequence(1, {size}), slot -> double(slot = {position}))"
 
-    years = F.array(F.datediff("day", F.lit(first_day)) / 365)
+    age = F.datediff(F.lit(newest_day), "day")
+    trend = F.array(-TREND_YEARS * F.tanh(age / (365 * TREND_YEARS)))
     seasons = [F.expr(one_hot("dayofweek(day)", 7)), F.expr(one_hot("dayofmonth(day)", 31))]
-    offsets = history.sparkSession.range((last_day - start).days + 1, numPartitions=1)
-    days = checkpoint(
-        offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
+    features = array_to_vector(F.concat(trend, *seasons)).alias("features")
+    observed = checkpoint(
+        history.select(month_start("day").alias("month"))
+        .distinct()
+        .select(F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
+        .where(age >= 0)
         .join(history.groupBy("day").agg(F.sum("volume").alias("volume")), "day", "left")
         .select(
-            "day",
             F.zeroifnull("volume").alias("label"),
-            array_to_vector(F.concat(years, *seasons)).alias("features"),
+            F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS).alias("weight"),
+            features,
         )
     )
-    regression = GeneralizedLinearRegression(family="poisson", regParam=0.1, tol=1e-3)
-    model = regression.fit(days.where(F.col("day") < first_day))
-    return model.transform(days.where(F.col("day") >= first_day)).select("day", "prediction")
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=0.1, tol=1e-3
+    )
+    ahead = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
+    days = history.sparkSession.range(1, numPartitions=1).select(ahead).select("day", features)
+    return regression.fit(observed).transform(days).select("day", "prediction")

@@ -10,7 +10,7 @@ from bankmart.models import classifier
 from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate
 from bankmart.risk.fraud import with_verdict
-from bankmart.runtime import checkpoint, materialize
+from bankmart.runtime import checkpoint, store
 from bankmart.sources.tables import Table
 
 _LABELS = ("channel_id", "transaction_type", "status")
@@ -98,7 +98,7 @@ def score(described: DataFrame, model_dir: str) -> DataFrame:
     facts = described.select("transaction_id", "is_fraud", F.struct(*_TRAITS).alias("traits"))
     kinds = facts.select("traits").distinct().select("traits", "traits.*")
     examples = classifier.with_features(kinds, _features()).select("traits", "features")
-    scores, _ = materialize(classifier.predict(f"{model_dir}/model", examples, "risk_score"))
+    scores = classifier.predict(f"{model_dir}/model", examples, "risk_score")
     return lookup(facts, {"traits": scores}).drop("traits")
 
 
@@ -107,7 +107,7 @@ def backtest(facts: DataFrame, alerts: DataFrame, first_day: date, model_dir: st
 
     ``model_dir`` receives the ``model`` and the tables ``scores`` and ``quality``.
     """
-    described, _ = materialize(describe(facts, alerts))
+    described = store(describe(facts, alerts)).rows
     is_past = F.to_date("transaction_at") < first_day
     train(described.where(is_past), model_dir)
     spark = facts.sparkSession

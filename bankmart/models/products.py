@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint
+from bankmart.operators.ordering import accumulate, number_rows
+from bankmart.runtime import checkpoint, store
 
 # A group's own holdings are blended with this many holdings' worth of a broader expectation.
 PRIOR_HOLDINGS = 20
@@ -26,53 +27,59 @@ def suggestions(holdings: DataFrame, customers: DataFrame, places: int = 3) -> D
     traits hold it. It is evaluated once per profile of traits rather than once per customer.
     """
     traits = [F.concat_ws("=", F.lit(name), value) for name, value in _traits().items()]
-    holders = checkpoint(
-        holdings.groupBy("customer_id")
-        .agg(F.collect_set("product_name").alias("held"))
-        .join(customers.select("customer_id", F.array(traits).alias("profile")), "customer_id")
-    )
-    counts = checkpoint(
-        holders.select("profile", F.explode("held").alias("product_name"))
-        .groupBy("profile", "product_name")
-        .count()
-    )
-    best = F.slice(F.array_except("ranking", "held"), 1, places)
+    profiles = customers.select("customer_id", F.array(traits).alias("profile"))
+    held = store(holdings.select("customer_id", "product_name").join(profiles, "customer_id"))
+    # However many of the best products a customer holds already, this many leave enough others.
+    depth = (F.count("*") + places).alias("depth")
+    holders = store(held.rows.groupBy("customer_id", "profile").agg(depth)).rows
+    slot = F.struct("profile", "place").alias("slot")
+    ranked = _rankings(held.rows, held.count, holders).select(slot, "product_name")
+    wanted = holders.withColumn("place", _places_up_to("depth")).select("customer_id", slot)
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("slot.place"))
     return (
-        lookup(holders, {"profile": checkpoint(_rankings(counts))}, "inner")
-        .select("customer_id", F.posexplode(best).alias("place", "product_name"))
-        .select("customer_id", (F.col("place") + 1).alias("suggestion_rank"), "product_name")
+        lookup(wanted, {"slot": ranked}, "inner")
+        .join(held.rows, ["customer_id", "product_name"], "anti")
+        .select("customer_id", rank.alias("suggestion_rank"), "product_name")
+        .where(F.col("suggestion_rank") <= places)
     )
 
 
-def _rankings(counts: DataFrame) -> DataFrame:
-    """Each ``profile`` with its ``ranking`` of the whole product catalogue."""
-    catalogue = counts.groupBy("product_name").sum("count").collect()
-    all_holdings = sum(count for _, count in catalogue)
-    shares = F.map_from_arrays(
-        F.lit([name for name, _ in catalogue]).cast("array<string>"),
-        F.lit([count / all_holdings for _, count in catalogue]).cast("array<double>"),
-    )
-    by_trait = counts.select(F.explode("profile").alias("trait"), "product_name", "count")
-    with_trait = by_trait.groupBy("trait").agg(F.sum("count").alias("with_trait"))
-    with_both = by_trait.groupBy("trait", "product_name").agg(F.sum("count").alias("with_both"))
+def _places_up_to(depth: str) -> Column:
+    return F.explode(F.sequence(F.lit(1), depth))
+
+
+def _rankings(held: DataFrame, all_holdings: int, holders: DataFrame) -> DataFrame:
+    """The ``place`` of each ``profile``'s best products, as deep as any of its holders needs.
 
-    share = F.col("share")
-    share_given_trait = (F.zeroifnull("with_both") + PRIOR_HOLDINGS * share) / (
-        F.col("with_trait") + PRIOR_HOLDINGS
+    A trait can only lift the products that occur with it; all others keep their overall order. So
+    it is enough to score the pairs that occur, and to fill up from the overall ranking.
+    """
+    counts = checkpoint(held.groupBy("profile", "product_name").count())
+    share = (F.sum("count") / all_holdings).alias("share")
+    overall = number_rows(
+        counts.groupBy("product_name").agg(share), [F.desc("share"), "product_name"], "place"
     )
-    score = F.round(F.log(share) + F.sum(F.log(share_given_trait / share)), 9)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("score"), "product_name")))
-    return (
-        counts.select("profile")
-        .distinct()
-        .select("profile", F.explode(shares).alias("product_name", "share"))
-        .withColumn("trait", F.explode("profile"))
-        .join(with_trait, "trait")
-        .join(with_both, ["trait", "product_name"], "left")
-        .groupBy("profile", "product_name", "share")
+    lifts = (
+        counts.withColumn("trait", F.explode("profile"))
+        .groupBy("trait", "product_name")
+        .agg(F.sum("count").alias("count"))
+        .join(overall, "product_name")
+        .withColumn("lift", F.log1p(F.col("count") / (PRIOR_HOLDINGS * F.col("share"))))
+    )
+    profiles = holders.groupBy("profile").agg(F.max("depth").alias("depth"))
+    lifted = profiles.withColumn("trait", F.explode("profile")).join(lifts, "trait")
+    popular = profiles.withColumn("place", _places_up_to("depth")).join(overall, "place")
+    score = F.round(F.log("share") + F.zeroifnull(F.sum("lift")), 9)
+    scored = (
+        lifted.unionByName(popular, allowMissingColumns=True)
+        .groupBy("profile", "depth", "product_name", "share")
         .agg(score.alias("score"))
-        .groupBy("profile")
-        .agg(in_order["product_name"].alias("ranking"))
+    )
+    best_first = [F.desc("score"), "product_name"]
+    return (
+        accumulate(scored, ["profile"], best_first, totals={"better": F.lit(1)})
+        .where("better < depth")
+        .withColumn("place", F.col("better") + 1)
     )
 
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint, materialize
+from bankmart.runtime import Scratch, checkpoint, store
 
 # A member or link with more edges than this is split into parts that are joined separately.
 EDGES_PER_PART = 20_000
@@ -24,22 +24,22 @@ def diffuse(
 
     ``ties`` are read several times and should be stored or checkpointed.
     """
-    members, edges = _shared_part(ties, own_scores)
-    state = members.withColumns({"score": F.col("own"), "move": F.lit(0.0)})
     met = F.col("from_shared") + F.col("private_share") * F.col("score")
     proposal = retention * F.col("own") + (1 - retention) * met
     change = proposal - F.col("score")
-    for momentum, gain in _chebyshev_weights(retention):
-        move, largest = momentum * F.col("move") + gain * change, Observation()
-        state, _ = materialize(
-            state.join(_from_shared_links(edges, state), "member")
-            .observe(largest, F.max(F.abs(change)).alias("change"))
-            .withColumns({"score": F.col("score") + move, "move": move, "proposal": proposal})
-            .drop("from_shared")
-        )
-        # Applying the rules is a contraction, so their last change bounds the remaining error.
-        if (largest.get["change"] or 0.0) * (1 - retention) / retention <= tolerance:
-            return state.select("member", F.col("proposal").alias("score"))
+    with Scratch() as scratch:
+        members, edges = _shared_part(ties, own_scores, scratch)
+        state = store(members.withColumns({"score": F.col("own"), "move": F.lit(0.0)}))
+        for momentum, gain in _chebyshev_weights(retention):
+            move = momentum * F.col("move") + gain * change
+            step = {"score": F.col("score") + move, "move": move}
+            moved = state.rows.join(_from_shared_links(edges, state.rows), "member").withColumns(
+                {**step, "proposal": proposal, "change": F.abs(change)}
+            )
+            state = state.replaced_by(moved.drop("from_shared"), change=F.max("change"))
+            # Applying the rules is a contraction, so their last change bounds the remaining error.
+            if (state.figures["change"] or 0.0) * (1 - retention) / retention <= tolerance:
+                return state.rows.select("member", F.col("proposal").alias("score"))
 
 
 def _chebyshev_weights(retention: float) -> Iterator[tuple[float, float]]:
@@ -56,7 +56,9 @@ def _chebyshev_weights(retention: float) -> Iterator[tuple[float, float]]:
         yield middle * gain - 1, gain
 
 
-def _shared_part(ties: DataFrame, own_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shared_part(
+    ties: DataFrame, own_scores: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The members that share a link, and their shared ties as shares of either end's weight.
 
     A link of one member merely hands that member's score back, so it becomes ``private_share``.
@@ -69,9 +71,9 @@ def _shared_part(ties: DataFrame, own_scores: DataFrame) -> tuple[DataFrame, Dat
     links = ties.groupBy("link").agg(
         F.count("*").alias("members"), F.sum(weight).alias("link_weight"), parts("link_parts")
     )
-    weighed = checkpoint(lookup(ties, {"link": links.where("members > 1")}))
+    weighed = checkpoint(lookup(ties, {"link": links.where("members > 1")}, scratch=scratch))
     private_share = F.sum(F.when(is_shared, 0).otherwise(weight)) / F.sum(weight)
-    members, _ = materialize(
+    members = scratch.store(
         weighed.groupBy("member")
         .agg(
             F.sum(weight).alias("total"),
@@ -80,9 +82,9 @@ def _shared_part(ties: DataFrame, own_scores: DataFrame) -> tuple[DataFrame, Dat
         )
         .where("private_share < 1")
         .join(own_scores, "member")
-    )
-    edges, _ = materialize(
-        lookup(weighed.where(is_shared), {"member": members}, "inner").select(
+    ).rows
+    edges = scratch.store(
+        lookup(weighed.where(is_shared), {"member": members}, "inner", scratch=scratch).select(
             "member",
             F.pmod(F.xxhash64("link"), "member_parts").alias("member_part"),
             (weight / F.col("total")).alias("member_share"),
@@ -92,7 +94,7 @@ def _shared_part(ties: DataFrame, own_scores: DataFrame) -> tuple[DataFrame, Dat
             (weight / F.col("link_weight")).alias("link_share"),
         )
     )
-    return members.drop("total"), edges
+    return members.drop("total"), edges.rows
 
 
 def _from_shared_links(edges: DataFrame, scores: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The input is always ``ties``: rows of a ``member`` (such as an account) and a ``link`` (such as a
 device). Members are never paired up, so a link that a million members share costs a million rows.
-Each pass of a loop is written to shared storage, which cuts its lineage.
+Each pass of a loop is written to shared storage, which cuts its lineage, and freed after use.
 """
 
 import itertools
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import graph_kernels
 from bankmart.operators.joins import lookup
-from bankmart.runtime import materialize
+from bankmart.runtime import Scratch, Stored, store, union_all
 
 # Send the kernels along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_kernels)
@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(graph_kernels)
 CHUNK_ROWS = 500_000
 # What is still unsettled after this many passes is long chains, which fare best in full chunks.
 PASSES_AT_FULL_WIDTH = 2
+# The routes that this many passes have found are folded into one table, to keep the plan small.
+PASSES_BEFORE_FOLDING = 32
 
 
 def connected_components(ties: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -41,50 +43,54 @@ def connected_components(ties: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataF
         .where("hub != last_member")
         .drop("last_member")
     )
-    spokes = lookup(ties.select("member", "link"), {"link": hubs}, "inner").where("member != hub")
-    edges = spokes.select("member", "hub").distinct().toDF("left", "right")
-    renamings = []
-    while edges is not None:
-        renaming, edges = _contract(edges, len(renamings), chunk_rows)
-        renamings.append(renaming)
+    with Scratch() as scratch:
+        spokes = lookup(ties.select("member", "link"), {"link": hubs}, "inner", scratch=scratch)
+        edges = spokes.where("member != hub").select("member", "hub").distinct()
+        renamings = _contract(edges.toDF("left", "right"), chunk_rows)
 
     final = renamings.pop()
     for renaming in reversed(renamings):
-        renamed = lookup(renaming, {"name": final.toDF("name", "final_name")})
-        final, _ = materialize(renamed.selectExpr("node", "coalesce(final_name, name) AS name"))
-    return final.toDF("member", "component")
+        with renaming, Scratch() as scratch:
+            names = {"name": final.rows.toDF("name", "final_name")}
+            renamed = lookup(renaming.rows, names, scratch=scratch)
+            final = final.replaced_by(
+                renamed.selectExpr("node", "coalesce(final_name, name) AS name")
+            )
+    return final.rows.toDF("member", "component")
 
 
-def _contract(edges: DataFrame, seed: int, chunk_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Each ``node``'s new ``name``, and the edges between different names if any are left."""
+def _contract(edges: DataFrame, chunk_rows: int, seed: int = 0) -> list[Stored]:
+    """Each ``node``'s new ``name``, then the same for the graph of those names, and so on."""
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     node_type = edges.schema["left"].dataType.simpleString()
-    roots, root_count = materialize(
-        edges.withColumns({f"{end}_priority": priority(end) for end in edges.columns}).mapInPandas(
-            partial(graph_kernels.local_roots, chunk_rows=chunk_rows),
-            f"node {node_type}, root {node_type}",
+    ranked = edges.withColumns({f"{end}_priority": priority(end) for end in edges.columns})
+    find_roots = partial(graph_kernels.local_roots, chunk_rows=chunk_rows)
+    with store(ranked.mapInPandas(find_roots, f"node {node_type}, root {node_type}")) as roots:
+        least_root = F.min_by("root", priority("root")).alias("name")
+        names = store(roots.rows.groupBy("node").agg(least_root))
+        if roots.count == names.count:
+            return [names]
+        remaining = store(
+            roots.rows.join(names.rows.toDF("node", "one"), "node")
+            .select("root", "one")
+            .distinct()
+            .join(names.rows.toDF("root", "other"), "root")
+            .where("one != other")
+            .selectExpr("least(one, other) AS left", "greatest(one, other) AS right")
+            .distinct()
         )
-    )
-    names, node_count = materialize(
-        roots.groupBy("node").agg(F.min_by("root", priority("root")).alias("name"))
-    )
-    if root_count == node_count:
-        return names, None
-    remaining, edge_count = materialize(
-        roots.join(names.toDF("node", "one"), "node")
-        .select("root", "one")
-        .distinct()
-        .join(names.toDF("root", "other"), "root")
-        .where("one != other")
-        .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-        .distinct()
-    )
-    if not edge_count:
-        return names, None
-    return names, remaining.repartition(math.ceil(edge_count / chunk_rows), "left")
+    with remaining:
+        if not remaining.count:
+            return [names]
+        return [names, *_contract(in_chunks(remaining, chunk_rows), chunk_rows, seed + 1)]
+
+
+def in_chunks(edges: Stored, chunk_rows: int) -> DataFrame:
+    """Deal edges to tasks in order of both ends, which cuts through the edges of a hub."""
+    return edges.rows.repartitionByRange(math.ceil(edges.count / chunk_rows), "left", "right")
 
 
 def nearest_sources(ties: DataFrame, sources: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -101,54 +107,81 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, chunk_rows: int = CHUNK
     def node(kind: str) -> Column:
         return F.concat(F.lit(kind[0]), kind)
 
-    placed = lookup(ties, {"member": connected_components(ties, chunk_rows)}, "inner")
-    edges = placed.select(node("member").alias("left"), node("link").alias("right"), "component")
-    routes, _ = materialize(
-        sources.select(node("member"), F.lit(0).cast("bigint"), "member").toDF(
-            "node", "distance", "source"
-        )
-    )
-    news = None
-    for passes in itertools.count():
-        edges, edge_count = materialize(_unsettled_edges(edges, routes, news))
-        order = ["component", "right", "left"]
-        if passes < PASSES_AT_FULL_WIDTH:
-            grouped = edges.orderBy(order)
-        else:
-            tasks = edge_count // chunk_rows + 1
-            grouped = edges.repartitionByRange(tasks, *order).sortWithinPartitions(order)
-        news, news_count = materialize(
-            grouped.mapInPandas(
-                partial(graph_kernels.shorter_routes, chunk_rows=chunk_rows),
-                "node string, component string, distance bigint, source string",
-            )
-        )
-        if not news_count:
-            break
-        offers = routes.unionByName(news.drop("component")).groupBy("node")
-        best = offers.agg(F.min(F.struct("distance", "source")).alias("best"))
-        routes, _ = materialize(best.select("node", "best.*"))
+    with Scratch() as scratch:
+        components = {"member": connected_components(ties, chunk_rows)}
+        placed = lookup(ties, components, "inner", scratch=scratch)
+        ends = placed.select(node("member").alias("left"), node("link").alias("right"), "component")
+        starts = sources.select(node("member"), F.lit(0).cast("bigint"), "member")
+        found = [scratch.store(starts.toDF("node", "distance", "source"))]
+        edges = store(lookup(ends, _at_both_ends(found[0].rows, ""), scratch=scratch))
+        for passes in itertools.count():
+            news = scratch.store(_shorter_routes(edges, chunk_rows, passes))
+            if not news.count:
+                break
+            edges = _still_unsettled(edges, news.rows)
+            found.append(news)
+            if len(found) >= PASSES_BEFORE_FOLDING:
+                found = [scratch.adopt(_folded(found))]
+        edges.discard()
+        routes = _folded(found).rows
 
     # A hop leads from a member over a link to the next member.
-    return routes.where(F.col("node").startswith("m")).select(
+    return routes.select(
         F.substr("node", F.lit(2)).alias("member"),
         (F.col("distance") / 2).cast("int").alias("hops"),
         "source",
     )
 
 
-def _unsettled_edges(edges: DataFrame, routes: DataFrame, news: DataFrame | None) -> DataFrame:
-    """The edges that may still improve a route, with the best known routes to both their ends.
+def _at_both_ends(routes: DataFrame, prefix: str) -> dict[str, DataFrame]:
+    known = routes.select("node", "distance", "source")
+    return {
+        end: known.toDF(end, f"{prefix}{end}_distance", f"{prefix}{end}_source")
+        for end in ("left", "right")
+    }
+
+
+def _best_routes(offers: DataFrame, *keys: str) -> DataFrame:
+    best = offers.groupBy(*keys).agg(F.min(F.struct("distance", "source")).alias("best"))
+    return best.select(*keys, "best.*")
+
+
+def _shorter_routes(edges: Stored, chunk_rows: int, passes: int) -> DataFrame:
+    """For each node whose route one pass over the edges improves, the best new one."""
+    order = ["component", "right", "left"]
+    if passes < PASSES_AT_FULL_WIDTH:
+        grouped = edges.rows.orderBy(order)
+    else:
+        tasks = edges.count // chunk_rows + 1
+        grouped = edges.rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    offers = grouped.mapInPandas(
+        partial(graph_kernels.shorter_routes, chunk_rows=chunk_rows),
+        "node string, component string, distance bigint, source string",
+    )
+    return _best_routes(offers, "node", "component")
+
+
+def _still_unsettled(edges: Stored, news: DataFrame) -> Stored:
+    """Replace the edges by those that may still improve a route, with the news at their ends.
 
     An improvement can only spread from the last pass's ``news``. A component without news is
     done, and in the others no route up to the shortest new distance can change any more.
     """
-    dimensions = {
-        end: routes.toDF(end, f"{end}_distance", f"{end}_source") for end in ("left", "right")
-    }
-    edges = edges.select("left", "right", "component")
-    if news is None:
-        return lookup(edges, dimensions)
-    dimensions["component"] = news.groupBy("component").agg(F.min("distance").alias("settled"))
+    settled = news.groupBy("component").agg(F.min("distance").alias("settled"))
     is_settled = F.expr("left_distance <= settled AND right_distance <= settled").eqNullSafe(True)
-    return lookup(edges, dimensions).where(F.isnotnull("settled") & ~is_settled).drop("settled")
+    known = [name for name in edges.rows.columns if name.endswith(("_distance", "_source"))]
+    with Scratch() as scratch:
+        dimensions = {**_at_both_ends(news, "new_"), "component": settled}
+        return edges.replaced_by(
+            lookup(edges.rows, dimensions, scratch=scratch)
+            .withColumns({name: F.coalesce(f"new_{name}", name) for name in known})
+            .where(F.isnotnull("settled") & ~is_settled)
+            .select(edges.rows.columns)
+        )
+
+
+def _folded(found: list[Stored]) -> Stored:
+    """Replace tables of routes by one that has the best route of each member."""
+    with Scratch() as scratch:
+        offers = union_all(scratch.adopt(table).rows.drop("component") for table in found)
+        return store(_best_routes(offers.where(F.col("node").startswith("m")), "node"))

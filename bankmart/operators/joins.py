@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import checkpoint, in_parallel, materialize, shuffle_partitions
+from bankmart.runtime import Scratch, checkpoint, in_parallel, shuffle_partitions, store
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -20,17 +20,35 @@ def lookup(
     dimensions: Mapping[str, DataFrame],
     how: str = "left",
     broadcast_limit: int | None = None,
+    keys_like: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each dimension on the column under which that dimension is given.
 
-    ``how`` is ``left`` or ``inner``. Every dimension's size is measured first. One that fits
-    ``broadcast_limit`` bytes is broadcast; a larger one is shuffled, with the hot keys salted.
+    ``how`` is ``left`` or ``inner``. Every dimension is computed once, and measured while it is
+    stored, in ``scratch`` if that is given. One that fits ``broadcast_limit`` bytes is broadcast; a
+    larger one is shuffled, with the hot keys salted. Those are found by an extra pass over
+    ``rows`` or, where that would be costly, over ``keys_like``, which has roughly the same keys.
     """
+    scratch = scratch or Scratch()
+    writes = [partial(scratch.store, each, size=size_of(each)) for each in dimensions.values()]
+    stored = in_parallel(rows.sparkSession, writes)
+    measured = {key: (each.rows, each.figures["size"]) for key, each in zip(dimensions, stored)}
+    return lookup_measured(rows, measured, how, broadcast_limit, keys_like)
+
+
+def lookup_measured(
+    rows: DataFrame,
+    dimensions: Mapping[str, tuple[DataFrame, int]],
+    how: str = "left",
+    broadcast_limit: int | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for stored dimensions, each given with a measured bound on its ``size_of``."""
     limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
-    sizes = in_parallel(rows.sparkSession, [partial(_size, each) for each in dimensions.values()])
-    large = [key for key, size in zip(dimensions, sizes) if size > limit]
-    hot_keys = _hot_keys(rows, large) if large else {}
-    for key, dimension in dimensions.items():
+    large = [key for key, (_, size) in dimensions.items() if size > limit]
+    hot_keys = _hot_keys(rows if keys_like is None else keys_like, large) if large else {}
+    for key, (dimension, _) in dimensions.items():
         if key in large:
             rows = _salted_join(rows, dimension, key, how, hot_keys[key])
         else:
@@ -38,14 +56,13 @@ def lookup(
     return rows
 
 
-def _size(dimension: DataFrame) -> int:
+def size_of(dimension: DataFrame) -> Column:
     """The bytes that the rows take in memory, as their text plus a word per field.
 
     File sizes and the optimizer's estimates would not do: compression can hide any amount of data.
     """
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in dimension.columns])
-    row_bytes = F.octet_length(as_text) + 8 * (len(dimension.columns) + 1)
-    return dimension.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.zeroifnull(F.sum(F.octet_length(as_text) + 8 * (len(dimension.columns) + 1)))
 
 
 def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
@@ -55,15 +72,15 @@ def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
     partition, which is small enough to broadcast. They come from a sample that only steers the
     work: a join is exact whichever values it finds.
     """
-    sample, sampled = materialize(rows.select(columns).sample(SKEW_SAMPLE_FRACTION, seed=0))
-    piece_rows = max(sampled / shuffle_partitions(rows.sparkSession) / PIECES_PER_TASK, 1)
+    with store(rows.select(columns).sample(SKEW_SAMPLE_FRACTION, seed=0)) as sample:
+        piece_rows = max(sample.count / shuffle_partitions(rows.sparkSession) / PIECES_PER_TASK, 1)
 
-    def hottest(column: str) -> DataFrame:
-        ways = F.ceil(F.count("*") / piece_rows).alias("_ways")
-        values = sample.groupBy(F.col(column).alias("_hot_key")).agg(ways)
-        return checkpoint(values.where("_ways > 1"))
+        def hottest(column: str) -> DataFrame:
+            ways = F.ceil(F.count("*") / piece_rows).alias("_ways")
+            values = sample.rows.groupBy(F.col(column).alias("_hot_key")).agg(ways)
+            return checkpoint(values.where("_ways > 1"))
 
-    return {column: hottest(column) for column in columns}
+        return {column: hottest(column) for column in columns}
 
 
 def _salted_join(

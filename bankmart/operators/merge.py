@@ -1,24 +1,24 @@
 """Keyed merges into a stored table that rewrite as little of it as they can."""
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import require_primary_key
-from bankmart.runtime import temporarily_stored
-from bankmart.sources.tables import Table, Version
+from bankmart.runtime import store
+from bankmart.sources.tables import Table
 
-Resolver = Callable[[DataFrame], DataFrame]
 
-
-def replaced_rows(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def replaced_rows(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], key_range: tuple | None = None
+) -> DataFrame:
     """The stored rows whose key, which is never null, ``updates`` bring again.
 
-    Ids grow with time, so the updates' range of ids lets the scan skip most of a long history.
+    Ids grow with time, so the updates' range of ids lets the scan skip most of a long history. It
+    is measured here unless the caller knows it as ``key_range``.
     """
-    lowest, highest = updates.agg(F.min(key[0]), F.max(key[0])).first()
+    lowest, highest = key_range or updates.agg(F.min(key[0]), F.max(key[0])).first()
     within_range = stored.where(F.col(key[0]).between(lowest, highest))
     return within_range.join(updates, list(key), "left_semi")
 
@@ -27,14 +27,12 @@ def merge_into(
     table: Table,
     updates: DataFrame,
     key: Sequence[str],
-    resolve: Resolver | None = None,
     check_key: bool = False,
-    **properties: Any,
+    key_range: tuple | None = None,
 ) -> None:
     """Upsert into a table that is stored by month: add new keys and replace matching rows whole.
 
-    Updates have one row per key and win over the stored rows, unless ``resolve`` is given: it gets
-    stored and arriving versions together and returns one per key. A key may move to another month.
+    Updates have one row per key and win over the stored rows. A key may move to another month.
 
     Only the stored keys are searched for matches. A month without one keeps its files and just
     gains the new rows. All changes are published at once, so a merge that stops leaves the table
@@ -43,30 +41,14 @@ def merge_into(
     table.create_if_absent(updates.schema)
     base = table.current()
     if base.folders:
-        arriving = updates.select(*key).distinct() if resolve else updates
-        matches = replaced_rows(table.read(base), arriving, key)
+        matches = replaced_rows(table.read(base), updates, key, key_range)
         located = matches.select(*key, table.month.alias("_month"))
-        with temporarily_stored(located) as (contested, _):
-            draft = _draft_over(table, contested, updates, key, resolve)
+        with store(located, months=F.collect_set("_month")) as contested:
+            months = base.fragmented_months.union(contested.figures["months"])
+            survivors = table.read(base, months).join(contested.rows, list(key), "left_anti")
+            draft = table.draft(updates, months, survivors)
     else:
-        draft = table.draft(resolve(updates) if resolve else updates)
+        draft = table.draft(updates)
     if check_key:
         require_primary_key(table.read(draft, draft.months_written_since(base)), key)
-    table.publish(draft, **properties)
-
-
-def _draft_over(
-    table: Table,
-    contested: DataFrame,
-    updates: DataFrame,
-    key: Sequence[str],
-    resolve: Resolver | None,
-) -> Version:
-    """Rewrite the months that hold the ``contested`` keys, and add the updates."""
-    base = table.current()
-    months = {month for (month,) in contested.select("_month").distinct().collect()}
-    months |= base.fragmented_months
-    reopened = table.read(base, months)
-    if resolve:
-        updates = resolve(reopened.join(contested, list(key), "left_semi").unionByName(updates))
-    return table.draft(updates, months, survivors=reopened.join(contested, list(key), "left_anti"))
+    table.publish(draft)

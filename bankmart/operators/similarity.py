@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint, materialize, shuffle_partitions
+from bankmart.runtime import checkpoint, shuffle_partitions, store
 
 SURVIVING_SEGMENTS = 2
 # Deletions are worth making for a text that would otherwise meet this many texts per deletion.
 CROWDED_PAIRS_PER_DELETION = 0.25
+# The rows that share a text are paired in buckets of about this many.
+BUCKET_ROWS = 256
 
 
 def near_duplicates(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -35,21 +37,53 @@ def near_duplicates(rows: DataFrame, max_distance: int) -> DataFrame:
     texts = checkpoint(
         rows.groupBy("block", "text").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
     )
+    ways = F.ceil(F.col("holders") / BUCKET_ROWS).alias("ways")
+    side = texts.select("id", "text", ways)
     distance = F.levenshtein("text", "other_text")
     similar = (
         _candidates(texts, max_distance)
-        .join(texts.select("id", "block", "text"), "id")
-        .join(texts.select("id", "text").toDF("other_id", "other_text"), "other_id")
-        .select("block", "text", "other_text", distance.alias("distance"))
-        .where(F.col("distance") <= max_distance)
+        .join(side, "id")
+        .join(side.toDF("other_id", "other_text", "other_ways"), "other_id")
+        .where(distance <= max_distance)
+        .select("id", "ways", "other_id", "other_ways", distance)
+        .toDF("name", "ways", "other_name", "other_ways", "distance")
+    )
+    repeated = texts.where("holders > 1").select("id", "block", "text", ways)
+    equal = repeated.select("id", "ways", "id", "ways", F.lit(0))
+    return _pairs_of_holders(similar.union(equal), _bucketed(rows, repeated))
+
+
+def _bucketed(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each row's ``name``, the least id with its text, and its ``bucket`` among those who share it."""
+    key = F.struct("block", "text").alias("key")
+    shared = repeated.select(key, F.col("id").alias("name"), "ways")
+    return checkpoint(
+        lookup(rows.select(key, "id", "block"), {"key": shared}).select(
+            "id",
+            F.coalesce("name", "id").alias("name"),
+            F.zeroifnull(F.pmod(F.xxhash64("id"), "ways")).alias("bucket"),
+            "block",
+        )
+    )
+
+
+def _pairs_of_holders(names: DataFrame, holders: DataFrame) -> DataFrame:
+    """Expand pairs of names into pairs of rows, with each pair of buckets as a key of its own."""
+
+    def side(prefix: str) -> DataFrame:
+        own = [f"{prefix}{column}" for column in ("id", "name", "bucket", "block")]
+        # A few rows are about to become many, which Spark's own sizing cannot foresee.
+        return cells.join(holders.toDF(*own), own[1:3]).repartition(tasks, *cells.columns)
+
+    tasks = shuffle_partitions(names.sparkSession)
+    cells = checkpoint(
+        names.withColumn("bucket", F.expr("explode(sequence(0, ways - 1))"))
+        .withColumn("other_bucket", F.expr("explode(sequence(0, other_ways - 1))"))
+        .drop("ways", "other_ways")
     )
-    equal = texts.where("holders > 1").select("block", "text", "text", F.lit(0))
     return (
-        similar.union(equal)
-        .join(rows, ["block", "text"])
-        # A text that many rows share has many pairs to report; deal its rows out to all tasks.
-        .hint("rebalance")
-        .join(rows.toDF("other_id", "block", "other_text"), ["block", "other_text"])
+        side("")
+        .join(side("other_"), cells.columns)
         .where("distance > 0 OR id < other_id")
         .select(
             F.least("id", "other_id").alias("id"),
@@ -69,16 +103,16 @@ def _candidates(texts: DataFrame, max_distance: int) -> DataFrame:
     sought = _segment_signatures(spread, _plausible_growths(max_distance))
 
     deletions = F.pow("length", max_distance) / math.factorial(max_distance)
-    crowded, crowded_count = materialize(
+    crowded = store(
         filed.groupBy("signature", "length")
         .count()
         .where(F.col("count") - 1 > deletions * CROWDED_PAIRS_PER_DELETION)
         .drop("length")
     )
-    if not crowded_count:
+    if not crowded.count:
         return _pairs(sought, filed).distinct()
 
-    sought, filed = (lookup(side, {"signature": crowded}) for side in (sought, filed))
+    sought, filed = (lookup(side, {"signature": crowded.rows}) for side in (sought, filed))
     in_crowd = F.isnotnull("count")
     crowd = texts.join(sought.where(in_crowd).select("id").distinct(), "id")
     remnants = _deletion_signatures(checkpoint(crowd.repartition(tasks, "text")), max_distance)

@@ -21,14 +21,16 @@ def calendar(first_day: date, last_day: date, holidays: DataFrame) -> DataFrame:
     )
 
 
-def attribute_to_owners(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+def attribute_to_owners(
+    facts: DataFrame, accounts: DataFrame, fact_keys: DataFrame | None = None
+) -> DataFrame:
     """The transactions of active accounts, under the account's own customer and branch."""
     owner = F.struct("customer_id", "branch_id")
     owners = accounts.where(is_active_account()).select("account_id", owner.alias("owner"))
     claims = facts.select(
         "transaction_id", "account_id", "transaction_date", "amount", owner.alias("claimed")
     )
-    return lookup(claims, {"account_id": owners}, "inner").select(
+    return lookup(claims, {"account_id": owners}, "inner", keys_like=fact_keys).select(
         "transaction_id",
         "account_id",
         "owner.*",
@@ -68,7 +70,7 @@ def wide_transactions(warehouse: Warehouse) -> DataFrame:
     dimensions = {key: table.select(key, *names) for key, (table, names) in wanted.items()}
     alerts = warehouse.alerts.select("transaction_id", "is_fraud", "fraud_level")
     facts = warehouse.movements.select(*own, *wanted).join(alerts, "transaction_id", "left")
-    return lookup(facts, dimensions).select(
+    return lookup(facts, dimensions, keys_like=warehouse.fact_keys).select(
         *own,
         *[name for _, names in wanted.values() for name in names],
         F.col("is_fraud").eqNullSafe(True).alias("is_fraud"),

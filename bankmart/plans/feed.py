@@ -1,6 +1,6 @@
 """Incremental loads of the payment feed, and the merchant totals that follow them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankmart.clock import Clock
@@ -9,7 +9,7 @@ from bankmart.functions.money import money_total
 from bankmart.operators.merge import merge_into, replaced_rows
 from bankmart.plans.targets import TRX_SAMPLE
 from bankmart.plans.transforms import trx_clean
-from bankmart.runtime import in_parallel, union_all
+from bankmart.runtime import union_all
 from bankmart.schemas import FEED
 from bankmart.sources.tables import Table
 
@@ -20,15 +20,13 @@ def upsert_feed(lines: DataFrame, warehouse_dir: str, clock: Clock) -> DataFrame
     ``trx_raw`` and ``trx_clean`` hold this run's lines only. Returns the rows that were merged.
     """
     spark = lines.sparkSession
-    _, clean = in_parallel(
-        spark,
-        [
-            lambda: Table(spark, f"{warehouse_dir}/{FEED.name}").replace(lines),
-            lambda: Table(spark, f"{warehouse_dir}/trx_clean").replace(trx_clean(lines)),
-        ],
-    )
+    staged = Table(spark, f"{warehouse_dir}/{FEED.name}").replace(lines)
+    ids = Observation()
+    measured = trx_clean(staged).observe(ids, F.min(FEED.key), F.max(FEED.key))
+    clean = Table(spark, f"{warehouse_dir}/trx_clean").replace(measured)
     updates = clean.withColumn("etl_loaded_at", clock.stamp)
-    merge_into(TRX_SAMPLE.table(spark, warehouse_dir), updates, [TRX_SAMPLE.key], check_key=True)
+    table = TRX_SAMPLE.table(spark, warehouse_dir)
+    merge_into(table, updates, [FEED.key], check_key=True, key_range=tuple(ids.get.values()))
     return updates
 
 

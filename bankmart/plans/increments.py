@@ -9,25 +9,26 @@ from bankmart.functions.money import money_total
 from bankmart.operators.merge import merge_into, replaced_rows
 from bankmart.plans.targets import FACT_TRANSACTIONS
 from bankmart.plans.transforms import quarantined_rows
-from bankmart.runtime import in_parallel, materialize, union_all
+from bankmart.runtime import in_parallel, store, union_all
 
 
 def merge_facts(staged: DataFrame, warehouse_dir: str, clock: Clock) -> DataFrame:
     """Clean an increment and merge it into ``fact_transactions``; untouched months stay unwritten.
 
-    A correction replaces the stored transaction, also when it books it in another month. Returns,
+    A correction replaces the stored transaction, also when it books it in another month. The
+    quarantine gains the increment's unsound rows that it lacks, so a repeat adds nothing. Returns,
     per month, the rows before, removed, added and after, and the amount after.
     """
     spark, target = staged.sparkSession, FACT_TRANSACTIONS
     table = target.table(spark, warehouse_dir)
-    quarantine = target.findings(spark, warehouse_dir, "quarantine")
-    (increment, _), _ = in_parallel(
-        spark,
-        [
-            lambda: materialize(target.build(staged, clock)),
-            lambda: quarantine.replace(quarantined_rows(staged, target.extract)),
-        ],
-    )
+
+    def set_aside() -> None:
+        quarantine = target.findings(spark, warehouse_dir, "quarantine")
+        unsound = quarantined_rows(staged, target.extract)
+        quarantine.create_if_absent(unsound.schema)
+        quarantine.append(unsound.exceptAll(quarantine.read()))
+
+    increment, _ = in_parallel(spark, [lambda: store(target.build(staged, clock)).rows, set_aside])
     table.create_if_absent(increment.schema)
     before = table.read()
     merge_into(table, increment, [target.key], check_key=True)

@@ -14,7 +14,7 @@ from bankmart.operators.integrity import require_primary_key, too_long
 from bankmart.plans.targets import Target
 from bankmart.plans.transforms import quarantined_rows
 from bankmart.quality.constraints import violations
-from bankmart.runtime import in_parallel
+from bankmart.runtime import Scratch, in_parallel
 from bankmart.sources.tables import Table, Version
 from bankmart.warehouse import Warehouse
 
@@ -58,25 +58,26 @@ def prepare_load(
     clock: Clock,
     *,
     parent_keys: Mapping[str, DataFrame] | None = None,
-    screen: Callable[[DataFrame], tuple[DataFrame, int]] | None = None,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> PreparedLoad:
     """Do all of a load but publishing.
 
     Given ``parent_keys``, broken unique and foreign keys are reported in the table's
     ``violations``; the rows that break them are loaded all the same. A ``screen`` may refuse
-    cleaned rows instead: it returns those that it accepts and how many it refused.
+    cleaned rows instead: it adds a ``reason``, and rows that have one go to ``rejected``.
     """
     spark = staged.sparkSession
     table = target.table(spark, warehouse_dir)
 
-    def write() -> tuple[Version, int]:
+    def write() -> tuple[Version, DataFrame | None]:
         rows = target.build(staged, clock)
         table.create_if_absent(rows.schema)
-        rows, refused = screen(rows) if screen else (rows, 0)
-        return table.draft(rows), refused
+        if screen is None:
+            return table.draft(rows), None
+        return table.draft_without(screen(rows), "reason")
 
     inspect = partial(_inspect, target, staged, warehouse_dir)
-    (draft, rejected), found = in_parallel(spark, [write, inspect])
+    (draft, refused), found = in_parallel(spark, [write, inspect])
     written = table.read(draft)
 
     def check() -> int:
@@ -87,7 +88,14 @@ def prepare_load(
             findings = target.findings(spark, warehouse_dir, "violations")
             findings.replace(violations(written, target, parent_keys))
 
-    loaded, _ = in_parallel(spark, [check, report_violations])
+    def store_rejected() -> int:
+        if refused is None:
+            return 0
+        counted, findings = Observation(), target.findings(spark, warehouse_dir, "rejected")
+        findings.replace(refused.observe(counted, F.count("*").alias("rows")))
+        return counted.get["rows"]
+
+    loaded, _, rejected = in_parallel(spark, [check, report_violations, store_rejected])
     report = LoadReport(
         target_table=target.name,
         rows_staged=found["staged"],
@@ -121,8 +129,9 @@ def run_load(target: Target, source: Warehouse, warehouse_dir: str) -> LoadRepor
             parent_keys[column] = stored.keys(parent)
         else:
             log.warning("%s.%s is not checked: there is no %s", target.name, column, parent.name)
-    staged = source.staged(target.extract)
-    load = prepare_load(target, staged, warehouse_dir, source.clock, parent_keys=parent_keys)
+    with Scratch() as scratch:
+        staged = source.parsed(target.extract, scratch)
+        load = prepare_load(target, staged, warehouse_dir, source.clock, parent_keys=parent_keys)
     return load.publish()
 
 

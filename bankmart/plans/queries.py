@@ -6,6 +6,7 @@ and returns the outcome, so that a delivery can be assessed without touching the
 
 from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 from bankmart import schemas
 from bankmart.clock import FIRST_DAY, LAST_DAY, YEAR_END_CLOSE, Clock
 from bankmart.functions.parsing import cast_lenient
+from bankmart.functions.spellings import SLASHED_DATES
 from bankmart.plans import derived, feed, gate, history, increments, targets, transforms
+from bankmart.plans.erasure import Erasure, departed_customers
 from bankmart.plans.export import FeedExport
 from bankmart.plans.loads import load_table, run_load
+from bankmart.plans.normalizing import normalize_dates
 from bankmart.plans.refresh import Refresh, RefreshStopped
+from bankmart.plans.replay import QuarantineReplay
 from bankmart.plans.subtotals import DailySubtotals
 from bankmart.plans.targets import Target
-from bankmart.runtime import scratch_folder
+from bankmart.runtime import in_parallel, new_scratch, scratch_folder
 from bankmart.sources.database import embedded_database
 from bankmart.sources.extracts import read_extract
 from bankmart.sources.tables import Table
@@ -133,6 +138,38 @@ def maintain_daily_subtotals(
     return subtotals.table.read()
 
 
+def normalize_staged_dates(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
+    """Stage the extracts with slashed dates, month or else day first, rewritten; count each form."""
+    staging_dir = store_in or scratch_folder(spark, "staging")
+    return normalize_dates(Warehouse(spark, folder, date_forms=SLASHED_DATES), staging_dir)
+
+
+def replay_quarantined_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the facts, repair and add the quarantined ones, and tell what became of each."""
+    staged = read_extract(spark, folder, schemas.TRANSACTIONS)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    load_table(targets.FACT_TRANSACTIONS, staged, warehouse.folder, warehouse.clock)
+    replay = QuarantineReplay(warehouse)
+    replay.run()
+    return replay.summary()
+
+
+def erase_departed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load customers, accounts and facts, then erase the customers that the next extract lacks."""
+    source, trial = Warehouse(spark, folder), new_scratch(spark, "warehouse")
+
+    def load(target: Target) -> None:
+        load_table(target, source.staged(target.extract), trial.path, source.clock)
+
+    in_parallel(spark, [partial(load, target) for target in Erasure.TARGETS])
+    listed = departed_customers(*map(source.staged, (schemas.CUSTOMERS, schemas.NEXT_CUSTOMERS)))
+    erasure = Erasure(Warehouse(spark, trial.path), listed)
+    summary = erasure.run()
+    for path in erasure.superseded_copies():
+        trial.discard_part(path)
+    return summary
+
+
 def resume_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop a refresh with its facts written but unpublished, then restart it."""
     source, warehouse_dir = Warehouse(spark, folder), scratch_folder(spark, "warehouse")
@@ -186,7 +223,7 @@ def build_calendar(
 def attribute_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions of active accounts, attributed to the account's owner and branch."""
     warehouse = Warehouse(spark, folder)
-    return derived.attribute_to_owners(warehouse.amounts, warehouse.accounts)
+    return derived.attribute_to_owners(warehouse.amounts, warehouse.accounts, warehouse.fact_keys)
 
 
 def post_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import money_total
 from bankmart.operators.integrity import missing_parents, reasons, repeated_values
-from bankmart.operators.joins import lookup
+from bankmart.operators.joins import lookup_measured, size_of
 from bankmart.plans import targets
-from bankmart.plans.loads import prepare_load
+from bankmart.plans.loads import PreparedLoad, prepare_load
 from bankmart.plans.targets import Target
-from bankmart.runtime import in_parallel, materialize, summary_frame
+from bankmart.plans.transforms import as_facts
+from bankmart.runtime import Scratch, in_parallel, summary_frame
 from bankmart.schemas import MONEY_TOTAL
 from bankmart.sources.files import Location
 from bankmart.warehouse import Warehouse
@@ -83,9 +84,15 @@ class Refresh:
         pending = [target for target in targets.STAR if not self._is_finished(target)]
         if pending:
             run = self.journal.record("refresh", "started", source=self.source.folder)
-            for wave in WAVES:
-                due = [target for target in wave if target in pending]
-                in_parallel(self.spark, [partial(self._load, t, run, should_stop) for t in due])
+            with Scratch() as scratch:
+                staged = cache(lambda target: self.source.parsed(target.extract, scratch))
+                # CSV files depend on no table, so all are parsed while the first wave loads.
+                ahead = [partial(self._parse, t, staged) for t in pending if t not in WAVES[0]]
+                for wave in WAVES:
+                    due = [target for target in wave if target in pending]
+                    loads = [partial(self._load, t, staged, run, should_stop) for t in due]
+                    in_parallel(self.spark, [*ahead, *loads])
+                    ahead = []
         self.warehouse.register_views()
 
     def summary(self) -> DataFrame:
@@ -116,14 +123,24 @@ class Refresh:
         self.journal.record(target.name, "finished", **published)
         return True
 
-    def _load(self, target: Target, run: int, should_stop: Callable[[Target], bool]) -> None:
-        folder, clock = self.warehouse.folder, self.source.clock
-        screen = partial(self._reject_violators, target) if target.parents else None
+    def _parse(self, target: Target, staged: Callable[[Target], DataFrame]) -> None:
+        try:
+            if self.source.is_csv(target.extract):
+                staged(target)
+        except Exception:
+            log.exception("Parsing %s failed; its load will try again", target.extract.name)
+
+    def _load(
+        self,
+        target: Target,
+        staged: Callable[[Target], DataFrame],
+        run: int,
+        should_stop: Callable[[Target], bool],
+    ) -> None:
         for attempt in range(1, ATTEMPTS_PER_RUN + 1):
             self.journal.record(target.name, "started", run=run)
             try:
-                staged = self.source.staged(target.extract)
-                load = prepare_load(target, staged, folder, clock, screen=screen)
+                load = self._prepare(target, staged(target))
                 break
             except Exception:
                 if attempt == ATTEMPTS_PER_RUN:
@@ -134,26 +151,37 @@ class Refresh:
         load.publish(refresh=self.name, run=run)
         self.journal.record(target.name, "finished", **load.table.current().properties)
 
-    def _reject_violators(self, target: Target, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Set aside the rows that break a unique key or point to no published parent.
+    def _prepare(self, target: Target, staged: DataFrame) -> PreparedLoad:
+        folder, clock = self.warehouse.folder, self.source.clock
+        with Scratch() as scratch:
+            screen = partial(self._with_reasons, target, staged, scratch) if target.parents else None
+            return prepare_load(target, staged, folder, clock, screen=screen)
+
+    def _with_reasons(
+        self, target: Target, staged: DataFrame, scratch: Scratch, rows: DataFrame
+    ) -> DataFrame:
+        """Give a ``reason`` to the rows that break a unique key or point to no published parent.
 
-        Rows are matched with the few offending values rather than with whole parent tables, so
-        that a large table is normally screened without another shuffle.
+        Rows are matched with the few offending values rather than with whole parent tables. For
+        the facts those are found among the staged keys, so the cleaned facts are passed over once.
         """
-        candidates, _ = materialize(rows)
-        missing, _ = materialize(missing_parents(candidates, self.warehouse.parent_keys(target)))
-        offending, problems = {}, {}
-        for column in target.unique:
-            offending[column] = repeated_values(candidates, column).toDF(column, f"_{column}")
-            problems[f"shared {column}"] = F.isnotnull(f"_{column}")
+        if target is targets.FACT_TRANSACTIONS:
+            keys = as_facts(staged)
+        else:
+            keys = rows = scratch.store(rows).rows
+
+        def measured(values: DataFrame) -> tuple[DataFrame, int]:
+            stored = scratch.store(values, size=size_of(values))
+            return stored.rows, stored.figures["size"]
+
+        findings = [missing_parents(keys, self.warehouse.parent_keys(target))]
+        findings += [repeated_values(rows, name).toDF(name, f"_{name}") for name in target.unique]
+        (missing, size), *shared = in_parallel(self.spark, [partial(measured, f) for f in findings])
+        offending = dict(zip(target.unique, shared))
+        problems = {f"shared {column}": F.isnotnull(f"_{column}") for column in target.unique}
         for column in target.parents:
             unknown = missing.where(F.col("child_column") == column).drop("child_column")
-            offending[column] = unknown.toDF(column, f"_{column}")
+            offending[column] = unknown.toDF(column, f"_{column}"), size
             problems[f"unknown {column}"] = F.isnotnull(f"_{column}")
-        reason = reasons(problems).alias("reason")
-        marked = lookup(candidates, offending).select(*candidates.columns, reason)
-
-        counted = Observation()
-        rejected = marked.where(F.isnotnull("reason")).observe(counted, F.count("*").alias("rows"))
-        target.findings(self.spark, self.warehouse.folder, "rejected").replace(rejected)
-        return marked.where(F.isnull("reason")).drop("reason"), counted.get["rows"]
+        marked = lookup_measured(rows, offending, keys_like=keys)
+        return marked.select(*rows.columns, reasons(problems).alias("reason"))

@@ -1,8 +1,11 @@
 """From CSV files to staging tables, which later steps can read in parallel and by column."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.spellings import DateForm, respell_dates
 from bankmart.runtime import in_parallel
 from bankmart.schemas import FEED, Extract
 from bankmart.sources.csv import (
@@ -21,21 +24,26 @@ def stage_csv(
     extract: Extract,
     staging_dir: str,
     csv_format: CsvFormat = WITH_MISSING_TOKENS,
+    date_forms: Sequence[DateForm] = (),
 ) -> DataFrame:
     """Replace an extract's staging table from CSV and return its rows as stored."""
-    staging = Table(spark, f"{staging_dir}/{extract.name}")
-    return staging.replace(read_csv(spark, path, extract, csv_format))
+    rows = respell_dates(read_csv(spark, path, extract, csv_format), extract, date_forms)
+    return Table(spark, f"{staging_dir}/{extract.name}").replace(rows)
 
 
 def stage_feed(
-    spark: SparkSession, path: str, staging_dir: str, csv_format: CsvFormat = WITH_MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    staging_dir: str,
+    csv_format: CsvFormat = WITH_MISSING_TOKENS,
+    date_forms: Sequence[DateForm] = (),
 ) -> DataFrame:
     """Replace the feed's staging table from a folder of daily files.
 
     Lines with the wrong number of fields are stored under ``malformed`` instead. The result
     accounts for every line of each day's delivery.
     """
-    lines = read_feed_lines(spark, path, csv_format)
+    lines = respell_dates(read_feed_lines(spark, path, csv_format), FEED, date_forms)
     whole = lines.where(F.isnull(MALFORMED_LINE)).drop(MALFORMED_LINE)
     damaged = lines.select("line_no", "file_date", MALFORMED_LINE).dropna(subset=MALFORMED_LINE)
     staged, malformed = in_parallel(

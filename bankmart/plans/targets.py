@@ -43,9 +43,13 @@ class Target:
         return Table(spark, f"{warehouse_dir}/{self.name}", self.month_column)
 
     def findings(self, spark: SparkSession, warehouse_dir: str, kind: str) -> Table:
-        """A side table of the latest load: ``quarantine``, ``violations`` or ``rejected``."""
+        """One of the table's side tables, such as ``quarantine``, ``violations`` or ``rejected``."""
         return Table(spark, f"{warehouse_dir}/{kind}/{self.name}")
 
+    def arrivals(self, spark: SparkSession, warehouse_dir: str) -> Table:
+        """The staged values of the rows that a stream has merged, by the month of their arrival."""
+        return Table(spark, f"{warehouse_dir}/arrived/{self.name}", "etl_loaded_at")
+
 
 DIM_BRANCHES = Target("dim_branches", "branch_id", schemas.BRANCHES, transforms.dim_branches)
 DIM_CHANNELS = Target(

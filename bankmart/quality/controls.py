@@ -11,7 +11,6 @@ from bankmart.functions.parsing import any_unreadable, cast_lenient
 from bankmart.operators.integrity import repeated_values
 from bankmart.operators.joins import lookup
 from bankmart.plans.transforms import leading_fact_columns, typed_versions
-from bankmart.runtime import materialize
 from bankmart.schemas import DATE, MONEY, TRANSACTIONS, Extract
 
 CUSTOMER_TRAITS = (
@@ -63,7 +62,7 @@ def version_conflicts(staged: DataFrame, extract: Extract) -> DataFrame:
     def disagrees(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    repeated, _ = materialize(repeated_values(staged, extract.key))
+    repeated = repeated_values(staged, extract.key)
     versions = typed_versions(lookup(staged, {extract.key: repeated}, "inner"), extract)
     disputed = F.array_compact(F.array([F.when(disagrees(name), name) for name in compared]))
     return (

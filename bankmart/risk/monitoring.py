@@ -7,7 +7,7 @@ from bankmart.functions.dates import epoch_micros, seconds
 from bankmart.functions.money import IN_TIME_ORDER, is_outflow, is_successful, ratio
 from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate, look_back, trailing_totals
-from bankmart.runtime import checkpoint, materialize
+from bankmart.runtime import checkpoint
 from bankmart.schemas import MONEY_TOTAL
 
 REPEATED_LOGIN_ATTEMPTS = 3
@@ -18,7 +18,9 @@ def has_repeated_logins() -> Column:
     return (F.col("login_attempts") >= REPEATED_LOGIN_ATTEMPTS).eqNullSafe(True)
 
 
-def rule_violations(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+def rule_violations(
+    facts: DataFrame, accounts: DataFrame, fact_keys: DataFrame | None = None
+) -> DataFrame:
     """Successful facts booked outside their account's lifetime or under another customer."""
     booked = facts.where(is_successful()).select(
         "transaction_id", "account_id", "customer_id", "transaction_date", "amount"
@@ -38,7 +40,7 @@ def rule_violations(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         rule("WRONG_OWNER", F.col("customer_id") != F.col("owner_id"), F.lit(None)),
     )
     return (
-        lookup(booked, {"account_id": terms}, "inner")
+        lookup(booked, {"account_id": terms}, "inner", keys_like=fact_keys)
         .select("*", F.inline(findings))
         .where(F.isnotnull("violation"))
         .select("transaction_id", "violation", "account_id", "amount", "days_outside")
@@ -66,7 +68,7 @@ def velocity_alerts(facts: DataFrame, window_seconds: int = 600, least_count: in
     key = F.struct(instant).alias("instant")
     value = F.when(F.col("amounts") > 0, F.col("value").cast(MONEY_TOTAL)).alias("window_value")
     bursts = windows.where(F.col("window_count") >= least_count).select(key, "window_count", value)
-    flagged = lookup(outflows.select("*", key), {"instant": materialize(bursts)[0]}, "inner")
+    flagged = lookup(outflows.select("*", key), {"instant": bursts}, "inner")
     return flagged.select("transaction_id", *instant, "window_count", "window_value")
 
 

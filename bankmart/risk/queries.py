@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.risk import devices, fraud, identity, monitoring
+from bankmart.risk import devices, fraud, identity, monitoring, tracing
 from bankmart.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def stratified_audit_sample(spark: SparkSession, folder: str, seed: int = 2026)
 def account_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Successful transactions before opening, after closing or under the wrong customer."""
     warehouse = Warehouse(spark, folder)
-    return monitoring.rule_violations(warehouse.movements, warehouse.accounts)
+    return monitoring.rule_violations(warehouse.movements, warehouse.accounts, warehouse.fact_keys)
 
 
 def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,11 @@ def double_postings(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.double_postings(Warehouse(spark, folder).movements)
 
 
+def trace_outflow_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outflow with the inflows that paid for it, first in, first out."""
+    return tracing.fund_outflows(Warehouse(spark, folder).movements)
+
+
 def feed_takeover_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Feed transactions with signs of account takeover."""
     return monitoring.takeover_signals(Warehouse(spark, folder).feed)

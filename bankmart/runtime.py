@@ -2,9 +2,10 @@
 
 import json
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, Self
@@ -34,9 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def new_scratch(spark: SparkSession, purpose: str) -> ScratchFolder:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
-    return ScratchFolder(Location(spark, shared_folder(spark)), purpose).path
+    return ScratchFolder(Location(spark, shared_folder(spark)), purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a ``new_scratch`` folder."""
+    return new_scratch(spark, purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -77,12 +83,15 @@ def store(rows: DataFrame, **figures: Column) -> Stored:
     to the table are freed at once, since nothing will read them again.
     """
     spark, seen = rows.sparkSession, Observation()
-    folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
+    folder = new_scratch(spark, "step")
     path = f"{folder.path}/rows"
     measures = [figure.alias(name) for name, figure in {**figures, "rows": F.count("*")}.items()]
-    with session_setting(spark, _FREE_SHUFFLE_FILES, True):
+    # Threads share the session's settings, so only one of them may change any.
+    owns_settings = threading.current_thread() is threading.main_thread()
+    with session_setting(spark, _FREE_SHUFFLE_FILES, True) if owns_settings else nullcontext():
         rows.observe(seen, *measures).write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), seen.get["rows"], seen.get, folder)
+    measured = seen.get
+    return Stored(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured, folder)
 
 
 class Scratch:
@@ -106,32 +115,6 @@ class Scratch:
             table.discard()
 
 
-def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` to a scratch table; return them as stored, and their number.
-
-    Loops use this rather than ``checkpoint``: a table gives the optimizer its real size, whereas
-    a checkpoint inherits an estimate that compounds with every pass.
-    """
-    return _write_and_count(rows, scratch_folder(rows.sparkSession, "step"))
-
-
-@contextmanager
-def temporarily_stored(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """``materialize`` for the length of a block, so that a batch leaves nothing behind."""
-    spark = rows.sparkSession
-    folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
-    try:
-        yield _write_and_count(rows, folder.path)
-    finally:
-        folder.discard()
-
-
-def _write_and_count(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    path, written = f"{folder}/rows", Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session is set to spread a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

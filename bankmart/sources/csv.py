@@ -1,25 +1,29 @@
 """Headed CSV files: comma-separated UTF-8 with quotes doubled inside quoted fields."""
 
+import csv
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.parsing import cast_strict, respell
+from bankmart.functions.parsing import cast_strict
 from bankmart.operators.joins import lookup
-from bankmart.runtime import checkpoint, materialize
-from bankmart.schemas import DATE, FEED, TIME, Extract, Field
+from bankmart.runtime import checkpoint, in_parallel, union_all
+from bankmart.schemas import FEED, Extract, Field
 from bankmart.sources.files import Location
-from bankmart.sources.records import has_line_breaks, read_records
 
 # What senders write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 MALFORMED_LINE = "malformed_line"
-WORTH_SPLITTING_BYTES = 256 * 2**20
 
+# A header of known names is far shorter than this.
+_HEADER_BYTES = 4_096
 # With a null marker that no file holds, quoted empty text stays distinct from null.
 _DIALECT = {"escape": '"', "nullValue": uuid.uuid4().hex}
 
@@ -29,15 +33,13 @@ class CsvFormat:
     """How to read a sender's files.
 
     An unquoted empty field is always null, and so is any field equal to one of
-    ``missing_tokens``. Splitting a large file over many tasks takes extra passes if a field holds
-    ``line_breaks``; unless that is stated, large files are searched for them first. Dates and times
-    that fit the sender's Spark pattern, such as ``dd/MM/yyyy``, are staged in ISO form.
+    ``missing_tokens``. Only ``line_breaks`` chooses the parser, so a file's size never changes its
+    values. If quoted fields may hold line breaks, each file is parsed by one task. If they cannot,
+    files are split over many tasks, and a line of only spaces is skipped rather than malformed.
     """
 
     missing_tokens: Collection[str] = ()
-    line_breaks: bool | None = None
-    date_pattern: str | None = None
-    time_pattern: str | None = None
+    line_breaks: bool = True
 
 
 VERBATIM = CsvFormat()
@@ -48,6 +50,14 @@ class HeaderError(ValueError):
     """A CSV header names a column that its extract does not have."""
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What the first line says of a file: its headers and how its records end."""
+
+    headers: tuple[str, ...]
+    line_end: str = "\n"
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files from which ``VERBATIM`` reads every value back unchanged."""
     rows.write.csv(
@@ -58,16 +68,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, extract: Extract, csv_format: CsvFormat = VERBATIM
 ) -> DataFrame:
-    """Read a file or folder as a staging table, matching columns by header.
+    """Read a file or folder as a staging table, matching columns by each file's header.
 
     A column that the header lacks is null. An unknown header, a line with the wrong number of
     fields or a numeric field that is no number fails the job.
     """
-    if not Location(spark, path).any_data_file():
+    layouts = _layouts(spark, path)
+    if not layouts:
         raise FileNotFoundError(f"{path} holds no CSV file")
-    headers = _match_headers(spark, path, extract)
-    lines = _read_fields(spark, path, list(headers.values()), csv_format)
-    return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
+    return _typed(_read_fields(spark, layouts, extract, csv_format), extract)
 
 
 def stream_csv(
@@ -75,17 +84,15 @@ def stream_csv(
 ) -> DataFrame:
     """``read_csv`` as a stream of the files that are in or arrive in a folder.
 
-    All files need the same header. If none has come yet, it is taken to be the declared one.
+    All files need the same first line. If none has come yet, it is taken to be the declared header.
     """
-    if Location(spark, inbox).any_data_file():
-        headers = _match_headers(spark, inbox, extract)
-    else:
-        sent = [field for field in extract.fields if field.header or not field.bookkeeping]
-        headers = {field.name: field.header or field.name for field in sent}
-    options = _file_options(whole_files=csv_format.line_breaks is not False)
-    reader = spark.readStream.options(**options, maxFilesPerTrigger=files_per_batch)
-    lines = reader.csv(inbox, _text_schema(headers.values()), mode="FAILFAST")
-    return _typed(lines.select([_text(f, headers, csv_format) for f in extract.fields]), extract)
+    sent = [field for field in extract.fields if field.header or not field.bookkeeping]
+    declared = _Layout(tuple(field.header or field.name for field in sent))
+    layout = next(iter(_layouts(spark, inbox)), declared)
+    reader = spark.readStream.options(**_options(layout, csv_format), mode="FAILFAST")
+    reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    lines = reader.csv(inbox, _text_schema(layout.headers))
+    return _typed(lines.select(_texts(layout, extract, csv_format)), extract)
 
 
 def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERBATIM) -> DataFrame:
@@ -95,11 +102,8 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
     the last ``yyyy-MM-dd`` in a file's path. ``line_no`` counts through the files by date, then
     by name.
     """
-    headers = _match_headers(spark, path, FEED)
-    names = [*headers.values(), MALFORMED_LINE]
-    texts = _read_fields(spark, path, names, csv_format, in_file_order=True).select(
-        *[_text(field, headers, csv_format) for field in FEED.fields], MALFORMED_LINE, "_split"
-    )
+    layouts = _layouts(spark, path) or {_Layout((FEED.key,)): [path]}
+    texts = _read_fields(spark, layouts, FEED, csv_format, with_malformed=True)
     date_in_path = F.regexp_extract("_split.file_path", r"^.*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     lines = checkpoint(_typed(texts, FEED).withColumn("_tick", F.monotonically_increasing_id()))
 
@@ -116,46 +120,54 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
         "file_date": F.coalesce("file_date", "_delivered"),
         "line_no": F.coalesce("line_no", F.col("_tick") + F.col("_shift")),
     }
-    numbered = lookup(lines, {"_split": materialize(splits)[0]}).withColumns(receipt)
+    numbered = lookup(lines, {"_split": splits}).withColumns(receipt)
     return numbered.select(*FEED.columns, MALFORMED_LINE)
 
 
+def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The files at a path by their layout, without those that hold no line."""
+    files, found = Location(spark, path).data_files(), defaultdict(list)
+    heads = in_parallel(spark, [partial(Location(spark, file).head, _HEADER_BYTES) for file in files])
+    for file, head in zip(files, heads):
+        if first := re.search(r"([^\r\n]+)(\r\n|\r)?", head.decode("utf-8-sig", "replace")):
+            found[_Layout(tuple(next(csv.reader([first[1]]))), first[2] or "\n")].append(file)
+    return found
+
+
 def _read_fields(
     spark: SparkSession,
-    path: str,
-    names: list[str],
+    layouts: dict[_Layout, list[str]],
+    extract: Extract,
     csv_format: CsvFormat,
-    in_file_order: bool = False,
+    with_malformed: bool = False,
 ) -> DataFrame:
-    """Each record's fields as text, and the ``_split`` of the file that it lies in.
+    """Each record's fields as text. A malformed record fails the job.
 
-    A malformed record fails the job, unless ``names`` has ``MALFORMED_LINE`` to receive it.
+    ``with_malformed`` puts it in ``MALFORMED_LINE`` instead, and adds each record's ``_split``.
     """
-    mode = "PERMISSIVE" if MALFORMED_LINE in names else "FAILFAST"
-    options = {"mode": mode, "columnNameOfCorruptRecord": MALFORMED_LINE}
-    schema = _text_schema(names)
-    whole_files, records = csv_format.line_breaks is not False, None
-    if whole_files and Location(spark, path).has_file_of(WORTH_SPLITTING_BYTES):
-        whole_files = csv_format.line_breaks or has_line_breaks(spark, path)
-        records = read_records(spark, path) if whole_files else None
-    if records is None:
-        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        reader = spark.read.options(**_file_options(whole_files), **options)
-        return reader.csv(path, schema).withColumn("_split", split)
-    if in_file_order:
-        records = records.orderBy("file_path", "place")
-    fields = F.from_csv("text", schema, {**_DIALECT, **options}).alias("fields")
-    split = F.struct("file_path", F.spark_partition_id()).alias("_split")
-    return records.select(fields, split).select("fields.*", "_split")
-
-
-def _file_options(whole_files: bool) -> dict:
+    mode, extra = ("PERMISSIVE", [MALFORMED_LINE]) if with_malformed else ("FAILFAST", [])
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+
+    def read(layout: _Layout, files: list[str]) -> DataFrame:
+        columns = _texts(layout, extract, csv_format)
+        reader = spark.read.options(**_options(layout, csv_format), mode=mode)
+        literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file) for file in files]
+        lines = reader.csv(literal_paths, _text_schema([*layout.headers, *extra]))
+        return lines.select(*columns, *extra, split)
+
+    texts = union_all(read(*each) for each in layouts.items())
+    return texts if with_malformed else texts.drop("_split")
+
+
+def _options(layout: _Layout, csv_format: CsvFormat) -> dict:
+    # Left to guess the line end, the parser would also rewrite it inside quoted fields.
+    whole_files = {"multiLine": True, "lineSep": layout.line_end} if csv_format.line_breaks else {}
     return {
         "header": True,
-        "multiLine": whole_files,
-        "recursiveFileLookup": True,
         # Check each file's header instead of binding its fields by position.
         "enforceSchema": False,
+        "columnNameOfCorruptRecord": MALFORMED_LINE,
+        **whole_files,
         **_DIALECT,
     }
 
@@ -164,28 +176,23 @@ def _text_schema(names: Collection[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def _match_headers(spark: SparkSession, path: str, extract: Extract) -> dict[str, str]:
-    """The header of each column that the files have, in file order."""
+def _texts(layout: _Layout, extract: Extract, csv_format: CsvFormat) -> list[Column]:
+    """The extract's columns, taken from those of a file by their headers."""
     known = {name: name for name in extract.columns}
     known.update({field.header: field.name for field in extract.fields if field.header})
-    sample = Location(spark, path).any_data_file()
-    reader = spark.read.options(**_file_options(whole_files=False))
-    headers = reader.csv(sample).columns if sample else [extract.key]
-    unknown = [header for header in headers if header not in known]
+    unknown = [header for header in layout.headers if header not in known]
     if unknown:
-        raise HeaderError(f"{path} has headers unknown to {extract.name}: {', '.join(unknown)}")
-    return {known[header]: header for header in headers}
-
-
-def _text(field: Field, headers: dict[str, str], csv_format: CsvFormat) -> Column:
-    if field.name not in headers:
-        return F.expr(f"string(NULL) AS {field.name}")
-    text = F.col(headers[field.name])
-    missing = {*csv_format.missing_tokens, *([] if field.staged_type == "string" else [""])}
-    if missing:
-        text = F.when(~text.isin(sorted(missing)), text)
-    pattern = {DATE: csv_format.date_pattern, TIME: csv_format.time_pattern}.get(field.converts_to)
-    return (respell(text, field.converts_to, pattern) if pattern else text).alias(field.name)
+        raise HeaderError(f"These headers are unknown to {extract.name}: {', '.join(unknown)}")
+    headers = {known[header]: header for header in layout.headers}
+
+    def text(field: Field) -> Column:
+        if field.name not in headers:
+            return F.lit(None).cast("string")
+        value = F.col(headers[field.name])
+        missing = {*csv_format.missing_tokens, *([] if field.staged_type == "string" else [""])}
+        return F.when(~value.isin(sorted(missing)), value) if missing else value
+
+    return [text(field).alias(field.name) for field in extract.fields]
 
 
 def _typed(texts: DataFrame, extract: Extract) -> DataFrame:

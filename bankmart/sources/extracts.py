@@ -38,6 +38,10 @@ def find_extract(spark: SparkSession, source: str, extract: Extract) -> str:
     return path
 
 
+def is_csv(spark: SparkSession, source: str, extract: Extract) -> bool:
+    return find_extract(spark, source, extract).endswith(".csv")
+
+
 def read_extract(
     spark: SparkSession, source: str, extract: Extract, csv_format: CsvFormat = VERBATIM
 ) -> DataFrame:

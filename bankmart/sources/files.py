@@ -1,10 +1,10 @@
 """Small control files and folder listings on any file system that Spark can reach."""
 
 import json
-import re
 import uuid
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,23 +42,22 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def any_data_file(self) -> str | None:
-        """The path of some file at or below this path that is neither empty nor hidden."""
-        root = self._file_system.makeQualified(self._handle).toString()
-        files = self._file_system.listFiles(self._handle, True)
-        while files.hasNext():
-            file = files.next()
-            path = file.getPath().toString()
-            if file.getLen() and not re.search("/[._]", path.removeprefix(root)):
-                return path
-        return None
-
-    def has_file_of(self, least_bytes: int) -> bool:
-        """Whether any file at or below this path is that large. No file is opened."""
-        if self._file_system.getContentSummary(self._handle).getLength() < least_bytes:
-            return False
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return not files.where(files["length"] >= least_bytes).isEmpty()
+    def data_files(self) -> list[str]:
+        """The sorted paths of the files at or below this path that are not hidden."""
+        if not self.exists():
+            return []
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return sorted(map(unquote, listed.inputFiles()))
+
+    def head(self, size: int) -> bytes:
+        """The first bytes of this file, decompressed if its name says that it is compressed."""
+        factory = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = factory(self.spark._jsc.hadoopConfiguration()).getCodec(self._handle)
+        stream = self._file_system.open(self._handle)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._handle)
@@ -87,6 +86,13 @@ class ScratchFolder(Location):
         self._file_system.mkdirs(self._handle)
         self._file_system.deleteOnExit(self._handle)
 
+    def discard_part(self, path: str) -> None:
+        """Remove something that this run has written inside the folder."""
+        part = Location(self.spark, path)
+        if not part.uri.startswith(f"{self.uri}/"):
+            raise ValueError(f"{path} does not lie in the scratch folder {self.path}")
+        self._file_system.delete(part._handle, True)
+
     def discard(self) -> None:
         """Remove the folder now rather than when the application ends."""
         self._file_system.cancelDeleteOnExit(self._handle)

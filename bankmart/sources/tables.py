@@ -72,6 +72,8 @@ class Table:
     @property
     def month(self) -> Column:
         """The name of the month in which a row is stored."""
+        if self.month_column is None:
+            return F.lit(_ONLY_MONTH)
         return F.coalesce(month_start(self.month_column).cast("string"), F.lit(UNDATED))
 
     def current(self) -> Version:
@@ -98,8 +100,6 @@ class Table:
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months in which ``rows`` would be stored."""
-        if self.month_column is None:
-            return {_ONLY_MONTH}
         return {month for (month,) in rows.select(self.month).distinct().collect()}
 
     def read(
@@ -150,6 +150,28 @@ class Table:
         written = self._write(rows, survivors)
         return Version(base.number + 1, rows.schema.jsonValue(), kept + written)
 
+    def draft_without(self, rows: DataFrame, reason: str) -> tuple[Version, DataFrame]:
+        """Draft the whole table from the rows whose ``reason`` is null, and return the others.
+
+        One pass writes both, the latter as a write of their own that no version lists.
+        """
+        data, write = self.location / "data", f"write-{uuid.uuid4().hex}"
+        place = {_WRITE: F.when(F.isnull(reason), write).otherwise(f"{write}-refused")}
+        if self.month_column:
+            place[_MONTH] = F.when(F.isnull(reason), self.month).otherwise(UNDATED)
+        placed = rows.withColumns(place)
+        placed = placed.hint("rebalance", _MONTH) if self.month_column else placed
+        placed.write.partitionBy(*place).parquet(data.path, mode="append")
+
+        def version_of(name: str, schema: StructType) -> Version:
+            folder = data / f"{_WRITE}={name}"
+            parts = [f"/{month}" for month in folder.names()] if self.month_column else [""]
+            folders = [f"data/{_WRITE}={name}{part}" for part in parts] if folder.exists() else []
+            return Version(self.current().number + 1, schema.jsonValue(), folders)
+
+        refused = self.read(version_of(f"{write}-refused", rows.schema))
+        return version_of(write, rows.drop(reason).schema), refused
+
     def publish(self, draft: Version, **properties: Any) -> None:
         """Show a draft to readers. Fails if another version was published since it was begun."""
         self._version_file(draft.number).create_json({**asdict(draft), "properties": properties})
@@ -167,10 +189,14 @@ class Table:
         self.publish(self.draft(rows, months, survivors), **properties)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded or unfinished writes, for the site's retention policy to expire."""
-        used = {folder.split("/")[1] for folder in self.current().folders}
+        """Paths of superseded or unfinished writes and months, for a retention policy to expire."""
+        live = {(self.location / folder).path for folder in self.current().folders}
+        partly_live = {path.rpartition("/")[0] for path in live}
         data = self.location / "data"
-        return [(data / name).path for name in data.names() if name not in used]
+        folders = []
+        for write in (data / name for name in data.names()):
+            folders += [write / name for name in write.names()] if write.path in partly_live else [write]
+        return [folder.path for folder in folders if folder.path not in live]
 
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"

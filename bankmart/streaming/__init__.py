@@ -1,5 +1,7 @@
 """Structured Streaming jobs over folders into which extracts are delivered.
 
 Bookings arrive up to months late and none may be lost, so no job sets a watermark. Results
-depend neither on arrival order nor on batching, and every job resumes from its checkpoint.
+depend neither on arrival order nor on batching, and every job resumes from its checkpoint. What a
+job must remember is kept in tables, not in executor state, and a batch opens only the months or
+the range of ids that it reaches.
 """

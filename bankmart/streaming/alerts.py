@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import epoch_micros, month_start, seconds
 from bankmart.plans.transforms import typed_versions
-from bankmart.runtime import in_parallel, temporarily_stored
+from bankmart.runtime import in_parallel, store
 from bankmart.schemas import FRAUDS, TRANSACTIONS
 from bankmart.sources.tables import Table
 from bankmart.streaming.job import StreamingJob, append_once, has_stored
@@ -42,8 +42,8 @@ class FraudAlertMatches(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not has_stored(self.table, batch_id):
-            with temporarily_stored(batch.distinct()) as (arrivals, _):
-                self._log_and_match(arrivals, batch_id)
+            with store(batch.distinct()) as arrivals:
+                self._log_and_match(arrivals.rows, batch_id)
 
     def result(self) -> DataFrame:
         alerts, matches = self.alerts.read().distinct(), self.table.read()
@@ -87,5 +87,5 @@ class FraudAlertMatches(StreamingJob):
     def _months_in_reach(self, arrivals: DataFrame) -> set[str]:
         time, reach = F.coalesce("flagged_at", "transaction_at"), seconds(self.match_seconds)
         first, last = month_start(time - reach), month_start(time + reach)
-        months = arrivals.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-        return {month.isoformat() for (month,) in months.distinct().collect()}
+        months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).cast("array<string>")
+        return {month for (month,) in arrivals.select(F.explode(months)).distinct().collect()}

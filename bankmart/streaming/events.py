@@ -2,36 +2,27 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.runtime import temporarily_stored
+from bankmart.runtime import Scratch
+from bankmart.sources.tables import Table
 from bankmart.streaming.job import StreamingJob, has_stored
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs ``update`` mode.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
-    before the shuffle. Its clock is the batch's own, which a repeated batch gets again.
-    """
-    arrivals = events.withColumn("_batch_time", F.current_timestamp()).groupBy(events.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return arrivals.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 class EventSummary(StreamingJob):
     """A table that summarises distinct events, brought up to date with each batch's new ones.
 
-    The stream's state only remembers which events it has seen. New events are summarised on their
-    own and then united with the stored rows of the months that they reach.
+    ``transform`` gives the rows that count, cut down to the columns that identify an event. Those
+    that have been counted are kept in ``seen``, by the month of ``event_time``. New events are
+    summarised on their own and then united with the stored rows of the months that they reach.
     """
 
-    output_mode = "update"
+    event_time: str
 
-    @abstractmethod
-    def events(self, staged: DataFrame) -> DataFrame:
-        """The rows that count, cut down to the columns that identify an event."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = Table(spark, f"{folder}/seen_events/{self.name}", self.event_time)
 
     @abstractmethod
     def summarise(self, events: DataFrame) -> DataFrame:
@@ -41,18 +32,29 @@ class EventSummary(StreamingJob):
     def unite(self, summaries: DataFrame) -> DataFrame:
         """One summary from summaries of different events."""
 
-    def months_reached(self, summary: DataFrame) -> set[str]:
-        """The months of the table that a batch's summary can change."""
-        return self.table.months_of(summary)
-
-    def transform(self, staged: DataFrame) -> DataFrame:
-        return first_arrivals(self.events(staged))
+    def further_months(self, summary: DataFrame) -> set[str]:
+        """The months of the table that a batch's summary can change, besides its own."""
+        return set()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is a repeat, or its state would not be saved.
-        with temporarily_stored(self.summarise(batch)) as (summary, row_count):
-            self.table.create_if_absent(summary.schema)
-            if row_count and not has_stored(self.table, batch_id):
-                months = self.months_reached(summary)
-                united = self.unite(self.table.read(months=months).unionByName(summary))
-                self.table.publish(self.table.draft(united, months), batch_id=batch_id)
+        # Events are marked as seen last, so a batch that stopped midway finds the same ones new.
+        if has_stored(self.seen, batch_id):
+            return
+        self.seen.create_if_absent(batch.schema)
+        with Scratch() as scratch:
+            arrivals = scratch.store(batch.distinct(), months=F.collect_set(self.seen.month))
+            known_months = self.seen.months().intersection(arrivals.figures["months"])
+            news = arrivals.rows
+            if known_months:
+                news = scratch.store(news.subtract(self.seen.read(months=known_months))).rows
+            if not has_stored(self.table, batch_id):
+                self._count(news, batch_id, scratch)
+            self.seen.append(news, batch_id=batch_id)
+
+    def _count(self, news: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        summary = scratch.store(self.summarise(news), months=F.collect_set(self.table.month))
+        self.table.create_if_absent(summary.rows.schema)
+        if summary.count:
+            months = self.further_months(summary.rows).union(summary.figures["months"])
+            united = self.unite(self.table.read(months=months).unionByName(summary.rows))
+            self.table.publish(self.table.draft(united, months), batch_id=batch_id)

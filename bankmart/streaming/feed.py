@@ -1,42 +1,41 @@
 """Streaming jobs over the payment feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start, seconds
-from bankmart.operators.dedupe import keep_first
+from bankmart.plans.targets import TRX_SAMPLE
 from bankmart.plans.transforms import convert_feed
 from bankmart.risk.monitoring import has_repeated_logins
-from bankmart.schemas import FEED
+from bankmart.schemas import FEED, TIME
 from bankmart.sources.tables import Table
 from bankmart.streaming.events import EventSummary
-from bankmart.streaming.job import StreamingJob, merge_once
+from bankmart.streaming.ingest import Ingest
 
 
 def _timed_transactions(converted: DataFrame) -> DataFrame:
     return converted.select("transaction_id", "account_id", "transaction_date").dropna()
 
 
-class FeedUpsert(StreamingJob):
-    """One row per feed transaction: its first line in the newest file that has it."""
+class FeedUpsert(Ingest):
+    """``trx_sample``, with each transaction's first line in the newest file that has it."""
 
     name = "live_feed"
     sources = (FEED,)
-    month_column = "file_date"
+    target = TRX_SAMPLE
+    ranked_by = ("file_date", "line_no")
+    ranking = ("file_date DESC", "line_no")
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        keyed = lines.where(F.isnotnull(FEED.key))
-        return convert_feed(keyed).select(*FEED.content_columns, "file_date", "line_no")
+    def versions(self, staged: DataFrame) -> DataFrame:
+        return staged.where(F.isnotnull(FEED.key))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self.table, batch, FEED.key, self._newest_version, batch_id)
+    def convert(self, winners: DataFrame) -> DataFrame:
+        return convert_feed(winners.select(FEED.content_columns))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("line_no")
-
-    @staticmethod
-    def _newest_version(versions: DataFrame) -> DataFrame:
-        return keep_first(versions, FEED.key, ["file_date DESC", "line_no"])
+        """The stored rows, with the ``file_date`` of those that this job brought."""
+        files = self.arrived.read().groupBy(FEED.key).agg(F.max("file_date").alias("file_date"))
+        return super().result().join(files, FEED.key, "left")
 
 
 class FeedSessions(EventSummary):
@@ -50,10 +49,11 @@ class FeedSessions(EventSummary):
 
     name = "feed_sessions"
     sources = (FEED,)
+    event_time = "transaction_date"
     month_column = "session_end"
     gap_seconds = 1_800
 
-    def events(self, staged: DataFrame) -> DataFrame:
+    def transform(self, staged: DataFrame) -> DataFrame:
         return _timed_transactions(convert_feed(staged))
 
     def summarise(self, events: DataFrame) -> DataFrame:
@@ -65,11 +65,23 @@ class FeedSessions(EventSummary):
         )
         return fragments.drop("window")
 
-    def months_reached(self, summary: DataFrame) -> set[str]:
-        """A fragment can join any session that ends after it, or shortly before it."""
-        reach = F.min("session_start") - seconds(self.gap_seconds)
-        first_month = summary.agg(month_start(reach).cast("string")).first()[0]
-        return {month for month in self.table.months() if month >= first_month}
+    def further_months(self, summary: DataFrame) -> set[str]:
+        """Where the sessions end that overlap a month in which their account has a new fragment."""
+
+        def months_spanned(margin_seconds: int) -> Column:
+            first = month_start(F.col("session_start") - seconds(margin_seconds))
+            last = month_start(F.col("session_end") + seconds(margin_seconds))
+            months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+            return F.explode(months.cast("array<string>")).alias("month")
+
+        reached = summary.select("account_id", months_spanned(self.gap_seconds)).distinct()
+        day = F.col("month").cast("date")
+        first, last = reached.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+        # The files' statistics let the scan skip the sessions that begin later.
+        later = self.table.read(months={month for month in self.table.months() if month >= first})
+        limit = F.add_months(F.lit(last).cast("date"), 1).cast(TIME)
+        spans = later.where(F.col("session_start") < limit).select("*", months_spanned(0))
+        return self.table.months_of(spans.join(reached, ["account_id", "month"], "semi"))
 
     def unite(self, summaries: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("account_id").orderBy("session_start")
@@ -98,6 +110,7 @@ class LoginBursts(EventSummary):
 
     name = "login_bursts"
     sources = (FEED,)
+    event_time = "transaction_date"
     month_column = "window_start"
     least_events = 3
 
@@ -105,7 +118,7 @@ class LoginBursts(EventSummary):
     def alerts(self) -> Table:
         return Table(self.spark, f"{self.folder}/alerts/{self.name}", self.month_column)
 
-    def events(self, staged: DataFrame) -> DataFrame:
+    def transform(self, staged: DataFrame) -> DataFrame:
         return _timed_transactions(convert_feed(staged).where(has_repeated_logins()))
 
     def summarise(self, events: DataFrame) -> DataFrame:

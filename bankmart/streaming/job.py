@@ -5,8 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.operators.merge import Resolver, merge_into
-from bankmart.runtime import scratch_folder, session_setting, shuffle_partitions
+from bankmart.runtime import scratch_folder
 from bankmart.schemas import Extract
 from bankmart.sources.tables import Table
 from bankmart.streaming.inbox import replay
@@ -23,7 +22,6 @@ class StreamingJob(ABC):
     name: str
     sources: tuple[Extract, ...]
     month_column: str | None = None
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -47,8 +45,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}")
             .foreachBatch(self.store)
             .trigger(**trigger)
             .start()
@@ -58,11 +55,7 @@ class StreamingJob(ABC):
         """Stream the source's stored extracts through the job and return the result."""
         inbox = scratch_folder(self.spark, "inbox")
         streams = [replay(source.staged(e), f"{inbox}/{e.name}", e) for e in self.sources]
-        # Every state partition commits files in every batch, and Spark never coalesces them.
-        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
-            query = self.start(*streams)
-        query.awaitTermination()
+        self.start(*streams).awaitTermination()
         return self.result()
 
 
@@ -76,9 +69,3 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.create_if_absent(rows.schema)
     if not has_stored(table, batch_id):
         table.append(rows, batch_id=batch_id)
-
-
-def merge_once(table: Table, rows: DataFrame, key: str, resolve: Resolver, batch_id: int) -> None:
-    """Merge a batch's rows into a table. A repeated batch does not even rewrite a file."""
-    if not has_stored(table, batch_id):
-        merge_into(table, rows, [key], resolve, batch_id=batch_id)

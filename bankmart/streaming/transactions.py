@@ -1,71 +1,57 @@
 """Streaming jobs over transaction extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import hour_start
 from bankmart.functions.money import is_failed, is_successful, money_total
-from bankmart.operators.dedupe import keep_least
 from bankmart.operators.joins import lookup
+from bankmart.plans.targets import FACT_TRANSACTIONS
 from bankmart.plans.transforms import as_facts, quarantined_rows, sound_rows, typed_versions
 from bankmart.runtime import in_parallel
 from bankmart.schemas import TRANSACTIONS
 from bankmart.sources.tables import Table
 from bankmart.streaming.events import EventSummary
-from bankmart.streaming.job import StreamingJob, append_once, merge_once
-
+from bankmart.streaming.ingest import Ingest
+from bankmart.streaming.job import StreamingJob, append_once
 
-class FactIngest(StreamingJob):
-    """The fact table, equal at all times to a full load of everything that has arrived.
 
-    Versions of a transaction are compared by their staged text, so the table keeps the text of
-    the converted values in ``staged_text`` for when another version comes.
-    """
+class FactIngest(Ingest):
+    """``fact_transactions``, with the row that a full load of all that has arrived would keep."""
 
     name = "live_facts"
     sources = (TRANSACTIONS,)
-    month_column = "transaction_date"
+    target = FACT_TRANSACTIONS
+    ranked_by = tuple(name for name in TRANSACTIONS.columns if name != TRANSACTIONS.key)
+    ranking = tuple(f"{name} NULLS LAST" for name in ranked_by)
 
     @property
     def quarantine(self) -> Table:
-        return Table(self.spark, f"{self.folder}/quarantine/{self.name}")
+        return self.target.findings(self.spark, self.folder, "quarantine")
 
-    def transform(self, staged: DataFrame) -> DataFrame:
-        return staged
+    def versions(self, staged: DataFrame) -> DataFrame:
+        return sound_rows(staged, TRANSACTIONS)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        def set_aside() -> None:
-            append_once(self.quarantine, quarantined_rows(batch, TRANSACTIONS), batch_id)
-
-        def merge() -> None:
-            text = F.struct(*TRANSACTIONS.conversions)
-            versions = as_facts(sound_rows(batch, TRANSACTIONS).withColumn("staged_text", text))
-            merge_once(self.table, versions, TRANSACTIONS.key, self._least_version, batch_id)
-
-        in_parallel(self.spark, [set_aside, merge])
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("staged_text")
+    def convert(self, winners: DataFrame) -> DataFrame:
+        return as_facts(winners)
 
-    @staticmethod
-    def _least_version(versions: DataFrame) -> DataFrame:
-        staged_values = [
-            f"staged_text.{name}" if name in TRANSACTIONS.conversions else name
-            for name in TRANSACTIONS.columns
-        ]
-        return keep_least(versions, TRANSACTIONS.key, staged_values)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        unsound = quarantined_rows(batch, TRANSACTIONS)
+        set_aside = partial(append_once, self.quarantine, unsound, batch_id)
+        in_parallel(self.spark, [set_aside, partial(super().store, batch, batch_id)])
 
 
 class ChannelHourlyTotals(EventSummary):
-    """Events, failures and value per channel and hour. A resent row counts once.
-
-    There is only a row per hour and channel, so every batch simply stores all of them.
-    """
+    """Events, failures and value per channel and hour. A resent row counts once."""
 
     name = "channel_hourly_totals"
     sources = (TRANSACTIONS,)
+    event_time = "transaction_at"
+    month_column = "hour_start"
 
-    def events(self, staged: DataFrame) -> DataFrame:
+    def transform(self, staged: DataFrame) -> DataFrame:
         timed = typed_versions(staged, TRANSACTIONS).where(F.isnotnull("transaction_at"))
         return timed.select("transaction_id", "channel_id", "status", "transaction_at", "amount")
 
@@ -93,8 +79,8 @@ class ChannelHourlyTotals(EventSummary):
 class LatestBalances(StreamingJob):
     """Each account's current and lowest balance.
 
-    Both are extremes, which late and repeated rows cannot disturb. The stored table is therefore
-    all the state that the job needs.
+    Both are extremes, which late and repeated rows cannot disturb. So a batch only appends its own
+    extremes. They are combined on reading, and for good whenever the appends have piled up.
     """
 
     name = "latest_balances"
@@ -112,12 +98,20 @@ class LatestBalances(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.create_if_absent(batch.schema)
+        if self.table.current().fragmented_months:
+            self.table.replace(self._extremes(self.table.read().unionByName(batch)))
+        else:
+            self.table.append(self._extremes(batch))
+
+    def result(self) -> DataFrame:
+        return self._extremes(self.table.read())
+
+    @staticmethod
+    def _extremes(balances: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_transaction_at", "last_transaction_id", "current_balance"))
-        self.table.replace(
-            self.table.read()
-            .unionByName(batch)
-            .groupBy("account_id")
+        return (
+            balances.groupBy("account_id")
             .agg(latest.alias("latest"), F.min("lowest_balance").alias("lowest_balance"))
             .select("*", "latest.*")
-            .select(batch.columns)
+            .select(balances.columns)
         )

@@ -1,14 +1,18 @@
 """The typed tables behind a folder, which is what every report and analysis starts from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.clock import YEAR_END_CLOSE, Clock
+from bankmart.functions.spellings import DateForm, respell_dates
 from bankmart.plans import targets, transforms
 from bankmart.plans.targets import Target
+from bankmart.runtime import Scratch
 from bankmart.schemas import Extract
 from bankmart.sources.csv import VERBATIM, CsvFormat
-from bankmart.sources.extracts import holds_extract, read_extract
+from bankmart.sources.extracts import holds_extract, is_csv, read_extract
 
 
 class Warehouse:
@@ -24,16 +28,30 @@ class Warehouse:
         folder: str,
         clock: Clock = YEAR_END_CLOSE,
         csv_format: CsvFormat = VERBATIM,
+        date_forms: Sequence[DateForm] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.clock = clock
         self.csv_format = csv_format
+        self.date_forms = date_forms
 
-    def staged(self, extract: Extract) -> DataFrame:
-        """An extract as it was delivered."""
+    def delivered(self, extract: Extract) -> DataFrame:
+        """An extract as it was delivered, in CSV files or as a table."""
         return read_extract(self.spark, self.folder, extract, self.csv_format)
 
+    def staged(self, extract: Extract) -> DataFrame:
+        """An extract as the loads see it: with dates and times in ``date_forms`` rewritten."""
+        return respell_dates(self.delivered(extract), extract, self.date_forms)
+
+    def parsed(self, extract: Extract, scratch: Scratch) -> DataFrame:
+        """``staged`` for several passes: CSV files are parsed once, into a table in ``scratch``."""
+        staged = self.staged(extract)
+        return scratch.store(staged).rows if self.is_csv(extract) else staged
+
+    def is_csv(self, extract: Extract) -> bool:
+        return is_csv(self.spark, self.folder, extract)
+
     def is_staged(self, extract: Extract) -> bool:
         return holds_extract(self.spark, self.folder, extract)
 
@@ -101,6 +119,14 @@ class Warehouse:
         """The facts as far as ``status``: the amounts with their balances and outcome."""
         return self._facts_as_far_as("status")
 
+    @property
+    def fact_keys(self) -> DataFrame:
+        """Roughly the facts' foreign keys, for finding the hot ones without cleaning the facts."""
+        target = targets.FACT_TRANSACTIONS
+        if self.is_published(target):
+            return self.facts.select(*target.parents)
+        return transforms.as_facts(self.staged(target.extract)).select(*target.parents)
+
     @property
     def alerts(self) -> DataFrame:
         """``dim_frauds`` without its stamp and its surrogate key, which takes a sort to make."""

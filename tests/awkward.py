@@ -14,8 +14,8 @@ from bankmart.schemas import Extract, Field
 from tests.support import staged
 
 ROW_COUNTS = {
-    schemas.BRANCHES: 12,
-    schemas.CHANNELS: 8,
+    schemas.BRANCHES: 30,
+    schemas.CHANNELS: 20,
     schemas.DATES: 40,
     schemas.HOLIDAYS: 5,
     schemas.CUSTOMERS: 120,
@@ -32,20 +32,23 @@ _DAYS += ["2025-07-05", "2025-07-06", "2025-11-30", "2025-12-01", "2026-01-01",
 _MOMENTS = [datetime(2024, 3, 10, 1, 50), datetime(2024, 12, 31, 23, 30), datetime(2025, 12, 25)]
 _PAUSES = [0, 0, 120, 120, 240, 600, 900, 1_800, 3_600, 168 * 3_600]
 
+_ODD_AMOUNTS = ["-5", "-5", "-7", "0", "20", "900", "4E2", "9" * 15, "1.250,50"]
+_OTHER_TYPES = "KREDIT TARIK_TUNAI SETOR_TUNAI TRANSFER_IN TRANSFER_OUT PEMBAYARAN debit".split()
+
 _BY_TYPE = {
-    schemas.DATE: [*_DAYS * 3, "2023-02-30", ""],
-    schemas.MONEY: ["10", " 10.00 ", "10.004"] * 9 + ["-5", "0", "20", "900", "4E2", "9" * 15],
+    schemas.DATE: [*_DAYS * 3, "2023-02-30", "", "04/11/2023", " 31/12/2024"],
+    schemas.MONEY: ["10", " 10.00 ", "10.004"] * 12 + _ODD_AMOUNTS,
     schemas.SCORE: ["0.89996", "0.9", ".75", "0.74996", "-1", "9.99996", "high"],
     "smallint": ["1", "2", "3", "3.0", "3.5", "70000", ""],
     "int": ["30", "+45.", "9999999999"],
 }
 _BY_NAME = {
-    "branch_id": [1, 1, 2, 3, 4, -5],
-    "channel_id": [1, 1, 1, 1, 2, 3, 9],
+    "branch_id": [1, 1, 2, 3, 4, 6, 7, 8, -5],
+    "channel_id": [1, 1, 1, 1, 2, 3, 4, 5, 9],
     "customer_id": [1] * 15 + list(range(-2, 45)),
     "account_id": [1] * 40 + list(range(-2, 60)),
     "transaction_id": [*range(-20, 1_800), *[2**62] * 40],
-    "transaction_type": ["DEBIT"] * 5 + ["KREDIT", "TARIK_TUNAI", "debit"],
+    "transaction_type": ["DEBIT"] * 5 + _OTHER_TYPES,
     "branch_code": ["KCU-1", "KCP-KK", "kk"],
     "channel_code": ["MB", "ATM", "mb"],
     "channel_name": ["ATM", "Teller", "Call Center / IVR"],
@@ -68,7 +71,8 @@ _FEED_BY_NAME = {
 
 def _time(draw: random.Random) -> str:
     pause = timedelta(seconds=sum(draw.choices(_PAUSES, k=2)), microseconds=draw.choice([0, 0, 1]))
-    return draw.choice([(draw.choice(_MOMENTS) + pause).isoformat(draw.choice(" T"))] * 30 + [""])
+    sound = (draw.choice(_MOMENTS) + pause).isoformat(draw.choice(" T"))
+    return draw.choice([sound] * 80 + ["", "3/10/2024 02:30", "13/3/2024 02:30:05", "3/10/2024"])
 
 
 def _value(draw: random.Random, extract: Extract, field: Field):

@@ -6,12 +6,14 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import build_session
 from bankmart.definitions import self_contained, statements
-from bankmart.runtime import summary_frame
-from bankmart.schemas import Extract
+from bankmart.plans.transforms import fact_transactions
+from bankmart.runtime import shared_folder, summary_frame
+from bankmart.schemas import TRANSACTIONS, Extract
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -36,6 +38,8 @@ def local_session() -> SparkSession:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -50,6 +54,21 @@ def staged(spark: SparkSession, extract: Extract, rows: Iterable[Mapping]) -> Da
     return summary_frame(spark, rows, extract.schema).repartition(3)
 
 
+def facts(spark: SparkSession, columns: str, rows: Iterable[tuple], **defaults) -> DataFrame:
+    """Facts numbered from 1, from staged values of ``columns``: by default successes of account 1."""
+    usual = {"account_id": 1, "status": "SUCCESS", **defaults}
+    records = [
+        {"transaction_id": number, **usual, **dict(zip(columns.split(), row))}
+        for number, row in enumerate(rows, 1)
+    ]
+    return fact_transactions(staged(spark, TRANSACTIONS, records))
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the scratch tables that exist just now."""
+    return {path.name for path in Path(shared_folder(spark)).glob("step-*")}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_nulls_first)

@@ -1,6 +1,7 @@
 """Reading and staging CSV files. All file contents, damaged ones too, are made up for the tests."""
 
 import csv
+import gzip
 import random
 from datetime import date
 
@@ -8,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart import Warehouse, schemas
+from bankmart.functions.spellings import DateForm
 from bankmart.plans.staging import stage_csv, stage_feed
 from bankmart.plans.targets import TARGETS
 from bankmart.runtime import session_setting
 from bankmart.sources.csv import CsvFormat, HeaderError, read_csv, write_csv
 from bankmart.sources.extracts import read_extract
-from bankmart.sources.records import read_records
 from bankmart.sources.tables import Table
 from tests.support import data_dir, staged, tuples
 
@@ -59,12 +60,8 @@ def test_an_unknown_header_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file",
-    [
-        "channel_id,description\n1,a,b\n",
-        "channel_id,description\none,a\n",
-        "description,channel_id\n1,2\n",
-    ],
-    ids=["surplus field", "no number", "other column order"],
+    ["channel_id,description\n1,a,b\n", "channel_id,description\none,a\n"],
+    ids=["surplus field", "no number"],
 )
 def test_a_damaged_delivery_leaves_the_staging_table_as_it_was(spark, tmp_path, second_file):
     write(tmp_path / "in/a.csv", "channel_id,description\n1,fine\n")
@@ -106,23 +103,39 @@ def test_feed_staging_numbers_lines_and_sets_malformed_ones_aside(spark, tmp_pat
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr("bankmart.sources.csv.WORTH_SPLITTING_BYTES", 2_000)
+def tiny_splits(spark):
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 2_000):
         yield
 
 
-@pytest.mark.parametrize("last_text", ["one line", "two\nlines"])
-def test_a_large_file_is_split(spark, tmp_path, tiny_splits, last_text):
-    body = '1,"a ""b"", c"\n' * 2_000 + f'2,"{last_text}"\n'
-    path = write(tmp_path / "a.csv", f"channel_id,description\n{body}")
-    rows = read_csv(spark, path, schemas.CHANNELS).withColumn("task", F.spark_partition_id())
-    assert tuples(rows, "description") == [('a "b", c',)] * 2_000 + [(last_text,)]
-    assert len(set(tuples(rows.where("channel_id = 1"), "task"))) > 1
+def test_a_file_without_line_breaks_is_split(spark, tmp_path, tiny_splits):
+    path = write(tmp_path / "a.csv", "channel_id,description\r\n" + '1,"a ""b"", c"\r\n' * 2_000)
+    rows = read_csv(spark, path, schemas.CHANNELS, CsvFormat(line_breaks=False))
+    assert tuples(rows, "description") == [('a "b", c',)] * 2_000
+    assert len(set(tuples(rows.select(F.spark_partition_id())))) > 1
+
+
+@pytest.mark.parametrize("lines", [1, 2_000])
+def test_a_line_of_spaces_fares_alike_at_any_size(spark, tmp_path, tiny_splits, lines):
+    path = write(tmp_path / "a.csv", "channel_id,description\n" + "1,a\n" * lines + "  \n2,b\n")
+    splittable = read_csv(spark, path, schemas.CHANNELS, CsvFormat(line_breaks=False))
+    assert len(splittable.collect()) == lines + 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, path, schemas.CHANNELS).collect()
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_each_file_of_a_folder_has_its_own_header_and_line_end(spark, tmp_path, line_breaks):
+    write(tmp_path / "a.csv", "channel_id,description\n1,2\n")
+    write(tmp_path / "sub/b [1] 5%.csv", '"description",channel_id\r\n3,4\r\n')
+    write(tmp_path / "empty.csv", "")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"channel_id\n5"))
+    rows = read_csv(spark, str(tmp_path), schemas.CHANNELS, CsvFormat(line_breaks=line_breaks))
+    assert tuples(rows, "channel_id", "description") == [(1, "2"), (4, "3"), (5, None)]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_that_span_lines_and_splits_stay_whole(spark, tmp_path, tiny_splits, line_end):
+def test_line_ends_inside_quoted_fields_stay_as_they_are(spark, tmp_path, tiny_splits, line_end):
     draw = random.Random(0)
     pieces = ['"', ",", "\n", "\r\n", "\\", " ", "a", "é😀", "\n\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(1_500)]
@@ -133,14 +146,12 @@ def test_records_that_span_lines_and_splits_stay_whole(spark, tmp_path, tiny_spl
         with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
             writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
             writer.writerows([columns, *part])
-    assert read_records(spark, str(tmp_path)).count() == len(rows)
     assert tuples(read_csv(spark, str(tmp_path), schemas.CHANNELS), *columns) == rows
 
 
 def test_stray_quotes_do_not_glue_lines_together(spark, tmp_path, tiny_splits):
     body = '1,5" screen\n' + "2,plain\n" * 500 + '3,7" screen\n4,"two\nlines"\n'
     path = write(tmp_path / "a.csv", f"channel_id,description\n{body}")
-    assert read_records(spark, path) is None
     assert tuples(read_csv(spark, path, schemas.CHANNELS), "channel_id", "description") == [
         (1, '5" screen'),
         *[(2, "plain")] * 500,
@@ -149,13 +160,13 @@ def test_stray_quotes_do_not_glue_lines_together(spark, tmp_path, tiny_splits):
     ]
 
 
-def test_a_surplus_field_fails_a_split_file_with_line_breaks(spark, tmp_path, tiny_splits):
+def test_a_surplus_field_fails_a_large_file_with_line_breaks(spark, tmp_path, tiny_splits):
     path = write(tmp_path / "a.csv", "channel_id,description\n" + '1,"a\nb"\n' * 500 + "2,a,b\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_csv(spark, path, schemas.CHANNELS).collect()
 
 
-def test_a_split_feed_with_line_breaks_keeps_its_order(spark, tmp_path, tiny_splits):
+def test_a_large_feed_with_line_breaks_keeps_its_order(spark, tmp_path, tiny_splits):
     places = [f"{number}\nx" if number % 3 else str(number) for number in range(1, 1_501)]
     body = "".join(f'T1,"{place}",\n' for place in places) + 'T2,"a\nb",,x\n'
     path = write(tmp_path / "in/2025-01-01.csv", f"TransactionID,Location,IP Address\n{body}")
@@ -167,11 +178,14 @@ def test_a_split_feed_with_line_breaks_keeps_its_order(spark, tmp_path, tiny_spl
     assert tuples(malformed) == [(1_501, date(2025, 1, 1), 'T2,"a\nb",,x')]
 
 
-def test_a_senders_dates_and_times_are_staged_in_iso_form(spark, tmp_path):
+@pytest.mark.parametrize("as_parquet", [False, True])
+def test_a_senders_dates_and_times_are_staged_in_iso_form(spark, tmp_path, as_parquet):
     body = "1,31/12/2024,3/10/2024 2:30\n2,2024-1-2,2024-01-02 03:04:05\n3,30/02/2024,soon\n4,,\n"
     path = write(tmp_path / "a.csv", f"transaction_id,transaction_date,transaction_at\n{body}")
-    csv_format = CsvFormat(date_pattern="dd/MM/yyyy", time_pattern="M/d/yyyy H:mm")
-    rows = read_csv(spark, path, schemas.TRANSACTIONS, csv_format)
+    if as_parquet:
+        read_csv(spark, path, schemas.TRANSACTIONS).write.parquet(path := f"{tmp_path}/a.parquet")
+    forms = [DateForm("sender", "dd/MM/yyyy", "M/d/yyyy H:mm")]
+    rows = Warehouse(spark, path, date_forms=forms).staged(schemas.TRANSACTIONS)
     assert tuples(rows, "transaction_id", "transaction_date", "transaction_at") == [
         (1, "2024-12-31", "2024-03-10 02:30:00"),
         (2, "2024-1-2", "2024-01-02 03:04:05"),
@@ -183,7 +197,7 @@ def test_a_senders_dates_and_times_are_staged_in_iso_form(spark, tmp_path):
 def test_feed_keeps_file_order_when_spark_splits_the_file(spark, tmp_path, tiny_splits):
     body = "".join(f"T{number % 7},{number}\n" for number in range(1, 3_001))
     path = write(tmp_path / "feed.csv", f"TransactionID,Location\n{body}")
-    lines = read_extract(spark, path, schemas.FEED)
+    lines = read_extract(spark, path, schemas.FEED, CsvFormat(line_breaks=False))
     assert tuples(lines, "line_no", "location") == [(n, str(n)) for n in range(1, 3_001)]
 
 

@@ -2,8 +2,12 @@
 
 import pytest
 
+from bankmart import Warehouse
 from bankmart.catalog import named_queries
+from bankmart.clock import YEAR_END_CLOSE
 from bankmart.definitions import definition
+from bankmart.plans.targets import DIM_FRAUDS, TARGETS
+from bankmart.plans.transforms import fraud_alerts
 from tests.support import assert_equals_sql, statement_name
 
 DEFINED = [name for name in named_queries() if statement_name(name)]
@@ -17,3 +21,13 @@ def test_query_equals_its_definition(spark, extracts, capsys, name):
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("target", TARGETS.values(), ids=TARGETS)
+def test_a_table_is_cleaned_in_the_jvm_with_one_shuffle(spark, extracts, capsys, target):
+    staged = Warehouse(spark, extracts).staged(target.extract)
+    # Numbering the alerts sorts them behind a checkpoint, which would hide their plan.
+    (fraud_alerts(staged) if target is DIM_FRAUDS else target.build(staged, YEAR_END_CLOSE)).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and plan.count("Exchange") == 1
+    assert not [word for word in (*FORBIDDEN_OPERATORS, "SinglePartition") if word in plan]

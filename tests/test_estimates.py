@@ -54,11 +54,17 @@ def test_amount_quantiles_occur_and_have_nearly_the_right_rank(spark, sample):
             assert up_to >= (fraction - 0.002) * count - 1
 
 
-def test_amount_quantiles_keep_the_cents_of_a_huge_amount(spark):
-    huge = Decimal("9999999999999999.99")
+def test_one_sketch_serves_huge_and_small_amounts_to_the_cent(spark, capsys):
+    huge, cent = Decimal("9999999999999999.99"), Decimal("0.01")
     schema = "channel_id bigint, transaction_date date, amount decimal(18,2)"
-    result = sketches.amount_quantiles(frame(spark, schema, [(None, "2025-01-05", huge)]))
-    assert tuples(result, "transaction_volume", *sketches.QUANTILES) == [(1, huge, huge, huge)]
+    amounts = [(None, huge), (None, huge - cent), (None, -huge), (1, cent)]
+    result = sketches.amount_quantiles(frame(spark, schema, [(c, "2025-01-05", a) for c, a in amounts]))
+    assert tuples(result, "transaction_volume", *sketches.QUANTILES) == [
+        (1, cent, cent, cent),
+        (3, huge - cent, huge, huge),
+    ]
+    result.explain()
+    assert "partial_kll_sketch_agg_bigint" in capsys.readouterr().out
 
 
 def test_heavy_hitters_stand_out_among_more_values_than_the_sketch_holds(spark):

@@ -1,15 +1,17 @@
 """The graph and similarity operators against brute force, with chunks small enough to matter."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bankmart.operators import diffusion, similarity
-from bankmart.operators.graph import connected_components, nearest_sources
-from tests.support import frame, tuples
+from bankmart.operators.graph import connected_components, in_chunks, nearest_sources
+from bankmart.runtime import store
+from tests.support import frame, scratch_tables, tuples
 
 TIES = "member string, link string"
 
@@ -46,7 +48,9 @@ def test_components_follow_a_long_chain(spark):
     assert set(map(frozenset, groups.values())) == {group for group in expected if len(group) > 1}
 
 
-def test_nearest_source_is_the_least_of_the_closest(spark):
+def test_nearest_source_is_the_least_of_the_closest(spark, monkeypatch):
+    monkeypatch.setattr("bankmart.operators.graph.PASSES_BEFORE_FOLDING", 3)
+    tables_before = scratch_tables(spark)
     ties, chain = network(chain_length=9)
     sources = [chain[0], chain[-1], "k9", "k10", "s1", "s2", "not in any tie"]
     expected = {}
@@ -56,6 +60,7 @@ def test_nearest_source_is_the_least_of_the_closest(spark):
     starts = frame(spark, "member string", [(source,) for source in sources])
     routes = nearest_sources(frame(spark, TIES, ties), starts, chunk_rows=7)
     assert tuples(routes) == sorted((member, *route) for member, route in expected.items())
+    assert len(scratch_tables(spark) - tables_before) <= 2
 
 
 def test_diffusion_solves_the_linear_system(spark, monkeypatch):
@@ -71,12 +76,14 @@ def test_diffusion_solves_the_linear_system(spark, monkeypatch):
     spread = (weights / weights.sum(1, keepdims=True)) @ (weights / weights.sum(0)).T
     exact = np.linalg.solve(np.eye(len(members)) - spread / 2, np.array(own) / 2)
 
+    tables_before = scratch_tables(spark)
     settled = diffusion.diffuse(
         frame(spark, f"{TIES}, weight bigint", ties),
         frame(spark, "member string, own double", zip(members, own)),
     )
     scores = dict(zip(members, own)) | dict(settled.collect())
     assert list(scores.values()) == pytest.approx(list(exact), abs=1e-10)
+    assert len(scratch_tables(spark) - tables_before) == 1
 
 
 def edit_distance(one, other):
@@ -94,6 +101,7 @@ def edit_distance(one, other):
 )
 def test_near_duplicates_finds_every_pair(spark, monkeypatch, max_distance, crowding):
     monkeypatch.setattr(similarity, "CROWDED_PAIRS_PER_DELETION", crowding)
+    monkeypatch.setattr(similarity, "BUCKET_ROWS", 3)
     draw, letters = random.Random(5), "abé 😀"
     texts = []
     for length in (1, 2, 3, 5, 9, 14, 40):
@@ -118,3 +126,21 @@ def test_numbered_placeholders_in_one_block_are_not_all_paired(spark):
     text = "concat('walk-in customer ', left(md5(string(id)), 8)) AS text"
     placeholders = spark.range(2_000).selectExpr("id", "1 AS block", text)
     assert similarity._candidates(placeholders, 2).count() < 20_000
+
+
+def test_the_pairs_of_one_repeated_name_spread_over_all_tasks(spark, without_broadcasts):
+    namesakes = spark.range(3_000).selectExpr("id", "1 AS block", "'walk-in' AS text")
+    pairs = similarity.near_duplicates(namesakes, 2)
+    by_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_task.values()) == 3_000 * 2_999 // 2
+    assert max(by_task.values()) < 0.4 * sum(by_task.values())
+
+
+def test_the_edges_of_one_hub_spread_over_several_tasks(spark, without_broadcasts):
+    with store(spark.range(1, 2_001).selectExpr("0L AS left", "id AS right")) as edges:
+        by_task = Counter(in_chunks(edges, 500).select(F.spark_partition_id()).collect())
+    assert len(by_task) == 4 and max(by_task.values()) < 700
+
+    ties = spark.range(2_000).selectExpr("string(id) AS member", "'kiosk' AS link")
+    components = Counter(row.component for row in connected_components(ties, 100).collect())
+    assert list(components.values()) == [2_000]

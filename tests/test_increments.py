@@ -9,7 +9,7 @@ from bankmart import Clock, Warehouse, schemas
 from bankmart.plans import feed, history
 from bankmart.plans.export import FeedExport
 from bankmart.plans.increments import merge_facts
-from bankmart.plans.targets import TRX_SAMPLE
+from bankmart.plans.targets import FACT_TRANSACTIONS, TRX_SAMPLE
 from bankmart.plans.transforms import dim_customers
 from bankmart.sources.database import Database, MissingSettingsError, embedded_database
 from bankmart.sources.tables import Table
@@ -72,6 +72,14 @@ def test_fact_increment_moves_a_correction_to_its_new_month(spark, folder):
     assert tuples(repeated) == [(FEBRUARY, 1, 1, 1, 1, 6)]
 
 
+def test_an_increment_adds_to_the_quarantine_only_once(spark, folder):
+    for number in (1, 2, 2):
+        unsound = [{"transaction_id": number, "amount": "N/A"}] * 2
+        merge_facts(staged(spark, schemas.TRANSACTIONS, unsound), folder, FIRST_RUN)
+    quarantine = FACT_TRANSACTIONS.findings(spark, folder, "quarantine").read()
+    assert tuples(quarantine, "transaction_id") == [(1,), (1,), (2,), (2,)]
+
+
 def test_history_closes_reopens_and_ignores_a_repeated_extract(spark, folder):
     def apply(day, segments):
         rows = [{"customer_id": key, "segment": segment} for key, segment in segments.items()]

@@ -7,9 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from bankmart.catalog import named_queries
+from bankmart.definitions import definition
+from bankmart.operators import joins
+from bankmart.operators.bloom import possible_matches
 from bankmart.operators.joins import lookup
 from bankmart.operators.selection import exact_percentiles, sample_strata
-from tests.support import frame, tuples
+from tests.support import assert_equals_sql, frame, tuples
 
 
 def skewed_rows(spark):
@@ -81,3 +85,50 @@ def test_a_dimension_that_only_looks_small_on_disk_is_not_broadcast(spark, folde
     assert joined.where("length(note) = 5000").count() == 10
     joined.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_lookup_computes_neither_side_twice(spark, without_broadcasts):
+    def counted(rows):
+        total = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), total
+
+    (rows, rows_seen), (names, names_seen) = counted(skewed_rows(spark)), counted(dimension(spark))
+    assert len(lookup(rows, {"key": names}, keys_like=skewed_rows(spark)).collect()) == 30_000
+    assert (rows_seen.value, names_seen.value) == (30_000, 400)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attribute_transactions",
+        "account_rule_violations",
+        "publish_transactions_wide",
+        "segment_amount_percentiles",
+    ],
+)
+def test_hot_keys_are_found_without_cleaning_the_facts(
+    spark, extracts, without_broadcasts, monkeypatch, capsys, name
+):
+    find_hot_keys = joins._hot_keys
+
+    def explained(rows, columns):
+        rows.explain()
+        return find_hot_keys(rows, columns)
+
+    monkeypatch.setattr(joins, "_hot_keys", explained)
+    assert_equals_sql(named_queries()[name](spark, extracts), extracts, definition(name))
+    sampled = capsys.readouterr().out
+    assert "FileScan" in sampled and "Exchange" not in sampled
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    keys = spark.range(0, 100_000, 10).selectExpr("nullif(id, 0) AS key")
+    rows = spark.range(100_000).selectExpr("id", "nullif(id, 0) AS key")
+    kept = {row.id for row in possible_matches(rows, keys, "key").collect()}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 10_100

@@ -19,7 +19,8 @@ from bankmart.plans.targets import (
     FACT_TRANSACTIONS,
     STAR,
 )
-from tests.support import staged, tuples
+from bankmart.sources.csv import write_csv
+from tests.support import scratch_tables, staged, tuples
 
 BANK = {
     schemas.BRANCHES: [
@@ -146,6 +147,27 @@ def test_refresh_cascades_rejections_and_retries_a_failed_load_once(spark, sourc
     assert spark.table("fact_transactions").drop("stored_month").dtypes == source.facts.dtypes
 
 
+def test_a_refresh_from_csv_parses_each_line_once_and_frees_its_scratch(spark, source, tmp_path):
+    for target in STAR:
+        write_csv(source.staged(target.extract), f"{tmp_path}/in/{target.extract.name}.csv")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    class CountingSource(Warehouse):
+        def delivered(self, extract):
+            return super().delivered(extract).mapInArrow(count, extract.schema)
+
+    tables_before = scratch_tables(spark)
+    Refresh(CountingSource(spark, f"{tmp_path}/in"), f"{tmp_path}/out").run()
+    assert parsed.value == sum(len(BANK[target.extract]) for target in STAR)
+    assert scratch_tables(spark) == tables_before
+    assert tuples(Warehouse(spark, f"{tmp_path}/out").facts, "transaction_id") == [(1,), (2,)]
+
+
 def test_refresh_loads_no_children_of_a_table_that_fails_twice(spark, source, folder):
     refresh = Refresh(UnreliableSource(source, failures=2), folder)
     with pytest.raises(OSError, match="share unavailable"):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart import Warehouse, schemas
-from bankmart.models import anomalies, churn, forecast, fraud, queries
+from bankmart.models import anomalies, churn, forecast, fraud, products, queries
 from bankmart.plans.transforms import churn_clean, trx_clean
 from bankmart.sources.tables import Table
 from tests.support import data_dir, sql_rows, staged, tuples
@@ -139,6 +139,38 @@ def test_forecast_does_not_depend_on_the_days_that_it_forecasts(spark):
     assert predictions(warehouse.facts) == pytest.approx(predictions(past))
 
 
+def test_facts_of_many_years_ago_shape_the_forecast(spark):
+    day = F.expr("date_add(DATE '2019-01-01', int(id))")
+    facts = (
+        spark.range(365)
+        .select(F.lit(1).alias("branch_id"), day.alias("transaction_date"))
+        .selectExpr("*", "explode(sequence(1, if(weekday(transaction_date) = 0, 50, 10)))")
+    )
+    branches = spark.range(1, 2).toDF("branch_id")
+    for row in forecast.branch_volumes(facts, branches, date(2025, 12, 4)).collect():
+        usual = 50 if row.forecast_date.weekday() == 0 else 10
+        assert row.forecast_volume == pytest.approx(usual, rel=0.15)
+
+
+def test_suggestions_from_a_large_catalogue_follow_traits_and_then_popularity(spark):
+    # Everybody has a product of their own. The two segments also have a favourite each.
+    everybody = spark.range(20_000).toDF("customer_id")
+    customers = everybody.selectExpr(
+        "*", "if(customer_id < 5000, 'VIP', 'MASS') AS segment", "40 AS age", "'Low' AS salary_segment"
+    )
+    own = everybody.selectExpr("*", "format_string('own %05d', customer_id) AS product_name")
+    favourites = customers.where("customer_id % 5000 > 0").selectExpr("customer_id", "segment")
+    suggested = products.suggestions(own.union(favourites), customers)
+    assert tuples(suggested.where("customer_id IN (0, 1)")) == [
+        (0, 1, "VIP"),
+        (0, 2, "MASS"),
+        (0, 3, "own 00001"),
+        (1, 1, "MASS"),
+        (1, 2, "own 00000"),
+        (1, 3, "own 00002"),
+    ]
+
+
 def test_suggestions_beat_the_most_popular_products(spark, sample):
     holdings = sql_rows(
         sample.folder,

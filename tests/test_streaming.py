@@ -5,9 +5,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bankmart import Warehouse
+from bankmart.clock import YEAR_END_CLOSE
 from bankmart.definitions import definition
+from bankmart.plans.loads import load_table
 from bankmart.plans.transforms import quarantined_rows
-from bankmart.schemas import FEED, TRANSACTIONS
+from bankmart.schemas import FEED, FRAUDS, TRANSACTIONS
 from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
 from bankmart.streaming.inbox import watch
@@ -25,6 +27,28 @@ DEFINITIONS = {
 }
 
 
+def deliver(job, *events):
+    """Run a job over made-up rows of its sources, one for each pair of an id and a time."""
+    usual = {"account_id": 1, "status": "SUCCESS", "balance_after": "5", "login_attempts": "3"}
+    streams = []
+    for extract in job.sources:
+        rows = [
+            {
+                **usual,
+                **dict.fromkeys(["transaction_at", "flagged_at"], time),
+                "transaction_id": number,
+                "line_no": number,
+                "transaction_date": time if extract == FEED else time[:10],
+                "is_fraud": "True",
+            }
+            for number, time in events
+        ]
+        inbox = f"{job.folder}/inbox/{extract.name}"
+        staged(job.spark, extract, rows).write.parquet(inbox, mode="append")
+        streams.append(watch(job.spark, inbox, extract))
+    job.start(*streams).awaitTermination()
+
+
 @pytest.mark.parametrize("job_type", DEFINITIONS)
 def test_job_resumes_after_a_crash_without_losing_or_doubling(spark, extracts, folder, job_type):
     source = Warehouse(spark, extracts)
@@ -71,3 +95,44 @@ def test_copies_never_make_a_burst_but_a_late_event_completes_one(spark, folder)
     assert counts_after("T1", "T2") == []
     assert counts_after("T1", "T3") == [(3,)] * 4
     assert job.alerts.months() == {"2025-01-01", "2025-02-01"}
+
+
+@pytest.mark.parametrize("job_type", DEFINITIONS)
+def test_the_first_and_last_years_pass_and_a_later_row_rewrites_neither(spark, folder, job_type):
+    job = job_type(spark, folder)
+    deliver(job, *enumerate(["0001-01-01 00:00:00", "9999-12-31 23:59:59"] * 3))
+    rows = {ChannelHourlyTotals: 2, LatestBalances: 1, FeedSessions: 2, LoginBursts: 8}
+    assert job.result().count() == rows.get(job_type, 6)
+    before = job.table.current()
+    deliver(job, (6, "2025-01-05 10:00:00"))
+    assert set(before.folders) < set(job.table.current().folders)
+
+
+def test_a_late_event_joins_a_session_that_ends_in_the_next_month(spark, folder):
+    job = FeedSessions(spark, folder)
+    times = ["2025-01-31 23:10:00", "2025-01-31 23:40:00", "2025-02-01 00:10:00"]
+    deliver(job, *enumerate(times))
+    deliver(job, (3, "2025-01-31 22:40:00"))
+    assert tuples(job.result(), "event_count") == [(4,)]
+
+
+@pytest.mark.parametrize("job_type", [FactIngest, FeedUpsert])
+def test_the_warehouse_shows_streamed_rows_beside_loaded_ones(spark, folder, job_type):
+    target = job_type.target
+    loaded = staged(spark, target.extract, [{"transaction_id": 1}, {"transaction_id": 2}])
+    load_table(target, loaded, folder, YEAR_END_CLOSE)
+    deliver(job_type(spark, folder), (2, "2025-01-05 10:00:00"), (3, "2025-01-05 10:00:00"))
+    Warehouse(spark, folder).register_views()
+    seen = spark.sql(f"SELECT int(transaction_id), int(account_id) FROM {target.name}")
+    assert tuples(seen) == [(1, None), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize("job_type", [FactIngest, FeedSessions])
+def test_a_batch_that_stops_between_its_two_tables_counts_once(spark, folder, job_type, monkeypatch):
+    job = job_type(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.arrived if job_type is FactIngest else job.seen, "append", None)
+        deliver(job, (1, "2025-01-05 10:00:00"))
+    first = tuples(job.result())
+    deliver(job, (1, "2025-01-05 10:00:00"))
+    assert len(first) == 1 and tuples(job.result()) == first

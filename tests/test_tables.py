@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.integrity import IntegrityError, require_primary_key
 from bankmart.operators.merge import merge_into, replaced_rows
-from bankmart.runtime import scratch_folder, shared_folder, temporarily_stored
+from bankmart.runtime import scratch_folder, shared_folder, store
 from bankmart.sources.files import Location
 from bankmart.sources.tables import UNDATED, Table
 from tests.support import frame, tuples
@@ -104,9 +104,18 @@ def test_a_long_run_of_appends_keeps_few_folders(spark, folder, monkeypatch):
 
 
 def test_temporary_rows_are_gone_after_their_block(spark):
-    with temporarily_stored(frame(spark, SCHEMA, ROWS)) as (stored, count):
-        assert (tuples(stored), count) == (ROWS, 3)
-    assert not any(Location(spark, file).exists() for file in stored.inputFiles())
+    with store(frame(spark, SCHEMA, ROWS), last=F.max("value")) as stored:
+        assert (tuples(stored.rows), stored.count, stored.figures["last"]) == (ROWS, 3, "c")
+        with pytest.raises(ValueError, match="does not lie in"):
+            stored.folder.discard_part(f"{stored.folder.path}/../elsewhere")
+    assert not any(Location(spark, file).exists() for file in stored.rows.inputFiles())
+
+
+def test_a_rewritten_month_of_a_live_write_is_listed_as_unused(spark, table):
+    [january_file] = table.read(months={"2025-01-01"}).inputFiles()
+    merge_into(table, frame(spark, SCHEMA, [(1, JANUARY, "x")]), ["id"])
+    [superseded] = table.unused_folders()
+    assert superseded.endswith("stored_month=2025-01-01") and superseded in january_file
 
 
 def test_merge_that_would_repeat_a_key_is_not_published(spark, table):

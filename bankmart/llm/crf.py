@@ -5,17 +5,15 @@ neighbours that are both inside. With two tags, any other transition weight can
 these. Many sequences are handled at once, laid end to end between ``bounds``.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from bankmart.llm.fitting import minimize
+
 _SETTLED = 1e-10
 _GREATEST_SCORE = 50.0
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-
 
 class Chain:
     """The forward and backward odds that each token is inside, and what follows from them."""
@@ -98,35 +96,5 @@ def fit(
         loss = chain.log_partition() - scores[tags].sum() - bond * bonds
         return loss + penalty / 2 * point @ point, gradient + penalty * point
 
-    best = _minimize(objective, np.zeros(size + 2), steps)
+    best = minimize(objective, np.zeros(size + 2), steps)
     return Weights(best[:-2], float(best[-2] + prior), float(best[-1]))
-
-
-def _minimize(objective: Objective, point: np.ndarray, steps: int, memory: int = 6) -> np.ndarray:
-    """Limited-memory BFGS with backtracking."""
-    loss, gradient = objective(point)
-    history: deque = deque(maxlen=memory)
-    for _ in range(steps):
-        move = -_inverse_curvature(history, gradient)
-        while (trial := objective(point + move))[0] > loss + 1e-4 * gradient @ move + 1e-9:
-            move /= 2
-        change = trial[1] - gradient
-        point, (loss, gradient) = point + move, trial
-        if move @ change <= 1e-9:
-            break
-        history.append((move, change, move @ change))
-    return point
-
-
-def _inverse_curvature(history: deque, gradient: np.ndarray) -> np.ndarray:
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
-    direction, shares = gradient.copy(), []
-    for move, change, curvature in reversed(history):
-        shares.append(move @ direction / curvature)
-        direction -= shares[-1] * change
-    _, change, curvature = history[-1]
-    direction *= curvature / (change @ change)
-    for move, change, curvature in history:
-        direction += (shares.pop() - change @ direction / curvature) * move
-    return direction

@@ -2,38 +2,41 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 from bankmart.llm import crf
+from bankmart.llm.fitting import logistic_regression, sigmoid
 from bankmart.llm.tasks import boundaries
 
 WORD = re.compile(r"\w+")
 # A word belongs to a span from this probability on.
 SPAN_PROBABILITY = 0.5
-# A document's score rests on this many of its likeliest words, so length alone cannot raise it.
-DECIDING_WORDS = 3
-# A stem or word can be a cue if at least this share of the documents that have it is positive.
-CUE_PRECISION = 0.85
+# A document is judged by its worst passage of this many words, so length neither adds nor dilutes.
+PASSAGE_WORDS = 200
+# A stem or word can be a cue if it is this many times as frequent in positive texts as in others.
+CUE_LIFT = 12
 
-_PENALTY = 0.02
+_SHORTEST_PASSAGE = 25
+_PENALTY = 0.1
 _FIT_STEPS = 40
 _NEGLIGIBLE_WEIGHT = 1e-3
 _REMEMBERED_WORDS = 2**18
 _SKETCH_SIZE = 8
-# The first features of a word, which are the word and its long stems, may serve as cues.
-_CUE_SLOTS = 3
+_STEM_CHARS = (7, 6, 5, 4)
+_ENDING_CHARS = 5
 
 Span = tuple[int, int]
 
 
 def features_of(word: str) -> tuple[str, ...]:
-    """The word and its beginnings and endings, which carry over to forms that were never seen."""
-    marked = f"^{word.lower()}$"
-    return marked, "5" + marked[:6], "4" + marked[:5], "3" + marked[:4], "-" + marked[-4:]
+    """The word, its stems and last its ending, which carry over to forms that were never seen."""
+    word = word.lower()
+    stems = [f"{chars}:{word[:chars]}" for chars in _STEM_CHARS]
+    return word, *stems, f"-{word[-_ENDING_CHARS:]}"
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,15 @@ class Example:
 
 @dataclass(frozen=True)
 class TaggerModel:
-    """The weights of a conditional random field; see ``crf``. They are plain data, fit for JSON."""
+    """The weights of a conditional random field (see ``crf``) as plain data, fit for JSON.
+
+    ``verdict`` weighs a text's ``_evidence`` into the log odds that the text is positive.
+    """
 
     weights: Mapping[str, float]
     bias: float
     bond: float
+    verdict: Sequence[float] = (-30.0, 0.0, 0.0)
 
 
 class Tagger:
@@ -62,19 +69,31 @@ class Tagger:
             return model.bias + sum(filter(None, map(model.weights.get, features_of(word))))
 
         self._score = lru_cache(_REMEMBERED_WORDS)(score)
-        self._bond = model.bond
+        self._model = model
 
-    def tag(self, texts: Sequence[str]) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
-        """Each text's score, and its spans with the greatest probability of a word in each."""
+    def marginals(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """For each text, the probability that each of its words is inside a span."""
         words = [WORD.findall(text) for text in texts]
         bounds = boundaries([len(each) for each in words])
         scores = np.fromiter(map(self._score, chain.from_iterable(words)), float, bounds[-1])
-        marginals = np.split(crf.Chain(scores, self._bond, bounds).marginals(), bounds[1:-1])
-        return list(map(_document_score, marginals)), list(map(_spans, texts, marginals))
+        return np.split(crf.Chain(scores, self._model.bond, bounds).marginals(), bounds[1:-1])
 
+    def tag(self, texts: Sequence[str]) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
+        """Each text's score, and its spans with the greatest probability of a word in each."""
+        marginals = self.marginals(texts)
+        return list(map(self._judge, marginals)), list(map(_spans, texts, marginals))
+
+    def _judge(self, marginals: np.ndarray) -> float:
+        if not marginals.size:
+            return 0.0
+        return float(sigmoid(_evidence(marginals) @ self._model.verdict))
 
-def _document_score(marginals: np.ndarray) -> float:
-    return float(1 - np.prod(1 - np.sort(marginals)[-DECIDING_WORDS:]))
+
+def _evidence(marginals: np.ndarray) -> np.ndarray:
+    """A constant, and the expected number and density of tagged words in a text's worst passage."""
+    width, sums = min(PASSAGE_WORDS, len(marginals)), np.append(0, marginals.cumsum())
+    tagged = (sums[width:] - sums[: len(sums) - width]).max()
+    return np.append(1, np.log1p([tagged, tagged * PASSAGE_WORDS / max(width, _SHORTEST_PASSAGE)]))
 
 
 def _spans(text: str, marginals: np.ndarray) -> list[tuple[int, int, float]]:
@@ -90,7 +109,8 @@ def train(examples: Sequence[Example]) -> TaggerModel:
     """Fit a tagger. With nothing to learn from, it tags nothing.
 
     Words are labelled by the spans of their example. In a positive example without spans, the
-    words that hold a cue are labelled instead; see ``_cues``.
+    words that hold a cue are labelled instead; see ``_cues``. A logistic regression then learns
+    how much tagging makes a whole text positive.
     """
     vocabulary: dict[str, int] = {}
     documents = [_numbered(WORD.findall(each.text), vocabulary) for each in examples]
@@ -103,7 +123,7 @@ def train(examples: Sequence[Example]) -> TaggerModel:
 
     word_features = np.array(features)
     originals = _originals(documents)
-    stems = [word_features[documents[at], :_CUE_SLOTS].ravel() for at in originals]
+    stems = [word_features[np.unique(documents[at]), :-1].ravel() for at in originals]
     has_cue = _cues(stems, is_positive[originals], len(names))[word_features].any(axis=1)
     tags = np.concatenate(
         [_tags(example, has_cue[tokens]) for example, tokens in zip(examples, documents)]
@@ -114,7 +134,10 @@ def train(examples: Sequence[Example]) -> TaggerModel:
     fitted = crf.fit(word_features, np.concatenate(documents), tags, bounds, _PENALTY, _FIT_STEPS)
     weights = zip(names, fitted.features.tolist())
     kept = {name: weight for name, weight in weights if abs(weight) > _NEGLIGIBLE_WEIGHT}
-    return TaggerModel(kept, fitted.bias, fitted.bond)
+    model = TaggerModel(kept, fitted.bias, fitted.bond)
+    evidence = map(_evidence, Tagger(model).marginals([each.text for each in examples]))
+    verdict = logistic_regression(np.array(list(evidence)), is_positive, _PENALTY, _FIT_STEPS)
+    return replace(model, verdict=verdict.tolist())
 
 
 def _numbered(items: Sequence[str], numbers: dict[str, int]) -> np.ndarray:
@@ -147,11 +170,12 @@ def _originals(documents: Sequence[np.ndarray]) -> list[int]:
 
 
 def _cues(documents: Sequence[np.ndarray], is_positive: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` features explain why documents, given by their features, are positive.
+    """Which of ``size`` features explain why documents are positive.
 
-    First come the precise features that are too frequent in positive documents for chance, given
-    how many features there are. Then, while positive documents are left without a cue, the feature
-    is added that most of them and no negative document have.
+    A document is given by the features of each of its distinct words. First come the features that
+    are far more frequent in positive documents, and in several of them, than chance allows among so
+    many features. Then, while positive documents are left without a cue, the feature is added that
+    most of them and no negative document have.
     """
 
     def counts(lists: Sequence[np.ndarray]) -> np.ndarray:
@@ -159,11 +183,15 @@ def _cues(documents: Sequence[np.ndarray], is_positive: np.ndarray, size: int) -
 
     distinct = [np.unique(features) for features in documents]
     positives = np.flatnonzero(is_positive)
-    hits, total = counts([distinct[at] for at in positives]), counts(distinct)
+    hits, total = counts([documents[at] for at in positives]), counts(documents)
     chance = (hits.sum() + 1) / (total.sum() + 2)
     precision = (hits / total.clip(1)).clip(1e-9, 1 - 1e-9)
     surprise = hits * np.log(precision / chance) + (total - hits) * np.log((1 - precision) / (1 - chance))
-    is_cue = (precision >= max(CUE_PRECISION, chance)) & (surprise >= np.log(10 * size))
+    is_cue = (
+        (precision / (1 - precision) >= CUE_LIFT * chance / (1 - chance))
+        & (surprise >= np.log(size))
+        & (counts([distinct[at] for at in positives]) > 1)
+    )
 
     while unexplained := [at for at in positives if not is_cue[distinct[at]].any()]:
         explained = counts([distinct[at] for at in unexplained]) * (hits == total)

@@ -64,10 +64,10 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: TaggerModel) -> DataFrame:
     """Add each ``text``'s ``score`` and ``toxic_spans``, in place of columns with those names.
 
-    The score, from 0 to 1, is the chance that one of the text's likeliest words is toxic, by their
-    forward-backward marginals. A span has ``start`` and ``end`` in code points and the greatest
-    marginal of its words as ``probability``. Every row is scored on its own and whole; a null or
-    wordless text scores 0.
+    The score, from 0 to 1, is the chance that the text is toxic, given the sum of its words'
+    forward-backward marginals in its worst passage. A span has ``start`` and ``end`` in code points
+    and the greatest marginal of its words as ``probability``. Every row is scored on its own and
+    whole; a null or wordless text scores 0.
     """
     tagger = _tagger(docs, model)
     span = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})

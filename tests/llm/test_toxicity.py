@@ -75,6 +75,20 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(corpus):
     assert Tagger(train(examples)).tag([harmless])[0][0] < 0.1
 
 
+def test_a_word_that_clean_texts_use_now_and_then_offends_only_in_numbers():
+    chance = random.Random(5)
+
+    def with_stems(count: int) -> str:
+        words = made_up_words(chance, 200) + ["zorgl" + end for end in made_up_words(chance, count)]
+        return " ".join(chance.sample(words, len(words)))
+
+    counts = [4] * 40 + [1] * 20 + [0] * 300
+    tagger = Tagger(train([Example(with_stems(count), count > 1) for count in counts]))
+    scattered = f" {prose(chance, 300)} ".join(with_stems(1) for _ in range(30))
+    scores, _ = tagger.tag([with_stems(1), scattered, with_stems(4), f"{scattered} {with_stems(4)}"])
+    assert [score >= THRESHOLD for score in scores] == [False, False, True, True]
+
+
 def test_the_sample_keeps_to_its_bounds(spark, corpus, monkeypatch):
     monkeypatch.setattr("bankmart.llm.toxicity.train", list)
     labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)])

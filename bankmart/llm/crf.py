@@ -87,8 +87,8 @@ def fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias, bond = point[:-2], point[-2] + prior, point[-1]
-        by_word = (weights[word_features].sum(axis=1) + bias).clip(-_GREATEST_SCORE, _GREATEST_SCORE)
-        scores = by_word[tokens]
+        by_word = weights[word_features].sum(axis=1) + bias
+        scores = by_word.clip(-_GREATEST_SCORE, _GREATEST_SCORE)[tokens]
         chain = Chain(scores, bond, bounds)
         errors = np.bincount(tokens, chain.marginals() - tags, words)
         slopes = np.bincount(word_features.ravel(), errors.repeat(slots), size)

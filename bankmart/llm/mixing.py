@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.llm.splitting_tree import split_quotas
-from bankmart.llm.text import named, words
+from bankmart.llm.text import words
 from bankmart.operators.joins import lookup
 from bankmart.operators.ordering import accumulate, number_rows
 from bankmart.runtime import Scratch, store
@@ -55,9 +55,9 @@ class Mix:
     def usage(self) -> DataFrame:
         """Each document's ``size``, ``source_size``, ``target`` and words ``taken`` in all."""
         uses = self.draws.groupBy("document").count()
-        taken = F.col("size") * F.zeroifnull("count")
+        taken = (F.col("size") * F.zeroifnull("count")).alias("taken")
         return self.sizes.join(uses, "document", "left").select(
-            "document.doc_id", "size", "source_size", "target", taken.alias("taken"), "document.source"
+            "document.doc_id", "size", "source_size", "target", taken, "document.source"
         )
 
     def apply(self, docs: DataFrame, with_places: bool = True) -> DataFrame:
@@ -66,7 +66,7 @@ class Mix:
         ``with_places`` adds ``shard``, ``position`` and ``epoch``, in place of any such columns.
         """
         added = ["shard", "position", "epoch"] if with_places else []
-        whole = docs.select(F.struct("*").alias("row"), _document().alias("document"))
+        whole = docs.select(F.struct("*").alias("row"), _document())
         before = F.lag("position").over(Window.partitionBy("shard").orderBy("position"))
         return (
             whole.join(self.draws, "document")
@@ -88,8 +88,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     text are one document.
     """
     with Scratch() as scratch:
-        size = F.size(words("text")).cast("long")
-        measured = scratch.store(docs.select(_document().alias("document"), size.alias("size")).distinct())
+        size = F.size(words("text")).cast("long").alias("size")
+        measured = scratch.store(docs.select(_document(), size).distinct())
         sized = measured.rows.withColumn("origin", F.struct("document.source"))
         sources = _source_targets(sized, weights, settings)
         order = [F.xxhash64(F.lit(settings.seed), "document"), "document"]
@@ -118,19 +118,18 @@ def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataF
 
 
 def _document() -> Column:
-    return named(doc_id=F.col("doc_id"), source=F.col("source"), version=F.xxhash64("text"))
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("version")).alias("document")
 
 
 def _source_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """``source_no``, ``source_size`` and ``target`` for each ``origin``, a source in a struct."""
-    given = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(F.struct("source").alias("origin"))
-    sources = number_rows(
-        sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .join(given.agg(F.sum("weight").cast("double").alias("weight")), "origin", "left"),
-        ["origin"],
-        "source_no",
+    given = (
+        weights.where("weight > 0 AND NOT isnan(weight)")
+        .groupBy(F.struct("source").alias("origin"))
+        .agg(F.sum("weight").cast("double").alias("weight"))
     )
+    supplies = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sources = number_rows(supplies.join(given, "origin", "left"), ["origin"], "source_no")
     count, corpus_words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
     if count > MOST_SOURCES:
         raise ValueError(f"{count} sources are more than {MOST_SOURCES}; group them first.")
@@ -165,9 +164,10 @@ def _uses(streams: DataFrame, settings: MixSettings) -> DataFrame:
 
 def _dealt_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """The ``shard`` of every ``block`` of every ``source_no``."""
-    quotas = sources.select("source_no", F.ceil(F.col("target") / settings.block_words).alias("quota"))
-    blocks = quotas.agg(F.zeroifnull(F.sum("quota"))).first()[0]
-    shards = max(settings.least_shards, math.ceil(blocks * settings.block_words / settings.shard_words))
+    quota = F.ceil(F.col("target") / settings.block_words)
+    quotas = sources.select("source_no", quota.alias("quota"))
+    mix_words = quotas.agg(F.zeroifnull(F.sum("quota"))).first()[0] * settings.block_words
+    shards = max(settings.least_shards, math.ceil(mix_words / settings.shard_words))
     ranges = split_quotas(quotas.toDF("source_no", "blocks"), shards, settings.seed)
     shift = F.xxhash64(F.lit(settings.seed), "source_no")
     block = F.pmod(F.col("draw").cast("decimal(17)") * _PRIME + shift, "quota").cast("long")

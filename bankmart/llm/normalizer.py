@@ -40,7 +40,7 @@ class CharacterMap:
         self._terminators = np.flatnonzero(self.pool == 0)
 
     def longest_rules(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each start: the bytes its longest rule matches (or 0) and that rule's range of the pool.
+        """Per start: the bytes that its longest rule matches, or 0, and its range of the pool.
 
         All starts descend the trie together, one byte a step.
         """

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from bankmart.llm.identifiers import KINDS, mentions_in
 from bankmart.llm.tasks import texts_of, with_computed_columns
@@ -22,7 +24,9 @@ from bankmart.operators.bloom import possible_matches
 from bankmart.runtime import Scratch, store
 
 _PATTERN = ["side", "context"]
-_MENTION = "kind string, start int, end int, value string, before string, after string"
+_MENTIONS = (
+    "array<struct<kind string, start int, end int, value string, before string, after string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ def find_personal_data(
     scanned = store(_scan(docs)).rows
     mentions = scanned.select("row", F.inline("mentions"))
     with Scratch() as scratch:
-        instances = _bootstrap(docs, mentions, known, settings, scratch)
+        instances = _bootstrap(docs, mentions, _seeds(mentions, known), settings, scratch)
         unknown = mentions.where("kind IS NULL").drop("kind", "patterns")
         span = _span(F.struct("start", "end", "kind"), False, F.col("confidence"))
         found = unknown.join(instances, "instance").groupBy("row")
@@ -104,11 +108,10 @@ def _context_words(text: Column) -> Column:
 
 def _scan(docs: DataFrame) -> DataFrame:
     """A number for each ``row``, and its ``mentions`` with their ``instance`` and ``patterns``."""
-    number, text = pa.int32(), pa.string()
-    fields = {"kind": text, "start": number, "end": number, "value": text, "before": text, "after": text}
+    mentions_type = to_arrow_type(DataType.fromDDL(_MENTIONS))
 
     def find(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([mentions_in(each) for each in texts_of(texts)], pa.list_(pa.struct(fields)))]
+        return [pa.array(map(mentions_in, texts_of(texts)), mentions_type)]
 
     def patterns(side: str, words: Column) -> Column:
         def pattern(length: int) -> Column:
@@ -128,26 +131,29 @@ def _scan(docs: DataFrame) -> DataFrame:
             patterns=F.concat(before, after),
         )
 
-    found = with_computed_columns(
-        docs.select("doc_id", "text"), "text", f"mentions array<struct<{_MENTION}>>", find
-    )
+    texts = docs.select("doc_id", "text")
+    found = with_computed_columns(texts, "text", f"mentions {_MENTIONS}", find)
     row = F.monotonically_increasing_id().alias("row")
     return found.select(row, "doc_id", F.transform("mentions", describe).alias("mentions"))
 
 
-def _bootstrap(
-    docs: DataFrame, mentions: DataFrame, known: DataFrame | None, settings: Bootstrap, scratch: Scratch
-) -> DataFrame:
-    """The ``kind`` and ``confidence`` of every ``instance`` that is a seed or gets discovered."""
+def _seeds(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The ``kind`` of every ``instance`` that has a known format or was given."""
     seeds = mentions.select("instance", "kind")
     if known is not None:
         seeds = seeds.union(known.dropna(subset="value").select(F.xxhash64("value"), "kind"))
     certain = seeds.dropna().groupBy("instance").agg(F.min("kind").alias("kind"))
-    instances = scratch.store(certain.withColumn("confidence", F.lit(1.0))).rows
+    return certain.withColumn("confidence", F.lit(1.0))
 
+
+def _bootstrap(
+    docs: DataFrame, mentions: DataFrame, seeds: DataFrame, settings: Bootstrap, scratch: Scratch
+) -> DataFrame:
+    """The ``kind`` and ``confidence`` of every ``instance`` that is a seed or gets discovered."""
+    instances = scratch.store(seeds).rows
     sightings = mentions.select("instance", F.inline("patterns"))
     edges = scratch.store(sightings.groupBy(*_PATTERN, "instance").count()).rows
-    patterns = _patterns(docs, edges, settings, scratch)
+    patterns = _patterns(docs, edges, settings.least_support, scratch)
     for _ in range(settings.passes):
         trusted = scratch.store(_trusted(patterns, edges.join(instances, "instance"), settings))
         if not trusted.count:
@@ -161,12 +167,12 @@ def _bootstrap(
     return instances
 
 
-def _patterns(docs: DataFrame, edges: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
+def _patterns(docs: DataFrame, edges: DataFrame, least_support: int, scratch: Scratch) -> DataFrame:
     """The patterns with enough ``instances``, and their ``misses``: uses beside no identifier."""
     supported = scratch.store(
         edges.groupBy(_PATTERN)
         .agg(F.count("*").alias("instances"), F.sum("count").alias("hits"))
-        .where(F.col("instances") >= settings.least_support)
+        .where(F.col("instances") >= least_support)
     ).rows
     phrases = (
         docs.select(_context_words(F.col("text")).alias("words"))
@@ -182,14 +188,17 @@ def _patterns(docs: DataFrame, edges: DataFrame, settings: Bootstrap, scratch: S
 def _trusted(patterns: DataFrame, known_edges: DataFrame, settings: Bootstrap) -> DataFrame:
     """The patterns that vouch for a ``kind``, with their ``confidence``."""
     vote = F.struct(F.sum("confidence").alias("evidence"), F.count("*").alias("support"), "kind")
-    votes = known_edges.groupBy(*_PATTERN, "kind").agg(vote.alias("vote"))
-    tallies = votes.groupBy(_PATTERN).agg(F.max("vote").alias("best"), F.sum("vote.support").alias("known"))
     best, known = F.col("best"), F.col("known")
     unknown = settings.unknown_weight * (F.col("instances") - known)
     doubt = 1 + F.col("misses") + (known - best.support) + unknown
+    confidence = best.evidence / (best.evidence + doubt)
     return (
-        tallies.where(best.support >= settings.least_support)
+        known_edges.groupBy(*_PATTERN, "kind")
+        .agg(vote.alias("vote"))
+        .groupBy(_PATTERN)
+        .agg(F.max("vote").alias("best"), F.sum("vote.support").alias("known"))
+        .where(best.support >= settings.least_support)
         .join(patterns, _PATTERN)
-        .select(*_PATTERN, "best.kind", (best.evidence / (best.evidence + doubt)).alias("confidence"))
+        .select(*_PATTERN, "best.kind", confidence.alias("confidence"))
         .where(F.col("confidence") >= settings.least_confidence)
     )

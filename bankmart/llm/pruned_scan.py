@@ -106,7 +106,8 @@ def _products(queries: Block, rows: np.ndarray, items: Block, columns: np.ndarra
     pairs = _STEP_COMPONENTS // items.values.shape[1] + 1
     for start in range(0, len(rows), pairs):
         part = slice(start, start + pairs)
-        scores[part] = np.einsum("ij,ij->i", queries.values[rows[part]], items.values[columns[part]])
+        left, right = queries.values[rows[part]], items.values[columns[part]]
+        scores[part] = np.einsum("ij,ij->i", left, right)
     for at in np.flatnonzero(queries.lengths[rows] * items.lengths[columns] > GREATEST_SCORE / 2):
         exact = queries.values[rows[at]].astype(object) @ items.values[columns[at]].astype(object)
         scores[at] = max(NO_SCORE, min(exact, GREATEST_SCORE))

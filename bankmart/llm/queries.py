@@ -24,7 +24,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of each document's SentencePiece ids and of their decoded text, and the bytes covered."""
+    """Digests of each document's SentencePiece ids and decoded text, and the bytes they cover."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True).select(
         "doc_id",
@@ -44,7 +44,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files; return each one's place, length and checksum in them."""
     docs, target = read_table(spark, folder, "documents"), scratch_folder(spark, "tokens")
-    token_files.write_token_files(docs, target, tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    token_files.write_token_files(docs, target, tokenizer, END_ID, by_word=True)
     return token_files.read_token_files(spark, target).drop("ids")
 
 
@@ -76,7 +77,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of that found by format, and all spans."""
 
     def count_of(kind: str) -> Column:
-        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        spans = F.filter("base", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

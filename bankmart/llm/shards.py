@@ -72,8 +72,8 @@ class ShardReader:
         self._file = file
         if file.read(len(MAGIC)) != MAGIC:
             raise ValueError("This is not a token shard.")
-        *index_lengths, words = self._read(_SECTIONS)
-        self.doc_ids, self.bounds, self._block_offsets, self._escaped = map(self._read, index_lengths)
+        *lengths, words = self._read(_SECTIONS)
+        self.doc_ids, self.bounds, self._block_offsets, self._escaped = map(self._read, lengths)
         self._words_at = file.tell()
         if file.size() != self._words_at + words * _INTEGER.itemsize:
             raise ValueError("This token shard is incomplete.")

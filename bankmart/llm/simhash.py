@@ -91,12 +91,13 @@ def group_fingerprints(
         links = scratch.store(_links(nodes, max_distance, crowded_bucket, scratch)).rows
         roots = scratch.adopt(find_roots(links)).rows
         groups = store(with_root(nodes, roots, "node", "component_id").drop("node")).rows
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    grouped = prints.join(groups, "fingerprint", "left")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 @dataclass(frozen=True)
 class Probe:
-    """``equal`` masks the bits that must agree, and ``chain[n]`` the chain's first n + 1 segments."""
+    """``equal`` masks the bits that must agree, and ``chain[n]`` the first n + 1 segments."""
 
     equal: int
     chain: tuple[int, ...]

@@ -150,7 +150,8 @@ def _tags(example: Example, has_cue: np.ndarray) -> np.ndarray:
     marked = np.zeros(len(example.text), bool)
     for start, end in example.spans:
         marked[start:end] = True
-    return np.array([marked[slice(*word.span())].any() for word in WORD.finditer(example.text)], bool)
+    words = WORD.finditer(example.text)
+    return np.array([marked[word.start() : word.end()].any() for word in words], bool)
 
 
 def _originals(documents: Sequence[np.ndarray]) -> list[int]:
@@ -186,12 +187,10 @@ def _cues(documents: Sequence[np.ndarray], is_positive: np.ndarray, size: int) -
     hits, total = counts([documents[at] for at in positives]), counts(documents)
     chance = (hits.sum() + 1) / (total.sum() + 2)
     precision = (hits / total.clip(1)).clip(1e-9, 1 - 1e-9)
-    surprise = hits * np.log(precision / chance) + (total - hits) * np.log((1 - precision) / (1 - chance))
-    is_cue = (
-        (precision / (1 - precision) >= CUE_LIFT * chance / (1 - chance))
-        & (surprise >= np.log(size))
-        & (counts([distinct[at] for at in positives]) > 1)
-    )
+    more, fewer = precision / chance, (1 - precision) / (1 - chance)
+    surprise = hits * np.log(more) + (total - hits) * np.log(fewer)
+    is_shared = counts([distinct[at] for at in positives]) > 1
+    is_cue = is_shared & (more / fewer >= CUE_LIFT) & (surprise >= np.log(size))
 
     while unexplained := [at for at in positives if not is_cue[distinct[at]].any()]:
         explained = counts([distinct[at] for at in unexplained]) * (hits == total)

@@ -32,7 +32,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
     drawn, children = _left_draw(seed), _children()
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("drawn", drawn).select(F.inline(children)).where("size(quotas) > 0")
+        halves = nodes.withColumn("drawn", drawn).select(F.inline(children))
+        nodes = halves.where("size(quotas) > 0")
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "shard")
     return nodes.select("shard", F.inline("quotas"))

@@ -93,7 +93,8 @@ def _write_shards(
     for number, shard in enumerate(_filled_shards(encoder, end_id, shard_tokens, batches)):
         name = f"tokens-{task:07}-{number:05}-{attempt}.s8b"
         shard.save(f"{uri}/{name}")
-        yield pa.record_batch({"file": [name], "documents": [shard.documents], "tokens": [shard.tokens]})
+        entry = {"file": name, "documents": shard.documents, "tokens": shard.tokens}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _filled_shards(

@@ -85,8 +85,8 @@ def top_inner_products(
         turn = Rotation(*rotation.value)
         best = Search(Block(cell_queries, turn), k, skip_own, cell_queries["bar"].to_numpy())
         best.scan(Block(cell_items, turn))
-        asked = cell_queries.select(["number", "id"]).take(best.rows)
-        return pa.table([*asked.columns, best.ids, best.scores], ["number", "query_id", "vec_id", "score"])
+        numbers, ids = cell_queries.select(["number", "id"]).take(best.rows).columns
+        return pa.table(dict(number=numbers, query_id=ids, vec_id=best.ids, score=best.scores))
 
     block_items = min(layout.block_items, item_count // shuffle_partitions(spark) + 1)
     query_cells, item_cells = _cells(queries, layout.block_queries, items, block_items)
@@ -101,7 +101,7 @@ def top_inner_products(
 
 def _measured(rows: DataFrame) -> DataFrame:
     """``id``, ``vector`` and ``length`` of the rows that take part."""
-    typed = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
+    typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<long>) AS vector")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     is_whole = F.forall("vector", lambda x: x.isNotNull())
     return typed.where(F.isnotnull("id") & is_whole).withColumn("length", F.sqrt(squares))
@@ -161,15 +161,16 @@ def _cells(
         return F.expr(f"(number - 1) div {size}")
 
     def first_blocks(rows_by_class: np.ndarray, size: int) -> Column:
-        blocks = F.get(F.expr(f"array({', '.join(f'{-(-n // size)}L' for n in rows_by_class)})"), length_class)
+        by_class = ", ".join(f"{math.ceil(rows / size)}L" for rows in rows_by_class)
+        blocks = F.get(F.expr(f"array({by_class})"), length_class)
         return F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)))
 
     # Neighbouring classes meet too, so that rounding cannot part a query from an item.
     item_blocks = first_blocks(np.append(items_from[0], items_from), block_items)
     query_blocks = first_blocks(queries_up_to[1:], block_queries)
+    query_cell = dict(zip(_CELL, [own_block(block_queries), item_blocks]))
+    item_cell = dict(zip(_CELL, [query_blocks, own_block(block_items)]))
     return (
-        queries.select(own_block(block_queries), item_blocks, "id", "vector", "bar", "number").toDF(
-            *_CELL, "id", "vector", "bar", "number"
-        ),
-        items.select(query_blocks, own_block(block_items), "id", "vector").toDF(*_CELL, "id", "vector"),
+        queries.withColumns(query_cell).select(*_CELL, "id", "vector", "bar", "number"),
+        items.withColumns(item_cell).select(*_CELL, "id", "vector"),
     )

@@ -39,25 +39,14 @@ def fit_toxicity(
     label are left out; of repeated ids the greatest label and text count. Without toxic examples
     the model finds nothing toxic.
     """
-    spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
-    verdict = F.struct(F.col("toxic").cast("int").alias("toxic"), spans.cast(_SPANS).alias("spans"))
-    known = labels.dropna(subset="toxic").join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    verdicts = known.groupBy("doc_id").agg(F.max(verdict).alias("verdict")).select("doc_id", "verdict.*")
-    luck = F.xxhash64("doc_id")
-    drawn = union_all(
-        verdicts.where(F.col("toxic") == label).orderBy(luck, "doc_id").limit(sample_documents // 2)
-        for label in (0, 1)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    candidates = texts.groupBy(luck.alias("luck"), *drawn.columns).agg(or_empty(F.max("text")).alias("text"))
-
-    with store(candidates) as sample:
+    with store(_drawn_texts(docs, labels, sample_documents // 2)) as drawn:
+        lengths = drawn.rows.select("luck", "toxic", F.length("text")).collect()
         room, chosen = [sample_chars // 2] * 2, []
-        for number, label, chars in sorted(sample.rows.select("luck", "toxic", F.length("text")).collect()):
+        for luck, label, chars in sorted(lengths):
             if chars <= room[label]:
                 room[label] -= chars
-                chosen.append(number)
-        rows = sorted(sample.rows.where(F.col("luck").isin(chosen)).collect())
+                chosen.append(luck)
+        rows = sorted(drawn.rows.where(F.col("luck").isin(chosen)).collect())
     return train([Example(row.text, row.toxic == 1, row.spans) for row in rows])
 
 
@@ -87,5 +76,24 @@ def drop_toxic(docs: DataFrame, model: TaggerModel, threshold: float = THRESHOLD
     return scored.where(F.col("score") < threshold).select(names).toDF(*docs.columns)
 
 
+def _drawn_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """For each label, the ``text``, ``toxic`` and ``spans`` of the documents of least ``luck``."""
+    spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
+    verdict = F.struct(F.col("toxic").cast("int").alias("toxic"), spans.cast(_SPANS).alias("spans"))
+    verdicts = (
+        labels.dropna(subset="toxic")
+        .join(docs.select("doc_id").distinct(), "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.max(verdict).alias("verdict"))
+        .select(F.xxhash64("doc_id").alias("luck"), "doc_id", "verdict.*")
+    )
+    drawn = union_all(
+        verdicts.where(F.col("toxic") == label).orderBy("luck", "doc_id").limit(per_label)
+        for label in (0, 1)
+    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy(drawn.columns).agg(or_empty(F.max("text")).alias("text"))
+
+
 def _tagger(docs: DataFrame, model: TaggerModel) -> PerWorker[Tagger]:
     return PerWorker(docs.sparkSession, lambda fields: Tagger(TaggerModel(**fields)), asdict(model))

@@ -56,7 +56,8 @@ def test_odd_rows(spark):
 
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a a"), (2, "a b")]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "term", "fingerprint")
-    assert tuples(weighted_fingerprints(docs)) == [(None, prints[-1]), (1, prints[-1]), (2, prints[-2])]
+    once, twice = prints[-1], prints[-2]
+    assert tuples(weighted_fingerprints(docs)) == [(None, once), (1, once), (2, twice)]
     assert weighted_fingerprints(documents(spark, [])).isEmpty()
 
 

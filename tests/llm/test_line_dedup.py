@@ -18,7 +18,8 @@ def jaccard(one: str, other: str) -> float:
 
 def buckets_of(spark, lines) -> dict[str, set]:
     rows = frame(spark, "line string", [(line,) for line in lines])
-    return {row.line: set(row.buckets) for row in MinHash().buckets(rows, "line", ["line"]).collect()}
+    signed = MinHash().buckets(rows, "line", ["line"])
+    return {row.line: set(row.buckets) for row in signed.collect()}
 
 
 def test_classes_equal_those_of_verifying_every_pair_of_every_bucket(spark, monkeypatch):

@@ -44,12 +44,14 @@ def test_sources_reach_their_targets_and_the_excess_is_reshared(spark):
     words = {"Z": 5_000, "a": 900, "é": 100, None: 1_000}
     targets = {"Z": 2_000, "a": 2_700, "é": 300, None: 2_000}
     sized = [(source, size) for source, total in words.items() for size in [3, 17] * (total // 20)]
-    docs = frame(spark, SCHEMA, [(n, source, "w " * size) for n, (source, size) in enumerate(sized)])
+    rows = [(n, source, "w " * size) for n, (source, size) in enumerate(sized)]
+    docs = frame(spark, SCHEMA, rows)
     mix = plan_mix(docs, cycled_weights(docs), SMALL)
 
     taken = Counter()
     for row in mix.usage().collect():
-        assert (row.source_size, row.target) == (words[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == words[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.taken / row.size - row.target / row.source_size) < 1
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 17 / 2 for source, target in targets.items())

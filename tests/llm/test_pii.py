@@ -18,7 +18,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@._-+ ()é0٣", "a@b.c", "1.2.3", "256", "007", "4111 1111", "11111111", "+1 555 0100"]
+NUMBERS = ["1.2.3", "256", "007", "4111 1111", "11111111", "+1 555 0100"]
+FRAGMENTS = [*"a@._-+ ()é0٣", "a@b.c", *NUMBERS]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -77,8 +78,9 @@ def test_patterns_discover_unseen_identifiers_pass_by_pass(spark):
 def test_given_seeds_start_a_new_kind_and_copies_give_no_support(spark):
     texts = [f"passport X{n}234567" for n in range(5)]
     texts += ["write to a@example.org"] * 30 + ["write to 12-34-56"]
-    known = frame(spark, "kind string, value string", [("passport", f"X{n}234567") for n in range(4)])
-    assert discoveries(spark, texts, known=known) == {("passport", f"X{n}234567") for n in range(5)}
+    passports = [("passport", f"X{n}234567") for n in range(5)]
+    known = frame(spark, "kind string, value string", passports[:4])
+    assert discoveries(spark, texts, known=known) == set(passports)
 
 
 def test_odd_rows_and_redaction(spark):

@@ -67,7 +67,8 @@ def test_every_pipeline_stage_takes_effect(spark, corpus):
     words = [f"novel{n}" for n in range(300)]
     # Made up: odd rows, and two texts that differ only in their line breaks.
     extra = [(None, None), (-3, ""), (-2, " ".join(words)), (-1, "\n".join(words))]
-    odd = given.unionByName(frame(spark, "doc_id long, text string", extra), allowMissingColumns=True)
+    added = frame(spark, "doc_id long, text string", extra)
+    odd = given.unionByName(added, allowMissingColumns=True)
     docs = with_clashes(odd, "score", "size", "shard", "removed_lines")
     kept = [docs]
     for _, stage in corpus_pipeline.STAGES:

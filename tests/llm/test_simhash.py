@@ -19,7 +19,8 @@ def fingerprint(text: str | None) -> int:
 
 def groups_of(prints: list[int], distance: int) -> list[int]:
     ids = range(len(prints))
-    close = [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(ids, 2)
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     return list(least_connected(ids, close).values())
 
 
@@ -62,7 +63,7 @@ def test_some_probe_passes_every_difference_of_two_bits():
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "A  b c"), (None, "a b c"), (3, None), (4, ""), (5, "d")]
+    rows = [(1, "a b c")] * 2 + [(2, "A  b c"), (None, "a b c"), (3, None), (4, ""), (5, "d")]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "fingerprint", "words")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -14,7 +14,8 @@ SMALL_BLOCKS = SearchLayout(block_queries=7, block_items=90, leading_items=20)
 def brute_force(queries, items, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-int(np.dot(query, item)), vec_id) for vec_id, item in items if vec_id != query_id]
+        others = [(vec_id, item) for vec_id, item in items if vec_id != query_id]
+        scores = [(-int(np.dot(query, item)), vec_id) for vec_id, item in others]
         best = enumerate(sorted(scores)[:k], 1)
         found += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in best]
     return found
@@ -35,7 +36,8 @@ def vectors(shape: str, count: int) -> np.ndarray:
 def test_results_equal_brute_force(spark, shape):
     items = list(enumerate(vectors(shape, 600).tolist()))
     queries = items[::20]
-    found = top_inner_products(frame(spark, SCHEMA, queries), frame(spark, SCHEMA, items), layout=SMALL_BLOCKS)
+    sides = [frame(spark, SCHEMA, rows) for rows in (queries, items)]
+    found = top_inner_products(*sides, layout=SMALL_BLOCKS)
     assert tuples(found) == brute_force(queries, items, 10)
 
 

@@ -28,7 +28,9 @@ def insulting(chance: random.Random) -> str:
 def corpus() -> list[str]:
     """Every fifth text is toxic."""
     chance = random.Random(1)
-    return [prose(chance, chance.randint(5, 150)) if n % 5 else insulting(chance) for n in range(400)]
+    return [
+        prose(chance, chance.randint(5, 150)) if n % 5 else insulting(chance) for n in range(400)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +87,8 @@ def test_a_word_that_clean_texts_use_now_and_then_offends_only_in_numbers():
     counts = [4] * 40 + [1] * 20 + [0] * 300
     tagger = Tagger(train([Example(with_stems(count), count > 1) for count in counts]))
     scattered = f" {prose(chance, 300)} ".join(with_stems(1) for _ in range(30))
-    scores, _ = tagger.tag([with_stems(1), scattered, with_stems(4), f"{scattered} {with_stems(4)}"])
+    texts = [with_stems(1), scattered, with_stems(4), f"{scattered} {with_stems(4)}"]
+    scores, _ = tagger.tag(texts)
     assert [score >= THRESHOLD for score in scores] == [False, False, True, True]
 
 

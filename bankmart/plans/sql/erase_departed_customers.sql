@@ -7,12 +7,15 @@ WITH listed AS (
     SELECT 'dim_customers', customer_id, NULL, NULL FROM dim_customers
     UNION ALL SELECT 'dim_accounts', customer_id, account_id, NULL FROM dim_accounts
     UNION ALL SELECT 'fact_transactions', customer_id, account_id, amount FROM fact_transactions
+), marked AS (
+    SELECT *, (customer_id IN (FROM listed)) IS TRUE AS is_listed,
+           (account_id IN (FROM owned)) IS TRUE AS is_owned
+    FROM stored
 ), judged AS (
     SELECT *, true AS is_row,
-           (customer_id IN (FROM listed)) IS TRUE AS is_listed,
            is_listed AND target_table != 'fact_transactions' AS is_removed,
-           NOT is_removed AND (is_listed OR account_id IN (FROM owned)) AS is_changed
-    FROM stored
+           NOT is_removed AND (is_listed OR is_owned) AS is_changed
+    FROM marked
 )
 SELECT target_table, count(is_row) AS rows_before,
        count(*) FILTER (is_removed) AS rows_removed,

@@ -1,7 +1,8 @@
 """Turns a folder of raw documents into a clean, mixed and tokenised training corpus.
 
 Each stage takes the session, the documents that the stage before it kept and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names, and no stage minds
+an empty table. Texts of any length are processed whole.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -19,30 +20,48 @@ from bankmart.runtime import store
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's training labels and drop the documents found toxic."""
+    """Learn toxicity from the folder's training labels and drop the documents found toxic.
+
+    Every row is judged by its text alone, so repeated rows fare alike. A null or empty text stays.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each class of similar lines. A document that loses all its words goes."""
+    """Keep one line of each class of similar lines. A document that loses all its words goes.
+
+    The line stays in the document of least id, null last. A null or empty text stays as it is, and
+    repeated rows fare alike. ``n_chars`` is brought up to date.
+    """
     cut = line_dedup.deduplicate_lines(docs, report="_removed")
     is_emptied = (F.size("_removed") > 0) & ~F.col("text").rlike(WORD)
-    return cut.where(~is_emptied).drop("_removed").withColumn("n_chars", F.length("text").cast("long"))
+    kept = cut.where(~is_emptied).drop("_removed")
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Null and empty texts form one group. Rows that share an id stay or go together, and those
+    without one stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources at weights 1, 2, 3, 1 and so on. A document has a row for each of its uses."""
+    """Mix the sources at weights 1, 2, 3, 1 and so on. A document has a row for each use.
+
+    Null is the last source. Repeated rows are one document, and one without words is never used.
+    """
     return mixing.plan_mix(docs, mixing.cycled_weights(docs)).apply(docs, with_places=False)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ``ids``, their byte ``offsets`` in it and ``n_tokens``."""
+    """Add each text's SentencePiece ``ids``, their byte ``offsets`` in it and ``n_tokens``.
+
+    They replace any columns of those names. Every row is encoded; a null or empty text has no ids.
+    """
     encoded = pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -49,13 +49,15 @@ def survival_curves(accounts: DataFrame, as_of: date) -> DataFrame:
     opened, closed = F.col("open_date"), F.col("close_date")
     is_closed = (closed <= as_of).eqNullSafe(True)
     lifetime = F.datediff(F.least(closed, F.lit(as_of)), opened).alias("lifetime_days")
-    product = Window.partitionBy("product_name")
-    at_risk = F.sum(F.expr("closed_count + open_count")).over(product.orderBy(F.desc("lifetime_days")))
-    survival = F.product(F.expr("1 - closed_count / at_risk")).over(product.orderBy("lifetime_days"))
+    up_to_age = Window.partitionBy("product_name").orderBy("lifetime_days")
+    from_age = Window.partitionBy("product_name").orderBy(F.desc("lifetime_days"))
     return (
         accounts.where((opened <= as_of) & (F.coalesce(closed, opened) >= opened))
         .groupBy("product_name", lifetime)
-        .agg(F.count_if(is_closed).alias("closed_count"), F.count_if(~is_closed).alias("open_count"))
-        .select("product_name", "lifetime_days", at_risk.alias("at_risk"), "closed_count", "open_count")
-        .withColumn("survival", survival)
+        .agg(
+            F.sum(F.count("*")).over(from_age).alias("at_risk"),
+            F.count_if(is_closed).alias("closed_count"),
+            F.count_if(~is_closed).alias("open_count"),
+        )
+        .withColumn("survival", F.product(F.expr("1 - closed_count / at_risk")).over(up_to_age))
     )

@@ -1,5 +1,8 @@
 """What became of failed transactions, which shows what a channel's failures really cost."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ def recoveries(facts: DataFrame, within_seconds: int = 600) -> DataFrame:
     Facts are alike if they agree in account, type and amount; a null matches nothing. Read
     backwards in time, a failure's candidate is simply the last success seen, so there is no join.
     """
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*_ALIKE, "transaction_at"]))
+    is_complete = reduce(and_, map(F.isnotnull, [*_ALIKE, "transaction_at"]))
     attempts = facts.where(is_failed() | (is_successful() & is_complete)).select(
         *_ALIKE,
         "transaction_id",

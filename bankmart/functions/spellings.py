@@ -58,7 +58,7 @@ def respell_dates(staged: DataFrame, extract: Extract, forms: Sequence[DateForm]
 
 
 def respell_decimal_comma(column: str) -> Column:
-    """An amount like ``12.500,00`` or ``12500,00`` as a plain decimal. Other text stays as it is."""
+    """An amount like ``12.500,00`` or ``12500,00`` as a plain decimal. Other text is unchanged."""
     has_form = F.col(column).rlike(r"^ *[+-]?(?:\d+|\d{1,3}(?:\.\d{3})++),\d\d *\z")
     return F.when(has_form, F.translate(column, ",.", ".")).otherwise(F.col(column))
 

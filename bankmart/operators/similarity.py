@@ -54,7 +54,7 @@ def near_duplicates(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _bucketed(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each row's ``name``, the least id with its text, and its ``bucket`` among those who share it."""
+    """Each row's ``name``, the least id with its text, and its ``bucket`` among its namesakes."""
     key = F.struct("block", "text").alias("key")
     shared = repeated.select(key, F.col("id").alias("name"), "ways")
     return checkpoint(

@@ -34,7 +34,7 @@ def departed_customers(staged: DataFrame, next_staged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Holding:
-    """A table that may name customers or accounts. If it ``keeps_rows``, only the ids are erased."""
+    """A table that may name customers or accounts. If it ``keeps_rows``, only ids are erased."""
 
     table: Table
     keeps_rows: bool = False
@@ -127,13 +127,14 @@ def _erase(holding: _Holding, erased: ErasedIds) -> dict:
         rows = table.read(base, months)
         marked, _ = _marked(rows, erased)
         if holding.keeps_rows and hits.keys() <= set(rows.columns):
-            left = marked.withColumns({name: F.when(~hit, F.col(name)) for name, hit in hits.items()})
+            unlinked = {name: F.when(~hit, F.col(name)) for name, hit in hits.items()}
+            left = marked.withColumns(unlinked)
         else:
             left = marked.where(~is_hit)
         table.publish(table.draft(left.select(rows.columns), months), **base.properties)
     after = _verified(table, erased)
     removed = before - after["rows_after"]
-    return {**after, "rows_before": before, "rows_removed": removed, "rows_changed": affected - removed}
+    return dict(after, rows_before=before, rows_removed=removed, rows_changed=affected - removed)
 
 
 def _verified(table: Table, erased: ErasedIds) -> dict:

@@ -139,7 +139,7 @@ def maintain_daily_subtotals(
 
 
 def normalize_staged_dates(spark: SparkSession, folder: str, store_in: str = "") -> DataFrame:
-    """Stage the extracts with slashed dates, month or else day first, rewritten; count each form."""
+    """Stage the extracts with slashed dates rewritten, month first if possible; count the forms."""
     staging_dir = store_in or scratch_folder(spark, "staging")
     return normalize_dates(Warehouse(spark, folder, date_forms=SLASHED_DATES), staging_dir)
 

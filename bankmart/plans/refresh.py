@@ -153,8 +153,10 @@ class Refresh:
 
     def _prepare(self, target: Target, staged: DataFrame) -> PreparedLoad:
         folder, clock = self.warehouse.folder, self.source.clock
+        if not target.parents:
+            return prepare_load(target, staged, folder, clock)
         with Scratch() as scratch:
-            screen = partial(self._with_reasons, target, staged, scratch) if target.parents else None
+            screen = partial(self._with_reasons, target, staged, scratch)
             return prepare_load(target, staged, folder, clock, screen=screen)
 
     def _with_reasons(

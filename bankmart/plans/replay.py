@@ -49,7 +49,8 @@ class QuarantineReplay:
             rows = scratch.store(self._repaired(self.quarantine.read())).rows
             ids = scratch.store(self._outcomes(rows, scratch)).rows
             judged = lookup(rows, {_KEY: ids}, "inner", scratch=scratch)
-            self.record.replace(judged.select("original.*", "is_repaired", "outcome", "recovered_at"))
+            entries = judged.select("original.*", "is_repaired", "outcome", "recovered_at")
+            self.record.replace(entries)
 
             originals = [f"original.{name}" for name in TRANSACTIONS.columns]
             winners = keep_least(judged.where("is_repaired AND NOT is_stored"), _KEY, originals)

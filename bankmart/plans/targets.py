@@ -43,7 +43,7 @@ class Target:
         return Table(spark, f"{warehouse_dir}/{self.name}", self.month_column)
 
     def findings(self, spark: SparkSession, warehouse_dir: str, kind: str) -> Table:
-        """One of the table's side tables, such as ``quarantine``, ``violations`` or ``rejected``."""
+        """One of its side tables, such as ``quarantine``, ``violations`` or ``rejected``."""
         return Table(spark, f"{warehouse_dir}/{kind}/{self.name}")
 
     def arrivals(self, spark: SparkSession, warehouse_dir: str) -> Table:

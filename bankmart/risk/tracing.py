@@ -23,9 +23,12 @@ def fund_outflows(facts: DataFrame) -> DataFrame:
     pays is ``UNCOVERED``. ``held_days`` is the time from the inflow to the outflow.
     """
     kind = F.when(is_outflow(), _OUTFLOW).otherwise("INFLOW").alias("kind")
-    counted = facts.where(is_successful() & (F.col("amount") > 0))
-    timed = counted.dropna(subset=["account_id", "transaction_at"])
-    with store(timed.select("account_id", *IN_TIME_ORDER, "amount", "balance_before", kind)) as moves:
+    counted = (
+        facts.where(is_successful() & (F.col("amount") > 0))
+        .dropna(subset=["account_id", "transaction_at"])
+        .select("account_id", *IN_TIME_ORDER, "amount", "balance_before", kind)
+    )
+    with store(counted) as moves:
         stretches = _stretches(moves.rows)
 
     # Two stretches that overlap are found once, where the later of them begins.
@@ -45,7 +48,7 @@ def fund_outflows(facts: DataFrame) -> DataFrame:
 
 
 def _stretches(moves: DataFrame) -> DataFrame:
-    """Each fund's and outflow's ``stretch``. A last fund, as large as all outflows, is uncovered."""
+    """Each fund's and outflow's ``stretch``. A last fund, equal to all outflows, is uncovered."""
     outer_funds = (
         moves.groupBy("account_id")
         .agg(

@@ -127,8 +127,8 @@ def read_feed_lines(spark: SparkSession, path: str, csv_format: CsvFormat = VERB
 def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """The files at a path by their layout, without those that hold no line."""
     files, found = Location(spark, path).data_files(), defaultdict(list)
-    heads = in_parallel(spark, [partial(Location(spark, file).head, _HEADER_BYTES) for file in files])
-    for file, head in zip(files, heads):
+    reads = [partial(Location(spark, file).head, _HEADER_BYTES) for file in files]
+    for file, head in zip(files, in_parallel(spark, reads)):
         if first := re.search(r"([^\r\n]+)(\r\n|\r)?", head.decode("utf-8-sig", "replace")):
             found[_Layout(tuple(next(csv.reader([first[1]]))), first[2] or "\n")].append(file)
     return found

@@ -195,7 +195,10 @@ class Table:
         data = self.location / "data"
         folders = []
         for write in (data / name for name in data.names()):
-            folders += [write / name for name in write.names()] if write.path in partly_live else [write]
+            if write.path in partly_live:
+                folders += [write / month for month in write.names()]
+            else:
+                folders.append(write)
         return [folder.path for folder in folders if folder.path not in live]
 
     def _version_file(self, number: int) -> Location:

@@ -55,7 +55,7 @@ def staged(spark: SparkSession, extract: Extract, rows: Iterable[Mapping]) -> Da
 
 
 def facts(spark: SparkSession, columns: str, rows: Iterable[tuple], **defaults) -> DataFrame:
-    """Facts numbered from 1, from staged values of ``columns``: by default successes of account 1."""
+    """Facts numbered from 1 with staged ``columns``; by default successes of account 1."""
     usual = {"account_id": 1, "status": "SUCCESS", **defaults}
     records = [
         {"transaction_id": number, **usual, **dict(zip(columns.split(), row))}

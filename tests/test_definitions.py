@@ -27,7 +27,8 @@ def test_query_equals_its_definition(spark, extracts, capsys, name):
 def test_a_table_is_cleaned_in_the_jvm_with_one_shuffle(spark, extracts, capsys, target):
     staged = Warehouse(spark, extracts).staged(target.extract)
     # Numbering the alerts sorts them behind a checkpoint, which would hide their plan.
-    (fraud_alerts(staged) if target is DIM_FRAUDS else target.build(staged, YEAR_END_CLOSE)).explain()
+    cleaned = fraud_alerts(staged) if target is DIM_FRAUDS else target.build(staged, YEAR_END_CLOSE)
+    cleaned.explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and plan.count("Exchange") == 1
     assert not [word for word in (*FORBIDDEN_OPERATORS, "SinglePartition") if word in plan]

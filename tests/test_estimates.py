@@ -58,7 +58,8 @@ def test_one_sketch_serves_huge_and_small_amounts_to_the_cent(spark, capsys):
     huge, cent = Decimal("9999999999999999.99"), Decimal("0.01")
     schema = "channel_id bigint, transaction_date date, amount decimal(18,2)"
     amounts = [(None, huge), (None, huge - cent), (None, -huge), (1, cent)]
-    result = sketches.amount_quantiles(frame(spark, schema, [(c, "2025-01-05", a) for c, a in amounts]))
+    rows = [(channel, "2025-01-05", amount) for channel, amount in amounts]
+    result = sketches.amount_quantiles(frame(spark, schema, rows))
     assert tuples(result, "transaction_volume", *sketches.QUANTILES) == [
         (1, cent, cent, cent),
         (3, huge - cent, huge, huge),

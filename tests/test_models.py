@@ -155,9 +155,8 @@ def test_facts_of_many_years_ago_shape_the_forecast(spark):
 def test_suggestions_from_a_large_catalogue_follow_traits_and_then_popularity(spark):
     # Everybody has a product of their own. The two segments also have a favourite each.
     everybody = spark.range(20_000).toDF("customer_id")
-    customers = everybody.selectExpr(
-        "*", "if(customer_id < 5000, 'VIP', 'MASS') AS segment", "40 AS age", "'Low' AS salary_segment"
-    )
+    segment = "if(customer_id < 5000, 'VIP', 'MASS') AS segment"
+    customers = everybody.selectExpr("*", segment, "40 AS age", "'Low' AS salary_segment")
     own = everybody.selectExpr("*", "format_string('own %05d', customer_id) AS product_name")
     favourites = customers.where("customer_id % 5000 > 0").selectExpr("customer_id", "segment")
     suggested = products.suggestions(own.union(favourites), customers)

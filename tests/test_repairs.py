@@ -104,7 +104,8 @@ def test_erasure_unlinks_facts_survives_a_stop_and_names_the_old_copies(
         (4, 8, 80, "2025-02-05", "8"),
         (5, 7, 70, "2025-02-05", "N/A"),
     ]
-    load(spark, folder, FACT_TRANSACTIONS, "customer_id account_id transaction_date amount", bookings)
+    columns = "customer_id account_id transaction_date amount"
+    load(spark, folder, FACT_TRANSACTIONS, columns, bookings)
     warehouse, facts = Warehouse(spark, folder), FACT_TRANSACTIONS.table(spark, folder)
     merge_history(warehouse.customers, folder, date(2026, 1, 1))
     february = facts.read(months={"2025-02-01"}).inputFiles()
@@ -124,8 +125,8 @@ def test_erasure_unlinks_facts_survives_a_stop_and_names_the_old_copies(
         ("dim_customers", 1, 0, 0, 1, 1, None),
         ("fact_transactions", 4, 0, 3, 4, 1, 15),
     ]
-    links = ("transaction_id", "customer_id", "account_id")
-    assert tuples(facts.read(), *links) == [(1, None, None), (2, 8, None), (3, None, 80), (4, 8, 80)]
+    links = tuples(facts.read(), "transaction_id", "customer_id", "account_id")
+    assert links == [(1, None, None), (2, 8, None), (3, None, 80), (4, 8, 80)]
     assert facts.read(months={"2025-02-01"}).inputFiles() == february
 
     version = facts.current().number
@@ -133,6 +134,7 @@ def test_erasure_unlinks_facts_survives_a_stop_and_names_the_old_copies(
     assert main(["erase", folder, f"{tmp_path}/list"], spark) == 1
     assert facts.current().number == version
     doomed = tuple(json.loads(capsys.readouterr().out.splitlines()[-1])["folders_to_delete"])
-    staying = [str(f) for f in tmp_path.glob("warehouse/**/*.parquet") if not str(f).startswith(doomed)]
+    files = map(str, tmp_path.glob("warehouse/**/*.parquet"))
+    staying = [file for file in files if not file.startswith(doomed)]
     left = spark.read.schema("customer_id bigint, account_id bigint").parquet(*staying)
     assert left.where("customer_id = 7 OR account_id = 70").isEmpty()

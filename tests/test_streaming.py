@@ -9,7 +9,7 @@ from bankmart.clock import YEAR_END_CLOSE
 from bankmart.definitions import definition
 from bankmart.plans.loads import load_table
 from bankmart.plans.transforms import quarantined_rows
-from bankmart.schemas import FEED, FRAUDS, TRANSACTIONS
+from bankmart.schemas import FEED, TRANSACTIONS
 from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
 from bankmart.streaming.inbox import watch
@@ -128,7 +128,7 @@ def test_the_warehouse_shows_streamed_rows_beside_loaded_ones(spark, folder, job
 
 
 @pytest.mark.parametrize("job_type", [FactIngest, FeedSessions])
-def test_a_batch_that_stops_between_its_two_tables_counts_once(spark, folder, job_type, monkeypatch):
+def test_a_batch_that_stops_between_two_tables_counts_once(spark, folder, job_type, monkeypatch):
     job = job_type(spark, folder)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(job.arrived if job_type is FactIngest else job.seen, "append", None)

@@ -34,7 +34,8 @@ def accounts_of(spark, columns: str, rows, **usual):
 def test_net_flows_know_the_direction_of_every_type(spark):
     rows = [(kind, str(2**n)) for n, kind in enumerate([*TYPES, None, "debit"])]
     rows += [("DEBIT", "1000", "FAILED"), ("DEBIT", "3", "SUCCESS", 2)]
-    moves = facts(spark, "transaction_type amount status account_id", rows, transaction_date="2025-1-9")
+    columns = "transaction_type amount status account_id"
+    moves = facts(spark, columns, rows, transaction_date="2025-1-9")
     held = accounts_of(spark, "currency", [(1, "IDR"), (2, "USD")], product_name="Giro")
     assert tuples(accounts.net_flows(moves, held)) == [
         (JANUARY, "IDR", "GIRO", 496, 15, 481),
@@ -62,7 +63,8 @@ def test_month_end_balances_carry_quiet_accounts_forward(spark):
     rows = [(1, at(0), "99"), (1, at(0), "10"), (2, at(0), "-4"), (2, at(55 * DAY), "0")]
     moves = facts(spark, "account_id transaction_at balance_after", rows)
     held = accounts_of(spark, "", [(1,), (2,)], product_name="Giro", currency="IDR")
-    assert [row[2:] for row in tuples(treasury.month_end_balances(moves, held, date(2025, 3, 31)))] == [
+    balances = treasury.month_end_balances(moves, held, date(2025, 3, 31))
+    assert [row[2:] for row in tuples(balances)] == [
         (JANUARY, 2, 1, 6),
         (FEBRUARY, 2, 1, 6),
         (MARCH, 2, 0, 10),
@@ -76,7 +78,8 @@ def test_statements_fill_quiet_months_and_break_ties_by_id(spark):
         (at(55 * DAY), None, "1", "50", "51"),
         (at(99 * DAY), "DEBIT", "1", None, "50"),
     ]
-    moves = facts(spark, "transaction_at transaction_type amount balance_before balance_after", rows)
+    columns = "transaction_at transaction_type amount balance_before balance_after"
+    moves = facts(spark, columns, rows)
     assert tuples(accounts.monthly_statements(moves)) == [
         (1, JANUARY, 2, 0, 10, 3, 7),
         (1, FEBRUARY, 0, 7, 0, 0, 7),
@@ -103,7 +106,8 @@ def test_average_balance_weighs_each_balance_by_its_days(spark):
 def test_accounts_are_dormant_from_180_idle_days(spark):
     rows = [(1, "2025-07-05"), (1, "2026-01-02"), (2, "2025-07-06"), (3, "2025-12-01", "FAILED")]
     moves = facts(spark, "account_id transaction_date status", rows)
-    owned = [(1, 7), (2, 7), (3, 8, "2025-01-01"), (4, 8), (5, 8, "2025-07-06"), (6, 8, None, "CLOSED")]
+    owned = [(1, 7), (2, 7), (3, 8, "2025-01-01"), (4, 8)]
+    owned += [(5, 8, "2025-07-06"), (6, 8, None, "CLOSED")]
     held = accounts_of(spark, "customer_id open_date status", owned, status="ACTIVE")
     assert tuples(accounts.dormant_accounts(moves, held, AS_OF)) == [
         (1, 7, date(2025, 7, 5), 180, True),
@@ -113,8 +117,9 @@ def test_accounts_are_dormant_from_180_idle_days(spark):
 
 
 def test_rfm_scores_count_the_strictly_worse_customers(spark):
-    rows = [(1, "2026-01-01", "5"), (1, "2025-01-01", "5"), (2, "2025-12-31", "10"), (3, "2025-12-31", "1")]
-    moves = facts(spark, "customer_id transaction_date amount", [*rows, (3, "2026-01-02", "99")])
+    rows = [(1, "2026-01-01", "5"), (1, "2025-01-01", "5"), (2, "2025-12-31", "10")]
+    rows += [(3, "2025-12-31", "1"), (3, "2026-01-02", "99")]
+    moves = facts(spark, "customer_id transaction_date amount", rows)
     known = spark.range(1, 5).toDF("customer_id")
     assert tuples(customers.rfm_scores(moves, known, AS_OF)) == [
         (1, 0, 2, 10, 4, 4, 2),
@@ -133,16 +138,20 @@ def test_a_burst_is_five_outflows_within_600_seconds(spark):
 
 def test_double_postings_chain_at_120_seconds(spark):
     rows = [(at(0),), (at(120),), (at(240),), (at(360 + TICK),), (at(361),), (at(362), "6")]
-    moves = facts(spark, "transaction_at amount", rows, amount="5", channel_id=1, transaction_type="DEBIT")
-    assert tuples(monitoring.double_postings(moves)) == [(2, 1, 1, 5, 1), (3, 1, 1, 5, 2), (5, 4, 1, 5, 1)]
+    columns = "transaction_at amount"
+    moves = facts(spark, columns, rows, amount="5", channel_id=1, transaction_type="DEBIT")
+    doubles = monitoring.double_postings(moves)
+    assert tuples(doubles) == [(2, 1, 1, 5, 1), (3, 1, 1, 5, 2), (5, 4, 1, 5, 1)]
 
 
 def test_the_look_back_covers_168_hours_and_the_time_until_the_alert(spark):
     times = [-WEEK - TICK, -WEEK, -1, -1, 0, 0, 60, 60 + TICK]
     moves = facts(spark, "transaction_at amount", [(at(t), str(2**n)) for n, t in enumerate(times)])
     verdicts = [(6, "True", at(60)), (1, "True", None), (2, "False", at(60))]
-    alerts = fraud_alerts(rows_of(spark, schemas.FRAUDS, "transaction_id is_fraud flagged_at", verdicts))
-    assert tuples(fraud.lookback_activity(moves, alerts)) == [(1, 1, 0, 0, None, None), (6, 1, 3, 14, 4, 1)]
+    columns = "transaction_id is_fraud flagged_at"
+    alerts = fraud_alerts(rows_of(spark, schemas.FRAUDS, columns, verdicts))
+    activity = fraud.lookback_activity(moves, alerts)
+    assert tuples(activity) == [(1, 1, 0, 0, None, None), (6, 1, 3, 14, 4, 1)]
 
 
 def test_takeover_signals(spark):
@@ -181,8 +190,8 @@ def test_outflows_use_up_funds_first_in_first_out(spark):
 
 
 def test_an_overdraft_lasts_until_a_balance_of_zero_or_the_as_of_day(spark):
-    balances = ["5", "-1", "-9", "0", "3", "-2"]
-    moves = facts(spark, "transaction_at balance_after", [(at(n * DAY), b) for n, b in enumerate(balances)])
+    rows = [(at(day * DAY), str(balance)) for day, balance in enumerate([5, -1, -9, 0, 3, -2])]
+    moves = facts(spark, "transaction_at balance_after", rows)
     assert tuples(lifetimes.overdrafts(moves, date(2025, 1, 20))) == [
         (1, 2, datetime(2025, 1, 11), datetime(2025, 1, 13), 2, -9, 2),
         (1, 6, datetime(2025, 1, 15), None, 1, -2, 5),
@@ -212,7 +221,8 @@ def test_open_accounts_are_at_risk_only_up_to_their_age(spark):
         (5, "2025-12-30", "2025-12-29"),
         (6, "2026-01-02", None),
     ]
-    assert tuples(lifetimes.survival_curves(accounts_of(spark, "open_date close_date", lives), AS_OF)) == [
+    held = accounts_of(spark, "open_date close_date", lives)
+    assert tuples(lifetimes.survival_curves(held, AS_OF)) == [
         (None, 0, 4, 1, 0, 0.75),
         (None, 1, 3, 0, 1, 0.75),
         (None, 2, 2, 1, 1, 0.375),
@@ -233,34 +243,41 @@ def test_feed_revisions_compare_first_lines_with_the_latest_earlier_file(spark):
         (4, FEBRUARY, "B", "2"),
         (5, MARCH, "A", "2"),
     ]
-    feed = rows_of(spark, schemas.FEED, "line_no file_date transaction_id transaction_amount", lines)
-    assert tuples(timeliness.feed_revisions(feed)) == [(JANUARY, 1, 0, 0), (FEBRUARY, 1, 0, 1), (MARCH, 0, 1, 0)]
+    columns = "line_no file_date transaction_id transaction_amount"
+    feed = rows_of(spark, schemas.FEED, columns, lines)
+    revisions = timeliness.feed_revisions(feed)
+    assert tuples(revisions) == [(JANUARY, 1, 0, 0), (FEBRUARY, 1, 0, 1), (MARCH, 0, 1, 0)]
 
 
 def test_controls_account_for_every_version_of_a_transaction(spark):
     rows = [(1, "1"), (1, "1.0"), (1, "N/A"), (2, "4"), (2, "8", "FAILED"), (3, ""), (None, "16")]
     rows += [(4, "32", "PENDING"), (4, "32")]
     extract = schemas.TRANSACTIONS
-    sent = rows_of(spark, extract, "transaction_id amount status", rows, transaction_date="2025-1-9")
+    columns = "transaction_id amount status"
+    sent = rows_of(spark, extract, columns, rows, transaction_date="2025-1-9")
     assert tuples(controls.control_totals(sent)) == [
         (JANUARY, "KEYLESS", 1, 16),
         (JANUARY, "LOADED", 3, 37),
         (JANUARY, "QUARANTINED", 2, 0),
         (JANUARY, "SUPERSEDED", 3, 41),
     ]
-    assert tuples(controls.version_conflicts(sent, extract)) == [("amount", 1, 0, 2), ("status", 2, 1, 2)]
+    conflicts = controls.version_conflicts(sent, extract)
+    assert tuples(conflicts) == [("amount", 1, 0, 2), ("status", 2, 1, 2)]
     assert tuples(extracts.quarantine_impact(sent, extract)) == [("stg_transactions", 2, 1, 1)]
 
 
 def test_drift_is_the_stability_index_of_smoothed_shares(spark):
     old, new = (frame(spark, "segment string", [(s,) for s in side]) for side in ("aaa", "abb"))
     index = (3 / 8 - 7 / 8) * math.log(3 / 7) + (5 / 8 - 1 / 8) * math.log(5)
-    assert tuples(controls.drift(old, new, ["segment"])) == [("segment", 2, 1, 0, pytest.approx(index))]
+    drift = controls.drift(old, new, ["segment"])
+    assert tuples(drift) == [("segment", 2, 1, 0, pytest.approx(index))]
 
 
 def test_threshold_review_accumulates_from_the_highest_score(spark):
-    verdicts = [(1, "0.9", "True"), (2, "0.8999", "False"), (3, "0.89", "True"), (4, "0.1", "False")]
-    alerts = fraud_alerts(rows_of(spark, schemas.FRAUDS, "transaction_id fraud_score is_fraud", verdicts))
+    verdicts = [(1, "0.9", "True"), (2, "0.8999", "False")]
+    verdicts += [(3, "0.89", "True"), (4, "0.1", "False")]
+    columns = "transaction_id fraud_score is_fraud"
+    alerts = fraud_alerts(rows_of(spark, schemas.FRAUDS, columns, verdicts))
     assert [(float(row[0]), *row[1:]) for row in tuples(fraud.threshold_review(alerts))] == [
         (0.1, 4, 2, 0.5, 1),
         (0.89, 3, 2, pytest.approx(2 / 3), 1),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bankmart.llm.minhash import MinHash
 from bankmart.llm.text import named
-from bankmart.llm.union_find import find_roots, with_root
+from bankmart.llm.union_find import add_links, find_roots, with_root
 from bankmart.operators.bloom import possible_matches
 from bankmart.runtime import Scratch, store
 
@@ -128,11 +128,10 @@ def _classes(
         compared = scratch.store(matching.with_similarity(pairs, "one_text", "other_text")).rows
         return compared.where(F.col("similarity") >= matching.threshold).select("one", "other")
 
-    links = verified(_pivot_pairs(members, scratch))
-    roots = scratch.adopt(find_roots(links)).rows.select("node", "root")
-    classed = with_root(members.select("bucket", "line_id"), roots, "line_id", "class")
+    forest = find_roots(verified(_pivot_pairs(members, scratch)))
+    classed = with_root(members.select("bucket", "line_id"), forest.rows, "line_id", "class")
     more_links = verified(_stray_pairs(scratch.store(classed).rows, texts, matching, scratch))
-    return roots if more_links.isEmpty() else scratch.adopt(find_roots(roots.union(more_links))).rows
+    return scratch.adopt(add_links(forest, more_links)).rows
 
 
 def _pivot_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -165,18 +164,19 @@ def _stray_pairs(
     outlines = matching.outlines(texts.join(open_members, "line_id", "semi"), "line", "line_id")
     outlined = scratch.store(open_members.join(outlines, "line_id")).rows
 
-    line = F.struct("line_id", "class", "outline")
+    def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
+        own = [F.col(each).alias(f"{name}_{each}") for each in ("line_id", "class", "outline")]
+        return rows.select("bucket", "main_class", tile.alias("tile"), *own)
+
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    own_tile = F.pmod(F.xxhash64("line_id"), "tiles")
-    strays = outlined.where("class != main_class").select(
-        "bucket", every_tile.alias("tile"), line.alias("stray")
-    )
-    others = outlined.select("bucket", own_tile.alias("tile"), line.alias("peer"))
-    is_open = F.expr("stray.class != peer.class") & matching.may_match(
-        F.col("stray.outline"), F.col("peer.outline")
+    strays = side("stray", outlined.where("class != main_class"), every_tile)
+    peers = side("peer", outlined, F.pmod(F.xxhash64("line_id"), "tiles"))
+    close = (
+        strays.join(peers, ["bucket", "main_class", "tile"])
+        .where("peer_class = main_class OR peer_class < stray_class")
+        .where(matching.may_match(F.col("stray_outline"), F.col("peer_outline")))
     )
-    close = strays.join(others, ["bucket", "tile"]).where(is_open)
-    return _distinct_pairs(close, "stray.line_id", "peer.line_id")
+    return _distinct_pairs(close, "stray_line_id", "peer_line_id")
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:

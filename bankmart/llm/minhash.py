@@ -1,22 +1,26 @@
 """MinHash signatures and Jaccard similarity of character shingles, as Spark expressions.
 
+A signature takes one hash of each shingle. The range of hashes is cut into bins that each keep
+their least, and an empty bin borrows from the next (Shrivastava and Li, "Densifying One Permutation
+Hashing via Rotation for Fast Near Neighbor Search", 2014).
+
 Texts are first encoded with four bytes a code point, so that a shingle is a slice at a known
 offset. Cutting it from UTF-8 would walk the text from its start each time.
 """
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.llm.text import let
+
 _CHAR_BYTES = 4
 # Each row handles this many shingles, which spreads the cost of finding its aggregation buffer.
 _SHINGLES_PER_ROW = 16
-# A band's values rank shingles by different bits of one hash. At least this many bits decide.
-_LEAST_RANK_BITS = 28
-_PARITY_WORDS = 32
+_BIN_WIDTH = 2**32
+_PARITY_WORDS = [f"parity_{n}" for n in range(32)]
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,6 @@ class MinHash:
     threshold: float = 0.8
     bands: int = 8
     band_rows: int = 4
-    seed: int = 0
 
     def buckets(
         self, rows: DataFrame, text: str, keys: Sequence[str], **aggregates: Column
@@ -40,71 +43,81 @@ class MinHash:
 
         Rows with equal keys must have equal texts. The aggregates see each row several times.
         """
-        last, offset = F.col("_last"), F.col("_offset")
+        bins = self.bands * self.band_rows
+        chars, last, offset = F.col("_chars"), F.col("_last"), F.col("_offset")
         offsets = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-        hashes = {
-            f"_hash_{n}": self._shingle(F.col("_chars"), F.least(offset + _CHAR_BYTES * n, last))
-            for n in range(_SHINGLES_PER_ROW)
-        }
-        masks = random.Random(self.seed)
-        step = (64 - _LEAST_RANK_BITS) // max(self.band_rows - 1, 1)
-
-        def least_rank(row: int) -> Column:
-            mask = masks.getrandbits(64) - 2**63
-            ranks = ", ".join(f"shiftleft({name}, {step * row}) ^ {mask}L" for name in hashes)
-            return F.expr(f"min(least({ranks}))")
-
-        bands = [F.xxhash64(*map(least_rank, range(self.band_rows))) for _ in range(self.bands)]
-        return (
+
+        def point(shingle: int) -> Column:
+            """The shingle's bin, followed by 32 bits of its place in that bin."""
+            hashed = F.hash(self._shingle(chars, F.least(offset + _CHAR_BYTES * shingle, last)))
+            return hashed.cast("long").bitwiseAND(_BIN_WIDTH - 1) * bins
+
+        points = {f"_point_{n}": point(n) for n in range(_SHINGLES_PER_ROW)}
+        bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in points)
+
+        def least_point(number: int) -> Column:
+            start = number * _BIN_WIDTH
+            places = ", ".join(f"{name} ^ {start}" for name in points)
+            least = f"min(least({_BIN_WIDTH}, {places})) FILTER (WHERE _hit >> {number} & 1 = 1)"
+            return F.expr(f"nullif({least}, {_BIN_WIDTH}) + {start}")
+
+        binned = (
             rows.withColumn("_chars", _fixed_width(text))
-            .withColumn("_last", self._last_offset(F.col("_chars")))
+            .withColumn("_last", self._last_offset(chars))
             .withColumn("_offset", F.explode(offsets))
-            .withColumns(hashes)
+            .withColumns(points)
+            .withColumn("_hit", F.expr(bins_hit))
             .groupBy(*keys)
             .agg(
                 F.count_if(offset == 1).alias("copies"),
-                F.array(bands).alias("buckets"),
+                F.array(*map(least_point, range(bins))).alias("_bins"),
                 *[aggregate.alias(name) for name, aggregate in aggregates.items()],
             )
         )
+        # A band's bins lie far apart, so that even a short text fills them with different shingles.
+        signature = [F.get("_bins", number) for number in range(bins)]
+        bands = [F.xxhash64(*signature[band :: self.bands]) for band in range(self.bands)]
+        return (
+            binned.withColumn("_bins", _without_gaps(F.col("_bins"), bins))
+            .withColumn("buckets", F.array_distinct(F.array(bands)))
+            .drop("_bins")
+        )
 
     def with_similarity(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """Replace two text columns by their exact Jaccard ``similarity``.
 
         Store the result before filtering it, or the optimizer repeats the work inside the filter.
         """
-        sets = pairs.withColumns({side: _fixed_width(side) for side in (one, other)}).withColumns(
-            {side: self._shingle_set(F.col(side)) for side in (one, other)}
-        )
-        shared, both = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
+        shared = F.size(one) - F.size(F.array_except(one, other))
         return (
-            sets.withColumns({"_shared": shared, "_both": both})
+            pairs.withColumns({side: self._shingle_set(side) for side in (one, other)})
+            .withColumns({"_shared": shared, "_both": F.size(one) + F.size(other)})
             .withColumn("similarity", F.expr("_shared / (_both - _shared)"))
             .drop(one, other, "_shared", "_both")
         )
 
     def outlines(self, rows: DataFrame, text: str, key: str) -> DataFrame:
         """Per ``key``, an ``outline`` for ``may_match``: its shingles' number and parity bitmap."""
-        shingles = rows.select(key, _fixed_width(text).alias("chars")).select(
-            key, F.explode(self._shingle_set(F.col("chars"))).alias("shingle")
-        )
-        placed = shingles.selectExpr(
-            key,
-            f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word",
-            "shiftleft(1L, int(shingle & 63)) AS bit",
+        word = F.expr(f"pmod(_shingle >> 6, {len(_PARITY_WORDS)}) AS _word")
+        bits = F.expr("bit_xor(shiftleft(1L, int(_shingle & 63))) AS _bits")
+        parity = [
+            F.expr(f"bit_or(if(_word = {number}, _bits, 0L)) AS {name}")
+            for number, name in enumerate(_PARITY_WORDS)
+        ]
+        return (
+            rows.select(key, F.explode(self._shingle_set(text)).alias("_shingle"))
+            .groupBy(key, word)
+            .agg(bits, F.count("*").alias("_shingles"))
+            .groupBy(key)
+            .agg(F.struct(F.sum("_shingles").alias("size"), *parity).alias("outline"))
         )
-        parity = [F.expr(f"bit_xor(if(word = {n}, bit, 0L))") for n in range(_PARITY_WORDS)]
-        outline = F.struct(F.count("*").alias("size"), F.array(parity).alias("parity"))
-        return placed.groupBy(key).agg(outline.alias("outline"))
 
     def may_match(self, one: Column, other: Column) -> Column:
         """False only if two outlines prove that their texts do not match.
 
         Each bit in which the bitmaps differ stands for a shingle that only one text has.
         """
-        apart = sum(
-            F.bit_count(one.parity[n].bitwiseXOR(other.parity[n])) for n in range(_PARITY_WORDS)
-        )
+        apart = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITY_WORDS)
         allowed = (one.size + other.size) * ((1 - self.threshold) / (1 + self.threshold)) + 0.5
         return (F.abs(one.size - other.size) <= allowed) & (apart <= allowed)
 
@@ -112,12 +125,26 @@ class MinHash:
         return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
     def _shingle(self, chars: Column, offset: Column) -> Column:
-        return F.xxhash64(F.substring(chars, offset, _CHAR_BYTES * self.shingle_chars))
+        return F.substring(chars, offset, _CHAR_BYTES * self.shingle_chars)
+
+    def _shingle_set(self, text: str) -> Column:
+        def hashes(chars: Column) -> Column:
+            offsets = F.sequence(F.lit(1), self._last_offset(chars), F.lit(_CHAR_BYTES))
+            return F.transform(offsets, lambda offset: F.xxhash64(self._shingle(chars, offset)))
 
-    def _shingle_set(self, chars: Column) -> Column:
-        offsets = F.sequence(F.lit(1), self._last_offset(chars), F.lit(_CHAR_BYTES))
-        return F.array_distinct(F.transform(offsets, lambda offset: self._shingle(chars, offset)))
+        # Read from a column, the whole text would be copied once for every shingle.
+        return F.array_distinct(let(_fixed_width(text), hashes))
 
 
 def _fixed_width(text: str) -> Column:
     return F.encode(text, "UTF-32")
+
+
+def _without_gaps(points: Column, bins: int) -> Column:
+    """Give each empty bin the point of the next one that has any, going round at the end."""
+
+    def filled(point: Column, number: Column) -> Column:
+        later = F.slice(points, number + 1, bins)
+        return F.coalesce(point, F.array_min(later), F.array_min(points))
+
+    return F.transform(points, filled)

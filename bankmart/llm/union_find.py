@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.runtime import Scratch, Stored, store
+from bankmart.runtime import Stored, store
 
 
 def find_roots(links: DataFrame) -> Stored:
@@ -13,43 +13,46 @@ def find_roots(links: DataFrame) -> Stored:
     with a null end or from a node to itself say nothing.
 
     A pass hooks every root under its least neighbour (union), points each node at its new root by
-    doubling (find) and keeps the links that still join two trees. The trees with such links halve
-    at least every other pass. Minima are taken before the shuffle, and all joins are between
-    stored tables, so adaptive execution splits a root that has a great many nodes.
+    doubling (find) and hands the links that still join two trees to the next pass. The trees with
+    such links halve at least every other pass. Minima are taken before the shuffle, and all joins
+    are between stored tables, so adaptive execution splits a root that has a great many nodes.
     """
-    edges = _ordered(links.toDF("one", "other"))
-    forest = store(_hooks(edges))
-    with Scratch() as scratch:
-        while forest.count:
-            forest = _flattened(forest)
-            ends = with_root(edges, forest.rows, "low", "one")
-            remaining = scratch.store(_ordered(with_root(ends, forest.rows, "high", "other")))
-            if not remaining.count:
-                break
-            edges = remaining.rows
-            forest = forest.replaced_by(forest.rows.select("node", "root").union(_hooks(edges)))
-    return forest
+    hooks = _ordered(links).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+    forest = store(hooks)
+    return add_links(_flattened(forest), links) if forest.count else forest
+
+
+def add_links(forest: Stored, links: DataFrame) -> Stored:
+    """Replace a result of ``find_roots`` by the one that further ``links`` lead to."""
+    ends = with_root(links.toDF("one", "other"), forest.rows, "one", "one_root")
+    ends = with_root(ends, forest.rows, "other", "other_root").select("one_root", "other_root")
+    with store(_ordered(ends)) as between_trees:
+        if not between_trees.count:
+            return forest
+        upper = find_roots(between_trees.rows)
+    with upper:
+        lifted = with_root(_parents(forest), upper.rows, "parent", "root").drop("parent")
+        return forest.replaced_by(lifted.unionByName(upper.rows.select("node", "root")))
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
     """Add the column ``name``: the root of ``node``, which is the node itself if it has none."""
-    found = rows.join(roots.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left")
+    found = rows.join(roots.select("node", "root").toDF(node, name), node, "left")
     return found.withColumn(name, F.coalesce(name, node))
 
 
 def _ordered(links: DataFrame) -> DataFrame:
-    low, high = F.least("one", "other"), F.greatest("one", "other")
-    return links.where("one != other").select(low.alias("low"), high.alias("high"))
+    proper = links.toDF("one", "other").where("one != other")
+    return proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
 
 
-def _hooks(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+def _parents(forest: Stored) -> DataFrame:
+    return forest.rows.select("node", F.col("root").alias("parent"))
 
 
 def _flattened(forest: Stored) -> Stored:
     while True:
-        parents = forest.rows.select("node", F.col("root").alias("parent"))
-        jumped = with_root(parents, forest.rows, "parent", "root")
+        jumped = with_root(_parents(forest), forest.rows, "parent", "root")
         forest = forest.replaced_by(
             jumped.selectExpr("node", "root", "root != parent AS moved"), moved=F.count_if("moved")
         )

@@ -151,15 +151,31 @@ def _source_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings)
 
 
 def _uses(streams: DataFrame, settings: MixSettings) -> DataFrame:
-    """The uses of documents that lie at least half within their target, and the block of each."""
+    """The ``epoch`` and ``block`` of each use of a ``document``.
+
+    A source's stream is followed while whole documents fit its target. Of those that the last
+    epoch has not reached, the one that fills the remaining gap best is then added.
+    """
     epochs = F.lit(list(range(math.ceil(settings.max_epochs))))
-    return (
+    laid_out = (
         streams.where("size > 0")
         .withColumn("epoch", F.explode(epochs))
+        .where("epoch * source_size < target")
         .withColumn("start", F.expr("epoch * source_size + offset"))
+    )
+    fits, use = F.expr("start + size <= target"), ["source_no", "epoch", "start"]
+    # Only one document of a source can lie across its target.
+    gaps = laid_out.where(~fits).where("start < target").select(use)
+    fillers = (
+        laid_out.where(~fits)
+        .drop("start")
+        .join(F.broadcast(gaps), ["source_no", "epoch"])
         .where("start + size / 2 <= target")
-        .selectExpr("document", "epoch", "source_no", f"start div {settings.block_words} AS block")
+        .groupBy(use)
+        .agg(F.expr("min_by(document, struct(abs(start + size - target), offset)) AS document"))
     )
+    uses = laid_out.where(fits).select(fillers.columns).union(fillers)
+    return uses.withColumn("block", F.expr(f"start div {settings.block_words}"))
 
 
 def _dealt_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:

@@ -5,11 +5,13 @@ neighbours that are both inside. With two tags, any other transition weight can
 these. Many sequences are handled at once, laid end to end between ``bounds``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from bankmart.llm.fitting import minimize
+from bankmart.llm.tasks import boundaries
 
 _SETTLED = 1e-10
 _GREATEST_SCORE = 50.0
@@ -58,26 +60,31 @@ class Chain:
 
 
 @dataclass(frozen=True)
-class Weights:
-    """A token's score is ``bias`` plus the weights of its ``features``."""
+class Fit:
+    """A token's score is ``bias`` plus the weights of its ``features``.
+
+    ``marginals`` are those of each sequence that the weights were fitted to.
+    """
 
     features: np.ndarray
     bias: float
     bond: float
+    marginals: list[np.ndarray]
 
 
 def fit(
     word_features: np.ndarray,
-    tokens: np.ndarray,
-    tags: np.ndarray,
-    bounds: np.ndarray,
+    sequences: Sequence[np.ndarray],
+    taggings: Sequence[np.ndarray],
     penalty: float,
     steps: int,
-) -> Weights:
-    """Maximise the likelihood of boolean ``tags``, less ``penalty`` / 2 times the squared weights.
+) -> Fit:
+    """Maximise the likelihood of ``taggings``, less ``penalty`` / 2 times the squared weights.
 
-    ``tokens`` are row numbers of ``word_features``, which lists each word's feature numbers.
+    Tokens are row numbers of ``word_features``, which lists each word's feature numbers.
     """
+    tokens, tags = np.concatenate(sequences), np.concatenate(taggings)
+    bounds = boundaries(list(map(len, sequences)))
     words, slots = word_features.shape
     size = int(word_features.max(initial=0)) + 1
     follows = np.ones(len(tokens) + 1, bool)
@@ -85,10 +92,13 @@ def fit(
     bonds = np.count_nonzero(tags[:-1] & tags[1:] & follows[1:-1])
     prior = np.log((tags.sum() + 0.5) / (len(tags) + 1))
 
+    def scores_at(point: np.ndarray) -> np.ndarray:
+        by_word = point[word_features].sum(axis=1) + point[-2] + prior
+        return by_word.clip(-_GREATEST_SCORE, _GREATEST_SCORE)[tokens]
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias, bond = point[:-2], point[-2] + prior, point[-1]
-        by_word = weights[word_features].sum(axis=1) + bias
-        scores = by_word.clip(-_GREATEST_SCORE, _GREATEST_SCORE)[tokens]
+        """A point holds the weights, then the bias less the prior, and last the bond."""
+        scores, bond = scores_at(point), point[-1]
         chain = Chain(scores, bond, bounds)
         errors = np.bincount(tokens, chain.marginals() - tags, words)
         slopes = np.bincount(word_features.ravel(), errors.repeat(slots), size)
@@ -97,4 +107,5 @@ def fit(
         return loss + penalty / 2 * point @ point, gradient + penalty * point
 
     best = minimize(objective, np.zeros(size + 2), steps)
-    return Weights(best[:-2], float(best[-2] + prior), float(best[-1]))
+    marginals = np.split(Chain(scores_at(best), best[-1], bounds).marginals(), bounds[1:-1])
+    return Fit(best[:-2], float(best[-2] + prior), float(best[-1]), marginals)

@@ -1,8 +1,8 @@
 """A model that tags spans of words, and its training from marked spans or from document labels."""
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -58,7 +58,10 @@ class TaggerModel:
     weights: Mapping[str, float]
     bias: float
     bond: float
-    verdict: Sequence[float] = (-30.0, 0.0, 0.0)
+    verdict: Sequence[float]
+
+
+_TAGS_NOTHING = TaggerModel({}, bias=-30.0, bond=0.0, verdict=(-30.0, 0.0, 0.0))
 
 
 class Tagger:
@@ -71,16 +74,12 @@ class Tagger:
         self._score = lru_cache(_REMEMBERED_WORDS)(score)
         self._model = model
 
-    def marginals(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """For each text, the probability that each of its words is inside a span."""
+    def tag(self, texts: Sequence[str]) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
+        """Each text's score, and its spans with the greatest probability of a word in each."""
         words = [WORD.findall(text) for text in texts]
         bounds = boundaries([len(each) for each in words])
         scores = np.fromiter(map(self._score, chain.from_iterable(words)), float, bounds[-1])
-        return np.split(crf.Chain(scores, self._model.bond, bounds).marginals(), bounds[1:-1])
-
-    def tag(self, texts: Sequence[str]) -> tuple[list[float], list[list[tuple[int, int, float]]]]:
-        """Each text's score, and its spans with the greatest probability of a word in each."""
-        marginals = self.marginals(texts)
+        marginals = np.split(crf.Chain(scores, self._model.bond, bounds).marginals(), bounds[1:-1])
         return list(map(self._judge, marginals)), list(map(_spans, texts, marginals))
 
     def _judge(self, marginals: np.ndarray) -> float:
@@ -114,34 +113,31 @@ def train(examples: Sequence[Example]) -> TaggerModel:
     """
     vocabulary: dict[str, int] = {}
     documents = [_numbered(WORD.findall(each.text), vocabulary) for each in examples]
-    names: dict[str, int] = {}
-    features = [_numbered(features_of(word), names) for word in vocabulary]
     is_positive = np.array([each.is_positive for each in examples], bool)
-    nothing = TaggerModel({}, bias=-30.0, bond=0.0)
     if not vocabulary or not is_positive.any():
-        return nothing
-
-    word_features = np.array(features)
-    originals = _originals(documents)
-    stems = [word_features[np.unique(documents[at]), :-1].ravel() for at in originals]
-    has_cue = _cues(stems, is_positive[originals], len(names))[word_features].any(axis=1)
-    tags = np.concatenate(
-        [_tags(example, has_cue[tokens]) for example, tokens in zip(examples, documents)]
-    )
-    if not tags.any():
-        return nothing
-    bounds = boundaries([len(tokens) for tokens in documents])
-    fitted = crf.fit(word_features, np.concatenate(documents), tags, bounds, _PENALTY, _FIT_STEPS)
-    weights = zip(names, fitted.features.tolist())
-    kept = {name: weight for name, weight in weights if abs(weight) > _NEGLIGIBLE_WEIGHT}
-    model = TaggerModel(kept, fitted.bias, fitted.bond)
-    evidence = map(_evidence, Tagger(model).marginals([each.text for each in examples]))
-    verdict = logistic_regression(np.array(list(evidence)), is_positive, _PENALTY, _FIT_STEPS)
-    return replace(model, verdict=verdict.tolist())
-
-
-def _numbered(items: Sequence[str], numbers: dict[str, int]) -> np.ndarray:
-    return np.array([numbers.setdefault(item.lower(), len(numbers)) for item in items], np.int64)
+        return _TAGS_NOTHING
+
+    features = chain.from_iterable(map(features_of, vocabulary))
+    word_features = _numbered(features, {}).reshape(len(vocabulary), -1)
+    has_cue = _words_with_cues(word_features, documents, is_positive)
+    tags = [_tags(example, has_cue[tokens]) for example, tokens in zip(examples, documents)]
+    if not any(map(np.any, tags)):
+        return _TAGS_NOTHING
+
+    fitted = crf.fit(word_features, documents, tags, _PENALTY, _FIT_STEPS)
+    weights = {
+        name: weight
+        for word, numbers in zip(vocabulary, word_features)
+        for name, weight in zip(features_of(word), fitted.features[numbers].tolist())
+        if abs(weight) > _NEGLIGIBLE_WEIGHT
+    }
+    evidence = np.array(list(map(_evidence, fitted.marginals)))
+    verdict = logistic_regression(evidence, is_positive, _PENALTY, _FIT_STEPS)
+    return TaggerModel(weights, fitted.bias, fitted.bond, verdict.tolist())
+
+
+def _numbered(items: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
+    return np.fromiter((numbers.setdefault(item.lower(), len(numbers)) for item in items), np.int32)
 
 
 def _tags(example: Example, has_cue: np.ndarray) -> np.ndarray:
@@ -154,6 +150,14 @@ def _tags(example: Example, has_cue: np.ndarray) -> np.ndarray:
     return np.array([marked[word.start() : word.end()].any() for word in words], bool)
 
 
+def _words_with_cues(
+    word_features: np.ndarray, documents: Sequence[np.ndarray], is_positive: np.ndarray
+) -> np.ndarray:
+    originals, stems = _originals(documents), word_features[:, :-1]
+    by_document = [stems[np.unique(documents[at])].ravel() for at in originals]
+    return _cues(by_document, is_positive[originals], word_features.max() + 1)[stems].any(axis=1)
+
+
 def _originals(documents: Sequence[np.ndarray]) -> list[int]:
     """The documents that are no near copy of an earlier one, judged by their least trigram hashes.
 

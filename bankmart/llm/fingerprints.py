@@ -19,8 +19,8 @@ SAMPLES = 64
 # The winning bid is exponential with the document's total weight as its rate. It exceeds this many
 # times its mean once in ten billion samples, which is rarer than two 32-bit samples colliding.
 _HOPELESS_BID = 23.0
-# One hash gives the leading bits of five uniform numbers, and a second one their trailing bits.
-_UNIFORM_BITS = 12
+# One hash gives the leading bits of four uniform numbers, and a second one their trailing bits.
+_UNIFORM_BITS = 16
 _CELL = 2.0**-_UNIFORM_BITS
 
 
@@ -65,7 +65,7 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr(
             *keys,
             "coalesce(get(hashes, run_end - 1), xxhash64('')) AS term",
-            "run_end - coalesce(get(run_ends, run - 1), 0) AS weight",
+            "double(run_end - coalesce(get(run_ends, run - 1), 0)) AS weight",
             "total",
         )
     )
@@ -74,29 +74,31 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _bids(terms: DataFrame, samples: int, seed: int) -> DataFrame:
     """A ``bid`` for each term and ``sample``, unless it is plain without logarithms that it loses.
 
-    With r = -ln(u0 u1) and c = -ln(u2 u3), a bid is at least u0 u1 (1 - u2 u3) / w.
+    Four uniform numbers give r = -ln(u0 u1), b = ln(u1) / ln(u0 u1) and c = -ln(u2 u3), which are
+    independent. The bid is then ``c u0 (u0 u1) ** step``, and the step is 0 while ``w u0 < 1``, as
+    it always is at weight 1. At any step the bid is at least ``c u0 u1 / w``, and c >= 1 - u2 u3.
     """
 
     def digits(source: str, index: int) -> Column:
         shifted = F.shiftrightunsigned(source, _UNIFORM_BITS * index)
         return shifted.bitwiseAND(2**_UNIFORM_BITS - 1) * _CELL
 
-    draws = F.array([F.xxhash64(F.lit(seed), F.lit(n), "term") for n in range(samples)])
-    low = [digits("draw", index) for index in range(5)]
-    uniform = [low[index] + (digits("detail", index) + _CELL / 2) * _CELL for index in range(5)]
-    least_bid = low[0] * low[1] * (1 - (low[2] + _CELL) * (low[3] + _CELL))
-    limit = _HOPELESS_BID * F.col("weight") / F.col("total")
+    salts = range(seed * samples, (seed + 1) * samples)
+    draws = F.array([F.xxhash64(F.col("term").bitwiseXOR(salt)) for salt in salts])
+    low = [digits("draw", index) for index in range(4)]
+    uniform = {f"u{n}": low[n] + (digits("detail", n) + _CELL / 2) * _CELL for n in range(4)}
+    weight = F.col("weight")
+    least_bid_times_weight = (
+        (1 - (low[2] + _CELL) * (low[3] + _CELL))
+        * low[0]
+        * F.when(weight * (low[0] + _CELL) <= 1, weight).otherwise(low[1])
+    )
+    later_steps = "pow(u0 * u1, floor(ln(u1 / weight) / ln(u0 * u1)))"
     return (
-        terms.withColumns({"log_weight": F.log("weight"), "limit": limit})
+        terms.withColumn("limit", _HOPELESS_BID * weight / F.col("total"))
         .select("*", F.posexplode(draws).alias("sample", "draw"))
-        .where(least_bid < F.col("limit"))
+        .where(least_bid_times_weight < F.col("limit"))
         .withColumn("detail", F.xxhash64("draw"))
-        .withColumns(
-            {
-                "r": -F.log(uniform[0] * uniform[1]),
-                "c": -F.log(uniform[2] * uniform[3]),
-                "b": uniform[4],
-            }
-        )
-        .withColumn("bid", F.expr("c * exp(-r * (floor(log_weight / r + b) - b + 1))"))
+        .withColumns(uniform)
+        .withColumn("bid", F.expr(f"-ln(u2 * u3) * u0 * if(weight * u0 < 1, 1, {later_steps})"))
     )

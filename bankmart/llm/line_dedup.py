@@ -164,19 +164,16 @@ def _stray_pairs(
     outlines = matching.outlines(texts.join(open_members, "line_id", "semi"), "line", "line_id")
     outlined = scratch.store(open_members.join(outlines, "line_id")).rows
 
-    def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
-        own = [F.col(each).alias(f"{name}_{each}") for each in ("line_id", "class", "outline")]
-        return rows.select("bucket", "main_class", tile.alias("tile"), *own)
-
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    strays = side("stray", outlined.where("class != main_class"), every_tile)
-    peers = side("peer", outlined, F.pmod(F.xxhash64("line_id"), "tiles"))
+    strays = outlined.where("class != main_class").withColumn("tile", every_tile)
+    peers = outlined.withColumn("tile", F.pmod(F.xxhash64("line_id"), "tiles"))
     close = (
-        strays.join(peers, ["bucket", "main_class", "tile"])
-        .where("peer_class = main_class OR peer_class < stray_class")
-        .where(matching.may_match(F.col("stray_outline"), F.col("peer_outline")))
+        strays.alias("stray")
+        .join(peers.alias("peer"), ["bucket", "tile"])
+        .where("peer.class = peer.main_class OR peer.class < stray.class")
+        .where(matching.may_match("stray", "peer"))
     )
-    return _distinct_pairs(close, "stray_line_id", "peer_line_id")
+    return _distinct_pairs(close, "stray.line_id", "peer.line_id")
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:

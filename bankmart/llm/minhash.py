@@ -1,11 +1,8 @@
 """MinHash signatures and Jaccard similarity of character shingles, as Spark expressions.
 
-A signature takes one hash of each shingle. The range of hashes is cut into bins that each keep
-their least, and an empty bin borrows from the next (Shrivastava and Li, "Densifying One Permutation
-Hashing via Rotation for Fast Near Neighbor Search", 2014).
-
-Texts are first encoded with four bytes a code point, so that a shingle is a slice at a known
-offset. Cutting it from UTF-8 would walk the text from its start each time.
+A signature takes one hash of each shingle: the ring of hashes is cut into bins that each keep their
+least (Li, Owen and Zhang, "One Permutation Hashing", 2012). A band is a run of bins from a fixed
+start. It passes over empty ones, so that even a short text's bands hold as many different shingles.
 """
 
 from collections.abc import Sequence
@@ -16,10 +13,15 @@ from pyspark.sql import functions as F
 
 from bankmart.llm.text import let
 
+MOST_BINS = 64
+
+# Texts are encoded with this many bytes a code point, so that a shingle is a slice at a known
+# offset. Cutting it from UTF-8 would walk the text from its start each time.
 _CHAR_BYTES = 4
 # Each row handles this many shingles, which spreads the cost of finding its aggregation buffer.
-_SHINGLES_PER_ROW = 16
-_BIN_WIDTH = 2**32
+_POINTS = [f"_point_{n}" for n in range(8)]
+# A place beyond all those in a bin.
+_EMPTY = 2**32
 _PARITY_WORDS = [f"parity_{n}" for n in range(32)]
 
 
@@ -29,6 +31,8 @@ class MinHash:
 
     A shorter text is its own only shingle. Texts of similarity s share a bucket with probability
     ``1 - (1 - s ** band_rows) ** bands``: by default 98.5% at 0.8, 99.7% at 0.85, 99.98% at 0.9.
+    Longer bands keep a larger corpus's unrelated texts apart. Where the bands have more than
+    ``MOST_BINS`` rows in all, they overlap and find somewhat less than that formula says.
     """
 
     shingle_chars: int = 8
@@ -39,48 +43,37 @@ class MinHash:
     def buckets(
         self, rows: DataFrame, text: str, keys: Sequence[str], **aggregates: Column
     ) -> DataFrame:
-        """Per value of ``keys``: its number of ``copies``, its ``buckets`` and the ``aggregates``.
+        """Per value of ``keys``: its number of ``copies``, the ``aggregates`` and its ``buckets``.
 
         Rows with equal keys must have equal texts. The aggregates see each row several times.
         """
-        bins = self.bands * self.band_rows
-        chars, last, offset = F.col("_chars"), F.col("_last"), F.col("_offset")
-        offsets = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
+        bins = min(self.bands * self.band_rows, MOST_BINS)
+        # A bit for each bin that a row reaches lets it skip the minima of all the others.
+        reached = " | ".join(f"shiftleft(1L, int({point} >> 32))" for point in _POINTS)
 
-        def point(shingle: int) -> Column:
-            """The shingle's bin, followed by 32 bits of its place in that bin."""
-            hashed = F.hash(self._shingle(chars, F.least(offset + _CHAR_BYTES * shingle, last)))
-            return hashed.cast("long").bitwiseAND(_BIN_WIDTH - 1) * bins
+        def least_place(number: int) -> Column:
+            places = ", ".join(f"{point} ^ {number << 32}" for point in _POINTS)
+            least = f"min(least({_EMPTY}, {places})) FILTER (WHERE _reached >> {number} & 1 = 1)"
+            return F.expr(f"coalesce({least}, {_EMPTY})")
 
-        points = {f"_point_{n}": point(n) for n in range(_SHINGLES_PER_ROW)}
-        bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in points)
+        def band(number: int) -> Column:
+            earlier_bins = 2 ** (number * bins // self.bands) - 1
+            first = F.bit_count(F.col("_reached").bitwiseAND(earlier_bins)) + 1
+            return F.xxhash64(F.lit(number), F.slice("_ring", first, self.band_rows))
 
-        def least_point(number: int) -> Column:
-            start = number * _BIN_WIDTH
-            places = ", ".join(f"{name} ^ {start}" for name in points)
-            least = f"min(least({_BIN_WIDTH}, {places})) FILTER (WHERE _hit >> {number} & 1 = 1)"
-            return F.expr(f"nullif({least}, {_BIN_WIDTH}) + {start}")
-
-        binned = (
-            rows.withColumn("_chars", _fixed_width(text))
-            .withColumn("_last", self._last_offset(chars))
-            .withColumn("_offset", F.explode(offsets))
-            .withColumns(points)
-            .withColumn("_hit", F.expr(bins_hit))
+        return (
+            self._with_points(rows, text, bins)
+            .withColumn("_reached", F.expr(reached))
             .groupBy(*keys)
             .agg(
-                F.count_if(offset == 1).alias("copies"),
-                F.array(*map(least_point, range(bins))).alias("_bins"),
+                F.count_if(F.col("_offset") == 1).alias("copies"),
                 *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+                F.bit_or("_reached").alias("_reached"),
+                F.array_remove(F.array(*map(least_place, range(bins))), _EMPTY).alias("_ring"),
             )
-        )
-        # A band's bins lie far apart, so that even a short text fills them with different shingles.
-        signature = [F.get("_bins", number) for number in range(bins)]
-        bands = [F.xxhash64(*signature[band :: self.bands]) for band in range(self.bands)]
-        return (
-            binned.withColumn("_bins", _without_gaps(F.col("_bins"), bins))
-            .withColumn("buckets", F.array_distinct(F.array(bands)))
-            .drop("_bins")
+            .withColumn("_ring", F.concat("_ring", "_ring"))
+            .withColumn("buckets", F.array(*map(band, range(self.bands))))
+            .drop("_ring", "_reached")
         )
 
     def with_similarity(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -97,7 +90,7 @@ class MinHash:
         )
 
     def outlines(self, rows: DataFrame, text: str, key: str) -> DataFrame:
-        """Per ``key``, an ``outline`` for ``may_match``: its shingles' number and parity bitmap."""
+        """Per ``key``, the columns that ``may_match`` needs: ``shingles`` and a parity bitmap."""
         word = F.expr(f"pmod(_shingle >> 6, {len(_PARITY_WORDS)}) AS _word")
         bits = F.expr("bit_xor(shiftleft(1L, int(_shingle & 63))) AS _bits")
         parity = [
@@ -105,21 +98,39 @@ class MinHash:
             for number, name in enumerate(_PARITY_WORDS)
         ]
         return (
-            rows.select(key, F.explode(self._shingle_set(text)).alias("_shingle"))
+            rows.select(key, self._shingle_set(text).alias("_set"))
+            .select(key, F.explode_outer("_set").alias("_shingle"))
             .groupBy(key, word)
             .agg(bits, F.count("*").alias("_shingles"))
             .groupBy(key)
-            .agg(F.struct(F.sum("_shingles").alias("size"), *parity).alias("outline"))
+            .agg(F.sum("_shingles").alias("shingles"), *parity)
         )
 
-    def may_match(self, one: Column, other: Column) -> Column:
-        """False only if two outlines prove that their texts do not match.
+    def may_match(self, one: str, other: str) -> Column:
+        """False only if the outlines in two aliased tables prove that their texts do not match.
 
         Each bit in which the bitmaps differ stands for a shingle that only one text has.
         """
-        apart = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITY_WORDS)
-        allowed = (one.size + other.size) * ((1 - self.threshold) / (1 + self.threshold)) + 0.5
-        return (F.abs(one.size - other.size) <= allowed) & (apart <= allowed)
+        apart = sum(F.expr(f"bit_count({one}.{word} ^ {other}.{word})") for word in _PARITY_WORDS)
+        size, other_size = F.col(f"{one}.shingles"), F.col(f"{other}.shingles")
+        allowed = (size + other_size) * ((1 - self.threshold) / (1 + self.threshold)) + 0.5
+        return (F.abs(size - other_size) <= allowed) & (apart <= allowed)
+
+    def _with_points(self, rows: DataFrame, text: str, bins: int) -> DataFrame:
+        """A row for each run of shingles. A point is a bin, followed by 32 bits of place in it."""
+        chars, last, offset = F.col("_chars"), F.col("_last"), F.col("_offset")
+        offsets = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * len(_POINTS)))
+
+        def point(number: int) -> Column:
+            hashed = F.hash(self._shingle(chars, F.least(offset + _CHAR_BYTES * number, last)))
+            return hashed.cast("long").bitwiseAND(2**32 - 1) * bins
+
+        return (
+            rows.withColumn("_chars", _fixed_width(text))
+            .withColumn("_last", self._last_offset(chars))
+            .withColumn("_offset", F.explode(offsets))
+            .withColumns({name: point(number) for number, name in enumerate(_POINTS)})
+        )
 
     def _last_offset(self, chars: Column) -> Column:
         return F.greatest(F.length(chars) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
@@ -138,13 +149,3 @@ class MinHash:
 
 def _fixed_width(text: str) -> Column:
     return F.encode(text, "UTF-32")
-
-
-def _without_gaps(points: Column, bins: int) -> Column:
-    """Give each empty bin the point of the next one that has any, going round at the end."""
-
-    def filled(point: Column, number: Column) -> Column:
-        later = F.slice(points, number + 1, bins)
-        return F.coalesce(point, F.array_min(later), F.array_min(points))
-
-    return F.transform(points, filled)

@@ -80,7 +80,7 @@ def boundaries(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 def texts_of(column: pa.Array) -> list[str]:
     """A text column as strings: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    encoded = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    encoded = column.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     return [text.decode(errors="replace") for text in encoded]
 
 

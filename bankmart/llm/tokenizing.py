@@ -13,6 +13,8 @@ from bankmart.llm.tasks import boundaries, even_runs, texts_of
 REMEMBERED_WORDS = 2_000_000
 # The library needs about a hundred bytes for each character of a call.
 _CALL_CHARS = 2**14
+# Words are encoded in phrases of this many, which takes the library half as long as singly.
+_PHRASE_WORDS = 64
 _PROBE = "Ab  c'd\te, 12\né\r\n- f\x0b.\x0cg "
 
 
@@ -33,6 +35,21 @@ class TextEncoder:
             lengths += map(len, found)
         return pa.LargeListArray.from_arrays(boundaries(lengths), np.concatenate(ids))
 
+    def encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids that each word gets when it stands between spaces."""
+        strings = texts_of(words)
+        word_starts = boundaries(np.fromiter(map(len, strings), np.int64) + 1)
+        ids, token_starts = [], []
+        for first in range(0, len(strings), _PHRASE_WORDS):
+            phrase = " ".join(strings[first : first + _PHRASE_WORDS])
+            found = self._tokenizer.encode(phrase, add_special_tokens=False)
+            start = int(word_starts[first])
+            ids += found.ids
+            token_starts += [start + offset for offset, _ in found.offsets]
+        owners = np.searchsorted(word_starts[1:] - 1, token_starts, side="right")
+        lengths = np.bincount(owners, minlength=len(strings))
+        return pa.LargeListArray.from_arrays(boundaries(lengths), np.array(ids, np.uint32))
+
 
 class WordEncoder:
     """Gives the same ids for a tokenizer that drops white space, encoding each distinct word once.
@@ -63,7 +80,7 @@ class WordEncoder:
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encoder.encode(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._encoder.encode_words(new_words)])
         return places
 
     def _forget(self) -> None:

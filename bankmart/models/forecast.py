@@ -19,6 +19,8 @@ PATTERN_HALF_LIFE_DAYS = 3 * 365
 SHARE_HALF_LIFE_DAYS = 120
 # The trend levels off over this many years, so that no stray date can make it overflow.
 TREND_YEARS = 10
+# Small beside one day's share of a month, so it settles ties without flattening the pattern.
+RIDGE = 0.002
 
 
 def branch_volumes(
@@ -82,7 +84,7 @@ def _bank_forecast(
         )
     )
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=0.1, tol=1e-3
+        family="poisson", weightCol="weight", regParam=RIDGE, tol=1e-3
     )
     ahead = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
     days = history.sparkSession.range(1, numPartitions=1).select(ahead).select("day", features)

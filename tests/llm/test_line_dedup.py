@@ -2,23 +2,17 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from bankmart.llm.line_dedup import deduplicate_lines
 from bankmart.llm.minhash import MinHash
-from tests.llm.brute_force import least_connected
+from tests.llm.brute_force import jaccard, least_connected
 from tests.llm.samples import documents, edited, prose, with_clashes
 from tests.support import frame, tuples
 
 
-def jaccard(one: str, other: str) -> float:
-    a, b = ({text[at : at + 8] for at in range(max(len(text) - 7, 1))} for text in (one, other))
-    return len(a & b) / len(a | b)
-
-
-def buckets_of(spark, lines) -> dict[str, set]:
+def buckets_of(spark, lines, matching=MinHash()) -> dict[str, set]:
     rows = frame(spark, "line string", [(line,) for line in lines])
-    signed = MinHash().buckets(rows, "line", ["line"])
+    signed = matching.buckets(rows, "line", ["line"])
     return {row.line: set(row.buckets) for row in signed.collect()}
 
 
@@ -59,6 +53,15 @@ def test_banding_finds_pairs_just_over_the_threshold(spark):
     assert sum(bool(buckets[one] & buckets[other]) for one, other in pairs) >= 0.975 * len(pairs)
 
 
+@pytest.mark.parametrize("matching", [MinHash(), MinHash(bands=20, band_rows=5)])
+def test_short_lines_meet_their_near_copies_and_little_else(spark, matching):
+    chance = random.Random(6)
+    lines = list(dict.fromkeys(prose(chance, 9)[:25] for _ in range(500)))
+    buckets = buckets_of(spark, lines + [f"{line}!?" for line in lines], matching)
+    assert sum(bool(buckets[line] & buckets[f"{line}!?"]) for line in lines) >= 0.99 * len(lines)
+    assert sum(bool(buckets[one] & buckets[other]) for one, other in combinations(lines, 2)) < 3
+
+
 def test_similarity_is_exact_and_outlines_never_rule_out_a_match(spark):
     chance, matching = random.Random(4), MinHash()
     pairs = [(line := "🙂" + prose(chance, 50), edited(chance, line, n % 9)) for n in range(90)]
@@ -68,8 +71,8 @@ def test_similarity_is_exact_and_outlines_never_rule_out_a_match(spark):
     found = tuples(matching.with_similarity(rows, "a", "b"))
     assert [similarity for _, similarity in found] == pytest.approx(exact)
 
-    a, b = (matching.outlines(rows, side, "n").toDF("n", side) for side in "ab")
-    verdicts = tuples(a.join(b, "n").select("n", matching.may_match(F.col("a"), F.col("b"))))
+    a, b = (matching.outlines(rows, side, "n").alias(side) for side in "ab")
+    verdicts = tuples(a.join(b, "n").select("n", matching.may_match("a", "b")))
     assert all(may for n, may in verdicts if exact[n] >= 0.8)
     assert not any(may for n, may in verdicts if exact[n] < 0.75)
 

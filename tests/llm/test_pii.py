@@ -1,7 +1,6 @@
 """All addresses, numbers and cards here are made up for the tests."""
 
 import random
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,35 +8,14 @@ from pyspark.sql import functions as F
 
 from bankmart.llm.identifiers import mentions_in
 from bankmart.llm.pii import Bootstrap, find_personal_data, redact
+from tests.llm.brute_force import plain_spans
 from tests.llm.samples import documents, prose, with_clashes
 from tests.support import frame, tuples
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 NUMBERS = ["1.2.3", "256", "007", "4111 1111", "11111111", "+1 555 0100"]
 FRAGMENTS = [*"a@._-+ ()é0٣", "a@b.c", *NUMBERS]
 
 
-def plain_spans(text: str) -> list[tuple]:
-    spans = []
-    for kind, pattern in PLAIN_PATTERNS.items():
-        for match in re.finditer(pattern, text):
-            digits = re.findall("[0-9]", match[0])[::-1]
-            doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(digits))
-            if (
-                kind == "email"
-                or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
-                or (kind == "card" and 12 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0)
-                or (kind == "phone" and 9 <= len(digits) <= 15)
-            ):
-                spans.append((kind, *match.span()))
-    return sorted(spans, key=lambda span: span[1])
-
-
 def discoveries(spark, texts, **options) -> set[tuple[str, str]]:
     found = find_personal_data(documents(spark, texts), **options).collect()
     return {

@@ -1,18 +1,23 @@
 """The named queries and the corpus pipeline, on the sample corpus."""
 
 import hashlib
+import zlib
+from array import array
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bankmart.definitions import definition
 from bankmart.llm import queries
-from bankmart.llm.corpus import PIECE_MODEL, read_table, tokenizer_file
+from bankmart.llm.__main__ import main
+from bankmart.llm.corpus import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
 from bankmart.runtime import store
+from tests.llm.brute_force import PLAIN_PATTERNS, groups_of, jaccard, plain_spans, simhash_of
 from tests.llm.samples import with_clashes
-from tests.llm.test_pii import PLAIN_PATTERNS, plain_spans
 from tests.support import assert_equals_sql, data_dir, frame, tuples
 
 
@@ -34,6 +39,71 @@ def test_nearest_vectors_equal_their_sql(spark, corpus):
     assert_equals_sql(queries.nearest_vectors(spark, corpus), corpus, definition("nearest_vectors"))
 
 
+def test_every_removed_line_has_its_like_in_a_class_that_keeps_one(spark, corpus, texts):
+    lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
+    rows = queries.deduplicated_lines(spark, corpus).collect()
+    classes = {}
+    for row in rows:
+        removed = {number for number, *_ in row.removed_lines}
+        kept = [line for number, line in enumerate(lines[row.doc_id]) if number not in removed]
+        assert row.text == "\n".join(kept)
+        for number, kept_doc_id, kept_number in row.removed_lines:
+            keeper = lines[kept_doc_id][kept_number]
+            classes.setdefault(keeper, [keeper]).append(lines[row.doc_id][number])
+    remaining = Counter(line for row in rows for line in row.text.split("\n") if line)
+    assert len(rows) == len(texts) and set(remaining.values()) == {1}
+    assert classes.keys() <= remaining.keys()
+    assert any(len(set(members)) > 1 for members in classes.values())
+    for members in classes.values():
+        for at, line in enumerate(members):
+            assert any(jaccard(line, other) >= 0.8 for other in members[:at] + members[at + 1 :])
+
+
+def test_simhash_groups_from_the_command_line_equal_brute_force(spark, corpus, texts, folder):
+    main(["simhash_groups", corpus, f"{folder}/groups"], spark)
+    ids, prints = list(texts), list(map(simhash_of, texts.values()))
+    assert tuples(spark.read.parquet(f"{folder}/groups")) == [
+        (doc_id, f"{value:016x}", ids[first])
+        for doc_id, value, first in zip(ids, prints, groups_of(prints, 2))
+    ]
+
+
+def test_the_mix_shares_all_words_among_the_sources(spark, corpus, texts):
+    rows = sorted(queries.source_mix(spark, corpus).collect())
+    sizes = [len(text.encode().split()) for text in texts.values()]
+    assert [row.size for row in rows] == sizes
+    assert all(row.taken <= 3 * row.size for row in rows)
+    targets = {row.source: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(sum(sizes))
+    misses = []
+    for source, target in targets.items():
+        own = [row for row in rows if row.source == source]
+        misses.append(abs(sum(row.taken for row in own) - target))
+        assert misses[-1] <= max(row.size for row in own) / 2
+    assert sum(misses) < 0.005 * sum(sizes)
+
+
+def test_token_files_hold_the_librarys_ids(spark, corpus, texts):
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    encoded = library.encode_batch(list(texts.values()), add_special_tokens=False)
+    documents = [array("I", [*each.ids, queries.END_ID]) for each in encoded]
+    starts = accumulate(map(len, documents), initial=0)
+    assert tuples(queries.packed_token_index(spark, corpus)) == [
+        (doc_id, start, len(ids), zlib.crc32(ids))
+        for doc_id, start, ids in zip(texts, starts, documents)
+    ]
+
+
+def test_every_turn_but_the_systems_is_trained_on_once(spark, corpus):
+    turns = read_table(spark, corpus, "conversations").distinct().where("role != 'system'")
+    trained = [
+        (row.conv_id, row.perspective, row.text[start:end].removesuffix("<|im_end|>"))
+        for row in queries.rotated_chats(spark, corpus).collect()
+        for start, end in row.mask
+    ]
+    assert sorted(trained) == tuples(turns.fillna(""), "conv_id", "role", "text")
+
+
 def test_piece_digests_equal_the_librarys(spark, corpus, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     assert tuples(queries.piece_round_trips(spark, corpus)) == [

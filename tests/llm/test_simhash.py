@@ -2,33 +2,18 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from bankmart.llm import simhash
-from tests.llm.brute_force import least_connected
+from tests.llm.brute_force import groups_of, simhash_of
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import frame, tuples
 
 
-def fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in hashes) > len(hashes))
-
-
-def groups_of(prints: list[int], distance: int) -> list[int]:
-    ids = range(len(prints))
-    pairs = combinations(ids, 2)
-    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
-    return list(least_connected(ids, close).values())
-
-
 def test_fingerprints_and_groups_equal_brute_force(spark):
     chance = random.Random(1)
     originals = [prose(chance, size) for size in (4, 50, 900, 900, 20_000)]
     texts = [*ODD_TEXTS, *originals, *[edited(chance, originals[2], 2) for _ in range(30)], "ONE"]
-    prints = list(map(fingerprint, texts))
+    prints = list(map(simhash_of, texts))
     found = tuples(simhash.near_duplicate_groups(documents(spark, texts)))
     assert [value % 2**64 for _, value, _ in found] == prints
     assert [group for *_, group in found] == groups_of(prints, 2)

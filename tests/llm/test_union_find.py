@@ -1,8 +1,8 @@
 import random
 
-from bankmart.llm.union_find import find_roots
+from bankmart.llm.union_find import add_links, find_roots
 from tests.llm.brute_force import least_connected
-from tests.support import frame, tuples
+from tests.support import frame, scratch_tables, tuples
 
 
 def roots_of(spark, links) -> dict:
@@ -22,6 +22,14 @@ def test_chains_stars_and_random_links_get_their_least_node(spark):
     assert roots_of(spark, links) == {node: root for node, root in expected.items() if node != root}
 
 
+def test_later_links_join_trees_and_only_the_result_is_kept(spark):
+    before = scratch_tables(spark)
+    forest = find_roots(frame(spark, "a long, b long", [(2, 3), (5, 4), (8, 9)]))
+    forest = add_links(forest, frame(spark, "a long, b long", [(5, 3), (1, 4), (9, 8)]))
+    assert dict(tuples(forest.rows, "node", "root")) == {2: 1, 3: 1, 4: 1, 5: 1, 9: 8}
+    assert len(scratch_tables(spark) - before) == 1
+
+
 def test_repeated_looping_and_null_links(spark):
     assert roots_of(spark, [(2, 1), (1, 2), (3, 3), (None, 4), (None, None)]) == {2: 1}
     assert roots_of(spark, []) == {}

@@ -55,9 +55,10 @@ def survival_curves(accounts: DataFrame, as_of: date) -> DataFrame:
         accounts.where((opened <= as_of) & (F.coalesce(closed, opened) >= opened))
         .groupBy("product_name", lifetime)
         .agg(
-            F.sum(F.count("*")).over(from_age).alias("at_risk"),
+            F.count("*").alias("at_risk"),
             F.count_if(is_closed).alias("closed_count"),
             F.count_if(~is_closed).alias("open_count"),
         )
+        .withColumn("at_risk", F.sum("at_risk").over(from_age))
         .withColumn("survival", F.product(F.expr("1 - closed_count / at_risk")).over(up_to_age))
     )

@@ -25,14 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="bankmart-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="bankmart-"))
+    return named or context.getCheckpointDir()
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> ScratchFolder:

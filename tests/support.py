@@ -14,6 +14,7 @@ from bankmart.definitions import self_contained, statements
 from bankmart.plans.transforms import fact_transactions
 from bankmart.runtime import shared_folder, summary_frame
 from bankmart.schemas import TRANSACTIONS, Extract
+from bankmart.sources.files import Location
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -66,7 +67,8 @@ def facts(spark: SparkSession, columns: str, rows: Iterable[tuple], **defaults)
 
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the scratch tables that exist just now."""
-    return {path.name for path in Path(shared_folder(spark)).glob("step-*")}
+    names = Location(spark, shared_folder(spark)).names()
+    return {name for name in names if name.startswith("step-")}
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -74,12 +74,12 @@ class Normalizer:
     def __call__(self, text: str) -> Aligned:
         data = np.frombuffer(text.encode(), np.uint8)
         end = len(data)
-        data, origins = self._rewritten(data)
+        data, origins, matches = self._rewritten(data)
         begin = 0
         if self._rules.remove_extra_whitespaces:
+            begin = matches[~_yields_one_space(data, origins, matches)].min(initial=end)
             needed = ~_extra_spaces(data, origins)
             data, origins = data[needed], origins[needed]
-            begin = origins[0] if len(origins) else end
         if begin == end:
             return Aligned(b"", np.zeros(1, np.int32))
 
@@ -95,8 +95,11 @@ class Normalizer:
             marked, origins = marked + mark, np.append(origins, origins[-1:].repeat(len(mark)))
         return Aligned(marked, origins)
 
-    def _rewritten(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes after the character map, each with the start of the match that produced it."""
+    def _rewritten(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes after the character map, each with the start of the match that produced it.
+
+        Third come the starts of all matches, which include those that produce nothing.
+        """
         starts = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
         widths = np.diff(starts, append=len(data))
         if self._map:
@@ -104,7 +107,7 @@ class Normalizer:
         elif self._symbols:
             matched, firsts, stops = np.zeros((3, len(starts)), np.int64)
         else:
-            return data, starts.repeat(widths)
+            return data, starts.repeat(widths), starts
 
         is_replaced = matched > 0
         consumed = np.where(is_replaced, matched, widths)
@@ -113,7 +116,8 @@ class Normalizer:
             at = np.searchsorted(starts, symbol.start())
             is_replaced[at], consumed[at] = False, len(symbol[1])
         produced = np.where(is_replaced, stops - firsts, consumed)
-        produced[_swallowed(starts, consumed, widths)] = 0
+        is_swallowed = _swallowed(starts, consumed, widths)
+        produced[is_swallowed] = 0
 
         unit = np.arange(len(starts)).repeat(produced)
         sources = np.where(is_replaced, firsts, starts) - boundaries(produced)[:-1]
@@ -121,7 +125,7 @@ class Normalizer:
         result = data.take(positions, mode="clip")
         if from_pool.any():
             result[from_pool] = self._map.pool[positions[from_pool]]
-        return result, starts[unit]
+        return result, starts[unit], starts[~is_swallowed]
 
 
 def _swallowed(starts: np.ndarray, consumed: np.ndarray, widths: np.ndarray) -> np.ndarray:
@@ -133,6 +137,12 @@ def _swallowed(starts: np.ndarray, consumed: np.ndarray, widths: np.ndarray) ->
     return swallowed
 
 
+def _yields_one_space(data: np.ndarray, origins: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """Which matches produce a space and nothing else. Only those are skipped as a text begins."""
+    firsts = np.searchsorted(origins, matches)
+    return (np.diff(firsts, append=len(data)) == 1) & (np.append(data, 0)[firsts] == _SPACE)
+
+
 def _extra_spaces(data: np.ndarray, origins: np.ndarray) -> np.ndarray:
     """Which bytes are spaces that begin the text or continue a run begun by an earlier match."""
     is_space = data == _SPACE

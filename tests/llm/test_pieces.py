@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
@@ -37,18 +37,22 @@ def variant(path: str, name: str) -> bytes:
 
 
 @pytest.mark.parametrize("name", ["plain", "mapped", "trimmed", "symbols", "unknowns"])
-def test_ids_equal_the_librarys_under_any_normalisation(model_path, name):
+def test_ids_and_spans_equal_the_librarys_under_any_normalisation(model_path, name):
     serialized = variant(model_path, name)
     codec = PieceCodec(serialized)
     library = sentencepiece.SentencePieceProcessor(model_proto=serialized)
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
+    @example("\x08")
+    @example(" \x08 a")
     @given(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text())
     def agrees(text: str) -> None:
         ids, offsets = codec.encode(text)
         assert ids.tolist() == library.encode(text)
         assert codec.decode(ids) == (library.decode(ids.tolist()) or "")
         assert len(offsets) == len(ids) + 1 and offsets.tolist() == sorted(offsets)
+        spans = [(piece.begin, piece.end) for piece in library.encode_as_proto(text).pieces]
+        assert list(zip(offsets, offsets[1:])) == spans
         for start, end in zip(offsets, offsets[1:]):
             text.encode()[start:end].decode()
 
@@ -59,7 +63,7 @@ def test_pieces_point_to_the_original_bytes_through_the_character_map(model_path
     text = "  Ｈello   ﬁne　CAFÉ "
     _, offsets = PieceCodec(variant(model_path, "trimmed")).encode(text)
     surfaces = [text.encode()[start:end].decode() for start, end in zip(offsets, offsets[1:])]
-    assert surfaces == ["Ｈello", "   ﬁne", "　CAFÉ"]
+    assert surfaces == ["Ｈell", "o", "   ﬁne", "　CAFÉ"]
 
 
 def test_documents_round_trip_with_the_librarys_ids_and_spans(spark, model_path):

@@ -25,6 +25,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        vocabulary = self._tokenizer.get_vocab()
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._widths[number] = len(token.removesuffix(word_end))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         strings = texts_of(texts)
@@ -37,6 +42,23 @@ class TextEncoder:
 
     def encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """The ids that each word gets when it stands between spaces."""
+        is_plain = pc.ascii_is_printable(words).to_numpy(zero_copy_only=False)
+        parts = [self._by_offsets(words.filter(~is_plain)), self._by_widths(words.filter(is_plain))]
+        return pa.concat_arrays(parts).take(is_plain.argsort(kind="stable").argsort())
+
+    def _by_widths(self, words: pa.Array) -> pa.LargeListArray:
+        """Spares the library its offsets if the tokens spell the words character for character."""
+        cuts = np.append(np.arange(0, len(words), _PHRASE_WORDS), len(words))
+        phrases = pa.LargeListArray.from_arrays(cuts, words)
+        ids = self.encode(pc.binary_join(phrases, pa.scalar(" ", words.type))).values
+        token_starts = boundaries(self._widths[ids.to_numpy()])
+        word_starts = boundaries(pc.binary_length(words).to_numpy())
+        firsts = np.searchsorted(token_starts, word_starts, side="right") - 1
+        if firsts[-1] < len(ids) or not np.array_equal(token_starts[firsts], word_starts):
+            return self._by_offsets(words)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _by_offsets(self, words: pa.Array) -> pa.LargeListArray:
         strings = texts_of(words)
         word_starts = boundaries(np.fromiter(map(len, strings), np.int64) + 1)
         ids, token_starts = [], []

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from bankmart.llm import simple8b
 from bankmart.llm.corpus import WORD_TOKENIZER, tokenizer_file
@@ -62,6 +62,13 @@ def test_any_range_of_a_shard_can_be_read_and_a_cut_file_is_refused(tmp_path):
         ShardReader(pa.BufferReader(path.read_bytes()[:-8]))
 
 
+def test_words_get_their_ids_where_the_tokens_do_not_spell_them():
+    library = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1, "bb": 2}, unk_token="[UNK]"))
+    library.pre_tokenizer = pre_tokenizers.Whitespace()
+    encoded = WordEncoder(library.to_str()).encode(pa.array(["a strange bb.", None, "bb é a"]))
+    assert encoded.to_pylist() == [[1, 0, 2, 0], [], [2, 0, 1]]
+
+
 def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr("bankmart.llm.tokenizing.REMEMBERED_WORDS", 50)
     definition = Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8")

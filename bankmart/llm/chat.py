@@ -5,14 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.text import named, or_empty
-from bankmart.operators.bloom import flag_possible_matches
+from bankmart.llm.text import let, named, or_empty
 from bankmart.operators.ordering import accumulate
-from bankmart.runtime import store
 
-PART_CHARS = 1_000_000
 # What a turn counts for besides its text, so that a part's number of turns is bounded too.
 _TURN_CHARS = 100
+_BLOCK_TURNS = 128
 _ZERO_WIDTH_SPACE = "\u200b"
 
 
@@ -52,7 +50,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int | None = None
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) once for each participant.
 
@@ -61,8 +59,9 @@ def rotate_perspectives(
     ``end``, in code points, of that participant's words with their end markers. So every turn of
     a participant is trained on exactly once.
 
-    A conversation longer than ``part_chars`` is cut between turns into parts, numbered from 0, and
-    each part is rendered for those who speak in it. No task holds more than a part and one turn.
+    A conversation is rendered whole, as part 0, however long it is, so it must fit in one row. A
+    caller who wants shorter texts can give ``part_chars``: conversations are then cut between turns
+    into parts of about that length, numbered from 0, each rendered for those who speak in it.
 
     Turns are ordered by number, null last, then by role and text. Repeated rows count once. A null
     text is empty, a null role is an unknown user who gets no view, and null ids form one
@@ -100,24 +99,37 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add each turn's ``part``. Only conversations that may be long pay for a distributed sum."""
+def _in_parts(turns: DataFrame, part_chars: int | None) -> DataFrame:
+    """Add each turn's ``part``."""
+    if part_chars is None:
+        return turns.selectExpr("conv_id", "turn", "0L AS part")
     chars = F.length("turn.text").cast("long") + _TURN_CHARS
-    lengths = turns.groupBy("conv_id").agg(F.sum(chars).alias("chars"))
-    long_ones = store(lengths.where(F.col("chars") > part_chars)).rows
-    flagged = flag_possible_matches(turns, long_ones, "conv_id", "may_be_long")
-    suspects = flagged.where("may_be_long").distinct()
-    summed = accumulate(suspects, ["conv_id"], ["turn"], totals={"before": chars})
-    cut = summed.selectExpr("conv_id", "turn", f"before div {part_chars} AS part")
-    return flagged.where("NOT may_be_long").selectExpr("conv_id", "turn", "0L AS part").union(cut)
+    summed = accumulate(turns.distinct(), ["conv_id"], ["turn"], totals={"before": chars})
+    return summed.selectExpr("conv_id", "turn", f"before div {part_chars} AS part")
 
 
 def _mask(rendered: Column) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        start = state.chars + F.length(turn.header)
-        end = start + F.length(turn.body)
-        extended = F.concat(state.spans, F.array(named(start=start, end=end)))
-        return named(chars=end + 1, spans=F.when(turn.is_own, extended).otherwise(state.spans))
-
-    nothing = named(chars=F.lit(0), spans=F.array().cast("array<struct<start: int, end: int>>"))
-    return F.aggregate(rendered, nothing, advance).spans
+    def span(turn: Column, offset: Column) -> Column:
+        start = offset + F.length(turn.header)
+        return F.when(turn.is_own, named(start=start, end=start + F.length(turn.body)))
+
+    lengths = F.transform(rendered, lambda turn: F.length(turn.header) + F.length(turn.body) + 1)
+    return F.array_compact(F.zip_with(rendered, let(lengths, _offsets), span))
+
+
+def _offsets(lengths: Column) -> Column:
+    """For each of one or more ``lengths``, the sum of those before it.
+
+    Appending copies an array, so the sums run across short blocks and then within each of them.
+    """
+
+    def extend(sums: Column, length: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + length))
+
+    def running(values: Column, first: Column) -> Column:
+        return F.slice(F.aggregate(values, F.array(first), extend), 1, F.size(values))
+
+    starts = F.sequence(F.lit(1), F.size(lengths), F.lit(_BLOCK_TURNS))
+    blocks = F.transform(starts, lambda start: F.slice(lengths, start, _BLOCK_TURNS))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+    return F.flatten(F.zip_with(blocks, running(totals, F.lit(0)), running))

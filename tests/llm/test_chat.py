@@ -49,6 +49,21 @@ def test_a_long_conversation_is_cut_into_parts_that_train_every_turn_once(spark)
     assert found[2, 0, "a"][1] == ["x" * 100_000 + ">>"]
 
 
+def test_a_conversation_of_any_length_is_whole_in_every_view(spark):
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "cy", "Yo")]
+    rows += [(1, n, "ab"[n % 2], f"{n} " + "é" * (n % 900)) for n in range(2, 3_000)]
+    assert sum(len(text) for *_, text in rows) > 1_000_000
+
+    def view(who: str) -> tuple[str, list[str]]:
+        titles = {"system": "sys", "a": "@a", "b": "@b", "cy": "@cy", who: "me"}
+        whole = "".join(f"<<{titles[role]}\n{text}>>\n" for *_, role, text in rows)
+        return whole, [f"{text}>>" for *_, role, text in rows if role == who]
+
+    found = views(spark, rows, template=BRIEF)
+    assert set(found) == {(1, 0, "a"), (1, 0, "b"), (1, 0, "cy")}
+    assert all(seen == view(who) for (*_, who), seen in found.items())
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, "a", "last"),

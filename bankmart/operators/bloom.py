@@ -32,5 +32,14 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return flag_possible_matches(rows, keys, key, "_possible").where("_possible").drop("_possible")
 
 
+def split_by_possible_match(
+    rows: DataFrame, keys: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_matches``, and all other rows. Rows with the same key stay together."""
+    flagged = flag_possible_matches(rows, keys, key, "_possible")
+    possible = F.col("_possible")
+    return flagged.where(possible).drop("_possible"), flagged.where(~possible).drop("_possible")
+
+
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))

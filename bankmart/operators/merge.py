@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.operators.bloom import split_by_possible_match
 from bankmart.operators.integrity import require_primary_key
 from bankmart.runtime import store
 from bankmart.sources.tables import Table
@@ -35,8 +36,10 @@ def merge_into(
     Updates have one row per key and win over the stored rows. A key may move to another month.
 
     Only the stored keys are searched for matches. A month without one keeps its files and just
-    gains the new rows. All changes are published at once, so a merge that stops leaves the table
-    as it was. ``updates`` are read several times, so store them if they are costly to compute.
+    gains the new rows. In the others, only stored rows that may be replaced are shuffled.
+
+    All changes are published at once, so a merge that stops leaves the table as it was.
+    ``updates`` are read several times, so store them if they are costly to compute.
     """
     table.create_if_absent(updates.schema)
     base = table.current()
@@ -45,8 +48,10 @@ def merge_into(
         located = matches.select(*key, table.month.alias("_month"))
         with store(located, months=F.collect_set("_month")) as contested:
             months = base.fragmented_months.union(contested.figures["months"])
-            survivors = table.read(base, months).join(contested.rows, list(key), "left_anti")
-            draft = table.draft(updates, months, survivors)
+            rewritten = table.read(base, months)
+            suspects, survivors = split_by_possible_match(rewritten, contested.rows, key[0])
+            cleared = suspects.join(contested.rows, list(key), "left_anti")
+            draft = table.draft(updates.unionByName(cleared), months, survivors)
     else:
         draft = table.draft(updates)
     if check_key:

@@ -139,15 +139,17 @@ class Table:
         rows: DataFrame,
         months: Collection[str] | None = None,
         survivors: DataFrame | None = None,
+        only_month: str | None = None,
     ) -> Version:
         """Write a next version that readers cannot see yet.
 
         In it, ``rows`` take the place of the given ``months``, or else of the whole table.
-        ``survivors`` are rows read from those months that stay; they need no shuffle.
+        ``survivors`` are rows read from those months that stay; they need no shuffle. Neither do
+        ``rows`` if the caller knows that all of them lie in ``only_month``.
         """
         base = self.current()
         kept = [] if months is None else [f for f in base.folders if _month_of(f) not in months]
-        written = self._write(rows, survivors)
+        written = self._write(rows, survivors, only_month)
         return Version(base.number + 1, rows.schema.jsonValue(), kept + written)
 
     def draft_without(self, rows: DataFrame, reason: str) -> tuple[Version, DataFrame]:
@@ -182,11 +184,11 @@ class Table:
         self.publish(draft, **properties)
         return self.read(draft)
 
-    def append(self, rows: DataFrame, **properties: Any) -> None:
-        """Add ``rows`` to those that are stored."""
+    def append(self, rows: DataFrame, only_month: str | None = None, **properties: Any) -> None:
+        """Add ``rows`` to those that are stored. ``only_month`` is as for ``draft``."""
         months = self.current().fragmented_months
         survivors = self.read(months=months) if months else None
-        self.publish(self.draft(rows, months, survivors), **properties)
+        self.publish(self.draft(rows, months, survivors, only_month), **properties)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or unfinished writes and months, for a retention policy to expire."""
@@ -204,12 +206,17 @@ class Table:
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _write(self, rows: DataFrame, survivors: DataFrame | None) -> list[str]:
+    def _write(
+        self, rows: DataFrame, survivors: DataFrame | None, only_month: str | None
+    ) -> list[str]:
         folder = f"data/{_WRITE}=write-{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_column is None:
             (rows if survivors is None else rows.unionByName(survivors)).write.parquet(target.path)
             return [folder]
+        if only_month and survivors is None:
+            rows.write.parquet((target / f"{_MONTH}={only_month}").path)
+            return [f"{folder}/{_MONTH}={only_month}"]
         # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
         by_month = rows.withColumn(_MONTH, self.month).hint("rebalance", _MONTH)
         if survivors is not None:

@@ -25,10 +25,23 @@ def watch(
 
 
 def replay(
-    staged: DataFrame, inbox: str, extract: Extract, batches: int = REPLAY_BATCHES
+    staged: DataFrame,
+    inbox: str,
+    extract: Extract,
+    batches: int = REPLAY_BATCHES,
+    stored_at: str | None = None,
 ) -> DataFrame:
-    """Backfill: deal a stored extract, unchanged, into a new folder and stream it in batches."""
+    """Backfill: stream a stored extract, unchanged, in batches.
+
+    ``stored_at`` names Parquet files that hold just these rows. If they are enough to fill the
+    batches, they are read where they lie. Otherwise the rows are dealt into the new ``inbox``.
+    """
     spark = staged.sparkSession
+    if stored_at:
+        files = len(staged.inputFiles())
+        files_per_batch = math.ceil(files / batches)
+        if files > files_per_batch * (batches - 1) > 0:
+            return watch(spark, stored_at, extract, files_per_batch)
     wanted_files = batches * spark.sparkContext.defaultParallelism
     rows_per_file = math.ceil(staged.count() / wanted_files)
     staged.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.clock import Clock
+from bankmart.operators.bloom import possible_matches, split_by_possible_match
 from bankmart.operators.dedupe import keep_first
-from bankmart.operators.merge import merge_into, replaced_rows
+from bankmart.operators.merge import merge_into
 from bankmart.plans.targets import Target
-from bankmart.runtime import store
+from bankmart.runtime import Scratch
 from bankmart.streaming.job import StreamingJob, has_stored
 
 
@@ -46,21 +47,38 @@ class Ingest(StreamingJob):
         # Winners are noted last, so a batch that stopped midway merges the same ones again.
         if has_stored(self.arrived, batch_id):
             return
-        key, stamp = self.target.key, Clock.now().stamp.alias("etl_loaded_at")
-        with store(self._winners(batch), lowest=F.min(key), highest=F.max(key)) as winners:
-            rows = self.convert(winners.rows).select("*", stamp)
-            key_range = winners.figures["lowest"], winners.figures["highest"]
+        key, clock = self.target.key, Clock.now()
+        stamp, month = clock.stamp.alias("etl_loaded_at"), f"{clock.loaded_at:%Y-%m}-01"
+        key_range = tuple(batch.agg(F.min(key), F.max(key)).first())
+        with Scratch() as scratch:
+            winners = self._winners(batch, key_range, scratch)
+            rows = self.convert(winners).select("*", stamp)
             merge_into(self.table, rows, [key], key_range=key_range)
-            self.arrived.append(winners.rows.select(key, *self.ranked_by, stamp), batch_id=batch_id)
+            noted = winners.select(key, *self.ranked_by, stamp)
+            self.arrived.append(noted, only_month=month, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("etl_loaded_at")
 
-    def _winners(self, batch: DataFrame) -> DataFrame:
+    def _winners(self, batch: DataFrame, key_range: tuple, scratch: Scratch) -> DataFrame:
+        """The batch's best version of each key, unless one as good has arrived before.
+
+        A key that occurs once needs no ranking. So the keys are counted on their own, and only the
+        versions of those that may repeat are shuffled, ranked and stored.
+        """
         key = self.target.key
-        rivals = self.versions(batch).withColumn("is_new", F.lit(True))
+        earlier = batch.select(key).where("false")
         if self.arrived.exists():
-            earlier = replaced_rows(self.arrived.read(), batch.select(key).distinct(), [key])
-            rivals = rivals.unionByName(earlier, allowMissingColumns=True)
+            earlier = self.arrived.read().where(F.col(key).between(*key_range))
+        is_new = F.lit(True).alias("is_new")
+        keys = batch.select(key, is_new).union(earlier.select(key, F.lit(False)))
+        counted = keys.groupBy(key).agg(((F.count("*") > 1) & F.max("is_new")).alias("repeats"))
+        repeated = scratch.store(counted.where("repeats").select(key)).rows
+
+        contested, unrivalled = split_by_possible_match(self.versions(batch), repeated, key)
+        rivals = contested.select("*", is_new).unionByName(
+            possible_matches(earlier, repeated, key), allowMissingColumns=True
+        )
         best = keep_first(rivals, key, [*self.ranking, "is_new NULLS FIRST"])
-        return best.where("is_new").select(batch.columns)
+        ranked = scratch.store(best.where("is_new").select(batch.columns))
+        return unrivalled.unionByName(ranked.rows)

@@ -54,7 +54,10 @@ class StreamingJob(ABC):
     def backfill(self, source: Warehouse) -> DataFrame:
         """Stream the source's stored extracts through the job and return the result."""
         inbox = scratch_folder(self.spark, "inbox")
-        streams = [replay(source.staged(e), f"{inbox}/{e.name}", e) for e in self.sources]
+        streams = [
+            replay(source.staged(e), f"{inbox}/{e.name}", e, stored_at=source.parquet_path(e))
+            for e in self.sources
+        ]
         self.start(*streams).awaitTermination()
         return self.result()
 

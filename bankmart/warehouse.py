@@ -12,7 +12,7 @@ from bankmart.plans.targets import Target
 from bankmart.runtime import Scratch
 from bankmart.schemas import Extract
 from bankmart.sources.csv import VERBATIM, CsvFormat
-from bankmart.sources.extracts import holds_extract, is_csv, read_extract
+from bankmart.sources.extracts import find_extract, holds_extract, is_csv, read_extract
 
 
 class Warehouse:
@@ -49,6 +49,11 @@ class Warehouse:
         staged = self.staged(extract)
         return scratch.store(staged).rows if self.is_csv(extract) else staged
 
+    def parquet_path(self, extract: Extract) -> str | None:
+        """The Parquet file or folder that holds exactly the ``staged`` rows, if there is one."""
+        path = find_extract(self.spark, self.folder, extract)
+        return path if path.endswith(".parquet") and not self.date_forms else None
+
     def is_csv(self, extract: Extract) -> bool:
         return is_csv(self.spark, self.folder, extract)
 

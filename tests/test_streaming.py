@@ -1,5 +1,7 @@
 """Each streaming job must give the batch answer although it crashes and files come late."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from bankmart import Warehouse
 from bankmart.clock import YEAR_END_CLOSE
 from bankmart.definitions import definition
+from bankmart.operators.dedupe import keep_first
 from bankmart.plans.loads import load_table
-from bankmart.plans.transforms import quarantined_rows
+from bankmart.plans.transforms import fact_transactions, quarantined_rows
 from bankmart.schemas import FEED, TRANSACTIONS
 from bankmart.streaming.alerts import FraudAlertMatches
 from bankmart.streaming.feed import FeedSessions, FeedUpsert, LoginBursts
@@ -136,3 +139,32 @@ def test_a_batch_that_stops_between_two_tables_counts_once(spark, folder, job_ty
     first = tuples(job.result())
     deliver(job, (1, "2025-01-05 10:00:00"))
     assert len(first) == 1 and tuples(job.result()) == first
+
+
+def test_only_the_versions_of_repeated_keys_are_ranked(spark, folder, monkeypatch):
+    ranked = []
+
+    def note_and_rank(rows, key, order):
+        ranked.append(tuples(rows, key))
+        return keep_first(rows, key, order)
+
+    monkeypatch.setattr("bankmart.streaming.ingest.keep_first", note_and_rank)
+    job, early, late = FactIngest(spark, folder), "2025-01-05 10:00:00", "2025-02-05 10:00:00"
+    deliver(job, *[(number, late) for number in range(50)], (0, early))
+    deliver(job, (0, late), (1, early), (50, late))
+    assert ranked == [[(0,), (0,)], [(0,), (0,), (1,), (1,)]]
+    stored = tuples(job.result(), "transaction_id", "transaction_date_id")
+    assert stored == [(number, 20250105 if number < 2 else 20250205) for number in range(51)]
+    assert job.arrived.months() == job.arrived.months_of(job.arrived.read())
+
+
+def test_a_folder_is_backfilled_in_place_even_with_a_crowded_filter(spark, folder, monkeypatch):
+    monkeypatch.setattr("bankmart.operators.bloom.FILTER_WORDS", 1)
+    extract = f"{folder}/{TRANSACTIONS.name}.parquet"
+    for first, amount in [(0, "2"), (40, "1"), (80, "3")]:
+        rows = [{"transaction_id": first + n, "amount": amount} for n in range(60)]
+        staged(spark, TRANSACTIONS, rows).coalesce(1).write.parquet(extract, mode="append")
+    source, job = Warehouse(spark, folder), FactIngest(spark, folder)
+    assert tuples(job.backfill(source)) == tuples(fact_transactions(source.staged(TRANSACTIONS)))
+    batches = list(Path(folder, "checkpoints", job.name, "sources", "0").glob("[0-9]"))
+    assert len(batches) == 3 and all(extract in batch.read_text() for batch in batches)

@@ -150,3 +150,20 @@ def test_the_search_for_replaced_rows_pushes_the_key_range_to_the_scan(spark, ta
     replaced.explain("formatted")
     assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,7)" in capsys.readouterr().out
     assert replaced_rows(table.read(), updates.where("false"), ["id"]).isEmpty()
+
+
+def test_a_merge_shuffles_no_row_that_is_sure_to_stay(
+    spark, table, without_broadcasts, monkeypatch, capsys
+):
+    neighbours = [(1, JANUARY, "other"), (4, JANUARY, "d")]
+    table.append(frame(spark, SCHEMA, neighbours))
+
+    def explain_and_draft(rows, months, survivors):
+        survivors.explain()
+        assert tuples(survivors) == neighbours[1:]
+        return Table.draft(table, rows, months, survivors)
+
+    monkeypatch.setattr(table, "draft", explain_and_draft)
+    merge_into(table, frame(spark, SCHEMA, [(1, MARCH, "a")]), ["id", "value"])
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert tuples(table.read()) == [neighbours[0], (1, MARCH, "a"), *ROWS[1:], neighbours[1]]

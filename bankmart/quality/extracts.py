@@ -4,6 +4,7 @@ Each function takes the staged rows and their declaration. Those that are run ov
 extracts name theirs in ``source_table``, so that the results can be put together.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from bankmart.functions.parsing import any_unreadable, spells, text_flag
 from bankmart.operators.integrity import too_long
 from bankmart.plans.transforms import unreadable_values, unsound_rows
+from bankmart.runtime import session_setting, store
 from bankmart.schemas import FEED, Extract
 
+PROFILED_VALUES_PER_TASK = 4_000_000
+
 
 def _source(extract: Extract) -> Column:
     return F.lit(extract.name).alias("source_table")
@@ -141,20 +145,40 @@ def coercion_losses(lines: DataFrame) -> DataFrame:
 
 
 def profile(staged: DataFrame) -> DataFrame:
-    """Per column, with values taken as text: nulls, distinct values, longest and most frequent."""
-    as_text = staged.select([F.col(name).cast("string") for name in staged.columns])
-    values = as_text.unpivot([], staged.columns, "column_name", "value")
+    """Per column, with values taken as text: nulls, distinct values, longest and most frequent.
+
+    A task keeps a counter for each distinct value that it meets. Both the rows and their values
+    are therefore dealt over a number of tasks that grows with the table, however well its files
+    are compressed. Equal values are combined in between, so a frequent one crowds no task.
+    """
+    spark = staged.sparkSession
+    needed = math.ceil(staged.count() * len(staged.columns) / PROFILED_VALUES_PER_TASK)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    # The partition number spreads even rows that are exact copies.
+    dealt = staged.repartition(tasks, F.xxhash64(F.spark_partition_id(), *staged.columns))
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", tasks),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        return store(_column_figures(dealt)).rows
+
+
+def _column_figures(staged: DataFrame) -> DataFrame:
+    as_text = F.array([F.col(name).cast("string") for name in staged.columns])
+    values = staged.select(F.posexplode(as_text).alias("position", "value"))
     # A count of zero for every column keeps the profile of an empty table complete.
-    every_column = staged.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(staged.columns)), F.lit(None), F.lit(0)
+    every_column = staged.sparkSession.range(len(staged.columns), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
     )
-    frequencies = values.groupBy("column_name", "value").count().union(every_column)
+    frequencies = values.groupBy("position", "value").count().union(every_column)
 
     value, count = F.col("value"), F.col("count")
-    return frequencies.groupBy("column_name").agg(
+    figures = frequencies.groupBy("position").agg(
         F.sum(F.when(value.isNull(), count)).alias("null_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         F.min(F.when(value.isNotNull(), F.struct(-count, value)))["value"].alias("top_value"),
         F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
     )
+    name = F.get(F.lit(staged.columns), "position").alias("column_name")
+    return figures.select(name, *figures.columns[1:])
